@@ -38,6 +38,9 @@ TAG_READ = (DECODED, DISCREPANCY, BLANK_WIRE)
 # Each kind of loss, and the fish that passed that step and so stand in for the lost ones.
 LOSS_SURVIVORS = {NO_SNOUT: SNOUT_RECEIVED, TAG_LOST: TAG_EXTRACTED, UNREADABLE: TAG_READ}
 
+# Of several entries for one recovery, the greatest in these columns is the current one.
+ENTRY_ORDER = ("create_datetime", "result_type_code", "expansion_id", "tag_code")
+
 # The outcome of tag detection under which recovered fish are recorded.
 TAG_DETECTED = 1
 

@@ -1,8 +1,8 @@
 """The tag-loss adjustments and the expansion factor.
 
 Both are published figures that are compared with stored ones, so they are rounded half-even from
-the exact quotient. Doubles, and Spark's decimal division, round once before that and can land on
-the wrong side of a tie; the arithmetic here stays in whole numbers instead.
+the exact quotient. ``bround`` can't do that: doubles, and Spark's decimal division, have already
+rounded once before it, and can land on the wrong side of a tie.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -57,26 +57,21 @@ def with_factor(
     rest that anglers hand in (``awareness_qty``, null as 0). The factor has two decimals and is
     capped. It is null without a catch, a sample or a divisor, or if it is too negative to store.
     """
-    catch, sample = (f"CAST({count} AS decimal(19, 0))" for count in (catch, sample))
-    awareness = "CAST(coalesce(awareness_qty, 0) * 1000 AS decimal(4, 0))"
-    adjustments = [f"CAST({name} * 1000 AS decimal(7, 0))" for name in ADJUSTMENT_COLUMNS.values()]
-    rough_product = " * ".join(f"double({name})" for name in ADJUSTMENT_COLUMNS.values())
+    aware = "coalesce(awareness_qty, 0.000)"
+    product = " * ".join(ADJUSTMENT_COLUMNS.values())
+    staged = inputs.withColumn(
+        "_seen", F.expr(f"{sample} * (1 - {aware}) + {catch} * {aware}")
+    ).withColumn("_cents", F.expr(f"try_divide(100D * {product} * {catch}, _seen)"))
 
-    # In thousandths throughout, so the dividend carries 10^9 and the divisor 10^3. The rough
-    # value settles the sign and the cap, which keeps the exact product within 38 digits.
-    staged = (
-        inputs.withColumn("_seen", F.expr(f"1000 * {sample} + ({catch} - {sample}) * {awareness}"))
-        .withColumn("_rough", F.expr(f"try_divide({rough_product} * {catch} * 1000, _seen)"))
-        .selectExpr(
-            "*",
-            f"if(abs(_rough) < 10000, abs({' * '.join(adjustments)} * {catch}), NULL) AS _dividend",
-            "10000 * abs(_seen) AS _divisor",
-        )
-    )
-    cents = half_even_quotient("_dividend", "_divisor")
+    # A double is close enough to round by, except right at a midpoint between two results. There,
+    # exact decimals tell on which side the factor lies; both are times 1000 so no digit is lost.
+    dividend = f"CAST({product} * 1000 AS decimal(21, 6)) * {catch}"
+    side = f"sign({dividend} - int(10 * floor(_cents) + 5) * _seen) * sign(_seen)"
+    midpoint = "(floor(_cents) + 0.5D)"
+    cents = f"rint(if(abs(_cents - {midpoint}) > 1e-6, _cents, {midpoint} + {side} / 4))"
     factor = F.expr(f"""
         CAST(CASE
-            WHEN _rough >= {FACTOR_CAP} THEN {FACTOR_CAP}
-            WHEN _rough >= {_LOWEST_STORABLE_FACTOR} THEN {cents} * if(_rough < 0, -0.01, 0.01)
+            WHEN _cents >= {FACTOR_CAP} * 100 THEN {FACTOR_CAP}
+            WHEN _cents >= {_LOWEST_STORABLE_FACTOR} * 100 THEN int({cents}) * 0.01
         END AS decimal(6, 2))""")
-    return staged.withColumn("factor", factor).drop("_seen", "_rough", "_dividend", "_divisor")
+    return staged.withColumn("factor", factor).drop("_seen", "_cents")

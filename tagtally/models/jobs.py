@@ -8,9 +8,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.codes import CLIPPED, NO_TAG, NOT_CLIPPED, SNOUT_RECEIVED
+from tagtally.codes import CLIPPED, NO_TAG, NOT_CLIPPED, SCOPE, SNOUT_RECEIVED
+from tagtally.functions.formulas import with_factor
 from tagtally.models.training import Fit, Traits, fit_classifier, fit_regressor
 from tagtally.operators.counts import with_mark
+from tagtally.operators.factors import own_inputs
 from tagtally.operators.joins import join_parent
 from tagtally.sources.outputs import JobOutput, concurrently
 from tagtally.sources.tables import Tables
@@ -78,7 +80,7 @@ def missing_catch_model(
     The model learns the logarithm of catch over sample, so every prediction is positive.
     """
     tables = Tables(spark, data_dir)
-    output = JobOutput(tables, output_dir, ["expansion"], job="missing_catch_model")
+    output = JobOutput(tables, output_dir, ["expansion"], "missing_catch_model")
     held_out = _is_latest_year(tables.strata)
     sampled = tables.strata.where("tag_checked_count > 0").withColumn(
         "label", F.expr("if(catch_count > 0, ln(catch_count / tag_checked_count), NULL)")
@@ -95,10 +97,49 @@ def missing_catch_model(
     return _save(output, fit, scored, "mean_absolute_log_error", error, guesses)
 
 
+def clip_apportionment(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Estimate the latest year's clipped fish per scope, sharing out those of unknown status."""
+    per_stratum = (
+        clip_status_model(spark, data_dir, output_dir)
+        .groupBy("expansion_id")
+        .agg(
+            F.expr("count(*) AS fish"),
+            F.expr("count_if(label = 1) AS known_clipped"),
+            F.expr("count_if(label IS NULL) AS status_unknown"),
+            F.expr("sum(coalesce(label, probability)) AS estimated_clipped"),
+        )
+    )
+    return (
+        per_stratum.join(Tables(spark, data_dir).strata, "expansion_id")
+        .groupBy(*SCOPE)
+        .agg(*(F.expr(f"sum({name}) AS {name}") for name in per_stratum.columns[1:]))
+    )
+
+
+def provisional_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Give the latest year's unpooled strata that lack a catch a factor from the predicted one."""
+    tables = Tables(spark, data_dir)
+    predicted = (
+        missing_catch_model(spark, data_dir, output_dir)
+        .where("coalesce(catch_count, 0) <= 0")
+        .selectExpr(
+            "expansion_id",
+            "greatest(bigint(rint(predicted_catch)), tag_checked_count) AS catch_count",
+        )
+    )
+    strata = tables.strata.drop("catch_count").join(predicted, "expansion_id")
+    inputs = own_inputs(strata, tables["expansion_adjustment"]).drop("source")
+    return with_factor(inputs).withColumnRenamed("catch_count", "predicted_catch")
+
+
 def _classify_fish(
     job: str, tables: Tables, output_dir: str | None, label: str, traits: Traits
 ) -> DataFrame:
-    output = JobOutput(tables, output_dir, ["expansion", "recovery_fish", "mark_lut"], job=job)
+    output = JobOutput(tables, output_dir, ["expansion", "recovery_fish", "mark_lut"], job)
     held_out = _is_latest_year(tables.strata)
     fish = with_mark(tables["recovery_fish"], tables["mark_lut"]).selectExpr(
         *_FISH_COLUMNS, f"{label} AS label"

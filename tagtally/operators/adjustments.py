@@ -84,8 +84,12 @@ def merge_adjustments(
     alone.
     """
     pairing = (level.key, "result_type_code", ADJUSTMENT_COLUMNS)
+    shared = (level.key, "result_type_code", "cause")
     targets = with_adjustments(level.units(totals).where("has_results OR incomplete")).selectExpr(
-        level.key, *ADJUSTMENT_COLUMNS.values(), f"incomplete OR {_NO_LOSSES} AS cleared"
+        level.key,
+        *ADJUSTMENT_COLUMNS.values(),
+        f"if(incomplete, 'incomplete_pool', if({_NO_LOSSES}, 'no_losses', 'new_value')) AS cause",
+        "cause <> 'new_value' AS cleared",
     )
     action = F.expr("""CASE
         WHEN cleared OR (adjustment_qty > 1 AND target = 1) THEN 'delete'
@@ -97,8 +101,7 @@ def merge_adjustments(
         .withColumn("action", action)
         .selectExpr(
             "id",
-            level.key,
-            "result_type_code",
+            *shared,
             "if(action = 'update', target, adjustment_qty) AS adjustment_qty",
             "adjustment_qty AS old_adjustment_qty",
             "action",
@@ -108,7 +111,7 @@ def merge_adjustments(
     inserted = (
         targets_with_presence(stored.where("adjustment_qty IS NOT NULL"), targets, *pairing)
         .where(f"target > 1 AND ({vacant})")
-        .selectExpr(level.key, "result_type_code", "target AS adjustment_qty", "'insert' AS action")
+        .selectExpr(*shared, "target AS adjustment_qty", "'insert' AS action")
         .withColumn("id", stamp.new_id(level.key, "result_type_code"))
     )
     return merged.unionByName(inserted, allowMissingColumns=True)

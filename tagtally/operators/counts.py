@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.codes import CLIP_COLUMNS, TYPE_COLUMNS
+from tagtally.codes import CLIP_COLUMNS, COUNTED_TYPES, TYPE_COLUMNS
 from tagtally.functions.coded import clip_status, per_code
 from tagtally.operators.joins import join_code_list
 
@@ -45,6 +45,16 @@ def count_types(strata: DataFrame, fish: DataFrame, *carried: str) -> DataFrame:
     return tally(strata.select("expansion_id", *carried), fish, type_counts())
 
 
+def count_all_types(strata: DataFrame, fish: DataFrame) -> DataFrame:
+    """One row per stratum and result type with fish, and whether that type is ``counted``."""
+    return (
+        fish.groupBy("expansion_id", "result_type_code")
+        .agg(F.expr("count(*) AS fish_count"))
+        .join(strata, "expansion_id", "left_semi")
+        .selectExpr("*", f"(result_type_code IN {COUNTED_TYPES}) IS TRUE AS counted")
+    )
+
+
 def count_clip_classes(strata: DataFrame, fish: DataFrame, mark_lut: DataFrame) -> DataFrame:
     """Every stratum's id, with its fish of any result type counted by adipose clip class."""
     return tally(strata.select("expansion_id"), with_mark(fish, mark_lut), clip_counts())

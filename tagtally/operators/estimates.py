@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagtally.codes import DECODED, SCOPE
+from tagtally.codes import DECODED, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
 from tagtally.functions.stamps import utc_date
 from tagtally.operators.counts import tally
 from tagtally.operators.factors import HAS_CATCH_AND_SAMPLE
 from tagtally.operators.joins import join_parent
 from tagtally.operators.pools import IS_MEMBER
+from tagtally.sources.files import materialize
 
 IS_DECODED = f"result_type_code = {DECODED}"
 HAS_FACTOR = "expansion_factor_qty > 0"
@@ -125,6 +126,56 @@ def pooled_against_separate(fish: DataFrame, strata: DataFrame) -> DataFrame:
     )
 
 
+def before_and_after(stratum_ledger: DataFrame, counts: DataFrame) -> DataFrame:
+    """Each scope's estimate under the old factors of a run's ledger and under its new ones."""
+    decoded = counts.selectExpr("expansion_id", f"{TYPE_COLUMNS[DECODED]} AS decoded")
+    return (
+        stratum_ledger.join(decoded.where("decoded > 0"), "expansion_id")
+        .groupBy(*SCOPE)
+        .agg(
+            F.expr("sum(decoded) AS observed"),
+            F.expr(f"{expanded_sum('decoded', 'old_expansion_factor_qty')} AS old_estimate"),
+            F.expr(f"{expanded_sum('decoded')} AS new_estimate"),
+        )
+        .selectExpr(
+            "*", "try_divide(double(new_estimate - old_estimate), old_estimate) AS relative_change"
+        )
+    )
+
+
+def superseded_entries(fish: DataFrame, strata: DataFrame) -> DataFrame:
+    """Per scope, the entries that a later one of the same recovery supersedes, and their weight.
+
+    Runs count every entry, so ``overestimate`` is what the estimate would lose if only the latest
+    entry of each recovery were kept. Only the few repeated recoveries carry more than their
+    number through a shuffle.
+    """
+    repeated = materialize(fish.groupBy("recovery_id").count().where("count > 1").drop("count"))
+    entries = materialize(
+        join_parent(fish.select("recovery_id", *ENTRY_ORDER), repeated, "recovery_id", "left_semi")
+    )
+    latest = entries.groupBy("recovery_id").agg(F.max(F.struct(*ENTRY_ORDER)).alias("latest"))
+    superseded = (
+        entries.selectExpr(*ENTRY_ORDER, "1 AS weight")
+        .unionByName(latest.selectExpr("latest.*", "-1 AS weight"))
+        .groupBy("expansion_id")
+        .agg(
+            F.expr("sum(weight) AS entries"),
+            F.expr(f"sum(if({IS_DECODED}, weight, 0)) AS decoded"),
+        )
+        .where("entries > 0")
+    )
+    return (
+        superseded.join(strata, "expansion_id")
+        .groupBy(*SCOPE)
+        .agg(
+            F.expr("sum(entries) AS superseded_entries"),
+            F.expr("sum(decoded) AS superseded_decoded"),
+            F.expr(f"{expanded_sum('decoded')} AS overestimate"),
+        )
+    )
+
+
 def distinct_tag_counts(fish: DataFrame, strata: DataFrame) -> DataFrame:
     """Approximate numbers of tag codes per fishery and year, and over all years (a null year).
 
@@ -146,13 +197,9 @@ def distinct_tag_counts(fish: DataFrame, strata: DataFrame) -> DataFrame:
     )
 
 
-def expanded_sum(recoveries: str = "1") -> str:
-    """SQL for the exact sum of ``recoveries`` times the stored factor, 0 if no row has one.
-
-    It adds whole hundredths, which is several times faster than adding wide decimals.
-    """
-    hundredths = f"sum({recoveries} * bigint(expansion_factor_qty * 100))"
-    return f"CAST(coalesce({hundredths}, 0) * 0.01 AS decimal(20, 2))"
+def expanded_sum(recoveries: str = "1", factor: str = "expansion_factor_qty") -> str:
+    """SQL for the exact sum of ``recoveries`` times the factor, 0 if no row has one."""
+    return f"CAST(coalesce(sum({recoveries} * {factor}), 0) AS decimal(20, 2))"
 
 
 def _expanded_codes(fish: DataFrame, strata: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTMENT_COLUMNS, SAMPLED_CATCH, TYPE_COLUMNS
 from tagtally.functions.formulas import with_adjustments, with_factor
-from tagtally.operators.adjustments import POOL, STRATUM, largest_stored
+from tagtally.operators.adjustments import POOL, STRATUM, Level, largest_stored
 from tagtally.operators.counts import tally, type_counts
 from tagtally.operators.joins import join_parent
 from tagtally.operators.ledgers import update_if_different
@@ -34,6 +34,23 @@ def _pooled_strata(strata: DataFrame, per_pool: DataFrame, *carried: str) -> Dat
     )
 
 
+def _as_inputs(rows: DataFrame, level: Level) -> DataFrame:
+    return rows.selectExpr(
+        "expansion_id",
+        f"'{level.name}' AS source",
+        "catch_count",
+        "tag_checked_count",
+        "coalesce(awareness_qty, 0.000) AS awareness_qty",
+        *(f"coalesce({name}, 1.000) AS {name}" for name in ADJUSTMENT_COLUMNS.values()),
+    )
+
+
+def own_inputs(strata: DataFrame, own_adjustments: DataFrame) -> DataFrame:
+    """The part of ``gather_inputs`` for the strata that are expanded alone."""
+    largest = largest_stored(STRATUM, own_adjustments, null_as="1")
+    return _as_inputs(strata.where(EXPANDED_ALONE).join(largest, STRATUM.key, "left"), STRATUM)
+
+
 def gather_inputs(
     strata: DataFrame, pools: DataFrame, pool_adjustments: DataFrame, own_adjustments: DataFrame
 ) -> DataFrame:
@@ -42,21 +59,9 @@ def gather_inputs(
     ``source`` tells whether they are the stratum's or its pool's; awareness is always its own.
     Missing awareness is 0, and a missing or null adjustment is 1.
     """
-    alone = strata.where(EXPANDED_ALONE).join(
-        largest_stored(STRATUM, own_adjustments, null_as="1"), STRATUM.key, "left"
-    )
-    per_pool = _pool_counts(pools).join(
-        largest_stored(POOL, pool_adjustments, null_as="1"), POOL.key, "left"
-    )
-    inputs = (
-        "catch_count",
-        "tag_checked_count",
-        "coalesce(awareness_qty, 0.000) AS awareness_qty",
-        *(f"coalesce({name}, 1.000) AS {name}" for name in ADJUSTMENT_COLUMNS.values()),
-    )
-    return alone.selectExpr("expansion_id", "'stratum' AS source", *inputs).unionByName(
-        _pooled_strata(strata, per_pool).selectExpr("expansion_id", "'pool' AS source", *inputs)
-    )
+    largest = largest_stored(POOL, pool_adjustments, null_as="1")
+    pooled = _pooled_strata(strata, _pool_counts(pools).join(largest, POOL.key, "left"))
+    return own_inputs(strata, own_adjustments).unionByName(_as_inputs(pooled, POOL))
 
 
 def input_errors(strata: DataFrame, pools: DataFrame) -> DataFrame:
@@ -93,14 +98,11 @@ def merge_factors(ledger: DataFrame, factors: DataFrame) -> DataFrame:
     )
 
 
-def merge_snout_counts(ledger: DataFrame, results: DataFrame) -> DataFrame:
+def merge_snout_counts(ledger: DataFrame, totals: DataFrame) -> DataFrame:
     """Extend a stratum ledger: a snout count that is set follows the ``result_total``, if any."""
-    totals = results.groupBy(F.col("expansion_id").alias("id")).agg(
-        F.expr("sum(recovery_count) AS result_total")
-    )
     snout_count = F.expr("if(snout_count <> result_total, result_total, snout_count)")
     return (
-        ledger.join(totals, "id", "left")
+        ledger.join(totals.selectExpr("expansion_id AS id", "result_total"), "id", "left")
         .withColumn("snout_count", snout_count)
         .withColumn("action", update_if_different("expansion"))
     )

@@ -31,6 +31,11 @@ def broadcast_limit(frame: DataFrame) -> int:
     return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
+def shuffle_tasks(frame: DataFrame) -> int:
+    """The session's ``spark.sql.shuffle.partitions``."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def join_code_list(rows: DataFrame, codes: DataFrame, key: str, how: str = "left") -> DataFrame:
     """Join a lookup table: broadcast after a check of its size, shuffled if it fails that."""
     if input_bytes(codes) <= CODE_LIST_BYTES:
@@ -55,7 +60,7 @@ def join_parent(
     if input_bytes(rows) <= limit or estimated_bytes(parents) <= limit:
         return rows.join(parents, keys, how)
 
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_tasks(rows)
     shares = _hot_key_shares(rows, keys, least_share=0.5 / tasks)
     if not shares:
         return rows.join(parents, keys, how)

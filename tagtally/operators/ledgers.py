@@ -50,7 +50,7 @@ def action_counts(ledgers: Mapping[str, DataFrame]) -> DataFrame:
             "count_if(action = 'delete') AS deleted",
             "count_if(action <> 'delete') AS rows_after",
         )
-        for table, ledger in ledgers.items()
+        for table, ledger in sorted(ledgers.items())
     ]
     return reduce(DataFrame.unionByName, counts)
 
@@ -71,11 +71,22 @@ def stored_with_target(
 def targets_with_presence(
     stored: DataFrame, targets: DataFrame, key: str, code: str, columns: Mapping[int, str]
 ) -> DataFrame:
-    """One row per target key and code, with its ``target`` and whether the pair ``is_stored``."""
-    pairs = stored.select(key, code).distinct().withColumn("is_stored", F.lit(True))
+    """One row per target key and code, with its ``target`` and whether the pair ``is_stored``.
+
+    A key's stored codes travel as the bits of one number, so the join has one row per key.
+    """
+    stored_codes = (
+        stored.where(f"{code} IN {tuple(columns)}")
+        .groupBy(key)
+        .agg(F.expr(f"bit_or(shiftleft(1, {code})) AS stored_codes"))
+    )
     return (
-        targets.select("*", rows_per_code(code, target=columns))
-        .withColumn(code, F.col(code).cast(stored.schema[code].dataType))
-        .join(pairs, [key, code], "left")
-        .fillna(False, "is_stored")
+        targets.join(stored_codes, key, "left")
+        .select("*", rows_per_code(code, target=columns))
+        .withColumns(
+            {
+                code: F.col(code).cast(stored.schema[code].dataType),
+                "is_stored": F.expr(f"getbit(coalesce(stored_codes, 0), {code}) = 1"),
+            }
+        )
     )

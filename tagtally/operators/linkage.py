@@ -10,12 +10,15 @@ from tagtally.sources.files import materialize
 
 def scope_groups(strata: DataFrame) -> DataFrame:
     """Every scope with the first scope and the size of its group of linked scopes."""
-    scoped = strata.select(F.struct(*SCOPE).alias("node"), "pooled_expansion_id")
+    scoped = materialize(
+        strata.select(*SCOPE, "pooled_expansion_id")
+        .distinct()
+        .select(F.struct(*SCOPE).alias("node"), "pooled_expansion_id")
+    )
     members = scoped.where("pooled_expansion_id IS NOT NULL")
     # Linking a pool's scopes to its first one connects them without forming all their pairs.
     shared_pools = (
-        members.distinct()
-        .groupBy("pooled_expansion_id")
+        members.groupBy("pooled_expansion_id")
         .agg(F.expr("min(node) AS parent"), F.expr("count(*) AS scopes"))
         .where("scopes > 1")
     )
@@ -39,6 +42,14 @@ def scope_groups(strata: DataFrame) -> DataFrame:
     )
 
 
+def with_linked_scopes(scopes: DataFrame, strata: DataFrame) -> DataFrame:
+    """The given scopes, and every scope that is linked to one of them."""
+    leader = ["group_year", "group_fishery_id", "group_species_id"]
+    groups = materialize(scope_groups(strata))
+    wanted = groups.join(scopes, list(SCOPE), "left_semi").select(*leader).distinct()
+    return join_parent(groups, wanted, leader, "left_semi").select(*SCOPE)
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its component, as ``parent``; those have no row.
 

@@ -7,11 +7,14 @@ from tagtally.codes import ADJUSTED_CATEGORIES, COUNTED_TYPES, TYPE_COLUMNS
 from tagtally.functions.coded import per_code, rows_per_code, total_of
 from tagtally.operators.counts import tally
 from tagtally.operators.joins import join_code_list, join_parent
-from tagtally.operators.ledgers import stored_with_target, targets_with_presence
+from tagtally.operators.ledgers import changes, stored_with_target, targets_with_presence
 
 # SQL for a stratum whose adjustments come from its own results rather than from a pool's.
 ADJUSTED_ALONE = f"category_code IN {ADJUSTED_CATEGORIES} AND pooled_expansion_id IS NULL"
 
+# SQL for such a stratum whose results count nothing, and are therefore removed.
+IS_PURGED = f"({ADJUSTED_ALONE} AND has_results AND {total_of(COUNTED_TYPES)} = 0)"
+
 STORED_TYPE_COLUMNS = {code: f"stored_{name}" for code, name in TYPE_COLUMNS.items()}
 
 
@@ -43,6 +46,18 @@ def merge_counts(results: DataFrame, counts: DataFrame, *carried: str) -> DataFr
     return stored.unionByName(inserted, allowMissingColumns=True)
 
 
+def changed_counts(ledger: DataFrame, *carried: str) -> DataFrame:
+    """The changes of a result ledger, with the stored and the recounted value of each."""
+    return changes(ledger).selectExpr(
+        "expansion_id",
+        *carried,
+        "result_type_code",
+        "old_recovery_count AS old_count",
+        "if(action = 'delete', 0, recovery_count) AS new_count",
+        "action",
+    )
+
+
 def stratum_totals(strata: DataFrame, results: DataFrame, *carried: str) -> DataFrame:
     """Every stratum's pool id, category and ``carried`` columns, with the sums of its results.
 
@@ -61,6 +76,11 @@ def stratum_totals(strata: DataFrame, results: DataFrame, *carried: str) -> Data
     )
 
 
+def result_totals(results: DataFrame) -> DataFrame:
+    """Only the ``result_total``, and only of the strata that have results."""
+    return results.groupBy("expansion_id").agg(F.expr("sum(recovery_count) AS result_total"))
+
+
 def untouched_results(results: DataFrame) -> DataFrame:
     """The ledger of ``expansion_result`` before any merge."""
     return results.selectExpr("*", "recovery_count AS old_recovery_count", "'keep' AS action")
@@ -68,9 +88,7 @@ def untouched_results(results: DataFrame) -> DataFrame:
 
 def purge_uncounted(ledger: DataFrame, totals: DataFrame) -> DataFrame:
     """Extend a result ledger: unpooled strata whose counted types sum to 0 lose all their rows."""
-    purged = totals.where(
-        f"{ADJUSTED_ALONE} AND has_results AND {total_of(COUNTED_TYPES)} = 0"
-    ).selectExpr("expansion_id", "true AS purged")
+    purged = totals.where(IS_PURGED).selectExpr("expansion_id", "true AS purged")
     return (
         join_parent(ledger, purged, "expansion_id", "left")
         .where("purged IS NULL OR action <> 'insert'")

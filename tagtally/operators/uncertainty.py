@@ -1,4 +1,4 @@
-"""How far a scope's estimate of tagged fish can be trusted."""
+"""How far the estimates of tagged fish can be trusted."""
 
 import numpy as np
 import pandas as pd
@@ -6,7 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.codes import SCOPE
-from tagtally.operators.estimates import HAS_FACTOR, decoded_per_stratum, expanded_sum
+from tagtally.operators.estimates import (
+    HAS_FACTOR,
+    HAS_TAG_CODE,
+    decoded_per_stratum,
+    decoded_tags,
+    expanded_sum,
+)
+from tagtally.operators.joins import shuffle_tasks
 
 # Factors are resampled in bands this many hundredths wide, which bounds the work of one task.
 # No factor has more than six digits, so a scope has at most 1,000 bands.
@@ -44,7 +51,10 @@ def poisson_bootstrap(fish: DataFrame, strata: DataFrame, replicates: int, seed:
         .groupBy(*SCOPE, "expansion_factor_qty")
         .agg(F.expr("sum(decoded) AS decoded"))
         .withColumn("hundredths", F.expr("bigint(expansion_factor_qty * 100)"))
-        .groupBy(*SCOPE, F.expr(f"hundredths div {_BAND_WIDTH} AS band"))
+        .withColumn("band", F.expr(f"hundredths div {_BAND_WIDTH}"))
+        # These rows are few but costly. A fixed number of tasks keeps Spark from merging them.
+        .repartition(shuffle_tasks(strata), *SCOPE, "band")
+        .groupBy(*SCOPE, "band")
         .agg(
             F.expr("sum(decoded) AS observed"),
             F.expr(f"{expanded_sum('decoded')} AS estimated"),
@@ -63,3 +73,33 @@ def poisson_bootstrap(fish: DataFrame, strata: DataFrame, replicates: int, seed:
         .withColumn("spread", summarize("band_sums"))
         .select(*SCOPE, "observed", "estimated", "spread.*")
     )
+
+
+def tag_precision(fish: DataFrame, strata: DataFrame) -> DataFrame:
+    """Each tag code's yearly estimate with its standard error, from sampling and from the catch.
+
+    A stratum's estimate is m * f, for m recoveries and the factor f. Sampling each tagged fish
+    with chance 1 / f adds the variance m * f * (f - 1). An estimated catch with the coefficient
+    of variation c adds (m * f * c)^2, less the product term of Goodman, "On the Exact Variance of
+    Products" (1960). Strata count as independent, and a catch without a coefficient as known.
+    """
+    factor, variation = "expansion_factor_qty", "catch_coefficient_of_variation_qty"
+    coded, expanded = fish.where(HAS_TAG_CODE), strata.where(HAS_FACTOR)
+    return (
+        decoded_tags(coded, expanded, "run_year", factor, variation)
+        .groupBy("run_year", "tag_code", "expansion_id", factor, variation)
+        .agg(F.expr("count(*) AS decoded"))
+        .selectExpr(
+            "*",
+            f"double(decoded) * {factor} * greatest({factor} - 1, 0) AS from_sample",
+            f"pow(coalesce({variation}, 0), 2) * (pow(decoded * {factor}, 2) - from_sample)"
+            " AS from_catch",
+        )
+        .groupBy("run_year", "tag_code")
+        .agg(
+            F.expr("sum(decoded) AS observed"),
+            F.expr(f"{expanded_sum('decoded')} AS estimated"),
+            F.expr("sqrt(sum(from_sample + from_catch)) AS std_error"),
+        )
+        .selectExpr("*", "std_error / estimated AS relative_error")
+    )

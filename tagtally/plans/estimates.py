@@ -47,6 +47,12 @@ def late_entry_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.revisions(tables["recovery_fish"], tables.strata)
 
 
+def double_entry_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how much fish that were entered more than once inflate each scope's estimate."""
+    tables = Tables(spark, data_dir)
+    return estimates.superseded_entries(tables["recovery_fish"], tables.strata)
+
+
 def approx_distinct_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate how many different tag codes each fishery recovered, per year and in all."""
     tables = Tables(spark, data_dir)
@@ -59,3 +65,9 @@ def tag_estimate_bootstrap(
     """Put a standard error and a 95 percent interval on each scope's estimate, by resampling."""
     tables = Tables(spark, data_dir)
     return uncertainty.poisson_bootstrap(tables["recovery_fish"], tables.strata, replicates, seed)
+
+
+def tag_estimate_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put a standard error on each tag code's yearly estimate, uncertain catches included."""
+    tables = Tables(spark, data_dir)
+    return uncertainty.tag_precision(tables["recovery_fish"], tables.strata)

@@ -67,3 +67,30 @@ SELECT run_year, fishery_id, species_id, count(*) AS observed,
        sum(factor)::DECIMAL(20, 2) AS estimated_final
 FROM {DECODED_FISH} WHERE factor > 0 GROUP BY run_year, fishery_id, species_id
 """
+
+DOUBLE_ENTRY_EFFECT = """
+SELECT run_year, fishery_id, species_id, count(*) AS superseded_entries,
+       count(*) FILTER (result_type_code = 1) AS superseded_decoded,
+       coalesce(sum(expansion_factor_qty) FILTER (result_type_code = 1), 0)::DECIMAL(20, 2)
+           AS overestimate
+FROM (
+    FROM recovery_fish QUALIFY row_number() OVER (
+        PARTITION BY recovery_id
+        ORDER BY create_datetime DESC, result_type_code DESC NULLS LAST,
+                 expansion_id DESC NULLS LAST) > 1
+) f JOIN expansion e ON e.id = f.expansion_id
+GROUP BY ALL
+"""
+
+TAG_ESTIMATE_PRECISION = f"""
+SELECT run_year, tag_code, sum(m)::BIGINT AS observed, sum(m * factor)::DECIMAL(20, 2) AS estimated,
+       sqrt(sum((m * f) ** 2 * (g_sample + g_catch - g_sample * g_catch))) AS std_error,
+       std_error / estimated::DOUBLE AS relative_error
+FROM (
+    SELECT run_year, tag_code, factor, count(*) AS m, factor::DOUBLE AS f,
+           greatest(1 - 1 / f, 0) / m AS g_sample,
+           coalesce(catch_coefficient_of_variation_qty, 0)::DOUBLE ** 2 AS g_catch
+    FROM {DECODED_FISH} WHERE tag_code <> '' AND factor > 0
+    GROUP BY id, run_year, tag_code, factor, catch_coefficient_of_variation_qty)
+GROUP BY run_year, tag_code
+"""

@@ -16,7 +16,7 @@ from tagtally.operators.audits import validate_fish
 from tagtally.operators.counts import count_types
 from tagtally.operators.joins import join_parent, prefilter
 from tagtally.operators.ledgers import changes, remaining
-from tagtally.operators.results import merge_counts
+from tagtally.operators.results import changed_counts, merge_counts
 from tagtally.sources.files import Location, materialize, output_folder
 from tagtally.sources.formats import CSV
 from tagtally.sources.schemas import SCHEMAS, extended
@@ -95,14 +95,7 @@ def incremental_recount(
     if changed_years := _run_years(changes(ledger)):
         rewritten = remaining(ledger).where(F.col("run_year").isin(changed_years))
         results.replace_years(rewritten, changed_years)
-    return changes(ledger).selectExpr(
-        "expansion_id",
-        "run_year",
-        "result_type_code",
-        "old_recovery_count AS old_count",
-        "if(action = 'delete', 0, recovery_count) AS new_count",
-        "action",
-    )
+    return changed_counts(ledger, "run_year")
 
 
 def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, Location]:

@@ -1,6 +1,6 @@
 """The results of ``loads`` in DuckDB SQL."""
 
-from tagtally.plans.stages_sql import RECOUNTED_PAIRS
+from tagtally.plans.previews_sql import RESULT_CHANGES
 
 RECOVERY_LOAD = """
 SELECT recovery_id, expansion_id, result_type_code, run_year,
@@ -13,14 +13,9 @@ LEFT JOIN mark_lut m ON m.id = external_mark_id
 """
 
 INCREMENTAL_RECOUNT = f"""
-SELECT p.id AS expansion_id, run_year, code AS result_type_code, recovery_count AS old_count,
-       new_count,
-       CASE WHEN new_count > 0 AND r.expansion_id IS NULL THEN 'insert'
-            WHEN new_count > 0 AND new_count IS DISTINCT FROM recovery_count THEN 'update'
-            WHEN new_count = 0 AND recovery_count > 0 THEN 'delete' END AS action
-FROM {RECOUNTED_PAIRS} p
-LEFT JOIN expansion_result r ON r.expansion_id = p.id AND r.result_type_code = p.code
-WHERE action IS NOT NULL AND p.id IN (
+SELECT expansion_id, run_year, c.* EXCLUDE (expansion_id)
+FROM ({RESULT_CHANGES}) c JOIN expansion e ON e.id = c.expansion_id
+WHERE e.id IN (
     SELECT f.expansion_id FROM recovery_fish f
     WHERE create_datetime >= TIMESTAMPTZ '2022-01-01 00:00:00+00')
 """

@@ -24,7 +24,7 @@ def result_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Recount the fish per stratum and result type, and merge the counts into the results."""
     tables = Tables(spark, data_dir)
     reads = ["expansion", "recovery_fish", "expansion_result"]
-    output = JobOutput(tables, output_dir, reads, job="result_sync")
+    output = JobOutput(tables, output_dir, reads, "result_sync")
     counts = count_types(tables.strata, tables["recovery_fish"])
     ledger = output.step("ledger", lambda: results.merge_counts(tables["expansion_result"], counts))
     _publish(output, {"expansion_result": ledger})
@@ -65,11 +65,11 @@ def checked_mark_history(
 def pool_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Roll pooled strata up into their pools, except in scopes whose pool links are faulty."""
     tables = Tables(spark, data_dir)
-    output = JobOutput(tables, output_dir, ["expansion", "pooled_expansion"], job="pool_sync")
+    output = JobOutput(tables, output_dir, ["expansion", "pooled_expansion"], "pool_sync")
     strata, stored = tables.strata, tables["pooled_expansion"]
     status = output.report("pool_status", lambda: pools.scope_status(strata, stored))
     ledger = output.step("ledger", lambda: pools.merge_pools(stored, strata, status))
-    _publish(output, {"pooled_expansion": ledger}, lambda: findings.of_pools(strata, stored))
+    _publish(output, {"pooled_expansion": ledger}, pools=lambda: findings.of_pools(strata, stored))
     return ledger.select(*SCHEMAS["pooled_expansion"].names, "edited")
 
 
@@ -99,7 +99,7 @@ def result_purge_zero(
     """Remove the results of unpooled strata without counted recoveries, and return those rows."""
     tables = Tables(spark, data_dir)
     reads = ["expansion", "expansion_result"]
-    output = JobOutput(tables, output_dir, reads, job="result_purge_zero")
+    output = JobOutput(tables, output_dir, reads, "result_purge_zero")
     stored = tables["expansion_result"]
     totals = results.stratum_totals(tables.strata, stored)
     ledger = output.step(
@@ -113,7 +113,7 @@ def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Compute each stratum's capped factor from the stored pools and adjustments, and store it."""
     tables = Tables(spark, data_dir)
     sources = ["pooled_expansion", POOL.table, STRATUM.table]
-    output = JobOutput(tables, output_dir, ["expansion", *sources], job="factor_update")
+    output = JobOutput(tables, output_dir, ["expansion", *sources], "factor_update")
 
     def merge() -> DataFrame:
         inputs = factors.gather_inputs(tables.strata, *(tables[name] for name in sources))
@@ -122,7 +122,7 @@ def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     ledger = output.step("ledger", merge)
     found = partial(findings.of_factors, tables.strata, tables["pooled_expansion"])
-    _publish(output, {"expansion": ledger}, found)
+    _publish(output, {"expansion": ledger}, factors=found)
     return ledger.selectExpr(
         "id AS expansion_id",
         "old_expansion_factor_qty AS old_factor",
@@ -137,11 +137,10 @@ def snout_count_update(
     """Bring each stratum's snout count in line with the total of its stored results."""
     tables = Tables(spark, data_dir)
     reads = ["expansion", "expansion_result"]
-    output = JobOutput(tables, output_dir, reads, job="snout_count_update")
+    output = JobOutput(tables, output_dir, reads, "snout_count_update")
     untouched = factors.untouched_strata(tables["expansion"])
-    ledger = output.step(
-        "ledger", lambda: factors.merge_snout_counts(untouched, tables["expansion_result"])
-    )
+    totals = results.result_totals(tables["expansion_result"])
+    ledger = output.step("ledger", lambda: factors.merge_snout_counts(untouched, totals))
     _publish(output, {"expansion": ledger})
     return ledger.selectExpr(
         "id AS expansion_id",
@@ -156,12 +155,13 @@ def _sync_marks(
     tables: Tables, output_dir: str | None, stamp: RunStamp, history_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     reads = ["expansion", "recovery_fish", "mark_lut", "checked_tag", "checked_mark"]
-    output = JobOutput(tables, output_dir, reads, job="checked_mark_sync", stamp=stamp)
+    output = JobOutput(tables, output_dir, reads, "checked_mark_sync", stamp=stamp)
     counts = count_clip_classes(tables.strata, tables["recovery_fish"], tables["mark_lut"])
     tags = output.step("tag_ledger", lambda: marks.merge_tags(tables["checked_tag"], counts, stamp))
     ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
     history = output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
-    _publish(output, {"checked_tag": tags, "checked_mark": ledger}, lambda: findings.of_marks(tags))
+    found = partial(findings.of_marks, tags)
+    _publish(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
     return ledger, history
 
 
@@ -169,13 +169,15 @@ def _sync_adjustments(
     level: Level, tables: Tables, output_dir: str | None, stamp: RunStamp
 ) -> DataFrame:
     reads = ["expansion", "expansion_result", level.table]
-    output = JobOutput(tables, output_dir, reads, job=f"{level.table}_sync", stamp=stamp)
-    totals = results.stratum_totals(tables.strata, tables["expansion_result"])
+    output = JobOutput(tables, output_dir, reads, f"{level.table}_sync", stamp=stamp)
+    totals = output.step(
+        "totals", lambda: results.stratum_totals(tables.strata, tables["expansion_result"])
+    )
     ledger = output.step(
         "ledger", lambda: merge_adjustments(level, tables[level.table], totals, stamp)
     )
     found = partial(findings.of_adjustments, level, totals, next_state(ledger, level.table))
-    _publish(output, {level.table: ledger}, found)
+    _publish(output, {level.table: ledger}, **{f"{level.name}_adjustments": found})
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
         level.key,
@@ -185,14 +187,13 @@ def _sync_adjustments(
     )
 
 
-def _publish(
-    output: JobOutput, ledgers: Mapping[str, DataFrame], found: Build | None = None
-) -> None:
-    writes = [
-        partial(output.table, table, partial(next_state, ledger, table))
-        for table, ledger in ledgers.items()
-    ]
-    if found:
-        writes.append(partial(output.report, "findings", found))
-    concurrently(output.spark, *writes)
+def _publish(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Build) -> None:
+    concurrently(
+        output.spark,
+        *(partial(output.findings, stage, build) for stage, build in checks.items()),
+        *(
+            partial(output.table, table, partial(next_state, ledger, table))
+            for table, ledger in ledgers.items()
+        ),
+    )
     output.finish()

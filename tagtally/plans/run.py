@@ -1,255 +1,19 @@
-"""The whole expansion run, from recovered fish to published factors."""
+"""The ways to start a whole run: for everything, for some scopes, or only to see what it does."""
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.codes import Scope
-from tagtally.functions.formulas import with_factor
 from tagtally.functions.stamps import PREVIEW_STAMP, RunStamp
-from tagtally.operators import factors, findings, marks, pools, results, snapshots
-from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
-from tagtally.operators.counts import clip_counts, tally, type_counts, with_mark
-from tagtally.operators.joins import prefilter
-from tagtally.operators.ledgers import action_counts, changes, next_state
-from tagtally.operators.scopes import in_scopes, pools_named_by, rows_not_under, rows_under
-from tagtally.sources.outputs import Build, JobOutput, concurrently, read_mark_history
-from tagtally.sources.schemas import UPDATED_COLUMNS
+from tagtally.operators import estimates, snapshots
+from tagtally.operators.ledgers import action_counts, changes
+from tagtally.plans.phases import MARK_TABLES, ExpansionRun
+from tagtally.plans.selection import DEFAULT_SCOPES, STALE_SCOPES, named_scopes
+from tagtally.sources.outputs import concurrently, read_mark_history
 from tagtally.sources.tables import Tables, as_strata
 
-_log = logging.getLogger(__name__)
-
-PHASES = ("select", "recount", "adjust", "expand", "publish")
-DEFAULT_SCOPE = Scope(run_year=2018, fishery_code="45", species_code="1")
-
-_MARK_TABLES = ("checked_tag", "checked_mark")
-
-
-class ExpansionRun:
-    """One run over all strata, or over those of some ``scopes``.
-
-    Its phases are:
-
-    - select: cut out the stored rows that belong to the scopes;
-    - recount: scan the fish, once, and merge the counts into the results, tags and marks;
-    - adjust: update the pools and the adjustments, and purge results that count nothing;
-    - expand: compute the factors and bring the snout counts in line;
-    - publish: write the next state of each table, the mark history and the reports.
-
-    Up to then a run only writes ledgers, under ``output_dir``. Each merge reads the ledgers
-    before it, never a half-changed table, and a run started again on the same folder goes on
-    from the ledgers it finds. Factors don't depend on marks; ``with_marks`` can leave them out.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        data_dir: str,
-        output_dir: str | None = None,
-        stamp: RunStamp = PREVIEW_STAMP,
-        scopes: Sequence[Scope] | None = None,
-        history_dir: str | None = None,
-        with_marks: bool = True,
-    ):
-        self.tables = Tables(spark, data_dir)
-        self.stamp = stamp
-        self.scopes = None if scopes is None else sorted({Scope(*scope) for scope in scopes})
-        self.with_marks = with_marks
-        self.maintained = [
-            table for table in UPDATED_COLUMNS if with_marks or table not in _MARK_TABLES
-        ]
-        reads = ["recovery_fish", *self.maintained]
-        if with_marks:
-            reads.append("mark_lut")
-        if scopes is not None:
-            reads += ["fishery_lut", "species_lut"]
-        self.output = JobOutput(
-            self.tables, output_dir, reads, job="run", stamp=stamp, scopes=self.scopes
-        )
-        self.history_dir = history_dir or self.output.own_history_dir
-        self.ledgers: dict[str, DataFrame] = {}
-        self._stored = {table: self.tables[table] for table in self.maintained}
-        self._steps: dict[str, DataFrame] = {}
-
-    def execute(self, stop_after: str = "publish") -> "ExpansionRun":
-        """Work through the phases, up to and including ``stop_after``."""
-        work = (self._select, self._recount, self._adjust, self._expand, self._publish)
-        for phase, run_phase in zip(PHASES[: PHASES.index(stop_after) + 1], work):
-            _log.info("%s: %s", self.output.root.path, phase)
-            run_phase()
-        return self
-
-    def state(self, table: str) -> DataFrame:
-        """The next state of the part of a table that this run works on."""
-        return next_state(self.ledgers[table], table)
-
-    def outcomes(self) -> DataFrame:
-        """One row per stratum of the run, with its final counts, adjustments and factor."""
-        return snapshots.stratum_outcomes({table: self.state(table) for table in self.maintained})
-
-    def change_report(self) -> DataFrame:
-        """Write the report of the strata that the run changes."""
-        return self.output.report(
-            "changes",
-            lambda: snapshots.report_changes(self.ledgers["expansion"], self.ledgers[STRATUM.table]),
-        )
-
-    @property
-    def _strata(self) -> DataFrame:
-        return as_strata(self._stored["expansion"])
-
-    def _together(self, *tasks: Callable[[], object]) -> None:
-        concurrently(self.tables.spark, *tasks)
-
-    def _step(self, name: str, build: Build) -> None:
-        self._steps[name] = self.output.step(name, build)
-
-    def _merge(self, table: str, build: Build) -> None:
-        self.ledgers[table] = self.output.step(f"{table}_ledger", build)
-
-    def _select(self) -> None:
-        if self.scopes is None:
-            return
-        lookups = (self.tables["fishery_lut"], self.tables["species_lut"])
-        chosen = self._stored["expansion"] = self.output.step(
-            "expansion_in_scope", lambda: in_scopes(self.tables["expansion"], *lookups, self.scopes)
-        )
-
-        def cut_out(table: str, link: str, parents: DataFrame) -> None:
-            self._stored[table] = self.output.step(
-                f"{table}_in_scope", lambda: rows_under(self.tables[table], link, parents)
-            )
-
-        def cut_out_tags_and_marks() -> None:
-            if self.with_marks:
-                cut_out("checked_tag", "expansion_id", chosen)
-                cut_out("checked_mark", "checked_tag_id", self._stored["checked_tag"])
-
-        self._together(
-            cut_out_tags_and_marks,
-            partial(cut_out, "expansion_result", "expansion_id", chosen),
-            partial(cut_out, STRATUM.table, STRATUM.key, chosen),
-            partial(cut_out, "pooled_expansion", "id", pools_named_by(chosen)),
-            partial(cut_out, POOL.table, POOL.key, pools_named_by(chosen)),
-        )
-
-    def _recount(self) -> None:
-        self._step("counts", self._count_fish)
-        self._together(self._merge_results, self._merge_marks)
-
-    def _count_fish(self) -> DataFrame:
-        strata = self._strata.select("expansion_id", "category_code")
-        fish = prefilter(self.tables["recovery_fish"], strata, "expansion_id")
-        if not self.with_marks:
-            return tally(strata, fish, type_counts())
-        return tally(strata, with_mark(fish, self.tables["mark_lut"]), type_counts() + clip_counts())
-
-    def _merge_results(self) -> None:
-        stored = self._stored["expansion_result"]
-        self._step("recounted", lambda: results.merge_counts(stored, self._steps["counts"]))
-        self._step("totals", self._total_results)
-
-    def _total_results(self) -> DataFrame:
-        totals = results.stratum_totals(
-            self._strata, next_state(self._steps["recounted"], "expansion_result")
-        )
-        if self.scopes is None:
-            return totals
-        # A pool is adjusted from all its members: those outside the scopes count as stored.
-        chosen = self._stored["expansion"]
-        links = self.tables["expansion"].select("id", POOL.key, "category_code")
-        members = rows_under(links, POOL.key, pools_named_by(chosen))
-        others = self.output.step("outside_members", lambda: rows_not_under(members, "id", chosen))
-        their_results = rows_under(self.tables["expansion_result"], "expansion_id", others)
-        return totals.unionByName(results.stratum_totals(as_strata(others), their_results))
-
-    def _merge_marks(self) -> None:
-        if not self.with_marks:
-            return
-        tags, stored_marks = (self._stored[table] for table in _MARK_TABLES)
-        self._merge(
-            "checked_tag", lambda: marks.merge_tags(tags, self._steps["counts"], self.stamp)
-        )
-        self._merge(
-            "checked_mark",
-            lambda: marks.merge_marks(stored_marks, self.ledgers["checked_tag"], self.stamp),
-        )
-
-    def _adjust(self) -> None:
-        recounted, totals = self._steps["recounted"], self._steps["totals"]
-
-        def merge_level(level: Level) -> None:
-            stored = self._stored[level.table]
-            self._merge(level.table, lambda: merge_adjustments(level, stored, totals, self.stamp))
-
-        def purge_results() -> None:
-            self._merge("expansion_result", lambda: results.purge_uncounted(recounted, totals))
-
-        self._together(
-            self._merge_pools,
-            partial(merge_level, POOL),
-            partial(merge_level, STRATUM),
-            purge_results,
-        )
-
-    def _merge_pools(self) -> None:
-        stored = self._stored["pooled_expansion"]
-        status = self.output.report("pool_status", lambda: pools.scope_status(self._strata, stored))
-        self._merge("pooled_expansion", lambda: pools.merge_pools(stored, self._strata, status))
-
-    def _expand(self) -> None:
-        def merge_strata() -> DataFrame:
-            sources = (self.state(name) for name in ("pooled_expansion", POOL.table, STRATUM.table))
-            computed = with_factor(factors.gather_inputs(self._strata, *sources))
-            ledger = factors.untouched_strata(self._stored["expansion"])
-            ledger = factors.merge_factors(ledger, computed)
-            return factors.merge_snout_counts(ledger, self.state("expansion_result"))
-
-        self._merge("expansion", merge_strata)
-
-    def _publish(self) -> None:
-        differences = partial(
-            results.count_differences, self._steps["counts"], self._stored["expansion_result"]
-        )
-        self._together(
-            *(
-                partial(self.output.table, table, partial(self._whole_table, table))
-                for table in self.maintained
-            ),
-            partial(self.output.report, "findings", self._findings),
-            partial(self.output.report, "snout_count_differences", differences),
-            self.change_report,
-            self._append_history,
-        )
-        self.output.finish()
-
-    def _whole_table(self, table: str) -> DataFrame:
-        if self.scopes is None:
-            return self.state(table)
-        if table == "expansion_result":
-            rest = rows_not_under(self.tables[table], "expansion_id", self._stored["expansion"])
-        else:
-            rest = self.tables[table].join(self._stored[table].select("id"), "id", "left_anti")
-        return self.state(table).unionByName(rest)
-
-    def _findings(self) -> DataFrame:
-        found = [
-            findings.of_pools(self._strata, self._stored["pooled_expansion"]),
-            findings.of_adjustments(POOL, self._steps["totals"], self.state(POOL.table)),
-            findings.of_adjustments(STRATUM, self._steps["totals"], self.state(STRATUM.table)),
-            findings.of_factors(self._strata, self.state("pooled_expansion")),
-        ]
-        if self.with_marks:
-            found.append(findings.of_marks(self.ledgers["checked_tag"]))
-        return findings.combined(*found)
-
-    def _append_history(self) -> None:
-        if self.with_marks:
-            images = partial(marks.mark_history, self.ledgers["checked_mark"], self.stamp)
-            self.output.append_history(self.history_dir, images)
-
 
 def expansion_run(
     spark: SparkSession,
@@ -272,12 +36,27 @@ def expansion_run_scoped(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    scopes: Sequence[Scope] = (DEFAULT_SCOPE,),
+    scopes: Sequence[Scope] = DEFAULT_SCOPES,
     stamp: RunStamp = PREVIEW_STAMP,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole job for chosen scopes, carrying the rows of all others over unchanged."""
-    run = ExpansionRun(spark, data_dir, output_dir, stamp, scopes, history_dir)
+    run = ExpansionRun(spark, data_dir, output_dir, stamp, named_scopes(scopes), history_dir)
+    return run.execute().outcomes()
+
+
+def expansion_run_stale(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    stamp: RunStamp = PREVIEW_STAMP,
+    history_dir: str | None = None,
+) -> DataFrame:
+    """Run the whole job for the scopes whose counts are out of date, leaving settled ones alone.
+
+    Scopes that share a pool with a stale one are run too, so no pool gets a partial total.
+    """
+    run = ExpansionRun(spark, data_dir, output_dir, stamp, STALE_SCOPES, history_dir)
     return run.execute().outcomes()
 
 
@@ -296,7 +75,7 @@ def expansion_run_restart(
     run = ExpansionRun(spark, data_dir, folder, stamp).execute()
     published = Tables(spark, folder)
     return snapshots.stratum_row_counts(
-        {table: published[table] for table in ("expansion", "expansion_result", *_MARK_TABLES)},
+        {table: published[table] for table in ("expansion", "expansion_result", *MARK_TABLES)},
         read_mark_history(spark, run.history_dir),
         earlier_tags=run.tables["checked_tag"],
     )
@@ -314,16 +93,16 @@ def expansion_dry_run(
     The rows themselves go to ``reports/planned_<table>``. A real run with the same arguments on
     the same ``output_dir`` publishes exactly this plan, without computing it again.
     """
-    run = ExpansionRun(spark, data_dir, output_dir, stamp, scopes).execute(stop_after="expand")
-    ledgers = {table: run.ledgers[table] for table in run.maintained}
+    run = ExpansionRun(spark, data_dir, output_dir, stamp, named_scopes(scopes))
+    run.execute(stop_after="expand")
     concurrently(
         spark,
         *(
             partial(run.output.report, f"planned_{table}", partial(changes, ledger))
-            for table, ledger in ledgers.items()
+            for table, ledger in run.ledgers.items()
         ),
     )
-    return action_counts(ledgers)
+    return action_counts(run.ledgers)
 
 
 def change_report(
@@ -333,5 +112,28 @@ def change_report(
     scopes: Sequence[Scope] | None = None,
 ) -> DataFrame:
     """List the strata that a run would change, with old and new snouts, factor and adjustments."""
-    run = ExpansionRun(spark, data_dir, output_dir, scopes=scopes, with_marks=False)
-    return run.execute(stop_after="expand").change_report()
+    return _up_to_factors(spark, data_dir, output_dir, scopes).change_report()
+
+
+def after_snapshot(
+    spark: SparkSession, data_dir: str, scopes: Sequence[Scope] | None = None
+) -> DataFrame:
+    """Show every stratum's figures as a run would leave them, in the form of a snapshot."""
+    run = _up_to_factors(spark, data_dir, None, scopes)
+    return snapshots.snapshot(as_strata(run.state("expansion")), run.state("expansion_adjustment"))
+
+
+def estimate_impact(
+    spark: SparkSession, data_dir: str, scopes: Sequence[Scope] | None = None
+) -> DataFrame:
+    """Show by how much a run would move each scope's published estimate of tagged fish."""
+    run = _up_to_factors(spark, data_dir, None, scopes)
+    return estimates.before_and_after(as_strata(run.ledgers["expansion"]), run.counts)
+
+
+def _up_to_factors(
+    spark: SparkSession, data_dir: str, output_dir: str | None, scopes: Sequence[Scope] | None
+) -> ExpansionRun:
+    selection = named_scopes(scopes)
+    run = ExpansionRun(spark, data_dir, output_dir, selection=selection, with_marks=False)
+    return run.execute(stop_after="expand")

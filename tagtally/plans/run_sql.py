@@ -1,7 +1,7 @@
 """The results of ``run`` in DuckDB SQL: the stages of ``merges_sql``, each reading the last."""
 
 from tagtally.functions.formulas_sql import largest, largest_three
-from tagtally.plans import merges_sql, stages_sql
+from tagtally.plans import checks_sql, merges_sql, monitoring_sql, previews_sql, stages_sql
 
 _FACTOR_INPUTS = stages_sql.factor_inputs_from("pools", "pool_adjustments", "own_adjustments")
 
@@ -9,7 +9,7 @@ _FACTOR_INPUTS = stages_sql.factor_inputs_from("pools", "pool_adjustments", "own
 _RECOUNT = f"""
     recounted AS MATERIALIZED ({merges_sql.RESULT_SYNC}),
     marks AS MATERIALIZED ({merges_sql.CHECKED_MARK_SYNC}),
-    tag_changes AS MATERIALIZED ({stages_sql.CHECKED_TAG_CHANGES}),
+    tag_changes AS MATERIALIZED ({previews_sql.CHECKED_TAG_CHANGES}),
     pools AS MATERIALIZED ({merges_sql.POOL_SYNC}),
     own_adjustments AS MATERIALIZED ({merges_sql.stratum_adjustment_sync_from("recounted")}),
     results AS MATERIALIZED (
@@ -65,6 +65,15 @@ FROM (
     {_EXPAND} {_OUTCOMES})
 """
 
+# No pool reaches out of a group of linked scopes, so these are rows of the run over everything.
+EXPANSION_RUN_STALE = f"""
+WITH due AS (
+    SELECT run_year, fishery_id, species_id FROM ({monitoring_sql.LINKED_SCOPE_GROUPS})
+    LEFT JOIN ({checks_sql.STALE_SCOPES}) USING (run_year, fishery_id, species_id)
+    QUALIFY count(total_gap) OVER (PARTITION BY group_year, group_fishery_id, group_species_id) > 0)
+FROM ({EXPANSION_RUN}) WHERE expansion_id IN (SELECT id FROM expansion NATURAL JOIN due)
+"""
+
 EXPANSION_RUN_RESTART = f"""
 {WHOLE_RUN}, history AS MATERIALIZED ({merges_sql.CHECKED_MARK_HISTORY})
 SELECT id AS expansion_id, snout_count, new_factor AS expansion_factor_qty,
@@ -120,3 +129,22 @@ WHERE old_snouts <> result_total
    OR [old_factor, old_adj8, old_adj3, old_adj4]
       IS DISTINCT FROM [new_factor, new_adj8, new_adj3, new_adj4]
 """
+
+AFTER_SNAPSHOT = f"""
+{WHOLE_RUN}
+SELECT id AS expansion_id, run_year, fishery_id, species_id, category_code, catch_count,
+       tag_checked_count, mark_checked_count, snout_count, awareness_qty,
+       new_factor AS expansion_factor_qty,
+       {largest_three("own_adjustments", "expansion_id", "e.id")}
+FROM strata e
+"""
+
+ESTIMATE_IMPACT = f"""
+{WHOLE_RUN}
+SELECT run_year, fishery_id, species_id, count(*) AS observed,
+       coalesce(sum(old_factor), 0)::DECIMAL(20, 2) AS old_estimate,
+       coalesce(sum(new_factor), 0)::DECIMAL(20, 2) AS new_estimate,
+       (new_estimate - old_estimate)::DOUBLE / nullif(old_estimate, 0)::DOUBLE AS relative_change
+FROM recovery_fish f JOIN strata e ON e.id = f.expansion_id WHERE result_type_code = 1
+GROUP BY run_year, fishery_id, species_id
+"""

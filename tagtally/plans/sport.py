@@ -45,7 +45,7 @@ def voluntary_sport_factors(
     """Set the factors of the sport strata that a run can't expand because they have no catch."""
     tables = Tables(spark, data_dir)
     reads = ["expansion", STRATUM.table, "fishery_lut"]
-    output = JobOutput(tables, output_dir, reads, job="sport_factors", fishery_codes=fishery_codes)
+    output = JobOutput(tables, output_dir, reads, "sport_factors", fishery_codes=fishery_codes)
     strata = sport.sport_strata(tables.strata, tables["fishery_lut"], fishery_codes)
     computed = output.report(
         "sport_factors", lambda: sport.factors_without_catch(strata, tables[STRATUM.table])

@@ -1,26 +1,30 @@
 """Read-only views of what each stage of a run starts from, for tracing a figure to its source."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.functions.stamps import PREVIEW_STAMP
-from tagtally.operators import (
-    adjustments,
-    counts,
-    factors,
-    marks,
-    pools,
-    results,
-    scopes,
-    snapshots,
-)
+from tagtally.codes import FACTOR_CAP, Scope
+from tagtally.functions.formulas import with_factor
+from tagtally.operators import adjustments, counts, factors, pools, results, snapshots
 from tagtally.operators.adjustments import POOL, STRATUM
+from tagtally.operators.scopes import candidates, in_scopes
+from tagtally.plans.selection import DEFAULT_SCOPES
 from tagtally.sources.tables import Tables
 
 
+def stratum_scope(
+    spark: SparkSession, data_dir: str, scopes: Sequence[Scope] = DEFAULT_SCOPES
+) -> DataFrame:
+    """List, with all their columns, the strata that a run over these scopes works on."""
+    tables = Tables(spark, data_dir)
+    return in_scopes(tables["expansion"], tables["fishery_lut"], tables["species_lut"], scopes)
+
+
 def candidate_strata(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the strata that get adjustments, alone or by pool, and which can get a factor."""
     tables = Tables(spark, data_dir)
-    return scopes.candidates(tables.strata, tables["fishery_lut"], tables["species_lut"])
+    return candidates(tables.strata, tables["fishery_lut"], tables["species_lut"])
 
 
 def compare_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +39,12 @@ def result_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return results.dense_grid(tables.strata, tables["expansion_result"], tables["result_type_lut"])
 
 
+def recovery_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each stratum's fish by result type, including the types that a run doesn't count."""
+    tables = Tables(spark, data_dir)
+    return counts.count_all_types(tables.strata, tables["recovery_fish"])
+
+
 def recovery_counts_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each stratum's fish by counted result type, as the snout tallies st1 to st9."""
     tables = Tables(spark, data_dir)
@@ -62,14 +72,6 @@ def mark_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recount.selectExpr("*", f"{counts.MARKED_FISH} AS total")
 
 
-def checked_tag_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the tag rows that a mark recount inserts or deletes, and those it skips as ambiguous."""
-    tables = Tables(spark, data_dir)
-    recount = counts.count_clip_classes(tables.strata, tables["recovery_fish"], tables["mark_lut"])
-    ledger = marks.merge_tags(tables["checked_tag"], recount, PREVIEW_STAMP)
-    return marks.tag_changes(ledger, tables["checked_mark"])
-
-
 def pooled_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each pool's catch and sample, and find its first and last period, from its members."""
     return pools.rollup(Tables(spark, data_dir).strata)
@@ -108,5 +110,11 @@ def factor_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expansion_factor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show each stratum's factor beside the inputs that give it, and whether it is at the cap."""
+    computed = with_factor(factor_inputs(spark, data_dir))
+    return computed.selectExpr("*", f"factor <=> {FACTOR_CAP} AS capped")
+
+
 def _stored_totals(tables: Tables) -> DataFrame:
     return results.stratum_totals(tables.strata, tables["expansion_result"])

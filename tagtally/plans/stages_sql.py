@@ -6,6 +6,7 @@ from tagtally.functions.formulas_sql import (
     CLIP_CLASSES,
     TYPES,
     by_type,
+    factor,
     largest_three,
 )
 
@@ -54,6 +55,12 @@ def factor_inputs_from(pools: str, pool_adjustments: str, own_adjustments: str)
       AND catch_count > 0 AND tag_checked_count > 0"""
 
 
+STRATUM_SCOPE = """
+SELECT e.* FROM expansion e
+JOIN fishery_lut f ON f.id = fishery_id JOIN species_lut s ON s.id = species_id
+WHERE run_year = 2018 AND f.code = '45' AND s.code = '1'
+"""
+
 CANDIDATE_STRATA = """
 SELECT e.id AS expansion_id, run_year, f.code AS fishery_code, s.code AS species_code,
        category_code, pooled_expansion_id, catch_count, tag_checked_count,
@@ -77,6 +84,12 @@ SELECT e.id AS expansion_id, category_code, code AS result_type_code,
 FROM (SELECT *, unnest((SELECT list(code) FROM result_type_lut)) AS code FROM expansion) e
 """
 
+RECOVERY_COUNTS = f"""
+SELECT expansion_id, result_type_code, count(*) AS fish_count,
+       coalesce(result_type_code IN {TYPES}, false) AS counted
+FROM recovery_fish WHERE expansion_id IN (SELECT id FROM expansion) GROUP BY ALL
+"""
+
 RECOVERY_COUNTS_WIDE = f"""
 SELECT e.id AS expansion_id, {by_type("1", prefix="st")}
 FROM expansion e LEFT JOIN recovery_fish f ON f.expansion_id = e.id GROUP BY e.id
@@ -99,17 +112,6 @@ SELECT e.id AS expansion_id, {CLIP_CLASSES}, count(status) AS total
 FROM expansion e LEFT JOIN {CLASSED_FISH} f ON f.expansion_id = e.id GROUP BY e.id
 """
 
-CHECKED_TAG_CHANGES = f"""
-SELECT c.expansion_id, t.id AS stored_tag_id,
-       CASE WHEN total = 0 AND t.id IS NOT NULL THEN 'delete'
-            WHEN total > 0 AND t.id IS NULL THEN 'insert'
-            WHEN count(*) OVER (PARTITION BY c.expansion_id) > 1 THEN 'conflict' END AS action,
-       (SELECT count(*) FROM checked_mark m WHERE m.checked_tag_id = t.id) AS stored_marks
-FROM ({MARK_CLASS_COUNTS}) c
-LEFT JOIN checked_tag t ON t.expansion_id = c.expansion_id AND detected_code = 1
-QUALIFY action IS NOT NULL
-"""
-
 POOLED_ROLLUP = """
 SELECT pooled_expansion_id, count(*) AS members,
        min(time_period_number) AS period_begin_number, max(time_period_number) AS period_end_number,
@@ -163,3 +165,9 @@ GROUP BY level, unit_id, result_type_code HAVING new_qty IS NOT NULL OR stored_r
 """
 
 FACTOR_INPUTS = factor_inputs_from("pooled_expansion", "pooled_adjustment", "expansion_adjustment")
+
+EXPANSION_FACTOR = f"""
+SELECT *, {factor("catch_count", "tag_checked_count")} AS factor,
+       coalesce(factor = 9999, false) AS capped
+FROM ({FACTOR_INPUTS})
+"""

@@ -36,9 +36,9 @@ class Location:
     def exists(self) -> bool:
         return self._fs.exists(self._hadoop_path)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """The sorted names in this folder that start with ``prefix``; none if it doesn't exist."""
-        matches = self._fs.globStatus((self / f"{prefix}*")._hadoop_path) or []
+    def names(self, pattern: str) -> list[str]:
+        """The sorted names in this folder that match a glob pattern; none if it doesn't exist."""
+        matches = self._fs.globStatus((self / pattern)._hadoop_path) or []
         return sorted(status.getPath().getName() for status in matches)
 
     def size(self) -> int:

@@ -14,7 +14,7 @@ all that a restart needs, because the inputs are never modified.
 
 import hashlib
 import json
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from typing import Any
@@ -46,14 +46,17 @@ def read_mark_history(spark: SparkSession, history_dir: str) -> DataFrame:
 
 
 class JobOutput:
-    """Claims an output folder for one job over ``reads`` with the given ``arguments``."""
+    """Claims an output folder for one job with given arguments, after checking what it reads."""
 
-    def __init__(self, tables: Tables, path: str | None, reads: Iterable[str], **arguments: Any):
+    def __init__(
+        self, tables: Tables, path: str | None, reads: Sequence[str], job: str, **arguments: Any
+    ):
         self.spark = tables.spark
         self.tables = tables
         concurrently(self.spark, *(partial(tables.__getitem__, name) for name in reads))
         paths = [tables.paths[name] for name in reads]
         claim = {
+            "job": job,
             "arguments": {name: str(value) for name, value in arguments.items()},
             "input_bytes": {path: Location(self.spark, path).size() for path in paths},
         }
@@ -71,9 +74,13 @@ class JobOutput:
         return self._once(self.root / f"{name}.parquet", build)
 
     def report(self, name: str, build: Build) -> DataFrame:
-        """Findings or a report, for people to read."""
+        """A report, for people to read."""
         return self._once(self.root / f"reports/{name}", build)
 
+    def findings(self, stage: str, build: Build) -> DataFrame:
+        """One stage's part of the report ``findings``, which is partitioned by stage."""
+        return self.report(f"findings/stage={stage}", build)
+
     def append_history(self, history_dir: str | None, build: Build) -> DataFrame:
         """This run's rows of the mark history: a folder of their own, so never added twice."""
         history = Location(self.spark, history_dir or self.own_history_dir)
@@ -94,7 +101,7 @@ class JobOutput:
         if started.exists():
             if started.read_json() != claim:
                 raise OutputInUseError(f"{started.path} names other arguments or inputs")
-        elif self.root.names("[^_.]"):
+        elif self.root.names("[^_.]*"):
             raise OutputInUseError(f"{self.root.path} is not empty")
         else:
             started.write_json(claim)

@@ -64,7 +64,8 @@ class YearTable:
         version = _version_name(int(versions[-1][1:]) + 1 if versions else 1)
         current = self.current_versions()
         kept = {year: current[year] for year in current.keys() - set(emptied)}
-        (draft / _INDEX).write_json(kept | dict.fromkeys(draft.names(_YEAR_PREFIX), version))
+        added = dict.fromkeys(draft.names(f"{_YEAR_PREFIX}*"), version)
+        (draft / _INDEX).write_json(kept | added)
         draft.move_to(self.root / version)
 
     def _write(self, rows: DataFrame) -> Location:

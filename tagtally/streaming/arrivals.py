@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tagtally.sources.files import Location
+from tagtally.sources.schemas import SCHEMAS, require_schema
 from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import YearTable
 from tagtally.streaming.targets import UpsertTable
@@ -26,10 +27,11 @@ class Pace:
 
 def arriving_fish(tables: Tables, pace: Pace) -> DataFrame:
     """``recovery_fish`` as a stream: one Parquet file, or a folder that files are added to."""
-    schema = tables["recovery_fish"].schema
-    path = tables.paths["recovery_fish"]
+    schema, path = SCHEMAS["recovery_fish"], tables.paths["recovery_fish"]
     if YearTable(Location(tables.spark, path), schema).exists():
         raise ValueError(f"{path} is replaced by loads; stream from the folder that fish arrive in")
+    if not tables.spark.read.schema(schema).parquet(path).isEmpty():
+        require_schema("recovery_fish", tables.spark.read.parquet(path).schema)
     # The file source refuses a single file unless its path is written as a pattern.
     folder, name = path.rsplit("/", 1)
     reader = tables.spark.readStream.schema(schema)

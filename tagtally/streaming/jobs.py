@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from tagtally.codes import ADJUSTMENT_COLUMNS, COUNTED_TYPES, SCOPE, TYPE_COLUMNS
+from tagtally.codes import ADJUSTMENT_COLUMNS, COUNTED_TYPES, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
 from tagtally.functions.coded import rows_per_code, total_of
 from tagtally.functions.formulas import with_adjustments, with_factor
 from tagtally.functions.stamps import utc_date
@@ -132,9 +132,8 @@ def stream_latest_recovery(
     fish = arriving_fish(Tables(spark, data_dir), pace)
 
     def latest_entries(batch: DataFrame) -> DataFrame:
-        entry = F.struct("create_datetime", "result_type_code", "expansion_id", "tag_code")
         return batch.groupBy("recovery_id").agg(
-            F.max(entry).alias("latest"), F.expr("count(*) AS entries")
+            F.max(F.struct(*ENTRY_ORDER)).alias("latest"), F.expr("count(*) AS entries")
         )
 
     merge = combining(
@@ -166,7 +165,8 @@ def _keep_sums(
     pace: Pace,
 ) -> DataFrame:
     """Keep the sums by ``key`` of the counts that ``per_stratum`` makes of each batch."""
-    shape = per_stratum(tables["recovery_fish"])
+    fish = arriving_fish(tables, pace)
+    shape = per_stratum(tables.spark.createDataFrame([], fish.schema))
     sums = [F.expr(f"sum({name}) AS {name}") for name in shape.drop("expansion_id", *key).columns]
     table = UpsertTable(
         output_folder(tables.spark, output_dir),
@@ -174,5 +174,4 @@ def _keep_sums(
         combining(key, *sums),
         pace.snapshot_every,
     )
-    fish = arriving_fish(tables, pace)
     return feed(fish, lambda batch: per_stratum(batch).groupBy(*key).agg(*sums), table, pace)

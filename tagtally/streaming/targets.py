@@ -83,7 +83,7 @@ class UpsertTable:
         return self.root / f"{kind}-{number:010d}"
 
     def _numbers(self, kind: str) -> list[int]:
-        return [int(name.rsplit("-", 1)[1]) for name in self.root.names(f"{kind}-")]
+        return [int(name.rsplit("-", 1)[1]) for name in self.root.names(f"{kind}-*")]
 
     def _load(self, kind: str, numbers: list[int], schema: StructType) -> DataFrame:
         paths = [self._folder(kind, number).path for number in numbers]
