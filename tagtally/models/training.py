@@ -7,6 +7,7 @@ than every fish. A fitted pipeline derives its own traits, so a saved one can sc
 """
 
 from collections.abc import Mapping
+from statistics import fmean
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -69,8 +70,8 @@ def _fit(
 ) -> Fit:
     # Two half rows without traits keep the fit defined where all labels agree or there are none.
     prior = merged.sparkSession.sql(f"SELECT explode(array{prior_labels}) AS label, 0.5D AS weight")
-    rows = materialize(merged.unionByName(prior, allowMissingColumns=True))
+    merged = materialize(merged)
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_BUCKETS)
-    model = estimator.fit(hasher.transform(rows))
-    baseline = rows.selectExpr("sum(label * weight) / sum(weight)").first()[0]
-    return Fit(PipelineModel([_deriver(traits), hasher, model]), baseline)
+    model = estimator.fit(hasher.transform(merged.unionByName(prior, allowMissingColumns=True)))
+    mean = f"coalesce(sum(label * weight) / sum(weight), {fmean(prior_labels)}D)"
+    return Fit(PipelineModel([_deriver(traits), hasher, model]), merged.selectExpr(mean).first()[0])

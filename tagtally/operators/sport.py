@@ -30,6 +30,8 @@ from tagtally.sources.files import materialize
 
 _IS_VOLUNTARY = f"category_code = {VOLUNTARY_RETURNS}"
 _HAS_CREEL_COUNT = f"{IS_SAMPLED} AND {HAS_CATCH_AND_SAMPLE}"
+_UNSAMPLED = "greatest(catch_count - tag_checked_count, 0)"
+_TAG_SUMS = ("voluntary_tags", "expected_tags")
 
 
 def sport_strata(
@@ -65,8 +67,9 @@ def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: flo
     capped at 1, and null without a basis. The wider bases assume that no tags were handed in
     where there is no voluntary stratum, but leave out scopes that have none at all.
     """
-    tagged = f"double(adj8) * {total_of((TAG_LOST, *TAG_EXTRACTED))}"
-    unsampled_per_sampled = "greatest(catch_count - tag_checked_count, 0) / tag_checked_count"
+    # In whole thousandths of a fish, so that the order of addition can't tip a threshold.
+    tagged = f"bigint(adj8 * 1000) * greatest({total_of((TAG_LOST, *TAG_EXTRACTED))}, 0)"
+    expected = f"{tagged} * CAST({_UNSAMPLED} AS decimal(19, 0)) div tag_checked_count"
     carried = ("cell", *SCOPE, "catch_count", "tag_checked_count", "awareness_qty")
     evidence = materialize(
         with_adjustments(stratum_totals(sport, results, *carried)).selectExpr(
@@ -76,13 +79,13 @@ def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: flo
             "cell",
             f"struct({', '.join(SCOPE)}) AS scope",
             "struct(fishery_id, species_id) AS fishery",
-            f"if({_IS_VOLUNTARY}, {tagged}, NULL) AS voluntary_tags",
-            f"if({_HAS_CREEL_COUNT}, {tagged} * {unsampled_per_sampled}, NULL) AS expected_tags",
+            f"if({_IS_VOLUNTARY}, {tagged}, NULL) * 0.001 AS voluntary_tags",
+            f"if({_HAS_CREEL_COUNT}, {expected}, NULL) * 0.001 AS expected_tags",
         )
     )
 
     def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        sums = (F.expr(f"sum({name}) AS {name}") for name in ("voluntary_tags", "expected_tags"))
+        sums = (F.sum(name).cast("decimal(24, 3)").alias(name) for name in _TAG_SUMS)
         return rows.groupBy(*keys).agg(*sums).dropna()
 
     per_scope = summed(evidence, "scope", "fishery")
@@ -91,7 +94,7 @@ def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: flo
         "scope": per_scope,
         "cell": summed(evidence, "cell"),
     }
-    estimates = evidence.drop("voluntary_tags", "expected_tags")
+    estimates = evidence.drop(*_TAG_SUMS)
     for basis, sums in bases.items():
         usable = sums.where(f"expected_tags > 0 AND expected_tags >= {least_expected}").selectExpr(
             basis, f"struct('{basis}' AS basis, voluntary_tags, expected_tags) AS by_{basis}"
@@ -153,7 +156,6 @@ def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> Da
     - 'observed': nothing is known about the catch, and a recovery stands for itself and its
       share of the lost tags, as if all of the catch were sampled.
     """
-    unsampled = "greatest(catch_count - tag_checked_count, 0)"
     companions = (
         sport.where(f"{_HAS_CREEL_COUNT} AND cell IS NOT NULL")
         .groupBy("cell")
@@ -161,7 +163,7 @@ def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> Da
             F.expr("sum(catch_count) AS cell_catch"),
             F.expr("sum(tag_checked_count) AS cell_sample"),
             F.expr(
-                f"CAST(try_divide(sum({unsampled} * awareness_qty), sum({unsampled}))"
+                f"CAST(try_divide(sum({_UNSAMPLED} * awareness_qty), sum({_UNSAMPLED}))"
                 " AS decimal(4, 3)) AS cell_awareness"
             ),
         )
