@@ -37,6 +37,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     "fishery_codes": ("--fishery", {"action": "append", "metavar": "CODE"}),
     "since": ("--since", {"type": datetime.fromisoformat, "required": True}),
     "stop_after": ("--stop-after", {"choices": PHASES}),
+    "set_begin": ("--set-begin", {"action": "store_true", "help": "also update first periods"}),
     "least_expected": ("--least-expected", {"type": float}),
     "target_rate": ("--target-rate", {"type": Fraction, "help": "such as 1/5 or 0.2"}),
     "top": ("--top", {"type": int}),

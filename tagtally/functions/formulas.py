@@ -23,7 +23,7 @@ _LOWEST_STORABLE_FACTOR = "-9999.99"
 def half_even_quotient(dividend: str, divisor: str) -> str:
     """SQL for the whole number nearest to a quotient of non-negative whole numbers, ties to even.
 
-    Rounds half up, then steps back where that turned a tie into an odd number.
+    It takes ties upwards, then steps back where that turned a tie into an odd number.
     """
     half_up = f"(2 * {dividend} + {divisor}) div (2 * {divisor})"
     tie_went_odd = f"(2 * {dividend}) % (4 * {divisor}) = {divisor}"

@@ -1,4 +1,4 @@
-"""The formulas in DuckDB SQL, spelled out apart from the Spark ones so that each tests the other."""
+"""The formulas in DuckDB SQL, written apart from the Spark ones so that each tests the other."""
 
 TYPES = (1, 2, 3, 4, 7, 8, 9)
 COUNTS = "t1, t2, t3, t4, t7, t8, t9"

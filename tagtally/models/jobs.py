@@ -147,7 +147,7 @@ def _classify_fish(
 
     def fish_of(years: Column) -> DataFrame:
         strata = tables.strata.where(years).select(*_STRATUM_COLUMNS)
-        return join_parent(fish, strata, "expansion_id")
+        return join_parent(fish, strata, "expansion_id", scan=tables["recovery_fish"])
 
     fit = fit_classifier(fish_of(~held_out), traits)
     scored = fit.model.transform(fish_of(held_out)).select(

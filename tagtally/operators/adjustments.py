@@ -166,16 +166,14 @@ def stored_errors(level: Level, stored: DataFrame) -> DataFrame:
 
 
 def derived_errors(level: Level, totals: DataFrame) -> DataFrame:
-    """The units with a new adjustment below 1, or so large that it had to be capped."""
+    """The units whose new adjustments are below 1, had to be capped, or lack a member's results."""
     values = ", ".join(ADJUSTMENT_COLUMNS.values())
-    return (
-        derive(level, totals)
-        .selectExpr(
-            f"{level.key} AS unit_id", f"least({values}) AS low", f"greatest({values}) AS high"
-        )
-        .where(f"low < 1 OR high = {ADJUSTMENT_CAP}")
-        .selectExpr("unit_id", "if(low < 1, 'derived_below_one', 'derived_capped') AS reason")
-    )
+    reason = f"""CASE
+        WHEN least({values}) < 1 THEN 'derived_below_one'
+        WHEN greatest({values}) = {ADJUSTMENT_CAP} THEN 'derived_capped'
+        WHEN incomplete THEN 'incomplete_pool'
+    END AS reason"""
+    return with_adjustments(level.units(totals)).selectExpr(level.key, reason).dropna()
 
 
 def members_without_results(strata: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,11 +14,11 @@ from tagtally.operators.results import STORED_TYPE_COLUMNS, with_stored_counts
 from tagtally.sources.schemas import LINKS, MERGE_KEYS
 
 
-def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every merge key that is stored more than once."""
-    repeats = [
-        tables[table]
-        .groupBy(parent, code)
+def repeated_keys_of(table: str, rows: DataFrame) -> DataFrame:
+    """Every merge key that occurs more than once in the rows of one table."""
+    parent, code = MERGE_KEYS[table]
+    return (
+        rows.groupBy(parent, code)
         .count()
         .where("count > 1")
         .selectExpr(
@@ -27,8 +27,12 @@ def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
             f"bigint({code}) AS code",
             "count AS row_count",
         )
-        for table, (parent, code) in MERGE_KEYS.items()
-    ]
+    )
+
+
+def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The repeated merge keys of all merged tables."""
+    repeats = [repeated_keys_of(table, tables[table]) for table in MERGE_KEYS]
     return reduce(DataFrame.unionByName, repeats)
 
 

@@ -73,10 +73,9 @@ def leading_tags(fish: DataFrame, strata: DataFrame, top: int) -> DataFrame:
         _expanded_codes(fish, strata)
         .groupBy(*group, "tag_code")
         .agg(F.expr("count(*) AS observed"), F.expr(f"{expanded_sum()} AS estimated"))
-        .select(
-            *group, F.row_number().over(order).alias("tag_rank"), "tag_code", "observed", "estimated"
-        )
+        .withColumn("tag_rank", F.row_number().over(order))
         .where(F.col("tag_rank") <= top)
+        .select(*group, "tag_rank", "tag_code", "observed", "estimated")
     )
 
 

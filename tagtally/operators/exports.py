@@ -64,7 +64,7 @@ def recovery_records(
     coded = with_scope_codes(strata, fishery_lut, species_lut, "left").select(
         "expansion_id", "run_year", "fishery_code", "species_code", "expansion_factor_qty"
     )
-    return join_parent(marked, coded, "expansion_id").selectExpr(
+    return join_parent(marked, coded, "expansion_id", scan=decoded).selectExpr(
         "recovery_id",
         "expansion_id",
         "run_year",

@@ -3,17 +3,25 @@
 import math
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Code lists hold a few dozen rows. One that outgrows this is joined like any other table.
 CODE_LIST_BYTES = 1 << 20
 
-# Hot keys are looked for in a sample of about this many bytes, and never a smaller share.
+# Hot keys are looked for in about this many files, in a sample of about this many bytes of them.
+# The least share applies where the size is unknown.
+SAMPLE_FILES = 256
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_SHARE = 1e-4
+
+# Keys beyond the most frequent hold under 1 in 500 rows each, and are joined without salt.
 _MOST_SALTED_KEYS = 500
 
+# A hot key is cut into pieces this much smaller than an average task, so that they spread evenly.
+_SALTS_PER_TASK = 16
+
 
 def estimated_bytes(frame: DataFrame) -> int:
     """The optimizer's estimate of a frame's size. It is huge where the size is unknown."""
@@ -44,7 +52,11 @@ def join_code_list(rows: DataFrame, codes: DataFrame, key: str, how: str = "left
 
 
 def join_parent(
-    rows: DataFrame, parents: DataFrame, key: str | Sequence[str], how: str = "inner"
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str | Sequence[str],
+    how: str = "inner",
+    scan: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows`` to ``parents``, which has one row per key; inner, left, semi or anti.
 
@@ -52,8 +64,9 @@ def join_parent(
     and its parent is repeated for each salt. Adaptive skew handling can't be relied on for this:
     it passes over joins that read an aggregate or feed one, which is most joins here.
 
-    Finding the hot keys samples the key column of ``rows``, so pass a plain scan, narrowed to
-    the columns that are needed. The sample decides only where rows go, never which are joined.
+    The hot keys are found at once, from a sample of ``rows``; if those are not a plain scan of a
+    table, name the ``scan`` that they come from. The sample decides only where rows go, never
+    which are joined. The salt reads all columns of ``rows``, so select the needed ones first.
     """
     keys = [key] if isinstance(key, str) else list(key)
     limit = broadcast_limit(rows)
@@ -61,13 +74,16 @@ def join_parent(
         return rows.join(parents, keys, how)
 
     tasks = shuffle_tasks(rows)
-    shares = _hot_key_shares(rows, keys, least_share=0.5 / tasks)
+    shares = _hot_key_shares(rows if scan is None else scan, keys, least_share=0.5 / tasks)
     if not shares:
         return rows.join(parents, keys, how)
 
-    salts = F.when(
-        F.xxhash64(*keys).isin(list(shares)), math.ceil(16 * tasks * max(shares.values()))
-    ).otherwise(1)
+    key_hash = f"xxhash64({', '.join(keys)})"
+    counts = ", ".join(
+        f"{hot}L, {math.ceil(_SALTS_PER_TASK * tasks * share)}" for hot, share in shares.items()
+    )
+    hot_keys = ", ".join(f"{hot}L" for hot in shares)
+    salts = F.expr(f"if({key_hash} IN ({hot_keys}), map({counts})[{key_hash}], 1)")
     # The input partition separates exact copies. Like the row itself, and unlike a random number
     # or a row position, it is the same when a lost task is run again.
     spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
@@ -89,10 +105,11 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 def _hot_key_shares(rows: DataFrame, keys: list[str], least_share: float) -> dict[int, float]:
     """The hashes of the most frequent keys, each with its estimated share of the rows."""
-    fraction = min(1.0, max(_SAMPLE_BYTES / max(input_bytes(rows), 1), _LEAST_SAMPLE_SHARE))
+    some_files, file_share = _some_files(rows)
+    fraction = _SAMPLE_BYTES / max(input_bytes(rows) * file_share, 1)
     counts = dict(
-        rows.select(F.xxhash64(*keys).alias("key_hash"))
-        .sample(fraction, seed=0)
+        some_files.select(F.xxhash64(*keys).alias("key_hash"))
+        .sample(min(1.0, max(fraction, _LEAST_SAMPLE_SHARE)), seed=0)
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
@@ -104,3 +121,19 @@ def _hot_key_shares(rows: DataFrame, keys: list[str], least_share: float) -> dic
         for key_hash, count in counts.items()
         if count > max(least_share * total, 1)
     }
+
+
+def _some_files(rows: DataFrame) -> tuple[DataFrame, float]:
+    """The rows from a bounded number of their files, and the share of the files that this is.
+
+    ``sample`` alone would read every file. A filter on the file name skips them unopened.
+    """
+    every = math.ceil(len(rows._jdf.inputFiles()) / SAMPLE_FILES)
+    if every <= 1:
+        return rows, 1.0
+    try:
+        file_path = rows.metadataColumn("_metadata").file_path
+    except AnalysisException:
+        # Rows that come out of a join, a union or an aggregate have no file.
+        return rows, 1.0
+    return rows.where(F.pmod(F.xxhash64(file_path), every) == 0), 1 / every

@@ -102,12 +102,15 @@ def rollup(strata: DataFrame) -> DataFrame:
     )
 
 
-def merge_pools(pools: DataFrame, strata: DataFrame, status: DataFrame) -> DataFrame:
+def merge_pools(
+    pools: DataFrame, strata: DataFrame, status: DataFrame, set_begin: bool = False
+) -> DataFrame:
     """The ledger of ``pooled_expansion`` after rolling up the strata of unblocked scopes.
 
     A pool is ``edited`` if a total differs from its stored counterpart, a null on either side
     never differing. An edit clears the coefficient of variation, which described the old catch.
-    The first period is compared but left as it was entered, so an edit may change no value.
+    The first period is compared, but left as it was entered unless ``set_begin`` is true; a pool
+    that differs only there is edited by every run without changing.
     """
     sources = sorted({source for _, source in _TOTALS.values()})
     members = strata.where(IS_MEMBER).select(
@@ -122,12 +125,13 @@ def merge_pools(pools: DataFrame, strata: DataFrame, status: DataFrame) -> DataF
         name: f"new_{name}" if name in _TOTALS else "NULL"
         for name in UPDATED_COLUMNS["pooled_expansion"]
     }
+    if not set_begin:
+        edits["period_begin_number"] = "period_begin_number"
     return (
         pools.join(fresh, "id", "left")
         .withColumn("edited", F.expr(f"({differs}) IS TRUE"))
         .selectExpr(
             "id",
-            "period_begin_number",
             *(f"if(edited, {value}, {name}) AS {name}" for name, value in edits.items()),
             *(f"{name} AS old_{name}" for name in edits),
             "edited",

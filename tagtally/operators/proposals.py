@@ -158,7 +158,8 @@ def _label(pieces: DataFrame, closed_before: str, closed_in_all: str) -> DataFra
         strata,
         struct(carry AS state, CAST(array() AS array<bigint>) AS closed),
         (walk, row) -> struct(
-            {_step("walk.state")} AS state, concat(walk.closed, array(walk.state.closed)) AS closed))"""
+            {_step("walk.state")} AS state,
+            concat(walk.closed, array(walk.state.closed)) AS closed))"""
     return (
         pieces.withColumn("walk", F.expr(walk))
         .selectExpr(

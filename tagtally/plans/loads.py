@@ -100,7 +100,7 @@ def incremental_recount(
 
 def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, Location]:
     """Write accepted and rejected rows to two draft folders of years, in one pass over them."""
-    draft = folder.new_draft()
+    draft = folder.new_temporary_folder() / "rows"
     flagged = checked.withColumn("accepted", F.expr("outcome = 'ok'"))
     flagged.write.partitionBy("accepted", "run_year").parquet(draft.path)
     return draft / "accepted=true", draft / "accepted=false"

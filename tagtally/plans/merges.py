@@ -39,7 +39,12 @@ def checked_mark_sync(
     history_dir: str | None = None,
 ) -> DataFrame:
     """Recount the fish by adipose clip status, and merge the counts into the tags and marks."""
-    ledger, _ = _sync_marks(Tables(spark, data_dir), output_dir, stamp, history_dir)
+    tables = Tables(spark, data_dir)
+    output, tags = _merge_tags(tables, output_dir, stamp)
+    ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
+    output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
+    found = partial(findings.of_marks, tags)
+    _publish(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
         "if(tag_action = 'insert', NULL, checked_tag_id) AS stored_tag_id",
@@ -57,18 +62,26 @@ def checked_mark_history(
     stamp: RunStamp = PREVIEW_STAMP,
     history_dir: str | None = None,
 ) -> DataFrame:
-    """Do ``checked_mark_sync``, and return the old mark images that it appends to the history."""
-    _, history = _sync_marks(Tables(spark, data_dir), output_dir, stamp, history_dir)
-    return history
+    """Append to the history the old image of every mark that a recount updates or deletes.
+
+    ``checked_mark_sync`` with the same arguments then makes those changes, and appends nothing.
+    """
+    tables = Tables(spark, data_dir)
+    output, tags = _merge_tags(tables, output_dir, stamp)
+    ledger = marks.merge_marks(tables["checked_mark"], tags, stamp)
+    return output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
 
 
-def pool_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def pool_sync(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, set_begin: bool = False
+) -> DataFrame:
     """Roll pooled strata up into their pools, except in scopes whose pool links are faulty."""
     tables = Tables(spark, data_dir)
-    output = JobOutput(tables, output_dir, ["expansion", "pooled_expansion"], "pool_sync")
+    reads = ["expansion", "pooled_expansion"]
+    output = JobOutput(tables, output_dir, reads, "pool_sync", set_begin=set_begin)
     strata, stored = tables.strata, tables["pooled_expansion"]
     status = output.report("pool_status", lambda: pools.scope_status(strata, stored))
-    ledger = output.step("ledger", lambda: pools.merge_pools(stored, strata, status))
+    ledger = output.step("ledger", lambda: pools.merge_pools(stored, strata, status, set_begin))
     _publish(output, {"pooled_expansion": ledger}, pools=lambda: findings.of_pools(strata, stored))
     return ledger.select(*SCHEMAS["pooled_expansion"].names, "edited")
 
@@ -151,18 +164,14 @@ def snout_count_update(
     )
 
 
-def _sync_marks(
-    tables: Tables, output_dir: str | None, stamp: RunStamp, history_dir: str | None
-) -> tuple[DataFrame, DataFrame]:
+def _merge_tags(
+    tables: Tables, output_dir: str | None, stamp: RunStamp
+) -> tuple[JobOutput, DataFrame]:
     reads = ["expansion", "recovery_fish", "mark_lut", "checked_tag", "checked_mark"]
     output = JobOutput(tables, output_dir, reads, "checked_mark_sync", stamp=stamp)
     counts = count_clip_classes(tables.strata, tables["recovery_fish"], tables["mark_lut"])
     tags = output.step("tag_ledger", lambda: marks.merge_tags(tables["checked_tag"], counts, stamp))
-    ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
-    history = output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
-    found = partial(findings.of_marks, tags)
-    _publish(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
-    return ledger, history
+    return output, tags
 
 
 def _sync_adjustments(

@@ -57,7 +57,8 @@ JOIN ({MARK_CLASS_COUNTS}) c ON c.expansion_id = t.expansion_id
 """
 
 POOLED_EDITS = f"""
-SELECT n.* EXCLUDE (edited), o.period_end_number AS old_period_end_number,
+SELECT n.* EXCLUDE (edited), o.period_begin_number AS old_period_begin_number,
+       o.period_end_number AS old_period_end_number,
        o.pooled_catch_count AS old_pooled_catch_count,
        o.pooled_catch_coefficient_of_variation_qty AS old_pooled_catch_coefficient_of_variation_qty,
        o.pooled_tag_checked_count AS old_pooled_tag_checked_count

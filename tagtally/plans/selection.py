@@ -86,15 +86,20 @@ class Excerpt:
             return rows_not_under(self._tables[table], "expansion_id", self._strata)
         return self._tables[table].join(self.inside[table].select("id"), "id", "left_anti")
 
+    def outside_members(self) -> DataFrame:
+        """The unselected strata that name a pool of the selected ones."""
+        links = self._tables["expansion"].select("id", POOL.key, "pooled_data_indicator")
+        return self._output.step(
+            "outside_members",
+            lambda: rows_under(links, POOL.key, self._pools).join(self._strata, "id", "left_anti"),
+        )
+
     def outside_member_totals(self) -> DataFrame:
-        """``stratum_totals`` of the unselected members of the pools, from their stored results.
+        """``stratum_totals`` of those strata, from their stored results.
 
         They count towards a pool's adjustments, but having no category here, they cause none.
         """
-        links = self.outside("expansion").selectExpr("id", POOL.key, "int(NULL) AS category_code")
-        members = self._output.step(
-            "outside_members", lambda: rows_under(links, POOL.key, self._pools)
-        )
+        members = self.outside_members().selectExpr("*", "int(NULL) AS category_code")
         results = rows_under(self._tables["expansion_result"], "expansion_id", members)
         return stratum_totals(as_strata(members), results)
 

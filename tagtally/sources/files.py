@@ -73,6 +73,13 @@ class Location:
         """An unused path in this folder, under a name that Spark's readers pass over."""
         return self / f"_draft-{uuid.uuid4().hex}"
 
+    def new_temporary_folder(self) -> Location:
+        """Make a new folder in this one. That folder, only, goes when the application ends."""
+        folder = self / f"tagtally-{uuid.uuid4().hex}"
+        self._fs.mkdirs(folder._hadoop_path)
+        self._fs.deleteOnExit(folder._hadoop_path)
+        return folder
+
     @contextmanager
     def staged(self) -> Iterator[Location]:
         """Yield a hidden path to write to, and move it here if the block ends without an error."""
@@ -91,10 +98,7 @@ def scratch_folder(spark: SparkSession) -> Location:
         if not spark.sparkContext.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = f"file://{tempfile.gettempdir()}"
-    folder = Location(spark, root) / f"tagtally-{uuid.uuid4().hex}"
-    folder._fs.mkdirs(folder._hadoop_path)
-    folder._fs.deleteOnExit(folder._hadoop_path)
-    return folder
+    return Location(spark, root).new_temporary_folder()
 
 
 def output_folder(spark: SparkSession, path: str | None) -> Location:

@@ -60,7 +60,7 @@ class UpsertTable:
             write_parquet(rows.to(self.schema), self._folder("snapshot", 0))
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        """Add the rows of one batch."""
+        """Add the rows of one batch, which holds each key at most once."""
         snapshot = max(self._numbers("snapshot"), default=0)
         folder = self._folder("batch", batch_id)
         if batch_id >= snapshot and not folder.exists():
@@ -76,6 +76,8 @@ class UpsertTable:
         snapshot = self._load("snapshot", snapshots, self.schema)
         if not batches:
             return snapshot
+        if not snapshots and len(batches) == 1:
+            return self._load("batch", batches, self.schema)
         numbered = StructType([*self.schema, StructField("batch_id", LongType())])
         return self.merge(snapshot, self._load("batch", batches, numbered)).to(self.schema)
 

@@ -118,7 +118,8 @@ def test_an_export_replaces_only_the_years_it_covers(spark, tmp_path, export):
 
 def test_the_catch_sample_export_is_csv_and_lists_what_it_leaves_out(spark, tmp_path):
     strata = [stratum("a", expansion_location_code=""), stratum("b", species_id="nowhere")]
-    exports.catch_sample_export(spark, write_tables(tmp_path / "in", expansion=strata), str(tmp_path))
+    data = write_tables(tmp_path / "in", expansion=strata)
+    exports.catch_sample_export(spark, data, str(tmp_path))
     (records,) = tmp_path.glob("catch_sample/v000001/run_year=2018/*.csv")
     header, record = records.read_text().splitlines()
     assert header.startswith("expansion_id,fishery_code,species_code,")

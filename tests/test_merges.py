@@ -112,6 +112,8 @@ def test_history_grows_with_each_run_but_not_with_a_repeat(spark, tmp_path):
         merges.checked_mark_history(spark, data, stamp=stamp, history_dir=history)
         sizes.append(read_mark_history(spark, history).count())
     assert sizes == [1, 1, 2]
+    merges.checked_mark_sync(spark, data, stamp=STAMP, history_dir=history)
+    assert read_mark_history(spark, history).count() == 2
 
 
 def test_pools_are_edited_unless_their_scope_is_blocked(spark, tmp_path):
@@ -143,6 +145,8 @@ def test_pools_are_edited_unless_their_scope_is_blocked(spark, tmp_path):
     assert findings(spark, f"{tmp_path}/out") == rows(
         ("flag_without_pool", "f"), ("missing_pool", "unstored")
     )
+    moved = merges.pool_sync(spark, data, set_begin=True).where("edited")
+    assert bag(moved) == rows(("stale", 3, 5, 200, None, 40, True))
 
 
 def test_stratum_adjustments_spare_values_of_one_or_less(spark, tmp_path):
@@ -175,7 +179,10 @@ def test_stratum_adjustments_spare_values_of_one_or_less(spark, tmp_path):
         (None, "extreme", 8, "9999.999", "insert"),
     )
     assert findings(spark, f"{tmp_path}/out") == rows(
-        ("below_one", "by-hand"), ("no_value", "blank"), ("derived_capped", "extreme")
+        ("below_one", "by-hand"),
+        ("no_value", "blank"),
+        ("repeated_key", "a"),
+        ("derived_capped", "extreme"),
     )
 
 
@@ -200,7 +207,7 @@ def test_only_unpooled_strata_lose_results_that_count_nothing(spark, tmp_path):
     data = write_tables(
         tmp_path / "in",
         expansion=[stratum("a"), stratum("pooled", "p"), stratum("counted")],
-        expansion_result=[("a", 1, 0), ("a", 5, 3), ("a", 5, 3), ("pooled", 1, 0), ("counted", 9, 1)],
+        expansion_result=[("a", 1, 0), *[("a", 5, 3)] * 2, ("pooled", 1, 0), ("counted", 9, 1)],
     )
     purged = merges.result_purge_zero(spark, data, f"{tmp_path}/out")
     assert bag(purged) == rows(("a", 1, 0), ("a", 5, 3), ("a", 5, 3))

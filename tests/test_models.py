@@ -99,8 +99,8 @@ def test_a_stratum_without_a_catch_gets_the_usual_ratio_as_its_factor(spark, tmp
         ],
         expansion_adjustment=[("x", "lacking", 8, "1.500")],
     )
-    factors = jobs.provisional_factors(spark, data)
-    assert bag(factors, "expansion_id", "predicted_catch", "factor") == rows(("lacking", 80, "7.50"))
+    found = bag(jobs.provisional_factors(spark, data), "expansion_id", "predicted_catch", "factor")
+    assert found == rows(("lacking", 80, "7.50"))
 
 
 @pytest.mark.parametrize("job", [jobs.no_tag_model, jobs.missing_catch_model])

@@ -148,6 +148,8 @@ def test_a_scoped_run_changes_only_its_strata_and_their_pools(spark, three_years
     for table in UPDATED_COLUMNS:
         for changed in (before[table] - after[table]) + (after[table] - before[table]):
             assert {"a", "tag-a", "winter"} & set(changed) and "partner" not in changed
+    findings = spark.read.parquet(f"{tmp_path}/reports/findings")
+    assert list(bag(findings, "reason", "subject_id")) == [("partial_pool", "winter")]
 
 
 def test_unknown_codes_change_nothing(spark, three_years, tmp_path):

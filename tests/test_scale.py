@@ -70,6 +70,15 @@ def test_salting_spreads_exact_copies(shuffling_spark, skewed):
     assert largest_task_share(joins.join_parent(copies, skewed[1], "key")) < 0.33
 
 
+def test_hot_keys_are_found_in_a_few_of_many_files(skewed, monkeypatch):
+    monkeypatch.setattr(joins, "SAMPLE_FILES", 20)
+    rows = materialize(skewed[0].repartition(80)).where("payload >= 0").select("key")
+    read, share = joins._some_files(rows)
+    assert share == 0.25 and read.count() < rows.count() * 0.6
+    for source in (rows, rows.union(rows)):
+        assert "_salt" in plan_of(joins.join_parent(source, skewed[1], "key"))
+
+
 def test_a_code_list_is_broadcast_only_while_it_is_small(skewed, monkeypatch):
     assert "Broadcast" in plan_of(joins.join_code_list(*skewed, "key"))
     monkeypatch.setattr(joins, "CODE_LIST_BYTES", 100)
