@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.codes import MARK_PATTERNS, TYPE_COLUMNS
@@ -50,3 +50,14 @@ def clip_status(mark_code: str) -> Column:
         for status, pattern in MARK_PATTERNS.items()
     )
     return F.expr(f"CASE {branches} END")
+
+
+def reasons(rows: DataFrame, key: str, **conditions: str) -> DataFrame:
+    """One row with ``key`` and ``reason`` for each named SQL condition that a row meets.
+
+    A plain filter would be pushed below the columns it tests and repeat their formulas, which
+    can make the generated code too long for the JIT. A generator stops that.
+    """
+    cells = ", ".join(f"if({test}, '{reason}', NULL)" for reason, test in conditions.items())
+    stacked = rows.selectExpr(key, f"stack({len(conditions)}, {cells}) AS reason")
+    return stacked.where("reason IS NOT NULL")

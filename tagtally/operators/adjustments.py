@@ -17,7 +17,7 @@ from tagtally.codes import (
     LOSS_SURVIVORS,
     TYPE_COLUMNS,
 )
-from tagtally.functions.coded import per_code, rows_per_code, total_of
+from tagtally.functions.coded import per_code, reasons, rows_per_code, total_of
 from tagtally.functions.formulas import with_adjustments
 from tagtally.functions.stamps import RunStamp
 from tagtally.operators.joins import join_parent
@@ -168,12 +168,13 @@ def stored_errors(level: Level, stored: DataFrame) -> DataFrame:
 def derived_errors(level: Level, totals: DataFrame) -> DataFrame:
     """The units whose new adjustments are below 1, had to be capped, or lack a member's results."""
     values = ", ".join(ADJUSTMENT_COLUMNS.values())
-    reason = f"""CASE
-        WHEN least({values}) < 1 THEN 'derived_below_one'
-        WHEN greatest({values}) = {ADJUSTMENT_CAP} THEN 'derived_capped'
-        WHEN incomplete THEN 'incomplete_pool'
-    END AS reason"""
-    return with_adjustments(level.units(totals)).selectExpr(level.key, reason).dropna()
+    return reasons(
+        with_adjustments(level.units(totals)),
+        level.key,
+        derived_below_one=f"least({values}) < 1",
+        derived_capped=f"greatest({values}) = {ADJUSTMENT_CAP}",
+        incomplete_pool="incomplete",
+    )
 
 
 def members_without_results(strata: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:

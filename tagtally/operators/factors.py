@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTMENT_COLUMNS, SAMPLED_CATCH, TYPE_COLUMNS
+from tagtally.functions.coded import reasons
 from tagtally.functions.formulas import with_adjustments, with_factor
 from tagtally.operators.adjustments import POOL, STRATUM, Level, largest_stored
 from tagtally.operators.counts import tally, type_counts
@@ -66,12 +67,11 @@ def gather_inputs(
 
 def input_errors(strata: DataFrame, pools: DataFrame) -> DataFrame:
     """One row per stratum and reason why its factor would rest on doubtful inputs."""
-    pooled = _pooled_strata(strata, _pool_counts(pools)).selectExpr(
+    pooled = reasons(
+        _pooled_strata(strata, _pool_counts(pools)),
         "expansion_id",
-        """explode(array_compact(array(
-            if(coalesce(catch_count, 0) <= 0 OR tag_checked_count <= 0, 'no_catch_or_sample', NULL),
-            if(awareness_qty IS NOT NULL, 'awareness_with_pool', NULL)
-        ))) AS reason""",
+        no_catch_or_sample="coalesce(catch_count, 0) <= 0 OR tag_checked_count <= 0",
+        awareness_with_pool="awareness_qty IS NOT NULL",
     )
     alone = strata.where(f"{EXPANDED_ALONE} AND pooled_expansion_id IS NOT NULL")
     return pooled.unionByName(alone.selectExpr("expansion_id", "'pool_without_flag' AS reason"))

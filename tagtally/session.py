@@ -5,6 +5,8 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Sorting by long text ids is slow. Hash instead, where every partition proves to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64MB",
     # Standard timestamps carry row-group statistics, which a filter on entry time can skip by.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams keep counts for every stratum, more than fits on the heap.

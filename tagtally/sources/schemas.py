@@ -1,5 +1,6 @@
 """The data model: the declared schema of every table, its keys and its links."""
 
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _TEXT = T.StringType()
@@ -150,6 +151,11 @@ def extended(table: str, **columns: T.DataType) -> T.StructType:
     return T.StructType([*SCHEMAS[table], *_table(**columns)])
 
 
+def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty."""
+    return spark.range(0).select().to(schema).limit(0)
+
+
 def require_schema(table: str, stored: T.StructType) -> None:
     """Raise unless ``stored`` has every declared column of the table, with its declared type."""
     found = {field.name: field.dataType.simpleString() for field in stored}

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tagtally.sources.files import Location, output_folder
 from tagtally.sources.formats import PARQUET, FileFormat
+from tagtally.sources.schemas import no_rows
 
 _INDEX = "_years.json"
 _VERSION_PATTERN = "v" + "[0-9]" * 6
@@ -48,7 +49,7 @@ class YearTable:
             folders.setdefault(base, []).append(f"{base}/{year}")
         reader = self.file_format.reader(self.root.spark, self.schema)
         parts = [reader.load(paths, basePath=base) for base, paths in folders.items()]
-        return reduce(DataFrame.unionByName, parts or [reader.load([])]).to(self.schema)
+        return reduce(DataFrame.unionByName, parts, no_rows(self.root.spark, self.schema))
 
     def replace_years(self, rows: DataFrame, years: Iterable[int] = ()) -> None:
         """Replace the years that ``rows`` holds, and ``years`` even where it has no row of them."""

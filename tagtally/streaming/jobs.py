@@ -20,7 +20,7 @@ from tagtally.operators.counts import clip_counts, type_counts, with_mark
 from tagtally.operators.estimates import IS_DECODED
 from tagtally.operators.factors import EXPANDED_ALONE
 from tagtally.sources.files import output_folder
-from tagtally.sources.schemas import extended
+from tagtally.sources.schemas import extended, no_rows
 from tagtally.sources.tables import Tables
 from tagtally.streaming.arrivals import Pace, arriving_fish, feed, feed_updates
 from tagtally.streaming.targets import UpsertTable, combining, replacing
@@ -166,7 +166,7 @@ def _keep_sums(
 ) -> DataFrame:
     """Keep the sums by ``key`` of the counts that ``per_stratum`` makes of each batch."""
     fish = arriving_fish(tables, pace)
-    shape = per_stratum(tables.spark.createDataFrame([], fish.schema))
+    shape = per_stratum(no_rows(tables.spark, fish.schema))
     sums = [F.expr(f"sum({name}) AS {name}") for name in shape.drop("expansion_id", *key).columns]
     table = UpsertTable(
         output_folder(tables.spark, output_dir),

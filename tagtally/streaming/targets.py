@@ -18,6 +18,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from tagtally.operators.joins import join_parent
 from tagtally.sources.files import Location, write_parquet
+from tagtally.sources.schemas import no_rows
 
 # Takes the snapshot and the rows of later batches, with their ``batch_id``; gives the table.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
@@ -88,5 +89,7 @@ class UpsertTable:
         return [int(name.rsplit("-", 1)[1]) for name in self.root.names(f"{kind}-*")]
 
     def _load(self, kind: str, numbers: list[int], schema: StructType) -> DataFrame:
+        if not numbers:
+            return no_rows(self.root.spark, schema)
         paths = [self._folder(kind, number).path for number in numbers]
         return self.root.spark.read.schema(schema).parquet(*paths)

@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtally.catalog import JOBS
-from tagtally.operators import joins
+from tagtally.operators import adjustments, joins
+from tagtally.operators.results import stratum_totals
 from tagtally.sources.files import materialize
+from tagtally.sources.tables import Tables
 
 REPORTS_ON_FISH = (
     "recovery_counts_wide",
@@ -105,6 +107,20 @@ def test_views_use_no_products_windows_or_python(shuffling_spark, empty_dir, nam
     assert not re.search("CartesianProduct|NestedLoopJoin|Window|EvalPython", plan)
 
 
+@pytest.mark.usefixtures("fixed_partitions")
+def test_the_formulas_generate_methods_short_enough_for_the_jit(shuffling_spark, unruly_dir):
+    tables = Tables(shuffling_spark, unruly_dir)
+    totals = materialize(stratum_totals(tables.strata, tables["expansion_result"]))
+    for frame in (
+        adjustments.derived_errors(adjustments.POOL, totals),
+        JOBS["adjustment_changes"](shuffling_spark, unruly_dir),
+        JOBS["factor_changes"](shuffling_spark, unruly_dir),
+    ):
+        explain = shuffling_spark._jvm.PythonSQLUtils.explainString
+        code = explain(frame._jdf.queryExecution(), "codegen")
+        assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_the_run_year_of_a_scope_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(run_year,2018)" in plan_of(JOBS["stratum_scope"](spark, sample_dir))
 
