@@ -14,7 +14,8 @@ from tagtally.models.training import Fit, Traits, fit_classifier, fit_regressor
 from tagtally.operators.counts import with_mark
 from tagtally.operators.factors import own_inputs
 from tagtally.operators.joins import join_parent
-from tagtally.sources.outputs import JobOutput, concurrently
+from tagtally.session import concurrently
+from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables
 
 # No salmon is 200 cm long: such lengths were entered in millimetres.

@@ -14,7 +14,7 @@ from tagtally.operators.results import STORED_TYPE_COLUMNS, with_stored_counts
 from tagtally.sources.schemas import LINKS, MERGE_KEYS
 
 
-def repeated_keys_of(table: str, rows: DataFrame) -> DataFrame:
+def repeated_keys(table: str, rows: DataFrame) -> DataFrame:
     """Every merge key that occurs more than once in the rows of one table."""
     parent, code = MERGE_KEYS[table]
     return (
@@ -30,12 +30,6 @@ def repeated_keys_of(table: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def repeated_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The repeated merge keys of all merged tables."""
-    repeats = [repeated_keys_of(table, tables[table]) for table in MERGE_KEYS]
-    return reduce(DataFrame.unionByName, repeats)
-
-
 def orphans(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Every id that rows refer to but that its parent table lacks, with the number of such rows.
 

@@ -19,6 +19,9 @@ HAS_CATCH_AND_SAMPLE = "catch_count > 0 AND tag_checked_count > 0"
 EXPANDED_ALONE = f"{IS_SAMPLED} AND NOT pooled_data_indicator AND {HAS_CATCH_AND_SAMPLE}"
 EXPANDED_BY_POOL = f"{IS_SAMPLED} AND {IS_MEMBER}"
 
+# The tables that ``gather_inputs`` takes after the strata.
+INPUT_TABLES = ("pooled_expansion", POOL.table, STRATUM.table)
+
 
 def _pool_counts(pools: DataFrame) -> DataFrame:
     return pools.selectExpr(

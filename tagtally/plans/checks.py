@@ -1,9 +1,12 @@
 """Data-quality reports. Each lists faults in the stored tables and changes nothing."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import adjustments, audits, factors, pools
 from tagtally.operators.adjustments import POOL, STRATUM
+from tagtally.sources.schemas import MERGE_KEYS, SCHEMAS
 from tagtally.sources.tables import Tables
 
 
@@ -42,24 +45,21 @@ def adjustment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_key_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find merge keys stored more than once, which make counts, tags and adjustments ambiguous."""
-    return audits.repeated_keys(Tables(spark, data_dir))
+    merged = Tables(spark, data_dir).several(*MERGE_KEYS)
+    return reduce(DataFrame.unionByName, map(audits.repeated_keys, MERGE_KEYS, merged))
 
 
 def orphan_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find links to strata, pools, tags and lookup entries that don't exist."""
-    return audits.orphans(Tables(spark, data_dir))
+    linked = SCHEMAS.keys() - {"result_type_lut"}
+    return audits.orphans(dict(zip(linked, Tables(spark, data_dir).several(*linked))))
 
 
 def count_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find strata whose fish, snout count, stored results and stored marks don't agree."""
     tables = Tables(spark, data_dir)
-    return audits.unreconciled_strata(
-        tables.strata,
-        tables["recovery_fish"],
-        tables["expansion_result"],
-        tables["checked_tag"],
-        tables["checked_mark"],
-    )
+    counted = tables.several("recovery_fish", "expansion_result", "checked_tag", "checked_mark")
+    return audits.unreconciled_strata(tables.strata, *counted)
 
 
 def stale_scopes(spark: SparkSession, data_dir: str) -> DataFrame:

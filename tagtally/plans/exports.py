@@ -6,9 +6,9 @@ Exporting again replaces the years that it covers; see ``YearTable`` for the lay
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import exports
+from tagtally.session import concurrently
 from tagtally.sources.files import output_folder
 from tagtally.sources.formats import CSV
-from tagtally.sources.outputs import concurrently
 from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import YearTable
 
@@ -22,7 +22,7 @@ def catch_sample_export(
     submitted; they are listed in ``left_out``.
     """
     tables = Tables(spark, data_dir)
-    lookups = (tables["fishery_lut"], tables["species_lut"])
+    lookups = tables.several("fishery_lut", "species_lut")
     records = exports.catch_sample_records(tables.strata, tables["expansion_result"], *lookups)
     left_out = exports.strata_without_codes(tables.strata, *lookups)
     folder = output_folder(spark, output_dir)
@@ -38,7 +38,7 @@ def catch_sample_export(
 def recovery_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish every decoded recovery with the number of tagged fish that it stands for."""
     tables = Tables(spark, data_dir)
-    lookups = (tables[name] for name in ("fishery_lut", "species_lut", "mark_lut"))
+    lookups = tables.several("fishery_lut", "species_lut", "mark_lut")
     records = exports.recovery_records(tables["recovery_fish"], tables.strata, *lookups)
     export = YearTable(output_folder(spark, output_dir) / "recoveries", records.schema)
     export.replace_years(records)

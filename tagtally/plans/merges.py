@@ -15,7 +15,8 @@ from tagtally.operators import factors, findings, marks, pools, results
 from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
 from tagtally.operators.counts import count_clip_classes, count_types
 from tagtally.operators.ledgers import next_state, remaining
-from tagtally.sources.outputs import Build, JobOutput, concurrently
+from tagtally.session import concurrently
+from tagtally.sources.outputs import Build, JobOutput
 from tagtally.sources.schemas import SCHEMAS
 from tagtally.sources.tables import Tables
 
@@ -125,11 +126,10 @@ def result_purge_zero(
 def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Compute each stratum's capped factor from the stored pools and adjustments, and store it."""
     tables = Tables(spark, data_dir)
-    sources = ["pooled_expansion", POOL.table, STRATUM.table]
-    output = JobOutput(tables, output_dir, ["expansion", *sources], "factor_update")
+    output = JobOutput(tables, output_dir, ["expansion", *factors.INPUT_TABLES], "factor_update")
 
     def merge() -> DataFrame:
-        inputs = factors.gather_inputs(tables.strata, *(tables[name] for name in sources))
+        inputs = factors.gather_inputs(tables.strata, *tables.several(*factors.INPUT_TABLES))
         untouched = factors.untouched_strata(tables["expansion"])
         return factors.merge_factors(untouched, with_factor(inputs))
 

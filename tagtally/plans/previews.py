@@ -84,7 +84,7 @@ def adjustment_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the strata whose stored factor is not the one that their stored inputs give."""
     tables = Tables(spark, data_dir)
-    sources = (tables[name] for name in ("pooled_expansion", POOL.table, STRATUM.table))
+    sources = tables.several(*factors.INPUT_TABLES)
     computed = with_factor(factors.gather_inputs(tables.strata, *sources))
     ledger = factors.merge_factors(factors.untouched_strata(tables["expansion"]), computed)
     return changes(ledger).selectExpr(

@@ -11,7 +11,8 @@ from tagtally.operators import estimates, snapshots
 from tagtally.operators.ledgers import action_counts, changes
 from tagtally.plans.phases import MARK_TABLES, ExpansionRun
 from tagtally.plans.selection import DEFAULT_SCOPES, STALE_SCOPES, named_scopes
-from tagtally.sources.outputs import concurrently, read_mark_history
+from tagtally.session import concurrently
+from tagtally.sources.outputs import read_mark_history
 from tagtally.sources.tables import Tables, as_strata
 
 

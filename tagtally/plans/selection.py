@@ -13,8 +13,9 @@ from tagtally.operators.joins import join_parent
 from tagtally.operators.linkage import with_linked_scopes
 from tagtally.operators.results import stratum_totals
 from tagtally.operators.scopes import in_scopes, pools_named_by, rows_not_under, rows_under
+from tagtally.session import concurrently
 from tagtally.sources.files import materialize
-from tagtally.sources.outputs import JobOutput, concurrently
+from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables, as_strata
 
 DEFAULT_SCOPES = (Scope(run_year=2018, fishery_code="45", species_code="1"),)

@@ -105,9 +105,7 @@ def adjustment_compare(spark: SparkSession, data_dir: str) -> DataFrame:
 def factor_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the catch, sample, awareness and adjustments behind each stratum's factor."""
     tables = Tables(spark, data_dir)
-    return factors.gather_inputs(
-        tables.strata, tables["pooled_expansion"], tables[POOL.table], tables[STRATUM.table]
-    )
+    return factors.gather_inputs(tables.strata, *tables.several(*factors.INPUT_TABLES))
 
 
 def expansion_factor(spark: SparkSession, data_dir: str) -> DataFrame:

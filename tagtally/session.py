@@ -1,7 +1,13 @@
-"""The Spark settings that the jobs are tuned for. They give the same results without them."""
+"""Making a session, and keeping it busy."""
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# The settings that the jobs are tuned for. They give the same results without them.
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,3 +27,10 @@ SETTINGS = {
 def session_builder(app_name: str = "tagtally") -> SparkSession.Builder:
     """A builder with those settings. Master and sizing are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map=SETTINGS)
+
+
+def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
+    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
+        return [future.result() for future in futures]

@@ -15,11 +15,8 @@ all that a restart needs, because the inputs are never modified.
 import hashlib
 import json
 from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.sources.files import Location, output_folder, write_parquet
@@ -33,13 +30,6 @@ class OutputInUseError(RuntimeError):
     """The output folder holds the work of another job, or of this job on other inputs."""
 
 
-def concurrently(spark: SparkSession, *tasks: Callable[[], Any]) -> list[Any]:
-    """Run independent Spark actions side by side, so that one's tail doesn't idle the cluster."""
-    with ThreadPoolExecutor(max_workers=max(len(tasks), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(task)) for task in tasks]
-        return [future.result() for future in futures]
-
-
 def read_mark_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The old mark images that all runs have appended to a history table."""
     return spark.read.schema(MARK_HISTORY).parquet(history_dir).to(MARK_HISTORY)
@@ -53,7 +43,7 @@ class JobOutput:
     ):
         self.spark = tables.spark
         self.tables = tables
-        concurrently(self.spark, *(partial(tables.__getitem__, name) for name in reads))
+        tables.several(*reads)
         paths = [tables.paths[name] for name in reads]
         claim = {
             "job": job,

@@ -1,10 +1,11 @@
 """A folder of tables, read with their declared schemas."""
 
 from collections.abc import Iterator, Mapping
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtally.session import concurrently
 from tagtally.sources.files import Location
 from tagtally.sources.schemas import SCHEMAS, require_schema
 from tagtally.sources.year_tables import YearTable
@@ -48,6 +49,10 @@ class Tables(Mapping[str, DataFrame]):
     def strata(self) -> DataFrame:
         return as_strata(self["expansion"])
 
+    def several(self, *names: str) -> list[DataFrame]:
+        """Several tables. Checking a schema takes a small Spark job; these run side by side."""
+        return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._read(name)

@@ -7,7 +7,7 @@ leaves the old rows of a year that has become empty. Here each write adds one nu
     v000002/run_year=2018/                            v000002/_years.json
 
 ``_years.json`` in the highest version says which version holds each year now. Replaced years stay
-on disk as a record of what was published, until their owner clears them.
+on disk as a record of what was published; their owner may clear any older version it doesn't name.
 """
 
 from collections.abc import Iterable
@@ -34,7 +34,7 @@ class YearTable:
         self.file_format = file_format
 
     def exists(self) -> bool:
-        return (self.root / f"{_version_name(1)}/{_INDEX}").exists()
+        return bool(self.root.names(_VERSION_PATTERN))
 
     def current_versions(self) -> dict[str, str]:
         """For each year's folder name, the version that holds its current rows."""
@@ -47,9 +47,11 @@ class YearTable:
         for year, version in self.current_versions().items():
             base = f"{self.root.path}/{version}"
             folders.setdefault(base, []).append(f"{base}/{year}")
+        if not folders:
+            return no_rows(self.root.spark, self.schema)
         reader = self.file_format.reader(self.root.spark, self.schema)
         parts = [reader.load(paths, basePath=base) for base, paths in folders.items()]
-        return reduce(DataFrame.unionByName, parts, no_rows(self.root.spark, self.schema))
+        return reduce(DataFrame.unionByName, parts).select(*self.schema.names)
 
     def replace_years(self, rows: DataFrame, years: Iterable[int] = ()) -> None:
         """Replace the years that ``rows`` holds, and ``years`` even where it has no row of them."""
@@ -62,7 +64,7 @@ class YearTable:
     def adopt(self, draft: Location, emptied: Iterable[str] = ()) -> None:
         """Make a freshly written folder of years the next version, dropping ``emptied`` folders."""
         versions = self.root.names(_VERSION_PATTERN)
-        version = _version_name(int(versions[-1][1:]) + 1 if versions else 1)
+        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
         current = self.current_versions()
         kept = {year: current[year] for year in current.keys() - set(emptied)}
         added = dict.fromkeys(draft.names(f"{_YEAR_PREFIX}*"), version)
@@ -80,7 +82,3 @@ def publish_by_year(rows: DataFrame, path: str | None) -> DataFrame:
     table = YearTable(output_folder(rows.sparkSession, path), rows.schema)
     table.replace_all(rows)
     return table.read()
-
-
-def _version_name(number: int) -> str:
-    return f"v{number:06d}"
