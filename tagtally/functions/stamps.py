@@ -33,9 +33,13 @@ class RunStamp:
     def __post_init__(self) -> None:
         object.__setattr__(self, "time", as_utc(self.time))
 
+    def __str__(self) -> str:
+        return f"{self.time.isoformat()} by {self.user}"
+
     def new_id(self, *natural_key: str) -> Column:
         """A name-based uuid (version 8) for the row with this key that this run inserts."""
-        name = F.concat_ws("|", F.lit(f"{self.time.isoformat()} {natural_key}"), *natural_key)
+        namespace = "|".join((self.time.isoformat(), *natural_key))
+        name = F.concat_ws("|", F.lit(namespace), *natural_key)
         return F.regexp_replace(
             F.sha2(name, 256), "^(.{8})(.{4})(.{3})(.{3})(.{12}).*$", "$1-$2-8$3-8$4-$5"
         )

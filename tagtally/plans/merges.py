@@ -43,9 +43,10 @@ def checked_mark_sync(
     tables = Tables(spark, data_dir)
     output, tags = _merge_tags(tables, output_dir, stamp)
     ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
-    output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
     found = partial(findings.of_marks, tags)
-    _publish(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
+    _write(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
+    output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
+    output.finish()
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
         "if(tag_action = 'insert', NULL, checked_tag_id) AS stored_tag_id",
@@ -197,6 +198,11 @@ def _sync_adjustments(
 
 
 def _publish(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Build) -> None:
+    _write(output, ledgers, **checks)
+    output.finish()
+
+
+def _write(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Build) -> None:
     concurrently(
         output.spark,
         *(partial(output.findings, stage, build) for stage, build in checks.items()),
@@ -205,4 +211,3 @@ def _publish(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Buil
             for table, ledger in ledgers.items()
         ),
     )
-    output.finish()

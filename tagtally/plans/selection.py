@@ -1,5 +1,6 @@
 """Runs over a part of the strata: which part, and the stored rows that belong to it."""
 
+import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -40,7 +41,7 @@ def named_scopes(scopes: Sequence[Scope] | None) -> Selection | None:
     def choose(tables: Tables) -> DataFrame:
         return in_scopes(tables["expansion"], *(tables[name] for name in lookups), wanted)
 
-    return Selection(str(wanted), choose, lookups)
+    return Selection(json.dumps(wanted), choose, lookups)
 
 
 def _choose_stale(tables: Tables) -> DataFrame:

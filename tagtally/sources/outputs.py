@@ -30,6 +30,18 @@ class OutputInUseError(RuntimeError):
     """The output folder holds the work of another job, or of this job on other inputs."""
 
 
+def claim_folder(root: Location, claim: dict[str, Any]) -> None:
+    """Take an empty folder for the work that ``claim`` describes, or one taken for just that."""
+    started = root / STARTED_FILE
+    if started.exists():
+        if started.read_json() != claim:
+            raise OutputInUseError(f"{started.path} names other arguments or inputs")
+    elif root.names("[^_.]*"):
+        raise OutputInUseError(f"{root.path} is not empty")
+    else:
+        started.write_json(claim)
+
+
 def read_mark_history(spark: SparkSession, history_dir: str) -> DataFrame:
     """The old mark images that all runs have appended to a history table."""
     return spark.read.schema(MARK_HISTORY).parquet(history_dir).to(MARK_HISTORY)
@@ -53,7 +65,7 @@ class JobOutput:
         self.run_id = hashlib.sha256(json.dumps(claim, sort_keys=True).encode()).hexdigest()[:32]
         self.root = output_folder(self.spark, path)
         self.own_history_dir = f"{self.root.path}/checked_mark_history"
-        self._claim(claim)
+        claim_folder(self.root, claim)
 
     def step(self, name: str, build: Build) -> DataFrame:
         """An intermediate result."""
@@ -86,16 +98,6 @@ class JobOutput:
         }
         (self.root / FINISHED_FILE).write_json(self.tables.paths | written)
 
-    def _claim(self, claim: dict[str, Any]) -> None:
-        started = self.root / STARTED_FILE
-        if started.exists():
-            if started.read_json() != claim:
-                raise OutputInUseError(f"{started.path} names other arguments or inputs")
-        elif self.root.names("[^_.]*"):
-            raise OutputInUseError(f"{self.root.path} is not empty")
-        else:
-            started.write_json(claim)
-
     def _once(self, target: Location, build: Build) -> DataFrame:
         if target.exists():
             return self.spark.read.parquet(target.path)

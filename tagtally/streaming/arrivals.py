@@ -41,9 +41,15 @@ def arriving_fish(tables: Tables, pace: Pace) -> DataFrame:
 def feed(
     stream: DataFrame, to_rows: Callable[[DataFrame], DataFrame], table: UpsertTable, pace: Pace
 ) -> DataFrame:
-    """Upsert ``to_rows`` of every batch of a stateless stream, and return the table at the end."""
-    _run(stream, lambda batch, batch_id: table.upsert(to_rows(batch), batch_id), table, pace)
-    return table.read()
+    """Upsert ``to_rows`` of every batch of a stateless stream, and return the table at the end.
+
+    The optimizer can't prune columns across a batch, so select the needed ones on ``stream``.
+    """
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(to_rows(batch), batch_id, pace.snapshot_every)
+
+    return _run(stream, upsert, table, pace)
 
 
 def feed_updates(
@@ -56,17 +62,16 @@ def feed_updates(
         # replayed batch, which the table would skip.
         changed.persist().count()
         try:
-            table.upsert(to_rows(changed), batch_id)
+            table.upsert(to_rows(changed), batch_id, pace.snapshot_every)
         finally:
             changed.unpersist()
 
-    _run(totals, upsert, table, pace)
-    return table.read()
+    return _run(totals, upsert, table, pace)
 
 
 def _run(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], table: UpsertTable, pace: Pace
-) -> None:
+) -> DataFrame:
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     query = (
         stream.writeStream.outputMode("update")
@@ -79,3 +84,4 @@ def _run(
         query.awaitTermination()
     finally:
         query.stop()
+    return table.read()

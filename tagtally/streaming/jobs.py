@@ -4,26 +4,22 @@ Fish are entered up to years after their recovery and all of them count, so ther
 Spark's state store therefore holds only what is bounded by the strata: their seven counts. The
 other jobs keep no state; they reduce each batch and let the table combine the parts. Batches meet
 the strata only after they are aggregated, so a stratum with most of the fish loads no one task.
+The strata are those that exist when a stream starts.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType
 
-from tagtally.codes import ADJUSTMENT_COLUMNS, COUNTED_TYPES, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
+from tagtally.codes import COUNTED_TYPES, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
 from tagtally.functions.coded import rows_per_code, total_of
 from tagtally.functions.formulas import with_adjustments, with_factor
 from tagtally.functions.stamps import utc_date
 from tagtally.operators.counts import clip_counts, type_counts, with_mark
 from tagtally.operators.estimates import IS_DECODED
 from tagtally.operators.factors import EXPANDED_ALONE
-from tagtally.sources.files import output_folder
-from tagtally.sources.schemas import extended, no_rows
 from tagtally.sources.tables import Tables
 from tagtally.streaming.arrivals import Pace, arriving_fish, feed, feed_updates
-from tagtally.streaming.targets import UpsertTable, combining, replacing
+from tagtally.streaming.tables import WEEK, claim_table, latest_entries, open_table, summed
 
 # A fish entered more than this many days after its recovery counts as late.
 LATE_AFTER_DAYS = 90
@@ -44,12 +40,7 @@ def stream_result_upsert(
             .withColumn("refreshed", F.lit(True))
         )
 
-    table = UpsertTable(
-        output_folder(spark, output_dir),
-        extended("expansion_result", refreshed=BooleanType()),
-        replacing("expansion_id", "result_type_code"),
-        pace.snapshot_every,
-    )
+    table = claim_table("results", tables, output_dir)
     table.start_from(tables["expansion_result"].withColumn("refreshed", F.lit(False)))
     return feed_updates(_running_counts(tables, pace), to_results, table, pace)
 
@@ -62,21 +53,11 @@ def stream_factor_refresh(
     expandable = tables.strata.where(f"{EXPANDED_ALONE} AND pooled_expansion_id IS NULL")
 
     def to_factors(counts: DataFrame) -> DataFrame:
-        return with_factor(with_adjustments(counts.join(expandable, "expansion_id"))).selectExpr(
-            "expansion_id",
-            f"{total_of(COUNTED_TYPES)} AS fish",
-            *ADJUSTMENT_COLUMNS.values(),
-            "factor",
-        )
+        adjusted = with_adjustments(counts.join(expandable, "expansion_id"))
+        return with_factor(adjusted).withColumn("fish", F.expr(total_of(COUNTED_TYPES)))
 
-    counts = _running_counts(tables, pace)
-    table = UpsertTable(
-        output_folder(spark, output_dir),
-        to_factors(counts).schema,
-        replacing("expansion_id"),
-        pace.snapshot_every,
-    )
-    return feed_updates(counts, to_factors, table, pace)
+    table = claim_table("factors", tables, output_dir)
+    return feed_updates(_running_counts(tables, pace), to_factors, table, pace)
 
 
 def stream_mark_class_counts(
@@ -84,17 +65,18 @@ def stream_mark_class_counts(
 ) -> DataFrame:
     """Keep running counts of the fish by adipose clip class for every scope."""
     tables = Tables(spark, data_dir)
-    strata, mark_lut = tables.strata, tables["mark_lut"]
+    strata, mark_lut = tables.strata.select("expansion_id", *SCOPE), tables["mark_lut"]
 
-    def count_classes(fish: DataFrame) -> DataFrame:
+    def count_classes(batch: DataFrame) -> DataFrame:
         per_stratum = (
-            with_mark(fish, mark_lut)
+            with_mark(batch, mark_lut)
             .groupBy("expansion_id")
             .agg(*clip_counts(), F.expr("count_if(clip_status IS NULL) AS unclassed"))
         )
-        return per_stratum.join(strata.select("expansion_id", *SCOPE), "expansion_id")
+        return summed(SCOPE, per_stratum.join(strata, "expansion_id").drop("expansion_id"))
 
-    return _keep_sums(tables, count_classes, SCOPE, output_dir, pace)
+    fish = arriving_fish(tables, pace).select("expansion_id", "external_mark_id")
+    return feed(fish, count_classes, claim_table("mark_classes", tables, output_dir), pace)
 
 
 def stream_weekly_recoveries(
@@ -105,20 +87,21 @@ def stream_weekly_recoveries(
     strata = tables.strata.select("expansion_id", "fishery_id", "species_id")
     is_late = f"datediff({utc_date('create_datetime')}, recovery_date) > {LATE_AFTER_DAYS}"
 
-    def count_weeks(fish: DataFrame) -> DataFrame:
-        return (
-            fish.where("recovery_date IS NOT NULL")
-            .groupBy("expansion_id", F.expr("trunc(recovery_date, 'week') AS week_start"))
-            .agg(
-                F.expr("count(*) AS fish"),
-                F.expr(f"count_if({IS_DECODED}) AS decoded"),
-                F.expr(f"count_if({is_late}) AS late"),
-            )
-            .join(strata, "expansion_id")
+    def count_weeks(batch: DataFrame) -> DataFrame:
+        monday = F.expr("trunc(recovery_date, 'week') AS week_start")
+        per_stratum = batch.groupBy("expansion_id", monday).agg(
+            F.expr("count(*) AS fish"),
+            F.expr(f"count_if({IS_DECODED}) AS decoded"),
+            F.expr(f"count_if({is_late}) AS late"),
         )
+        return summed(WEEK, per_stratum.join(strata, "expansion_id").drop("expansion_id"))
 
-    key = ("week_start", "fishery_id", "species_id")
-    return _keep_sums(tables, count_weeks, key, output_dir, pace)
+    fish = (
+        arriving_fish(tables, pace)
+        .where("recovery_date IS NOT NULL")
+        .select("expansion_id", "result_type_code", "recovery_date", "create_datetime")
+    )
+    return feed(fish, count_weeks, claim_table("weeks", tables, output_dir), pace)
 
 
 def stream_latest_recovery(
@@ -129,49 +112,16 @@ def stream_latest_recovery(
     Entries made at the same time are ranked by result type, stratum and tag code, so the order
     of arrival never decides.
     """
-    fish = arriving_fish(Tables(spark, data_dir), pace)
+    tables = Tables(spark, data_dir)
+    entries = arriving_fish(tables, pace).selectExpr("recovery_id", *ENTRY_ORDER, "1L AS entries")
+    return feed(entries, latest_entries, claim_table("recoveries", tables, output_dir), pace)
 
-    def latest_entries(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("recovery_id").agg(
-            F.max(F.struct(*ENTRY_ORDER)).alias("latest"), F.expr("count(*) AS entries")
-        )
 
-    merge = combining(
-        ("recovery_id",), F.expr("max(latest) AS latest"), F.expr("sum(entries) AS entries")
-    )
-    table = UpsertTable(
-        output_folder(spark, output_dir), latest_entries(fish).schema, merge, pace.snapshot_every
-    )
-    return feed(fish, latest_entries, table, pace).select(
-        "recovery_id",
-        "latest.expansion_id",
-        "latest.result_type_code",
-        "latest.tag_code",
-        "latest.create_datetime",
-        "entries",
-    )
+def read_stream_table(spark: SparkSession, output_dir: str) -> DataFrame:
+    """Read the table that one of the streaming jobs keeps, also while it is running."""
+    return open_table(spark, output_dir).read()
 
 
 def _running_counts(tables: Tables, pace: Pace) -> DataFrame:
     counted = arriving_fish(tables, pace).where(f"result_type_code IN {COUNTED_TYPES}")
     return counted.groupBy("expansion_id").agg(*type_counts())
-
-
-def _keep_sums(
-    tables: Tables,
-    per_stratum: Callable[[DataFrame], DataFrame],
-    key: tuple[str, ...],
-    output_dir: str | None,
-    pace: Pace,
-) -> DataFrame:
-    """Keep the sums by ``key`` of the counts that ``per_stratum`` makes of each batch."""
-    fish = arriving_fish(tables, pace)
-    shape = per_stratum(no_rows(tables.spark, fish.schema))
-    sums = [F.expr(f"sum({name}) AS {name}") for name in shape.drop("expansion_id", *key).columns]
-    table = UpsertTable(
-        output_folder(tables.spark, output_dir),
-        shape.groupBy(*key).agg(*sums).schema,
-        combining(key, *sums),
-        pace.snapshot_every,
-    )
-    return feed(fish, lambda batch: per_stratum(batch).groupBy(*key).agg(*sums), table, pace)

@@ -11,8 +11,9 @@ a failure finds its folder and adds nothing. Folders before the latest snapshot
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -24,6 +25,13 @@ from tagtally.sources.schemas import no_rows
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
+class Layout(NamedTuple):
+    """The columns of a table, in DDL, and how its batches are merged."""
+
+    columns: str
+    merge: Merge
+
+
 def replacing(*key: str) -> Merge:
     """The merge for batches of new values: a key's latest row replaces all that came before."""
 
@@ -37,50 +45,45 @@ def replacing(*key: str) -> Merge:
     return merge
 
 
-def combining(key: tuple[str, ...], *aggregates: Column) -> Merge:
-    """The merge for batches of partial aggregates, which may be combined in any order."""
-
-    def merge(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-        return snapshot.unionByName(updates.drop("batch_id")).groupBy(*key).agg(*aggregates)
-
-    return merge
+def combining(reduce_rows: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The merge for batches of partial aggregates, which may be reduced in any order."""
+    return lambda snapshot, updates: reduce_rows(snapshot.unionByName(updates.drop("batch_id")))
 
 
 class UpsertTable:
     """One such table. It belongs to one stream, whose checkpoint numbers the batches."""
 
-    def __init__(self, root: Location, schema: StructType, merge: Merge, snapshot_every: int = 20):
+    def __init__(self, root: Location, layout: Layout):
         self.root = root
-        self.schema = schema.toNullable()
-        self.merge = merge
-        self.snapshot_every = snapshot_every
+        self.schema = StructType.fromDDL(layout.columns)
+        self.merge = layout.merge
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it already has some."""
         if not self._numbers("snapshot"):
-            write_parquet(rows.to(self.schema), self._folder("snapshot", 0))
+            write_parquet(rows.select(*self.schema.names), self._folder("snapshot", 0))
 
-    def upsert(self, rows: DataFrame, batch_id: int) -> None:
+    def upsert(self, rows: DataFrame, batch_id: int, snapshot_every: int) -> None:
         """Add the rows of one batch, which holds each key at most once."""
         snapshot = max(self._numbers("snapshot"), default=0)
         folder = self._folder("batch", batch_id)
         if batch_id >= snapshot and not folder.exists():
-            numbered = rows.to(self.schema).withColumn("batch_id", F.lit(batch_id).cast("long"))
-            write_parquet(numbered, folder)
-        if batch_id + 1 - snapshot >= self.snapshot_every:
+            write_parquet(rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id"), folder)
+        if batch_id + 1 - snapshot >= snapshot_every:
             write_parquet(self.read(), self._folder("snapshot", batch_id + 1))
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was added."""
         snapshots = self._numbers("snapshot")[-1:]
         batches = [n for n in self._numbers("batch") if n >= max(snapshots, default=0)]
+        if not snapshots and len(batches) == 1:
+            return self._load("batch", batches, self.schema)
         snapshot = self._load("snapshot", snapshots, self.schema)
         if not batches:
             return snapshot
-        if not snapshots and len(batches) == 1:
-            return self._load("batch", batches, self.schema)
         numbered = StructType([*self.schema, StructField("batch_id", LongType())])
-        return self.merge(snapshot, self._load("batch", batches, numbered)).to(self.schema)
+        merged = self.merge(snapshot, self._load("batch", batches, numbered))
+        return merged.select(*self.schema.names)
 
     def _folder(self, kind: str, number: int) -> Location:
         return self.root / f"{kind}-{number:010d}"

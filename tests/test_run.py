@@ -89,6 +89,7 @@ def test_a_run_survives_a_stop_after_every_phase_and_a_failed_write(
         patch.setattr(snapshots, "report_changes", lambda *ledgers: failing.toDF("value"))
         run.expansion_run(spark, unruly_dir, output)
     assert not (tmp_path / "reports/changes").exists()
+    assert not (tmp_path / "checked_mark_history").exists()
     with pytest.raises(UnfinishedOutputError):
         Tables(spark, output)["expansion"]
 

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagtally.sources.outputs import OutputInUseError
 from tagtally.streaming import jobs, jobs_sql
 from tagtally.streaming.arrivals import Pace
 from tagtally.streaming.targets import UpsertTable
@@ -41,8 +42,8 @@ def test_a_stream_resumes_without_losing_or_doubling(
 
     upsert = UpsertTable.upsert
 
-    def fail_after_writing_the_second_batch(table, rows, batch_id):
-        upsert(table, rows, batch_id)
+    def fail_after_writing_the_second_batch(table, rows, batch_id, snapshot_every):
+        upsert(table, rows, batch_id, snapshot_every)
         if batch_id == 1:
             raise OSError("power cut")
 
@@ -51,7 +52,9 @@ def test_a_stream_resumes_without_losing_or_doubling(
         patch.setattr(UpsertTable, "upsert", fail_after_writing_the_second_batch)
         run()
     deliver(3, 4)
-    assert_same_table(run().toArrow(), run_sql(unruly_dir, getattr(jobs_sql, name.upper())))
+    expected = run_sql(unruly_dir, getattr(jobs_sql, name.upper()))
+    assert_same_table(run().toArrow(), expected)
+    assert_same_table(jobs.read_stream_table(spark, f"{tmp_path}/out").toArrow(), expected)
     assert (tmp_path / "out/snapshot-0000000004").exists()
 
 
@@ -59,3 +62,9 @@ def test_a_stream_resumes_without_losing_or_doubling(
 def test_a_stream_can_start_before_the_first_fish(spark, arrivals, name):
     table = getattr(jobs, name)(spark, str(arrivals.parent))
     assert table.where("refreshed" if "refreshed" in table.columns else "true").isEmpty()
+
+
+def test_a_stream_refuses_the_checkpoint_of_another(spark, arrivals, tmp_path):
+    jobs.stream_weekly_recoveries(spark, str(arrivals.parent), f"{tmp_path}/out")
+    with pytest.raises(OutputInUseError):
+        jobs.stream_mark_class_counts(spark, str(arrivals.parent), f"{tmp_path}/out")
