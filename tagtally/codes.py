@@ -53,6 +53,9 @@ UNDETERMINABLE = 4
 # The external mark codes of each status, as LIKE patterns.
 MARK_PATTERNS = {CLIPPED: "5%", NOT_CLIPPED: "0%", CLIP_UNKNOWN: "9%", UNDETERMINABLE: "UNDT"}
 
+# No fish is longer than this. Greater lengths were entered in millimetres.
+LONGEST_FISH_CM = 200
+
 # The largest expansion factor that is published, and the largest adjustment a table can hold.
 FACTOR_CAP = Decimal("9999.00")
 ADJUSTMENT_CAP = Decimal("9999.999")

@@ -8,7 +8,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.codes import CLIPPED, NO_TAG, NOT_CLIPPED, SCOPE, SNOUT_RECEIVED
+from tagtally.codes import CLIPPED, LONGEST_FISH_CM, NO_TAG, NOT_CLIPPED, SCOPE, SNOUT_RECEIVED
 from tagtally.functions.formulas import with_factor
 from tagtally.models.training import Fit, Traits, fit_classifier, fit_regressor
 from tagtally.operators.counts import with_mark
@@ -18,15 +18,12 @@ from tagtally.session import concurrently
 from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables
 
-# No salmon is 200 cm long: such lengths were entered in millimetres.
-_LENGTH_BAND = "if(fork_length_cm > 200, fork_length_cm div 10, fork_length_cm) div 10"
-
 _SHARED_FISH_TRAITS = {
     "fishery": "fishery_id",
     "species": "species_id",
     "selective": "selective_fishery_type_code",
     "detection": "detect_method_code",
-    "length_band": _LENGTH_BAND,
+    "length_band": f"fork_length_cm div if(fork_length_cm > {LONGEST_FISH_CM}, 100, 10)",
 }
 
 # Visual samplers take a snout because of the clip, so a mark means something else to each method.

@@ -1,4 +1,4 @@
-"""Checks across tables: repeated keys, broken links and counts that disagree."""
+"""Checks of the tables: repeated keys, broken links, counts that disagree, impossible values."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,8 +6,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.codes import SCOPE, TYPE_COLUMNS
+from tagtally.codes import DECODED, LONGEST_FISH_CM, SCOPE, TYPE_COLUMNS
+from tagtally.functions.coded import reasons
+from tagtally.functions.stamps import utc_date
 from tagtally.operators.counts import tally, type_counts
+from tagtally.operators.factors import IS_SAMPLED
 from tagtally.operators.joins import join_code_list, join_parent
 from tagtally.operators.marks import marked_fish
 from tagtally.operators.results import STORED_TYPE_COLUMNS, with_stored_counts
@@ -99,6 +102,36 @@ def scopes_needing_a_run(strata: DataFrame, fish: DataFrame, results: DataFrame)
     )
 
 
+def implausible_strata(strata: DataFrame) -> DataFrame:
+    """One row per stratum id and reason why its entered values can't all be right."""
+    return reasons(
+        strata,
+        "expansion_id",
+        negative_count="least(catch_count, tag_checked_count, mark_checked_count) < 0",
+        sample_above_catch="catch_count >= 0 AND tag_checked_count > catch_count",
+        snouts_above_sample=f"{IS_SAMPLED} AND snout_count > tag_checked_count",
+        awareness_out_of_range="awareness_qty NOT BETWEEN 0 AND 1",
+        untidy_place=_is_untidy("expansion_location_code"),
+    )
+
+
+def implausible_fish(fish: DataFrame) -> DataFrame:
+    """One row per entry and reason why its values can't all be right, with its ``recovery_id``."""
+    return reasons(
+        fish,
+        "recovery_id",
+        length_out_of_range=f"fork_length_cm NOT BETWEEN 1 AND {LONGEST_FISH_CM}",
+        recovered_after_entry=f"recovery_date > {utc_date('create_datetime')}",
+        decoded_without_code=f"result_type_code = {DECODED} AND coalesce(tag_code, '') = ''",
+        untidy_tag_code=_is_untidy("tag_code"),
+    )
+
+
+def _is_untidy(code: str) -> str:
+    """SQL for a padded or lower-case code, which the jobs take for a code of its own."""
+    return f"{code} <> trim({code}) OR {code} RLIKE '[a-z]'"
+
+
 def validate_fish(
     fish: DataFrame, strata: DataFrame, result_type_lut: DataFrame, mark_lut: DataFrame
 ) -> DataFrame:

@@ -104,7 +104,7 @@ def progress(strata: DataFrame) -> DataFrame:
         )
         .selectExpr(
             *period[1:],
-            """stack(2, run_year, caught, checked, NULL, run_year + 1, NULL, NULL, caught)
+            """stack(2, run_year, caught, checked, NULL, try_add(run_year, 1), NULL, NULL, caught)
                AS (run_year, period_catch, period_sample, prior_catch)""",
         )
         .select(

@@ -7,7 +7,7 @@ companions are always totalled per cell and never paired one by one.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.codes import (
@@ -29,7 +29,7 @@ from tagtally.operators.results import stratum_totals
 from tagtally.sources.files import materialize
 
 _IS_VOLUNTARY = f"category_code = {VOLUNTARY_RETURNS}"
-_HAS_CREEL_COUNT = f"{IS_SAMPLED} AND {HAS_CATCH_AND_SAMPLE}"
+_IS_SAMPLED_WITH_CATCH = f"{IS_SAMPLED} AND {HAS_CATCH_AND_SAMPLE}"
 _UNSAMPLED = "greatest(catch_count - tag_checked_count, 0)"
 _TAG_SUMS = ("voluntary_tags", "expected_tags")
 
@@ -67,39 +67,21 @@ def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: flo
     capped at 1, and null without a basis. The wider bases assume that no tags were handed in
     where there is no voluntary stratum, but leave out scopes that have none at all.
     """
-    # In whole thousandths of a fish, so that the order of addition can't tip a threshold.
-    tagged = f"bigint(adj8 * 1000) * greatest({total_of((TAG_LOST, *TAG_EXTRACTED))}, 0)"
-    expected = f"{tagged} * CAST({_UNSAMPLED} AS decimal(19, 0)) div tag_checked_count"
-    carried = ("cell", *SCOPE, "catch_count", "tag_checked_count", "awareness_qty")
-    evidence = materialize(
-        with_adjustments(stratum_totals(sport, results, *carried)).selectExpr(
-            "expansion_id",
-            "category_code",
-            "awareness_qty AS stored_awareness_qty",
-            "cell",
-            f"struct({', '.join(SCOPE)}) AS scope",
-            "struct(fishery_id, species_id) AS fishery",
-            f"if({_IS_VOLUNTARY}, {tagged}, NULL) * 0.001 AS voluntary_tags",
-            f"if({_HAS_CREEL_COUNT}, {expected}, NULL) * 0.001 AS expected_tags",
-        )
-    )
 
-    def summed(rows: DataFrame, *keys: str) -> DataFrame:
-        sums = (F.sum(name).cast("decimal(24, 3)").alias(name) for name in _TAG_SUMS)
-        return rows.groupBy(*keys).agg(*sums).dropna()
-
-    per_scope = summed(evidence, "scope", "fishery")
-    bases = {
-        "fishery": summed(per_scope, "fishery"),
-        "scope": per_scope,
-        "cell": summed(evidence, "cell"),
-    }
-    estimates = evidence.drop(*_TAG_SUMS)
-    for basis, sums in bases.items():
-        usable = sums.where(f"expected_tags > 0 AND expected_tags >= {least_expected}").selectExpr(
-            basis, f"struct('{basis}' AS basis, voluntary_tags, expected_tags) AS by_{basis}"
-        )
-        estimates = join_parent(estimates, usable, basis, "left")
+    def if_enough(basis: str) -> Column:
+        enough = f"expected_tags > 0 AND expected_tags >= {least_expected}"
+        sums = f"struct('{basis}' AS basis, voluntary_tags, expected_tags)"
+        return F.expr(f"if({enough} AND voluntary_tags IS NOT NULL, {sums}, NULL) AS by_{basis}")
+
+    evidence = materialize(_tag_evidence(sport, results))
+    per_scope = materialize(_tag_sums(evidence, "scope", "fishery"))
+    per_fishery = _tag_sums(per_scope.dropna(), "fishery").select("fishery", if_enough("fishery"))
+    wider = join_parent(per_scope, per_fishery, "fishery", "left").select(
+        "scope", if_enough("scope"), "by_fishery"
+    )
+    per_cell = _tag_sums(evidence, "cell").select("cell", if_enough("cell"))
+    estimates = join_parent(evidence.drop(*_TAG_SUMS), materialize(wider), "scope")
+    estimates = join_parent(estimates, per_cell.dropna(), "cell", "left", scan=evidence)
     return estimates.withColumn("best", F.coalesce("by_cell", "by_scope", "by_fishery")).selectExpr(
         "expansion_id",
         "scope.*",
@@ -111,11 +93,44 @@ def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: flo
     )
 
 
-def adjust_with_companions(sport: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:
-    """Adjustments of unpooled strata with awareness, from their own and their companions' results.
+def _tag_evidence(sport: DataFrame, results: DataFrame) -> DataFrame:
+    """Per stratum, the tags that were handed in, or those expected in its unsampled catch."""
+    # In whole thousandths of a fish, so that the order of addition can't tip a threshold.
+    tagged = f"bigint(adj8 * 1000) * greatest({total_of((TAG_LOST, *TAG_EXTRACTED))}, 0)"
+    expected = f"{tagged} * CAST({_UNSAMPLED} AS decimal(19, 0)) div tag_checked_count"
+    carried = ("cell", *SCOPE, "catch_count", "tag_checked_count", "awareness_qty")
+    return with_adjustments(stratum_totals(sport, results, *carried)).selectExpr(
+        "expansion_id",
+        "category_code",
+        "awareness_qty AS stored_awareness_qty",
+        "cell",
+        f"struct({', '.join(SCOPE)}) AS scope",
+        "struct(fishery_id, species_id) AS fishery",
+        f"if({_IS_VOLUNTARY}, {tagged}, NULL) * 0.001 AS voluntary_tags",
+        f"if({_IS_SAMPLED_WITH_CATCH}, {expected}, NULL) * 0.001 AS expected_tags",
+    )
+
+
+def _tag_sums(evidence: DataFrame, *keys: str) -> DataFrame:
+    sums = (F.sum(name).cast("decimal(24, 3)").alias(name) for name in _TAG_SUMS)
+    return evidence.groupBy(*keys).agg(*sums)
+
+
+def with_awareness(expansion: DataFrame, estimates: DataFrame) -> DataFrame:
+    """``expansion`` with the estimated awareness, except on pooled strata, which take none."""
+    estimated = estimates.selectExpr("expansion_id AS id", "awareness_qty AS estimate").dropna()
+    awareness = "coalesce(if(pooled_expansion_id IS NULL, estimate, NULL), awareness_qty)"
+    return (
+        expansion.join(estimated, "id", "left")
+        .withColumn("awareness_qty", F.expr(awareness))
+        .drop("estimate")
+    )
+
+
+def totals_with_companions(sport: DataFrame, results: DataFrame) -> DataFrame:
+    """``stratum_totals`` of unpooled strata with awareness, their companions' results included.
 
     With awareness, sampled and voluntary tags are expanded together, so losses among both count.
-    The stored adjustments are shown beside the new ones.
     """
     counts = list(TYPE_COLUMNS.values())
     totals = materialize(stratum_totals(sport, results, "cell", "awareness_qty"))
@@ -125,21 +140,29 @@ def adjust_with_companions(sport: DataFrame, results: DataFrame, stored: DataFra
         .groupBy("cell", F.expr(other_kind))
         .agg(
             F.expr("count(*) AS companions"),
+            F.expr("bool_or(has_results) AS companion_results"),
             *(F.expr(f"sum({name}) AS companion_{name}") for name in counts),
         )
     )
     aware = totals.where("awareness_qty > 0 AND pooled_expansion_id IS NULL")
-    combined = join_parent(aware, companions, ["cell", "category_code"], "left").selectExpr(
+    return join_parent(aware, companions, ["cell", "category_code"], "left").selectExpr(
         "expansion_id",
+        "pooled_expansion_id",
         "category_code",
         "awareness_qty",
+        "has_results OR companion_results IS TRUE AS has_results",
         "coalesce(companions, 0) AS companions",
         *(f"{name} + coalesce(companion_{name}, 0) AS {name}" for name in counts),
     )
+
+
+def beside_stored(totals: DataFrame, stored: DataFrame) -> DataFrame:
+    """The adjustments that such totals give, beside the stored ones."""
     largest = largest_stored(STRATUM, stored).withColumnsRenamed(
         {name: f"stored_{name}" for name in ADJUSTMENT_COLUMNS.values()}
     )
-    return with_adjustments(combined).join(largest, "expansion_id", "left")
+    derived = with_adjustments(totals.drop("pooled_expansion_id", "has_results"))
+    return derived.join(largest, "expansion_id", "left")
 
 
 def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> DataFrame:
@@ -157,7 +180,7 @@ def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> Da
       share of the lost tags, as if all of the catch were sampled.
     """
     companions = (
-        sport.where(f"{_HAS_CREEL_COUNT} AND cell IS NOT NULL")
+        sport.where(f"{_IS_SAMPLED_WITH_CATCH} AND cell IS NOT NULL")
         .groupBy("cell")
         .agg(
             F.expr("sum(catch_count) AS cell_catch"),

@@ -68,3 +68,13 @@ def stale_scopes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.scopes_needing_a_run(
         tables.strata, tables["recovery_fish"], tables["expansion_result"]
     )
+
+
+def value_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find strata and fish with values that can't be right, to correct them before an export."""
+    tables = Tables(spark, data_dir)
+    strata = audits.implausible_strata(tables.strata)
+    fish = audits.implausible_fish(tables["recovery_fish"])
+    return strata.selectExpr("'expansion' AS table_name", "expansion_id AS row_id", "reason").union(
+        fish.selectExpr("'recovery_fish'", "string(recovery_id)", "reason")
+    )

@@ -1,5 +1,6 @@
 """The results of ``checks`` in DuckDB SQL."""
 
+from tagtally.functions.formulas_sql import ENTRY_DATE
 from tagtally.plans.stages_sql import ADJUSTED_POOLS, RECOUNTED_PAIRS
 
 POOLED_CONSISTENCY_ERRORS = """
@@ -114,3 +115,26 @@ FROM (
     FROM {RECOUNTED_PAIRS} GROUP BY ALL) e
 GROUP BY run_year, fishery_id, species_id HAVING stale_strata > 0
 """
+
+_VALUE_RULES = {
+    ("expansion", "id"): {
+        "negative_count": "catch_count < 0 OR tag_checked_count < 0 OR mark_checked_count < 0",
+        "sample_above_catch": "catch_count BETWEEN 0 AND tag_checked_count - 1",
+        "snouts_above_sample": "category_code = 1 AND snout_count > tag_checked_count",
+        "awareness_out_of_range": "awareness_qty < 0 OR awareness_qty > 1",
+        "untidy_place": "regexp_matches(expansion_location_code, '^ | $|[a-z]')",
+    },
+    ("recovery_fish", "recovery_id::VARCHAR"): {
+        "length_out_of_range": "fork_length_cm <= 0 OR fork_length_cm > 200",
+        "recovered_after_entry": f"recovery_date > {ENTRY_DATE}",
+        "decoded_without_code": "result_type_code = 1 AND (tag_code IS NULL OR tag_code = '')",
+        "untidy_tag_code": "regexp_matches(tag_code, '^ | $|[a-z]')",
+    },
+}
+
+VALUE_ERRORS = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {key} AS row_id, '{reason}' AS reason FROM {table}"
+    f" WHERE {condition}"
+    for (table, key), rules in _VALUE_RULES.items()
+    for reason, condition in rules.items()
+)

@@ -1,15 +1,18 @@
 """Jobs for sport fisheries with voluntary tag returns.
 
 They are not part of a run: their results rest on assumptions about anglers that a biologist
-should review first. ``fishery_codes`` overrides which fisheries count as sport.
+should review first. Each writes its report and the next state of one table. To apply them after
+a run, chain ``awareness_factors``, ``companion_sport_adjustments``, ``merges.factor_update`` and
+``voluntary_sport_factors``. ``fishery_codes`` overrides which fisheries count as sport.
 """
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtally.functions.stamps import PREVIEW_STAMP, RunStamp
 from tagtally.operators import factors, sport
-from tagtally.operators.adjustments import STRATUM
+from tagtally.operators.adjustments import STRATUM, merge_adjustments
 from tagtally.operators.ledgers import next_state
 from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables
@@ -18,22 +21,49 @@ from tagtally.sources.tables import Tables
 def awareness_factors(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     fishery_codes: Sequence[str] | None = None,
-    least_expected: float = 10,
+    least_expected: float = 10.0,
 ) -> DataFrame:
     """Estimate the share of tagged fish in the unsampled sport catch that anglers hand in."""
     tables = Tables(spark, data_dir)
+    reads = ["expansion", "expansion_result", "fishery_lut"]
+    output = JobOutput(
+        tables, output_dir, reads, "awareness", fisheries=fishery_codes, least=least_expected
+    )
     strata = sport.sport_strata(tables.strata, tables["fishery_lut"], fishery_codes)
-    return sport.estimate_awareness(strata, tables["expansion_result"], least_expected)
+    estimates = output.report(
+        "awareness",
+        lambda: sport.estimate_awareness(strata, tables["expansion_result"], least_expected),
+    )
+    output.table("expansion", lambda: sport.with_awareness(tables["expansion"], estimates))
+    output.finish()
+    return estimates
 
 
 def companion_sport_adjustments(
-    spark: SparkSession, data_dir: str, fishery_codes: Sequence[str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fishery_codes: Sequence[str] | None = None,
+    stamp: RunStamp = PREVIEW_STAMP,
 ) -> DataFrame:
     """Derive adjustments for sport strata with awareness from sampled and voluntary tags alike."""
     tables = Tables(spark, data_dir)
+    reads = ["expansion", "expansion_result", "fishery_lut", STRATUM.table]
+    output = JobOutput(
+        tables, output_dir, reads, "sport_adjustments", fisheries=fishery_codes, stamp=stamp
+    )
     strata = sport.sport_strata(tables.strata, tables["fishery_lut"], fishery_codes)
-    return sport.adjust_with_companions(strata, tables["expansion_result"], tables[STRATUM.table])
+    stored, results = tables[STRATUM.table], tables["expansion_result"]
+    totals = output.step("totals", lambda: sport.totals_with_companions(strata, results))
+    output.table(
+        STRATUM.table,
+        lambda: next_state(merge_adjustments(STRATUM, stored, totals, stamp), STRATUM.table),
+    )
+    report = output.report("sport_adjustments", lambda: sport.beside_stored(totals, stored))
+    output.finish()
+    return report
 
 
 def voluntary_sport_factors(
@@ -45,7 +75,7 @@ def voluntary_sport_factors(
     """Set the factors of the sport strata that a run can't expand because they have no catch."""
     tables = Tables(spark, data_dir)
     reads = ["expansion", STRATUM.table, "fishery_lut"]
-    output = JobOutput(tables, output_dir, reads, "sport_factors", fishery_codes=fishery_codes)
+    output = JobOutput(tables, output_dir, reads, "sport_factors", fisheries=fishery_codes)
     strata = sport.sport_strata(tables.strata, tables["fishery_lut"], fishery_codes)
     computed = output.report(
         "sport_factors", lambda: sport.factors_without_catch(strata, tables[STRATUM.table])

@@ -1,8 +1,8 @@
 """Parquet tables that a stream upserts into, exactly once per batch.
 
 Rewriting a large table for every small batch would not keep up. Instead each batch adds its rows
-as one folder, readers merge those into the latest snapshot, and every so many batches the merged
-table is saved as a new snapshot::
+as one folder, and readers merge those into the latest snapshot. Every so many batches the merged
+table is saved as a new snapshot, if enough has arrived to be worth rewriting it::
 
     snapshot-0000000000/   batch-0000000000/ ... batch-0000000019/   snapshot-0000000020/
 
@@ -21,6 +21,9 @@ from tagtally.operators.joins import join_parent
 from tagtally.sources.files import Location, write_parquet
 from tagtally.sources.schemas import no_rows
 
+# Batches must reach this share of a snapshot's size, so rewriting stays in proportion to arrivals.
+_LEAST_GROWTH = 0.25
+
 # Takes the snapshot and the rows of later batches, with their ``batch_id``; gives the table.
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -69,7 +72,8 @@ class UpsertTable:
         folder = self._folder("batch", batch_id)
         if batch_id >= snapshot and not folder.exists():
             write_parquet(rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id"), folder)
-        if batch_id + 1 - snapshot >= snapshot_every:
+        pending = range(snapshot, batch_id + 1)
+        if pending and len(pending) % snapshot_every == 0 and self._worth_a_snapshot(pending):
             write_parquet(self.read(), self._folder("snapshot", batch_id + 1))
 
     def read(self) -> DataFrame:
@@ -85,6 +89,11 @@ class UpsertTable:
         merged = self.merge(snapshot, self._load("batch", batches, numbered))
         return merged.select(*self.schema.names)
 
+    def _worth_a_snapshot(self, pending: range) -> bool:
+        snapshot = self._folder("snapshot", pending.start)
+        added = sum(self._folder("batch", number).size() for number in pending)
+        return not snapshot.exists() or added >= _LEAST_GROWTH * snapshot.size()
+
     def _folder(self, kind: str, number: int) -> Location:
         return self.root / f"{kind}-{number:010d}"
 

@@ -128,3 +128,24 @@ def test_the_run_year_of_a_scope_reaches_the_scan(spark, sample_dir):
 def test_top_tags_are_limited_before_the_shuffle(spark, sample_dir):
     plan = plan_of(JOBS["top_tag_contributions"](spark, sample_dir))
     assert re.search(r"WindowGroupLimit.*10, Partial", plan)
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+def test_recomputed_rows_are_salted_into_the_same_tasks(shuffling_spark, skewed):
+    joined = joins.join_parent(*skewed, "key", "left").withColumn("task", F.spark_partition_id())
+    before = sorted(joined.collect(), key=lambda row: row.payload)
+    assert lose_half_of_the_shuffle_output(shuffling_spark) > 0
+    assert sorted(joined.collect(), key=lambda row: row.payload) == before
+
+
+def lose_half_of_the_shuffle_output(spark) -> int:
+    """Make Spark forget every other map task's output, as it does when an executor is lost."""
+    statuses = spark.sparkContext._jsc.sc().env().mapOutputTracker().shuffleStatuses()
+    shuffles, lost = statuses.values().iterator(), 0
+    while shuffles.hasNext():
+        shuffle = shuffles.next()
+        for index, output in list(enumerate(shuffle.mapStatuses()))[::2]:
+            if output is not None:
+                shuffle.removeMapOutput(index, output.location())
+                lost += 1
+    return lost

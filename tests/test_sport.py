@@ -11,15 +11,15 @@ def voluntary(name: str, **columns) -> dict:
 
 def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tmp_path):
     data = write_tables(
-        tmp_path,
+        tmp_path / "in",
         expansion=[
             stratum("sampled"),
             voluntary("handed-in", expansion_location_code=" dock"),
             stratum("thin", time_period_number=2),
             voluntary("thin-returns", time_period_number=2),
-            stratum("other-year", run_year=2019),
+            stratum("other-year", "pool", run_year=2019),
             stratum("other-species", species_id="coho"),
-            stratum("troll", fishery_id="strait"),
+            stratum("troll", fishery_id="strait", awareness_qty="0.900"),
         ],
         expansion_result=[
             ("sampled", 1, 4),
@@ -32,7 +32,7 @@ def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tm
             ("other-year", 1, 50),
         ],
     )
-    estimated = sport.awareness_factors(spark, data)
+    estimated = sport.awareness_factors(spark, data, f"{tmp_path}/out")
     assert bag(estimated, "expansion_id", "basis", "expected_tags", "awareness_qty") == rows(
         ("sampled", "cell", "40.000", "0.250"),
         ("handed-in", "cell", "40.000", "0.250"),
@@ -41,6 +41,14 @@ def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tm
         ("other-year", "fishery", "48.000", "0.375"),
         ("other-species", None, None, None),
     )
+    stored = Tables(spark, f"{tmp_path}/out")["expansion"].select("id", "awareness_qty")
+    assert bag(stored.dropna()) == rows(
+        ("sampled", "0.250"),
+        ("handed-in", "0.250"),
+        ("thin", "0.375"),
+        ("thin-returns", "0.375"),
+        ("troll", "0.900"),
+    )
     by_code = sport.awareness_factors(spark, data, fishery_codes=["11"])
     assert bag(by_code, "expansion_id") == rows(("troll",))
 
@@ -48,7 +56,7 @@ def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tm
 def test_companions_add_their_results_to_the_adjustments(spark, tmp_path):
     aware = {"awareness_qty": "0.300"}
     data = write_tables(
-        tmp_path,
+        tmp_path / "in",
         expansion=[
             stratum("sampled", **aware),
             voluntary("first", **aware),
@@ -66,12 +74,14 @@ def test_companions_add_their_results_to_the_adjustments(spark, tmp_path):
         ],
         expansion_adjustment=[("x", "sampled", 8, "2.000")],
     )
-    adjusted = sport.companion_sport_adjustments(spark, data)
+    adjusted = sport.companion_sport_adjustments(spark, data, f"{tmp_path}/out")
     assert bag(adjusted, "expansion_id", "companions", "adj8", "stored_adj8") == rows(
         ("sampled", 2, "1.250", "2.000"),
         ("first", 1, "1.500", None),
         ("placeless", 0, "1.000", None),
     )
+    stored = Tables(spark, f"{tmp_path}/out")["expansion_adjustment"]
+    assert bag(stored.drop("id")) == rows(("sampled", 8, "1.250"), ("first", 8, "1.500"))
 
 
 def test_strata_without_a_catch_get_the_factor_of_their_basis(spark, tmp_path):

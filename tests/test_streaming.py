@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tagtally.sources.files import Location
 from tagtally.sources.outputs import OutputInUseError
 from tagtally.streaming import jobs, jobs_sql
 from tagtally.streaming.arrivals import Pace
-from tagtally.streaming.targets import UpsertTable
+from tagtally.streaming.targets import Layout, UpsertTable, replacing
 from tests.support import assert_same_table, run_sql, write_tables
 from tests.unruly import unruly_tables
 
@@ -68,3 +69,13 @@ def test_a_stream_refuses_the_checkpoint_of_another(spark, arrivals, tmp_path):
     jobs.stream_weekly_recoveries(spark, str(arrivals.parent), f"{tmp_path}/out")
     with pytest.raises(OutputInUseError):
         jobs.stream_mark_class_counts(spark, str(arrivals.parent), f"{tmp_path}/out")
+
+
+def test_a_few_rows_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
+    layout = Layout("id bigint, value string", replacing("id"))
+    table = UpsertTable(Location(spark, str(tmp_path)), layout)
+    table.start_from(spark.range(20_000).selectExpr("id", "sha(string(id)) AS value"))
+    for batch_id in range(2):
+        table.upsert(spark.sql(f"SELECT 7L AS id, '{batch_id}' AS value"), batch_id, 1)
+    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000000"]
+    assert table.read().count() == 20_000 and table.read().where("id = 7").first().value == "1"
