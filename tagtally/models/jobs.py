@@ -139,16 +139,15 @@ def _classify_fish(
 ) -> DataFrame:
     output = JobOutput(tables, output_dir, ["expansion", "recovery_fish", "mark_lut"], job)
     held_out = _is_latest_year(tables.strata)
-    fish = with_mark(tables["recovery_fish"], tables["mark_lut"]).selectExpr(
-        *_FISH_COLUMNS, f"{label} AS label"
-    )
-
-    def fish_of(years: Column) -> DataFrame:
-        strata = tables.strata.where(years).select(*_STRATUM_COLUMNS)
-        return join_parent(fish, strata, "expansion_id", scan=tables["recovery_fish"])
-
-    fit = fit_classifier(fish_of(~held_out), traits)
-    scored = fit.model.transform(fish_of(held_out)).select(
+    scan = tables["recovery_fish"]
+    fish = with_mark(scan, tables["mark_lut"]).selectExpr(*_FISH_COLUMNS, f"{label} AS label")
+    earlier = tables.strata.where(~held_out).select(*_STRATUM_COLUMNS)
+    labelled = fish.where("label IS NOT NULL").drop("recovery_id")
+    fit = fit_classifier(join_parent(labelled, earlier, "expansion_id", scan=scan), traits)
+
+    # Once their size is known, one year's strata can often be joined without shuffling the fish.
+    latest = output.step("latest", lambda: tables.strata.where(held_out).select(*_STRATUM_COLUMNS))
+    scored = fit.model.transform(join_parent(fish, latest, "expansion_id", scan=scan)).select(
         "recovery_id",
         "expansion_id",
         "label",

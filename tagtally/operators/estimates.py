@@ -189,10 +189,11 @@ def distinct_tag_counts(fish: DataFrame, strata: DataFrame) -> DataFrame:
         )
         .withColumn("run_year", F.expr("explode(array(run_year, NULL))"))
         .groupBy("fishery_id", "run_year")
-        .agg(
-            F.expr("sum(observed) AS observed"),
-            F.expr("hll_sketch_estimate(hll_union_agg(tags)) AS distinct_tags"),
-        )
+        .agg(F.expr("sum(observed) AS observed"), F.expr("hll_union_agg(tags) AS tags"))
+        # A sketch that was never merged estimates from the order of its updates. Merging it with
+        # itself leaves only its registers, which depend on nothing but the set of codes.
+        .withColumn("distinct_tags", F.expr("hll_sketch_estimate(hll_union(tags, tags))"))
+        .drop("tags")
     )
 
 

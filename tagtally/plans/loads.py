@@ -107,4 +107,5 @@ def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, L
 
 
 def _run_years(rows: DataFrame) -> list[int]:
+    """The few distinct years, as plain values, so that a filter on them skips whole folders."""
     return [row.run_year for row in rows.select("run_year").distinct().collect()]

@@ -6,7 +6,7 @@ Layout::
     work/<step>/       intermediate results
     <table>.parquet/   the next state of each table that the job changes
     reports/<name>/    findings and reports
-    _finished.json     written last: where every table of the new state is
+    _finished.json     written last: where the tables are that the job left alone
 
 Every piece is written once. A job that is started again skips the pieces that exist, which is
 all that a restart needs, because the inputs are never modified.
@@ -92,11 +92,9 @@ class JobOutput:
         """Declare the output complete, which makes it readable as ``Tables``."""
         if (self.root / FINISHED_FILE).exists():
             return
-        written = {
-            file.removesuffix(".parquet"): f"{self.root.path}/{file}"
-            for file in self.root.names("*.parquet")
-        }
-        (self.root / FINISHED_FILE).write_json(self.tables.paths | written)
+        written = {file.removesuffix(".parquet") for file in self.root.names("*.parquet")}
+        left_alone = {name: path for name, path in self.tables.paths.items() if name not in written}
+        (self.root / FINISHED_FILE).write_json(left_alone)
 
     def _once(self, target: Location, build: Build) -> DataFrame:
         if target.exists():

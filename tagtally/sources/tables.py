@@ -39,11 +39,12 @@ class Tables(Mapping[str, DataFrame]):
     @cached_property
     def paths(self) -> dict[str, str]:
         """Where each table is stored."""
+        here = {name: f"{self.root.path}/{name}.parquet" for name in SCHEMAS}
         if not (self.root / STARTED_FILE).exists():
-            return {name: f"{self.root.path}/{name}.parquet" for name in SCHEMAS}
+            return here
         if not (self.root / FINISHED_FILE).exists():
             raise UnfinishedOutputError(f"start the job that writes {self.root.path} again")
-        return (self.root / FINISHED_FILE).read_json()
+        return here | (self.root / FINISHED_FILE).read_json()
 
     @property
     def strata(self) -> DataFrame:

@@ -24,12 +24,16 @@ from tagtally.sources.schemas import no_rows
 # Batches must reach this share of a snapshot's size, so rewriting stays in proportion to arrivals.
 _LEAST_GROWTH = 0.25
 
-# Takes the snapshot and the rows of later batches, with their ``batch_id``; gives the table.
-Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
+class Merge(NamedTuple):
+    """How the rows of several batches become one update, and how that applies to a snapshot."""
+
+    reduce: Callable[[DataFrame], DataFrame]
+    apply: Callable[[DataFrame, DataFrame], DataFrame]
 
 
 class Layout(NamedTuple):
-    """The columns of a table, in DDL, and how its batches are merged."""
+    """The columns of a table, in DDL, and its merge."""
 
     columns: str
     merge: Merge
@@ -38,19 +42,24 @@ class Layout(NamedTuple):
 def replacing(*key: str) -> Merge:
     """The merge for batches of new values: a key's latest row replaces all that came before."""
 
-    def merge(snapshot: DataFrame, updates: DataFrame) -> DataFrame:
-        values = [name for name in snapshot.columns if name not in key]
-        latest = updates.groupBy(*key).agg(
+    def latest(batches: DataFrame) -> DataFrame:
+        values = batches.drop(*key, "batch_id").columns
+        return batches.groupBy(*key).agg(
             *(F.expr(f"max_by({name}, batch_id) AS {name}") for name in values)
         )
-        return join_parent(snapshot, latest.select(*key), key, "left_anti").unionByName(latest)
 
-    return merge
+    def replace(snapshot: DataFrame, update: DataFrame) -> DataFrame:
+        return join_parent(snapshot, update.select(*key), key, "left_anti").unionByName(update)
+
+    return Merge(latest, replace)
 
 
-def combining(reduce_rows: Callable[[DataFrame], DataFrame]) -> Merge:
-    """The merge for batches of partial aggregates, which may be reduced in any order."""
-    return lambda snapshot, updates: reduce_rows(snapshot.unionByName(updates.drop("batch_id")))
+def combining(aggregate: Callable[[DataFrame], DataFrame]) -> Merge:
+    """The merge for batches of partial aggregates, which may be aggregated again in any order."""
+    return Merge(
+        lambda batches: aggregate(batches.drop("batch_id")),
+        lambda snapshot, update: aggregate(snapshot.unionByName(update)),
+    )
 
 
 class UpsertTable:
@@ -80,13 +89,15 @@ class UpsertTable:
         """The table as of the last batch that was added."""
         snapshots = self._numbers("snapshot")[-1:]
         batches = [n for n in self._numbers("batch") if n >= max(snapshots, default=0)]
-        if not snapshots and len(batches) == 1:
-            return self._load("batch", batches, self.schema)
         snapshot = self._load("snapshot", snapshots, self.schema)
         if not batches:
             return snapshot
-        numbered = StructType([*self.schema, StructField("batch_id", LongType())])
-        merged = self.merge(snapshot, self._load("batch", batches, numbered))
+        if len(batches) == 1:
+            update = self._load("batch", batches, self.schema)
+        else:
+            numbered = StructType([*self.schema, StructField("batch_id", LongType())])
+            update = self.merge.reduce(self._load("batch", batches, numbered))
+        merged = self.merge.apply(snapshot, update) if snapshots else update
         return merged.select(*self.schema.names)
 
     def _worth_a_snapshot(self, pending: range) -> bool:

@@ -5,6 +5,7 @@ from bisect import bisect_left, bisect_right
 import pytest
 
 from tagtally.functions.formulas_sql import ENTRY_DATE
+from tagtally.operators.estimates import distinct_tag_counts
 from tagtally.plans import estimates, monitoring
 from tagtally.plans.estimates_sql import DECODED_FISH
 from tests.support import bag, run_sql
@@ -40,6 +41,23 @@ def test_distinct_tags(spark, data_dir):
         assert abs(row.distinct_tags - distinct) <= max(2, 0.05 * distinct)
 
 
+def test_repeating_or_reordering_fish_changes_no_large_distinct_count(spark):
+    strata = spark.range(4).selectExpr(
+        "string(id) AS expansion_id", "string(id % 3) AS fishery_id", "int(id) AS run_year"
+    )
+    fish = spark.range(60_000, numPartitions=1).selectExpr(
+        "string(id % 4) AS expansion_id", "1L AS result_type_code", "hex(id) AS tag_code"
+    )
+    once, twice = (
+        bag(distinct_tag_counts(rows, strata).drop("observed"))
+        for rows in (fish, fish.union(fish).repartition(5))
+    )
+    assert once == twice
+    for fishery, run_year, distinct in once:
+        true_count = 30_000 if (fishery, run_year) == ("0", None) else 15_000
+        assert distinct == pytest.approx(true_count, rel=0.05)
+
+
 def test_entry_lag(shuffling_spark, data_dir):
     sql = f"""
         SELECT run_year, sample_agency_code, list_sort(list({ENTRY_DATE} - recovery_date))
