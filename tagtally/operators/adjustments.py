@@ -24,6 +24,7 @@ from tagtally.operators.joins import join_parent
 from tagtally.operators.ledgers import stored_with_target, targets_with_presence
 from tagtally.operators.results import ADJUSTED_ALONE
 
+_NAMES_A_POOL = "pooled_expansion_id IS NOT NULL"
 _NO_LOSSES = f"{total_of(LOSS_SURVIVORS)} = 0"
 
 
@@ -33,7 +34,7 @@ def pool_units(totals: DataFrame) -> DataFrame:
     ``totals`` comes from ``stratum_totals``. A pool is ``incomplete`` if a member has no results.
     """
     return (
-        totals.where("pooled_expansion_id IS NOT NULL")
+        totals.where(_NAMES_A_POOL)
         .groupBy("pooled_expansion_id")
         .agg(
             *(F.expr(f"sum({name}) AS {name}") for name in TYPE_COLUMNS.values()),
@@ -55,16 +56,21 @@ def stratum_units(totals: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Level:
-    """One of the two levels: its name, its table, the column naming a unit, and its units."""
+    """One of the two levels.
+
+    ``key`` is the column that names a unit, ``strata`` is SQL for the strata that can belong to
+    one, and ``units`` makes the units from those strata's totals.
+    """
 
     name: str
     table: str
     key: str
+    strata: str
     units: Callable[[DataFrame], DataFrame]
 
 
-POOL = Level("pool", "pooled_adjustment", "pooled_expansion_id", pool_units)
-STRATUM = Level("stratum", "expansion_adjustment", "expansion_id", stratum_units)
+POOL = Level("pool", "pooled_adjustment", "pooled_expansion_id", _NAMES_A_POOL, pool_units)
+STRATUM = Level("stratum", "expansion_adjustment", "expansion_id", ADJUSTED_ALONE, stratum_units)
 
 
 def derive(level: Level, totals: DataFrame) -> DataFrame:
@@ -179,7 +185,7 @@ def derived_errors(level: Level, totals: DataFrame) -> DataFrame:
 
 def members_without_results(strata: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:
     """The strata that make their pool incomplete, with the stored adjustments this costs it."""
-    members = strata.where("pooled_expansion_id IS NOT NULL")
+    members = strata.where(_NAMES_A_POOL)
     adjusted_pools = (
         members.where(f"category_code IN {ADJUSTED_CATEGORIES}")
         .select(POOL.key)

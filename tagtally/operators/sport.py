@@ -176,8 +176,8 @@ def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> Da
       and the factor is 0 so that no fish is estimated twice;
     - 'awareness': a voluntary stratum with its own awareness a stands for 1 / a times its tags,
       which is what the formula gives for a catch of which nothing is sampled;
-    - 'observed': nothing is known about the catch, and a recovery stands for itself and its
-      share of the lost tags, as if all of the catch were sampled.
+    - 'observed': nothing tells what share of the tags was seen, so a recovery stands only for
+      itself and its share of the lost tags, as if all of the catch were sampled.
     """
     companions = (
         sport.where(f"{_IS_SAMPLED_WITH_CATCH} AND cell IS NOT NULL")

@@ -180,9 +180,8 @@ def _sync_adjustments(
 ) -> DataFrame:
     reads = ["expansion", "expansion_result", level.table]
     output = JobOutput(tables, output_dir, reads, f"{level.table}_sync", stamp=stamp)
-    totals = output.step(
-        "totals", lambda: results.stratum_totals(tables.strata, tables["expansion_result"])
-    )
+    strata, stored_results = tables.strata.where(level.strata), tables["expansion_result"]
+    totals = output.step("totals", lambda: results.stratum_totals(strata, stored_results))
     ledger = output.step(
         "ledger", lambda: merge_adjustments(level, tables[level.table], totals, stamp)
     )
