@@ -113,6 +113,7 @@ def merge_adjustments(
             "action",
         )
     )
+    # A cleared pool takes new values again; a cleared stratum stays empty.
     vacant = "cleared OR NOT is_stored" if level is POOL else "NOT cleared AND NOT is_stored"
     inserted = (
         targets_with_presence(stored.where("adjustment_qty IS NOT NULL"), targets, *pairing)

@@ -37,7 +37,12 @@ def coverage(strata: DataFrame) -> DataFrame:
         "total_sample": "coalesce(tag_checked_count, 0)",
         "unsampled_catch": "if(tag_checked_count > 0, 0, catch_count)",
     }
-    level = "elt(1 + bit_count(grouping_id()), 'species', 'fishery', 'year', 'all')"
+    level = """CASE
+        WHEN grouping(run_year) = 1 THEN 'all'
+        WHEN grouping(fishery_id) = 1 THEN 'year'
+        WHEN grouping(species_id) = 1 THEN 'fishery'
+        ELSE 'species'
+    END"""
     return (
         strata.where(f"{IS_SAMPLED} AND catch_count > 0")
         .groupBy(*SCOPE)

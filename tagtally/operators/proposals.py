@@ -96,26 +96,26 @@ def _carries(pieces: DataFrame) -> DataFrame:
     pass settles them all, however long the series, and the second only confirms it.
     """
     sums = ("series", "piece", "piece_rows", "piece_sample", "piece_surplus")
-    carries = _next_guesses(pieces.selectExpr(*sums, f"{_state()} AS carry", f"{_state()} AS end"))
+    walk = f"aggregate(strata, carry, (state, row) -> {_step('state')}) AS final"
+    unwalked = pieces.selectExpr(*sums, f"{_state()} AS carry", f"{_state()} AS final")
+    carries = _next_guesses(unwalked)
     while True:
-        walked = pieces.join(carries, ["series", "piece"]).selectExpr(
-            *sums, "carry", f"aggregate(strata, carry, (state, row) -> {_step('state')}) AS end"
-        )
+        walked = pieces.join(carries, ["series", "piece"]).selectExpr(*sums, "carry", walk)
         carries = materialize(_next_guesses(walked))
         if carries.where("revised").isEmpty():
             return carries
 
 
 def _next_guesses(walked: DataFrame) -> DataFrame:
-    """Carries that start from the last closing found in any earlier piece.
+    """From each piece's ``final`` state, carries that start at the last closing before a piece.
 
     A closing is placed by the running surplus and sample of its series. Those grow from one
     closing to the next, so the greatest is the last. The windows see one short row per piece.
     """
     before = "(PARTITION BY series ORDER BY piece ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    closing = """if(end.closed > 0, struct(
-        surplus_before + piece_surplus - end.surplus AS surplus,
-        sample_before + piece_sample - end.sample AS sample), NULL)"""
+    closing = """if(final.closed > 0, struct(
+        surplus_before + piece_surplus - final.surplus AS surplus,
+        sample_before + piece_sample - final.sample AS sample), NULL)"""
     carry = _state(
         sample="sample_before - coalesce(last_closing.sample, 0)",
         surplus="surplus_before - coalesce(last_closing.surplus, 0)",
@@ -133,8 +133,8 @@ def _next_guesses(walked: DataFrame) -> DataFrame:
             "series",
             "piece",
             "rows_before",
-            f"coalesce(sum(end.closed) OVER {before}, 0) AS closed_before",
-            "sum(end.closed) OVER (PARTITION BY series) AS closed_in_all",
+            f"coalesce(sum(final.closed) OVER {before}, 0) AS closed_before",
+            "sum(final.closed) OVER (PARTITION BY series) AS closed_in_all",
             f"carry <> {carry} AS revised",
             f"{carry} AS carry",
         )

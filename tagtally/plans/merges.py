@@ -4,7 +4,6 @@ Each reads the tables as stored, writes the next state of what it maintains to `
 returns what became of every row. One job's ``output_dir`` can be the next one's ``data_dir``.
 """
 
-from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +27,7 @@ def result_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     output = JobOutput(tables, output_dir, reads, "result_sync")
     counts = count_types(tables.strata, tables["recovery_fish"])
     ledger = output.step("ledger", lambda: results.merge_counts(tables["expansion_result"], counts))
-    _publish(output, {"expansion_result": ledger})
+    _publish(output, {"expansion_result": ledger}, checks={})
     return remaining(ledger).select(*SCHEMAS["expansion_result"].names, "action")
 
 
@@ -44,7 +43,7 @@ def checked_mark_sync(
     output, tags = _merge_tags(tables, output_dir, stamp)
     ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
     found = partial(findings.of_marks, tags)
-    _write(output, {"checked_tag": tags, "checked_mark": ledger}, marks=found)
+    _write(output, {"checked_tag": tags, "checked_mark": ledger}, {"marks": found})
     output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
     output.finish()
     return remaining(ledger).selectExpr(
@@ -84,7 +83,8 @@ def pool_sync(
     strata, stored = tables.strata, tables["pooled_expansion"]
     status = output.report("pool_status", lambda: pools.scope_status(strata, stored))
     ledger = output.step("ledger", lambda: pools.merge_pools(stored, strata, status, set_begin))
-    _publish(output, {"pooled_expansion": ledger}, pools=lambda: findings.of_pools(strata, stored))
+    found = partial(findings.of_pools, strata, stored)
+    _publish(output, {"pooled_expansion": ledger}, {"pools": found})
     return ledger.select(*SCHEMAS["pooled_expansion"].names, "edited")
 
 
@@ -120,7 +120,7 @@ def result_purge_zero(
     ledger = output.step(
         "ledger", lambda: results.purge_uncounted(results.untouched_results(stored), totals)
     )
-    _publish(output, {"expansion_result": ledger})
+    _publish(output, {"expansion_result": ledger}, checks={})
     return ledger.where("action = 'delete'").select(*stored.columns)
 
 
@@ -136,7 +136,7 @@ def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
     ledger = output.step("ledger", merge)
     found = partial(findings.of_factors, tables.strata, tables["pooled_expansion"])
-    _publish(output, {"expansion": ledger}, factors=found)
+    _publish(output, {"expansion": ledger}, {"factors": found})
     return ledger.selectExpr(
         "id AS expansion_id",
         "old_expansion_factor_qty AS old_factor",
@@ -155,7 +155,7 @@ def snout_count_update(
     untouched = factors.untouched_strata(tables["expansion"])
     totals = results.result_totals(tables["expansion_result"])
     ledger = output.step("ledger", lambda: factors.merge_snout_counts(untouched, totals))
-    _publish(output, {"expansion": ledger})
+    _publish(output, {"expansion": ledger}, checks={})
     return ledger.selectExpr(
         "id AS expansion_id",
         "old_snout_count AS old_snouts",
@@ -186,7 +186,7 @@ def _sync_adjustments(
         "ledger", lambda: merge_adjustments(level, tables[level.table], totals, stamp)
     )
     found = partial(findings.of_adjustments, level, totals, next_state(ledger, level.table))
-    _publish(output, {level.table: ledger}, **{f"{level.name}_adjustments": found})
+    _publish(output, {level.table: ledger}, {f"{level.name}_adjustments": found})
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
         level.key,
@@ -196,12 +196,13 @@ def _sync_adjustments(
     )
 
 
-def _publish(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Build) -> None:
+def _publish(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str, Build]) -> None:
     _write(output, ledgers, **checks)
     output.finish()
 
 
-def _write(output: JobOutput, ledgers: Mapping[str, DataFrame], **checks: Build) -> None:
+def _write(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str, Build]) -> None:
+    """Write the next state of each ledger's table, and the findings of each check."""
     concurrently(
         output.spark,
         *(partial(output.findings, stage, build) for stage, build in checks.items()),

@@ -14,6 +14,7 @@ all that a restart needs, because the inputs are never modified.
 
 import hashlib
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
@@ -23,6 +24,8 @@ from tagtally.sources.files import Location, output_folder, write_parquet
 from tagtally.sources.schemas import MARK_HISTORY
 from tagtally.sources.tables import FINISHED_FILE, STARTED_FILE, Tables
 
+_log = logging.getLogger(__name__)
+
 Build = Callable[[], DataFrame]
 
 
@@ -98,5 +101,7 @@ class JobOutput:
 
     def _once(self, target: Location, build: Build) -> DataFrame:
         if target.exists():
+            _log.info("already written: %s", target.path)
             return self.spark.read.parquet(target.path)
+        _log.info("writing %s", target.path)
         return write_parquet(build(), target)
