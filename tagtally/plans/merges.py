@@ -197,7 +197,7 @@ def _sync_adjustments(
 
 
 def _publish(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str, Build]) -> None:
-    _write(output, ledgers, **checks)
+    _write(output, ledgers, checks)
     output.finish()
 
 
