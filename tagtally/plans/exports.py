@@ -10,7 +10,7 @@ from tagtally.session import concurrently
 from tagtally.sources.files import output_folder
 from tagtally.sources.formats import CSV
 from tagtally.sources.tables import Tables
-from tagtally.sources.year_tables import YearTable
+from tagtally.sources.year_tables import YearTable, run_years
 
 
 def catch_sample_export(
@@ -29,7 +29,7 @@ def catch_sample_export(
     export = YearTable(folder / "catch_sample", records.schema, CSV)
     concurrently(
         spark,
-        lambda: export.replace_years(records),
+        lambda: _replace_covered_years(export, records, tables.strata),
         lambda: YearTable(folder / "left_out", left_out.schema, CSV).replace_all(left_out),
     )
     return export.read()
@@ -41,5 +41,10 @@ def recovery_export(spark: SparkSession, data_dir: str, output_dir: str | None =
     lookups = tables.several("fishery_lut", "species_lut", "mark_lut")
     records = exports.recovery_records(tables["recovery_fish"], tables.strata, *lookups)
     export = YearTable(output_folder(spark, output_dir) / "recoveries", records.schema)
-    export.replace_years(records)
+    _replace_covered_years(export, records, tables.strata)
     return export.read()
+
+
+def _replace_covered_years(export: YearTable, records: DataFrame, strata: DataFrame) -> None:
+    """A year is covered if it has strata, so its old records go even if it has no new ones."""
+    export.replace_years(records, run_years(strata) if export.exists() else ())

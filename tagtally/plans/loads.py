@@ -21,7 +21,7 @@ from tagtally.sources.files import Location, materialize, output_folder
 from tagtally.sources.formats import CSV
 from tagtally.sources.schemas import SCHEMAS, extended
 from tagtally.sources.tables import Tables
-from tagtally.sources.year_tables import YearTable
+from tagtally.sources.year_tables import YearTable, run_years
 
 DEFAULT_SINCE = datetime(2022, 1, 1)
 
@@ -29,6 +29,7 @@ DEFAULT_SINCE = datetime(2022, 1, 1)
 def strata_load(spark: SparkSession, dump_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load a CSV dump of ``expansion``, replacing the years in it, and return the stored table.
 
+    The dialect is that of ``formats.CSV``, with flags as true or false and times in ISO form.
     Records that don't parse, or that lack their id or scope, are set aside. A file whose header
     doesn't name the declared columns fails the load.
     """
@@ -89,10 +90,10 @@ def incremental_recount(
     late = fish.where(F.col("create_datetime") >= as_utc(since)).select("expansion_id").distinct()
     touched = materialize(years.join(late, "expansion_id", "left_semi"))
     counts = count_types(touched, prefilter(fish, touched, "expansion_id"), "run_year")
-    stored = results.read().where(F.col("run_year").isin(_run_years(touched)))
+    stored = results.read().where(F.col("run_year").isin(run_years(touched)))
     ledger = materialize(merge_counts(stored, counts, "run_year"))
 
-    if changed_years := _run_years(changes(ledger)):
+    if changed_years := run_years(changes(ledger)):
         rewritten = remaining(ledger).where(F.col("run_year").isin(changed_years))
         results.replace_years(rewritten, changed_years)
     return changed_counts(ledger, "run_year")
@@ -104,8 +105,3 @@ def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, L
     flagged = checked.withColumn("accepted", F.expr("outcome = 'ok'"))
     flagged.write.partitionBy("accepted", "run_year").parquet(draft.path)
     return draft / "accepted=true", draft / "accepted=false"
-
-
-def _run_years(rows: DataFrame) -> list[int]:
-    """The few distinct years, as plain values, so that a filter on them skips whole folders."""
-    return [row.run_year for row in rows.select("run_year").distinct().collect()]

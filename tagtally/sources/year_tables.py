@@ -77,6 +77,11 @@ class YearTable:
         return draft
 
 
+def run_years(rows: DataFrame) -> list[int]:
+    """The few distinct years of these rows as plain values, with which whole folders are chosen."""
+    return [row.run_year for row in rows.select("run_year").distinct().collect()]
+
+
 def publish_by_year(rows: DataFrame, path: str | None) -> DataFrame:
     """Make ``rows`` the whole of the Parquet table at ``path``, and return them as read back."""
     table = YearTable(output_folder(rows.sparkSession, path), rows.schema)

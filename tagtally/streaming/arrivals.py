@@ -32,10 +32,13 @@ def arriving_fish(tables: Tables, pace: Pace) -> DataFrame:
         raise ValueError(f"{path} is replaced by loads; stream from the folder that fish arrive in")
     if not tables.spark.read.schema(schema).parquet(path).isEmpty():
         require_schema("recovery_fish", tables.spark.read.parquet(path).schema)
+    # By default Spark ignores files dated a week before the newest, however late they arrive.
+    reader = tables.spark.readStream.options(
+        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
+    )
     # The file source refuses a single file unless its path is written as a pattern.
     folder, name = path.rsplit("/", 1)
-    reader = tables.spark.readStream.schema(schema)
-    return reader.option("maxFilesPerTrigger", pace.files_per_batch).parquet(f"{folder}/{{{name}}}")
+    return reader.schema(schema).parquet(f"{folder}/{{{name}}}")
 
 
 def feed(

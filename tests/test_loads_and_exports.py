@@ -107,12 +107,14 @@ def test_an_incremental_recount_rewrites_only_years_with_changes(spark, tmp_path
 @pytest.mark.parametrize("export", [exports.catch_sample_export, exports.recovery_export])
 def test_an_export_replaces_only_the_years_it_covers(spark, tmp_path, export):
     def tables(name: str, *strata: dict) -> str:
-        recovered = [entry for row in strata for entry in fish(row["id"])]
+        recovered = [entry for row in strata if row["id"] != "unfit" for entry in fish(row["id"])]
         return write_tables(tmp_path / name, expansion=list(strata), recovery_fish=recovered)
 
     output = f"{tmp_path}/out"
-    export(spark, tables("first", stratum("kept", run_year=2017), stratum("replaced")), output)
-    exported = export(spark, tables("second", stratum("new")), output)
+    first = [stratum("kept", run_year=2017), stratum("replaced"), stratum("gone", run_year=2019)]
+    second = [stratum("new"), stratum("unfit", run_year=2019, fishery_id="nowhere")]
+    export(spark, tables("first", *first), output)
+    exported = export(spark, tables("second", *second), output)
     assert bag(exported, "expansion_id", "run_year") == rows(("kept", 2017), ("new", 2018))
 
 

@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
+import os
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -11,13 +12,16 @@ from tagtally.sources.outputs import OutputInUseError
 from tagtally.streaming import jobs, jobs_sql
 from tagtally.streaming.arrivals import Pace
 from tagtally.streaming.targets import Layout, UpsertTable, replacing
-from tests.support import assert_same_table, run_sql, write_tables
+from tests.support import assert_same_table, run_sql, utc, write_tables
 from tests.unruly import unruly_tables
 
 STREAMS = [name for name in vars(jobs) if name.startswith("stream_")]
 PACE = Pace(files_per_batch=1, snapshot_every=2)
 FILES = 5
 
+# A file that is moved into the folder keeps the time at which it was written.
+LONG_AGO = utc(2001, 1, 1).timestamp()
+
 
 @pytest.fixture
 def arrivals(tmp_path) -> Path:
@@ -53,6 +57,7 @@ def test_a_stream_resumes_without_losing_or_doubling(
         patch.setattr(UpsertTable, "upsert", fail_after_writing_the_second_batch)
         run()
     deliver(3, 4)
+    os.utime(arrivals / "4.parquet", (LONG_AGO, LONG_AGO))
     expected = run_sql(unruly_dir, getattr(jobs_sql, name.upper()))
     assert_same_table(run().toArrow(), expected)
     assert_same_table(jobs.read_stream_table(spark, f"{tmp_path}/out").toArrow(), expected)
