@@ -26,19 +26,19 @@ class Pace:
 
 
 def arriving_fish(tables: Tables, pace: Pace) -> DataFrame:
-    """``recovery_fish`` as a stream: one Parquet file, or a folder that files are added to."""
-    schema, path = SCHEMAS["recovery_fish"], tables.paths["recovery_fish"]
-    if YearTable(Location(tables.spark, path), schema).exists():
+    """``recovery_fish`` as a stream: one Parquet file, or a folder tree that files are added to."""
+    spark, schema, path = tables.spark, SCHEMAS["recovery_fish"], tables.paths["recovery_fish"]
+    if YearTable(Location(spark, path), schema).exists():
         raise ValueError(f"{path} is replaced by loads; stream from the folder that fish arrive in")
-    if not tables.spark.read.schema(schema).parquet(path).isEmpty():
-        require_schema("recovery_fish", tables.spark.read.parquet(path).schema)
+    if not spark.read.schema(schema).parquet(path, recursiveFileLookup=True).isEmpty():
+        require_schema("recovery_fish", spark.read.parquet(path, recursiveFileLookup=True).schema)
     # By default Spark ignores files dated a week before the newest, however late they arrive.
-    reader = tables.spark.readStream.options(
-        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch
+    reader = spark.readStream.schema(schema).options(
+        maxFileAge="36500d", maxFilesPerTrigger=pace.files_per_batch, recursiveFileLookup=True
     )
     # The file source refuses a single file unless its path is written as a pattern.
     folder, name = path.rsplit("/", 1)
-    return reader.schema(schema).parquet(f"{folder}/{{{name}}}")
+    return reader.parquet(f"{folder}/{{{name}}}")
 
 
 def feed(

@@ -116,6 +116,10 @@ def rows(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
+def plan_of(frame: DataFrame) -> str:
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def files_under(folder: Path | str) -> dict[str, int]:
     """Every file with its time of last change, to tell that a job left a folder alone."""
     files = (path for path in Path(folder).rglob("*") if path.is_file())

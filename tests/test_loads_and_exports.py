@@ -1,14 +1,30 @@
 """What loads and exports leave on disk, also when they are repeated."""
 
+import re
 from pathlib import Path
 
 import pytest
 
 from tagtally.plans import exports, loads
+from tagtally.plans.run import expansion_run_scoped
+from tagtally.plans.run_sql import EXPANSION_RUN_SCOPED
+from tagtally.plans.stages import stratum_scope
 from tagtally.sources.formats import CSV
 from tagtally.sources.schemas import SCHEMAS
 from tagtally.sources.tables import Tables
-from tests.support import bag, files_under, fish, rows, stratum, utc, write_tables
+from tests.support import (
+    assert_same_table,
+    bag,
+    files_under,
+    fish,
+    plan_of,
+    rows,
+    run_sql,
+    stratum,
+    utc,
+    write_tables,
+)
+from tests.unruly import unruly_tables
 
 COLUMNS = SCHEMAS["expansion"].names
 
@@ -67,6 +83,16 @@ def test_stored_and_quarantined_fish_are_the_input(spark, sample_dir, unruly_dir
     assert bag(stored) + bag(quarantine, *stored.columns) == bag(given)
 
 
+def test_loaded_tables_can_be_run_on_and_a_scope_reads_only_its_year(spark, unruly_dir, tmp_path):
+    others = unruly_tables(seed=1) | {"expansion": None}
+    warehouse = write_tables(tmp_path / "warehouse", **others)
+    CSV.writer(Tables(spark, unruly_dir)["expansion"]).save(f"{tmp_path}/dump")
+    loads.strata_load(spark, f"{tmp_path}/dump", warehouse)
+    outcome = expansion_run_scoped(spark, warehouse)
+    assert_same_table(outcome.toArrow(), run_sql(unruly_dir, EXPANSION_RUN_SCOPED))
+    assert re.search(r"PartitionFilters: \[[^]]*2018", plan_of(stratum_scope(spark, warehouse)))
+
+
 def test_an_incremental_recount_rewrites_only_years_with_changes(spark, tmp_path):
     late = {"create_datetime": utc(2022, 1, 1)}
     data = write_tables(

@@ -10,6 +10,7 @@ from tagtally.operators import adjustments, joins
 from tagtally.operators.results import stratum_totals
 from tagtally.sources.files import materialize
 from tagtally.sources.tables import Tables
+from tests.support import plan_of
 
 REPORTS_ON_FISH = (
     "recovery_counts_wide",
@@ -23,10 +24,6 @@ REPORTS_ON_FISH = (
 )
 
 
-def plan_of(frame) -> str:
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 @pytest.fixture(scope="module")
 def skewed(shuffling_spark):
     """Rows of which a third share one key and a third have none, and their parents."""

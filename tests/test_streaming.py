@@ -1,6 +1,8 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,7 +14,16 @@ from tagtally.sources.outputs import OutputInUseError
 from tagtally.streaming import jobs, jobs_sql
 from tagtally.streaming.arrivals import Pace
 from tagtally.streaming.targets import Layout, UpsertTable, replacing
-from tests.support import assert_same_table, run_sql, utc, write_tables
+from tests.support import (
+    arrow_table,
+    assert_same_table,
+    bag,
+    fish,
+    rows,
+    run_sql,
+    utc,
+    write_tables,
+)
 from tests.unruly import unruly_tables
 
 STREAMS = [name for name in vars(jobs) if name.startswith("stream_")]
@@ -39,16 +50,16 @@ def test_a_stream_resumes_without_losing_or_doubling(
 
     def deliver(*parts: int) -> None:
         for part in parts:
-            rows = all_fish.take(list(range(part, len(all_fish), FILES)))
-            pq.write_table(rows, arrivals / f"{part}.parquet")
+            entries = all_fish.take(list(range(part, len(all_fish), FILES)))
+            pq.write_table(entries, arrivals / f"{part}.parquet")
 
     def run():
         return getattr(jobs, name)(spark, str(arrivals.parent), f"{tmp_path}/out", PACE)
 
     upsert = UpsertTable.upsert
 
-    def fail_after_writing_the_second_batch(table, rows, batch_id, snapshot_every):
-        upsert(table, rows, batch_id, snapshot_every)
+    def fail_after_writing_the_second_batch(table, batch, batch_id, snapshot_every):
+        upsert(table, batch, batch_id, snapshot_every)
         if batch_id == 1:
             raise OSError("power cut")
 
@@ -84,3 +95,32 @@ def test_a_few_rows_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
         table.upsert(spark.sql(f"SELECT 7L AS id, '{batch_id}' AS value"), batch_id, 1)
     assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000000"]
     assert table.read().count() == 20_000 and table.read().where("id = 7").first().value == "1"
+
+
+def test_a_running_stream_takes_up_new_day_folders_and_can_be_read(spark, arrivals, tmp_path):
+    output = f"{tmp_path}/out"
+
+    def deliver(day: int) -> None:
+        (tmp_path / "upload").mkdir()
+        entries = arrow_table("recovery_fish", fish("s0", recovery_id=day))
+        pq.write_table(entries, tmp_path / "upload/fish.parquet")
+        (tmp_path / "upload").rename(arrivals / f"day={day}")
+
+    def wait_for_batch(number: int) -> None:
+        deadline = time.monotonic() + 120
+        while not Path(output, f"batch-{number:010d}").exists():
+            assert time.monotonic() < deadline and not job.done(), job.exception(0)
+            time.sleep(0.1)
+
+    deliver(day=1)
+    with ThreadPoolExecutor() as pool:
+        pace = Pace(interval="200 milliseconds")
+        job = pool.submit(jobs.stream_latest_recovery, spark, str(arrivals.parent), output, pace)
+        try:
+            wait_for_batch(0)
+            deliver(day=2)
+            wait_for_batch(1)
+            assert bag(jobs.read_stream_table(spark, output), "recovery_id") == rows((1,), (2,))
+        finally:
+            for query in spark.streams.active:
+                query.stop()
