@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.operators.joins import input_bytes
 from tagtally.sources.files import materialize
 
 # The name of each trait, and the SQL that derives it from a row.
@@ -25,6 +26,10 @@ Traits = Mapping[str, str]
 _HASH_BUCKETS = 1 << 14
 _SOLVER = {"weightCol": "weight", "regParam": 0.01, "maxIter": 50, "tol": 1e-4}
 
+# Merged rows compress to a few bytes each. They are dealt out by content and sorted, so that the
+# solver gets as many tasks as it needs and sees the same rows in the same order every time.
+_BYTES_PER_TASK = 1 << 20
+
 
 class Fit(NamedTuple):
     """A fitted pipeline, and the mean training label: the guess that it has to beat."""
@@ -72,6 +77,11 @@ def _fit(
     prior = merged.sparkSession.sql(f"SELECT explode(array{prior_labels}) AS label, 0.5D AS weight")
     merged = materialize(merged)
     hasher = FeatureHasher(inputCols=list(traits), outputCol="features", numFeatures=_HASH_BUCKETS)
-    model = estimator.fit(hasher.transform(merged.unionByName(prior, allowMissingColumns=True)))
+    rows = (
+        merged.unionByName(prior, allowMissingColumns=True)
+        .repartition(1 + input_bytes(merged) // _BYTES_PER_TASK, *traits)
+        .sortWithinPartitions(*traits, "label")
+    )
+    model = estimator.fit(hasher.transform(rows))
     mean = f"coalesce(sum(label * weight) / sum(weight), {fmean(prior_labels)}D)"
     return Fit(PipelineModel([_deriver(traits), hasher, model]), merged.selectExpr(mean).first()[0])

@@ -78,7 +78,7 @@ def test_held_out_truth_changes_no_score(spark, unruly_dir, tmp_path, job, table
         for data in (unruly_dir, write_tables(tmp_path, **tables))
     )
     assert before and all(isfinite(value) and value > 0 for value in before)
-    assert after == pytest.approx(before, rel=1e-9)
+    assert after == before
 
 
 def test_without_earlier_years_unknown_fish_are_shared_evenly(spark, tmp_path):
