@@ -13,7 +13,7 @@ from tagtally.functions.formulas import with_factor
 from tagtally.models.training import Fit, Traits, fit_classifier, fit_regressor
 from tagtally.operators.counts import with_mark
 from tagtally.operators.factors import own_inputs
-from tagtally.operators.joins import join_parent
+from tagtally.operators.joins import join_parent, measured
 from tagtally.session import concurrently
 from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables
@@ -145,8 +145,7 @@ def _classify_fish(
     labelled = fish.where("label IS NOT NULL").drop("recovery_id")
     fit = fit_classifier(join_parent(labelled, earlier, "expansion_id", scan=scan), traits)
 
-    # Once their size is known, one year's strata can often be joined without shuffling the fish.
-    latest = output.step("latest", lambda: tables.strata.where(held_out).select(*_STRATUM_COLUMNS))
+    latest = measured(tables.strata.where(held_out).select(*_STRATUM_COLUMNS))
     scored = fit.model.transform(join_parent(fish, latest, "expansion_id", scan=scan)).select(
         "recovery_id",
         "expansion_id",

@@ -7,7 +7,7 @@ from tagtally.codes import DECODED, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
 from tagtally.functions.stamps import utc_date
 from tagtally.operators.counts import tally
 from tagtally.operators.factors import HAS_CATCH_AND_SAMPLE
-from tagtally.operators.joins import join_parent
+from tagtally.operators.joins import join_parent, measured
 from tagtally.operators.pools import IS_MEMBER
 from tagtally.sources.files import materialize
 
@@ -149,7 +149,7 @@ def superseded_entries(fish: DataFrame, strata: DataFrame) -> DataFrame:
     entry of each recovery were kept. Only the few repeated recoveries carry more than their
     number through a shuffle.
     """
-    repeated = materialize(fish.groupBy("recovery_id").count().where("count > 1").drop("count"))
+    repeated = measured(fish.groupBy("recovery_id").count().where("count > 1").drop("count"))
     entries = materialize(
         join_parent(fish.select("recovery_id", *ENTRY_ORDER), repeated, "recovery_id", "left_semi")
     )

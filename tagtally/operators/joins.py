@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tagtally.sources.files import materialize
+
 # Code lists hold a few dozen rows. One that outgrows this is joined like any other table.
 CODE_LIST_BYTES = 1 << 20
 
@@ -92,6 +94,14 @@ def join_parent(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def measured(few: DataFrame) -> DataFrame:
+    """A few rows picked from large tables, written out so that Spark knows how few they are.
+
+    It would otherwise find out only after it has shuffled the large side of a join with them.
+    """
+    return few if input_bytes(few) <= broadcast_limit(few) else materialize(few)
+
+
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """Drop rows whose key isn't wanted, if the wanted keys are few enough to need no shuffle.
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tagtally.codes import ADJUSTED_CATEGORIES, COUNTED_TYPES, TYPE_COLUMNS
 from tagtally.functions.coded import per_code, rows_per_code, total_of
 from tagtally.operators.counts import tally
-from tagtally.operators.joins import join_code_list, join_parent
+from tagtally.operators.joins import join_code_list, join_parent, measured
 from tagtally.operators.ledgers import changes, stored_with_target, targets_with_presence
 
 # SQL for a stratum whose adjustments come from its own results rather than from a pool's.
@@ -90,7 +90,7 @@ def purge_uncounted(ledger: DataFrame, totals: DataFrame) -> DataFrame:
     """Extend a result ledger: unpooled strata whose counted types sum to 0 lose all their rows."""
     purged = totals.where(IS_PURGED).selectExpr("expansion_id", "true AS purged")
     return (
-        join_parent(ledger, purged, "expansion_id", "left")
+        join_parent(ledger, measured(purged), "expansion_id", "left")
         .where("purged IS NULL OR action <> 'insert'")
         .withColumn("action", F.expr("if(purged, 'delete', action)"))
         .drop("purged")

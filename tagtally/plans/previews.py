@@ -7,6 +7,7 @@ from tagtally.functions.stamps import PREVIEW_STAMP
 from tagtally.operators import factors, marks, pools, results
 from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
 from tagtally.operators.counts import count_clip_classes, count_types
+from tagtally.operators.joins import measured
 from tagtally.operators.ledgers import changes
 from tagtally.sources.files import materialize
 from tagtally.sources.tables import Tables
@@ -56,7 +57,7 @@ def pooled_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the pools whose stored totals differ from those of their members."""
     tables = Tables(spark, data_dir)
     strata, stored = tables.strata, tables["pooled_expansion"]
-    status = materialize(pools.scope_status(strata, stored))
+    status = measured(pools.scope_status(strata, stored))
     return pools.merge_pools(stored, strata, status).where("edited").drop("edited", "action")
 
 
