@@ -67,6 +67,7 @@ class Excerpt:
         self._strata = output.step("selected_expansion", lambda: selection.choose(self._tables))
         self._pools = pools_named_by(self._strata)
         self.inside = {"expansion": self._strata}
+        self._owners = {"expansion": ("id", self._strata)}
 
         def copy_tags_and_marks() -> None:
             if "checked_tag" in maintained:
@@ -84,9 +85,7 @@ class Excerpt:
 
     def outside(self, table: str) -> DataFrame:
         """The rows of a table that the run must leave alone."""
-        if table == "expansion_result":
-            return rows_not_under(self._tables[table], "expansion_id", self._strata)
-        return self._tables[table].join(self.inside[table].select("id"), "id", "left_anti")
+        return rows_not_under(self._tables[table], *self._owners[table])
 
     def outside_members(self) -> DataFrame:
         """The unselected strata that name a pool of the selected ones."""
@@ -106,6 +105,7 @@ class Excerpt:
         return stratum_totals(as_strata(members), results)
 
     def _copy(self, table: str, link: str, parents: DataFrame) -> None:
+        self._owners[table] = (link, parents)
         self.inside[table] = self._output.step(
             f"selected_{table}", lambda: rows_under(self._tables[table], link, parents)
         )
