@@ -49,13 +49,17 @@ def with_adjustments(totals: DataFrame) -> DataFrame:
 
 
 def with_factor(
-    inputs: DataFrame, catch: str = "catch_count", sample: str = "tag_checked_count"
+    inputs: DataFrame,
+    catch: str = "catch_count",
+    sample: str = "tag_checked_count",
+    uncapped: str | None = None,
 ) -> DataFrame:
     """Add ``factor``: ``adj8 * adj3 * adj4 * catch / (sample + (catch - sample) * awareness)``.
 
     The divisor is the part of the catch whose tags are seen: the sample, plus the share of the
     rest that anglers hand in (``awareness_qty``, null as 0). The factor has two decimals and is
     capped. It is null without a catch, a sample or a divisor, or if it is too negative to store.
+    ``uncapped`` names a further column for the plain value, as a double.
     """
     aware = "coalesce(awareness_qty, 0.000)"
     product = " * ".join(ADJUSTMENT_COLUMNS.values())
@@ -74,4 +78,6 @@ def with_factor(
             WHEN _cents >= {FACTOR_CAP} * 100 THEN {FACTOR_CAP}
             WHEN _cents >= {_LOWEST_STORABLE_FACTOR} * 100 THEN int({cents}) * 0.01
         END AS decimal(6, 2))""")
+    if uncapped:
+        staged = staged.withColumn(uncapped, F.expr("_cents / 100"))
     return staged.withColumn("factor", factor).drop("_seen", "_cents")

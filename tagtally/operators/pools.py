@@ -11,6 +11,8 @@ from tagtally.sources.schemas import UPDATED_COLUMNS
 # SQL for a stratum whose catch and sample go into a pool.
 IS_MEMBER = "pooled_data_indicator AND pooled_expansion_id IS NOT NULL"
 
+_HAS_POOL_LINK = "pooled_data_indicator OR pooled_expansion_id IS NOT NULL"
+
 # A null indicator contradicts nothing, and makes this null.
 _CONTRADICTS_POOL_ID = "pooled_data_indicator = (pooled_expansion_id IS NULL)"
 
@@ -23,6 +25,22 @@ _TOTALS = {
 }
 
 
+def memberships(strata: DataFrame, pools: DataFrame) -> DataFrame:
+    """The strata that have a pooled flag or a pool id, and whether that pool is stored."""
+    linked = strata.where(_HAS_POOL_LINK).select(
+        "pooled_expansion_id",
+        "expansion_id",
+        *SCOPE,
+        "pooled_data_indicator",
+        "time_period_number",
+        "catch_count",
+        "tag_checked_count",
+    )
+    return join_parent(linked, _stored_ids(pools), "pooled_expansion_id", "left").fillna(
+        False, "pool_stored"
+    )
+
+
 def consistency_errors(strata: DataFrame) -> DataFrame:
     """The strata whose pooled flag and pool id contradict each other."""
     return strata.where(_CONTRADICTS_POOL_ID).selectExpr(
@@ -39,26 +57,22 @@ def missing_pools(strata: DataFrame, pools: DataFrame) -> DataFrame:
         strata.where(IS_MEMBER)
         .groupBy(*SCOPE, "pooled_expansion_id")
         .agg(F.expr("count(*) AS strata"))
-        .join(pools.selectExpr("id AS pooled_expansion_id"), "pooled_expansion_id", "left_anti")
+        .join(_stored_ids(pools), "pooled_expansion_id", "left_anti")
         .select(*SCOPE, "pooled_expansion_id", "strata")
     )
 
 
 def scope_status(strata: DataFrame, pools: DataFrame) -> DataFrame:
     """For every scope, whether its pools are 'ready' to be updated, and what stands against it."""
-    stored = pools.selectExpr("id AS pooled_expansion_id", "true AS stored")
     return (
         strata.groupBy(*SCOPE, "pooled_expansion_id", "pooled_data_indicator")
         .agg(F.expr("count(*) AS strata"))
-        .join(stored, "pooled_expansion_id", "left")
+        .join(_stored_ids(pools), "pooled_expansion_id", "left")
         .groupBy(*SCOPE)
         .agg(
-            F.expr(
-                "sum(if(pooled_data_indicator OR pooled_expansion_id IS NOT NULL, strata, 0))"
-                " AS pooled_strata"
-            ),
+            F.expr(f"sum(if({_HAS_POOL_LINK}, strata, 0)) AS pooled_strata"),
             F.expr(f"sum(if({_CONTRADICTS_POOL_ID}, strata, 0)) AS inconsistent_strata"),
-            F.expr(f"count_if({IS_MEMBER} AND stored IS NULL) AS missing_pools"),
+            F.expr(f"count_if({IS_MEMBER} AND pool_stored IS NULL) AS missing_pools"),
         )
         .selectExpr(
             "*",
@@ -138,3 +152,7 @@ def merge_pools(
         )
         .withColumn("action", update_if_different("pooled_expansion"))
     )
+
+
+def _stored_ids(pools: DataFrame) -> DataFrame:
+    return pools.selectExpr("id AS pooled_expansion_id", "true AS pool_stored")

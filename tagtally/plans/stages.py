@@ -72,6 +72,12 @@ def mark_class_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return recount.selectExpr("*", f"{counts.MARKED_FISH} AS total")
 
 
+def pooled_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the strata that claim a pool, with the period, catch and sample they bring to it."""
+    tables = Tables(spark, data_dir)
+    return pools.memberships(tables.strata, tables["pooled_expansion"])
+
+
 def pooled_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each pool's catch and sample, and find its first and last period, from its members."""
     return pools.rollup(Tables(spark, data_dir).strata)
@@ -109,8 +115,8 @@ def factor_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expansion_factor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show each stratum's factor beside the inputs that give it, and whether it is at the cap."""
-    computed = with_factor(factor_inputs(spark, data_dir))
+    """Show each stratum's factor beside its inputs and its value before rounding and cap."""
+    computed = with_factor(factor_inputs(spark, data_dir), uncapped="uncapped_factor")
     return computed.selectExpr("*", f"factor <=> {FACTOR_CAP} AS capped")
 
 

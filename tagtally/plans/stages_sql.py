@@ -112,6 +112,14 @@ SELECT e.id AS expansion_id, {CLIP_CLASSES}, count(status) AS total
 FROM expansion e LEFT JOIN {CLASSED_FISH} f ON f.expansion_id = e.id GROUP BY e.id
 """
 
+POOLED_ROWS = """
+SELECT pooled_expansion_id, e.id AS expansion_id, run_year, fishery_id, species_id,
+       pooled_data_indicator, time_period_number, catch_count, tag_checked_count,
+       p.id IS NOT NULL AS pool_stored
+FROM expansion e LEFT JOIN pooled_expansion p ON p.id = e.pooled_expansion_id
+WHERE pooled_data_indicator OR pooled_expansion_id IS NOT NULL
+"""
+
 POOLED_ROLLUP = """
 SELECT pooled_expansion_id, count(*) AS members,
        min(time_period_number) AS period_begin_number, max(time_period_number) AS period_end_number,
@@ -167,7 +175,10 @@ GROUP BY level, unit_id, result_type_code HAVING new_qty IS NOT NULL OR stored_r
 FACTOR_INPUTS = factor_inputs_from("pooled_expansion", "pooled_adjustment", "expansion_adjustment")
 
 EXPANSION_FACTOR = f"""
-SELECT *, {factor("catch_count", "tag_checked_count")} AS factor,
+SELECT *, adj8::DOUBLE * adj3 * adj4 * catch_count
+       / nullif(tag_checked_count + (catch_count - tag_checked_count) * awareness_qty, 0)
+       AS uncapped_factor,
+       {factor("catch_count", "tag_checked_count")} AS factor,
        coalesce(factor = 9999, false) AS capped
 FROM ({FACTOR_INPUTS})
 """
