@@ -175,9 +175,9 @@ GROUP BY level, unit_id, result_type_code HAVING new_qty IS NOT NULL OR stored_r
 FACTOR_INPUTS = factor_inputs_from("pooled_expansion", "pooled_adjustment", "expansion_adjustment")
 
 EXPANSION_FACTOR = f"""
-SELECT *, adj8::DOUBLE * adj3 * adj4 * catch_count
+SELECT *, 100::DOUBLE * adj8 * adj3 * adj4 * catch_count
        / nullif(tag_checked_count + (catch_count - tag_checked_count) * awareness_qty, 0)
-       AS uncapped_factor,
+       / 100 AS uncapped_factor,
        {factor("catch_count", "tag_checked_count")} AS factor,
        coalesce(factor = 9999, false) AS capped
 FROM ({FACTOR_INPUTS})
