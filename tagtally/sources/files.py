@@ -46,18 +46,24 @@ class Location:
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
     def read_json(self) -> Any:
+        return json.loads(self.read_bytes())
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._hadoop_path)
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def write_json(self, value: Any) -> None:
+        self.write_bytes(json.dumps(value, indent=1, sort_keys=True).encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create this file, which must not exist yet."""
         with self.staged() as draft:
             stream = self._fs.create(draft._hadoop_path, False)
             try:
-                stream.write(json.dumps(value, indent=1, sort_keys=True).encode())
+                stream.write(content)
             finally:
                 stream.close()
 
