@@ -45,6 +45,15 @@ class Location:
         """The number of bytes stored here, subfolders included."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
+    def fingerprint(self) -> str:
+        """A digest that changes when a file here is added, removed, renamed or written again.
+
+        It covers the name, length and modification time of the files that Spark would read.
+        """
+        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
+        digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
+        return files.selectExpr(f"concat_ws(':', count(*), sum(length), {digest})").first()[0]
+
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
