@@ -13,10 +13,14 @@ from tagtally.llm.quality import assess_quality
 from tagtally.llm.simhash import near_duplicate_groups
 from tagtally.llm.token_counts import count_tokens
 from tagtally.llm.token_files import read_tokens, write_tokens
+from tagtally.llm.toxicity.model import ToxicityModel
+from tagtally.llm.toxicity.scoring import THRESHOLD, fit_toxicity, score_toxicity
 from tagtally.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from tagtally.sources.files import output_folder
 
 TOKEN_LIMIT = 1024
+# SQL for the fifth of the documents whose labels are never learnt, so that they can test the model.
+HELD_OUT = "(crc32(CAST(doc_id AS string)) % 5 = 0) IS TRUE"
 RECIPE = Recipe(weights=(1, 2, 3), share=1.0, max_epochs=3)
 URL_RULES = (
     UrlRule(ALLOW, "com"),
@@ -46,6 +50,20 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity score and verdict, and whether its label was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    model = toxicity_model(docs, read_table(spark, data_dir, "labels"))
+    return score_toxicity(docs, model).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+    )
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model fitted on the labels that are not held out."""
+    return fit_toxicity(docs, labels.where(f"NOT ({HELD_OUT})"))
+
+
 def token_count_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it has more than ``TOKEN_LIMIT``."""
     counts = count_tokens(read_table(spark, data_dir, "documents"))
@@ -115,7 +133,12 @@ def write_and_verify(docs: DataFrame, output_dir: str | None = None) -> DataFram
     """
     folder = output_folder(docs.sparkSession, output_dir).path
     write_tokens(docs, folder)
-    stored = read_tokens(docs.sparkSession, folder, packed=True)
+    return verify_tokens(docs.sparkSession, folder)
+
+
+def verify_tokens(spark: SparkSession, token_dir: str) -> DataFrame:
+    """Each document's start, length and CRC-32, from a folder of token files."""
+    stored = read_tokens(spark, token_dir, packed=True)
     return stored.selectExpr("doc_id", "start", "n_tokens", "crc32(token_ids) AS ids_crc32")
 
 
