@@ -58,7 +58,7 @@ LONGEST_FISH_CM = 200
 
 # The largest expansion factor that is published, and the largest adjustment a table can hold.
 FACTOR_CAP = Decimal("9999.00")
-ADJUSTMENT_CAP = Decimal("9999.999")
+LARGEST_STORABLE_ADJUSTMENT = Decimal("9999.999")
 
 # Column names used wherever a frame holds one column per code.
 TYPE_COLUMNS = {code: f"t{code}" for code in COUNTED_TYPES}

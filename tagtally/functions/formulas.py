@@ -8,17 +8,9 @@ rounded once before it, and can land on the wrong side of a tie.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.codes import (
-    ADJUSTMENT_CAP,
-    ADJUSTMENT_COLUMNS,
-    FACTOR_CAP,
-    LOSS_SURVIVORS,
-    TYPE_COLUMNS,
-)
+from tagtally.codes import ADJUSTMENT_COLUMNS, FACTOR_CAP, LOSS_SURVIVORS, TYPE_COLUMNS
 from tagtally.functions.coded import total_of
 
-_LOWEST_STORABLE_FACTOR = "-9999.99"
-
 
 def half_even_quotient(dividend: str, divisor: str) -> str:
     """SQL for the whole number nearest to a quotient of non-negative whole numbers, ties to even.
@@ -33,21 +25,26 @@ def half_even_quotient(dividend: str, divisor: str) -> str:
 def loss_adjustment(loss_type: int) -> Column:
     """``1 + lost / survivors`` to three decimals, or 1 unless both counts are positive."""
     lost, survivors = TYPE_COLUMNS[loss_type], total_of(LOSS_SURVIVORS[loss_type])
-    return F.expr(f"""
-        CAST(CASE
-            WHEN {lost} <= 0 OR {survivors} <= 0 THEN 1
-            WHEN 1 + {lost} / {survivors} >= {ADJUSTMENT_CAP} THEN {ADJUSTMENT_CAP}
-            ELSE 1 + {half_even_quotient(f"1000 * {lost}", survivors)} * 0.001
-        END AS decimal(7, 3))""")
+    # Only the remainder is scaled to thousandths, so no count of lost fish is too large.
+    thousandths = half_even_quotient(f"1000 * ({lost} % {survivors})", survivors)
+    value = f"CAST({lost} div {survivors} + int(1000 + {thousandths}) * 0.001 AS decimal(22, 3))"
+    return F.expr(f"if({lost} <= 0 OR {survivors} <= 0, 1, {value})")
 
 
 def with_adjustments(totals: DataFrame) -> DataFrame:
-    """Add ``adj8``, ``adj3`` and ``adj4`` to a frame with the counts ``t1`` to ``t9``."""
+    """Add ``adj8``, ``adj3`` and ``adj4``, however large, to the counts ``t1`` to ``t9``."""
     return totals.withColumns(
         {name: loss_adjustment(code) for code, name in ADJUSTMENT_COLUMNS.items()}
     )
 
 
+def storable(adjusted: DataFrame) -> DataFrame:
+    """Give the adjustments the type that tables hold. One that doesn't fit becomes null."""
+    return adjusted.withColumns(
+        {name: F.col(name).try_cast("decimal(7, 3)") for name in ADJUSTMENT_COLUMNS.values()}
+    )
+
+
 def with_factor(
     inputs: DataFrame,
     catch: str = "catch_count",
@@ -68,16 +65,21 @@ def with_factor(
     ).withColumn("_cents", F.expr(f"try_divide(100D * {product} * {catch}, _seen)"))
 
     # A double is close enough to round by, except right at a midpoint between two results. There,
-    # exact decimals tell on which side the factor lies; both are times 1000 so no digit is lost.
-    dividend = f"CAST({product} * 1000 AS decimal(21, 6)) * {catch}"
-    side = f"sign({dividend} - int(10 * floor(_cents) + 5) * _seen) * sign(_seen)"
+    # whole thousandths tell on which side the factor lies. Below the cap they can't overflow.
+    dividend = " * ".join([*map(_thousandths, ADJUSTMENT_COLUMNS.values()), catch])
+    at_midpoint = f"(10000 * floor(_cents) + 5000) * {_thousandths('_seen')}"
+    side = f"sign({dividend} - {at_midpoint}) * sign(_seen)"
     midpoint = "(floor(_cents) + 0.5D)"
     cents = f"rint(if(abs(_cents - {midpoint}) > 1e-6, _cents, {midpoint} + {side} / 4))"
     factor = F.expr(f"""
-        CAST(CASE
+        try_cast(CASE
             WHEN _cents >= {FACTOR_CAP} * 100 THEN {FACTOR_CAP}
-            WHEN _cents >= {_LOWEST_STORABLE_FACTOR} * 100 THEN int({cents}) * 0.01
+            WHEN _cents > -1e6 THEN int({cents}) * 0.01
         END AS decimal(6, 2))""")
     if uncapped:
         staged = staged.withColumn(uncapped, F.expr("_cents / 100"))
     return staged.withColumn("factor", factor).drop("_seen", "_cents")
+
+
+def _thousandths(value: str) -> str:
+    return f"CAST({value} * 1000 AS decimal(28, 0))"

@@ -13,8 +13,14 @@ def half_even(dividend: str, divisor: str) -> str:
 
 
 def adjustment(lost: str, others: str) -> str:
-    thousandths = f"least(1000 + {half_even(f'1000 * {lost}', others)}, 9999999)::BIGINT"
-    return f"(if({lost} > 0 AND {others} > 0, {thousandths}, 1000) * 0.001)::DECIMAL(7, 3)"
+    thousandths = f"(1000 + {half_even(f'1000 * {lost}', others)})::BIGINT"
+    return f"(if({lost} > 0 AND {others} > 0, {thousandths}, 1000) * 0.001)::DECIMAL(22, 3)"
+
+
+def storable(query: str) -> str:
+    """A query's rows, with null for each adjustment that is too large for a table."""
+    narrowed = (f"try_cast(adj{code} AS DECIMAL(7, 3)) AS adj{code}" for code in (8, 3, 4))
+    return f"SELECT * REPLACE ({', '.join(narrowed)}) FROM ({query})"
 
 
 def factor(catch: str, sample: str, awareness: str = "awareness_qty") -> str:

@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import (
     ADJUSTED_CATEGORIES,
-    ADJUSTMENT_CAP,
     ADJUSTMENT_COLUMNS,
+    LARGEST_STORABLE_ADJUSTMENT,
     LOSS_SURVIVORS,
     TYPE_COLUMNS,
 )
 from tagtally.functions.coded import per_code, reasons, rows_per_code, total_of
-from tagtally.functions.formulas import with_adjustments
+from tagtally.functions.formulas import storable, with_adjustments
 from tagtally.functions.stamps import RunStamp
 from tagtally.operators.joins import join_parent
 from tagtally.operators.ledgers import stored_with_target, targets_with_presence
@@ -74,9 +74,9 @@ STRATUM = Level("stratum", "expansion_adjustment", "expansion_id", ADJUSTED_ALON
 
 
 def derive(level: Level, totals: DataFrame) -> DataFrame:
-    """The counts and the three adjustments of each unit that has results."""
+    """The counts and the adjustments of each unit that has results; null where too large."""
     units = level.units(totals).where("has_results")
-    return with_adjustments(units.select(level.key, *TYPE_COLUMNS.values()))
+    return storable(with_adjustments(units.select(level.key, *TYPE_COLUMNS.values())))
 
 
 def merge_adjustments(
@@ -87,11 +87,12 @@ def merge_adjustments(
     Only values above 1 are worth storing. Stored ones take the new value, or go if that is 1;
     values of 1 or less were entered by hand and stay. A unit without losses is cleared of all its
     rows, and an incomplete pool is cleared and written anew. A stratum without results is left
-    alone.
+    alone, and a new value too large to store inserts and updates nothing.
     """
     pairing = (level.key, "result_type_code", ADJUSTMENT_COLUMNS)
     shared = (level.key, "result_type_code", "cause")
-    targets = with_adjustments(level.units(totals).where("has_results OR incomplete")).selectExpr(
+    units = level.units(totals).where("has_results OR incomplete")
+    targets = storable(with_adjustments(units)).selectExpr(
         level.key,
         *ADJUSTMENT_COLUMNS.values(),
         f"if(incomplete, 'incomplete_pool', if({_NO_LOSSES}, 'no_losses', 'new_value')) AS cause",
@@ -142,7 +143,7 @@ def compare(level: Level, stored: DataFrame, totals: DataFrame) -> DataFrame:
         *per_code("count(*)", "result_type_code", rows),
     )
     return (
-        with_adjustments(level.units(totals))
+        storable(with_adjustments(level.units(totals)))
         .join(per_unit, level.key, "left")
         .select(
             F.lit(level.name).alias("level"),
@@ -173,13 +174,13 @@ def stored_errors(level: Level, stored: DataFrame) -> DataFrame:
 
 
 def derived_errors(level: Level, totals: DataFrame) -> DataFrame:
-    """The units whose new adjustments are below 1, had to be capped, or lack a member's results."""
+    """The units whose new adjustments are below 1, too large to store, or lack some results."""
     values = ", ".join(ADJUSTMENT_COLUMNS.values())
     return reasons(
         with_adjustments(level.units(totals)),
         level.key,
         derived_below_one=f"least({values}) < 1",
-        derived_capped=f"greatest({values}) = {ADJUSTMENT_CAP}",
+        derived_too_large=f"greatest({values}) > {LARGEST_STORABLE_ADJUSTMENT}",
         incomplete_pool="incomplete",
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTMENT_COLUMNS, SAMPLED_CATCH, TYPE_COLUMNS
 from tagtally.functions.coded import reasons
-from tagtally.functions.formulas import with_adjustments, with_factor
+from tagtally.functions.formulas import storable, with_adjustments, with_factor
 from tagtally.operators.adjustments import POOL, STRATUM, Level, largest_stored
 from tagtally.operators.counts import tally, type_counts
 from tagtally.operators.joins import join_parent
@@ -112,7 +112,10 @@ def merge_snout_counts(ledger: DataFrame, totals: DataFrame) -> DataFrame:
 
 
 def rebuild(strata: DataFrame, fish: DataFrame) -> DataFrame:
-    """Adjustments and factors from the strata and the fish alone, trusting nothing derived."""
+    """Adjustments and factors from the strata and the fish alone, trusting nothing derived.
+
+    An adjustment too large for its column shows as null, but enters the factor in full.
+    """
     sizes = ("catch_count", "tag_checked_count")
     counts = tally(strata, fish, type_counts())
     per_pool = (
@@ -123,7 +126,7 @@ def rebuild(strata: DataFrame, fish: DataFrame) -> DataFrame:
     )
     pooled = _pooled_strata(strata, per_pool, "run_year").drop(POOL.key)
     units = counts.where(EXPANDED_ALONE).select(*pooled.columns).unionByName(pooled)
-    return with_factor(with_adjustments(units)).selectExpr(
+    return storable(with_factor(with_adjustments(units))).selectExpr(
         "expansion_id",
         "run_year",
         "catch_count AS catch",

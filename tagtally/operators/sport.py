@@ -21,7 +21,7 @@ from tagtally.codes import (
     VOLUNTARY_RETURNS,
 )
 from tagtally.functions.coded import total_of
-from tagtally.functions.formulas import with_adjustments, with_factor
+from tagtally.functions.formulas import storable, with_adjustments, with_factor
 from tagtally.operators.adjustments import STRATUM, largest_stored
 from tagtally.operators.factors import HAS_CATCH_AND_SAMPLE, IS_SAMPLED
 from tagtally.operators.joins import join_code_list, join_parent
@@ -161,7 +161,7 @@ def beside_stored(totals: DataFrame, stored: DataFrame) -> DataFrame:
     largest = largest_stored(STRATUM, stored).withColumnsRenamed(
         {name: f"stored_{name}" for name in ADJUSTMENT_COLUMNS.values()}
     )
-    derived = with_adjustments(totals.drop("pooled_expansion_id", "has_results"))
+    derived = storable(with_adjustments(totals.drop("pooled_expansion_id", "has_results")))
     return derived.join(largest, "expansion_id", "left")
 
 

@@ -1,12 +1,12 @@
 """The exact results of ``estimates`` in DuckDB SQL."""
 
-from tagtally.functions.formulas_sql import ADJUSTMENTS, ENTRY_DATE, by_type, factor
+from tagtally.functions.formulas_sql import ADJUSTMENTS, ENTRY_DATE, by_type, factor, storable
 
 DECODED_FISH = """(
     SELECT e.*, tag_code, create_datetime, expansion_factor_qty AS factor
     FROM recovery_fish f JOIN expansion e ON e.id = f.expansion_id WHERE result_type_code = 1)"""
 
-FACTOR_REBUILD = f"""
+FACTOR_REBUILD = storable(f"""
 WITH strata AS (
     SELECT *, CASE WHEN pooled_data_indicator THEN 'pool ' || pooled_expansion_id
                    WHEN NOT pooled_data_indicator THEN 'stratum ' || id END AS unit
@@ -23,7 +23,7 @@ SELECT id AS expansion_id, caught AS catch, checked AS sample, adj8, adj3, adj4,
        {factor("caught", "checked")} AS factor
 FROM strata JOIN sizes USING (unit) JOIN adjusted USING (unit)
 WHERE category_code = 1 AND caught > 0 AND checked > 0
-"""
+""")
 
 EXPANDED_TAG_ESTIMATES = f"""
 SELECT run_year, fishery_id, species_id, tag_code, count(*) AS observed,

@@ -1,6 +1,13 @@
 """The results of ``sport`` in DuckDB SQL, pairing companions directly."""
 
-from tagtally.functions.formulas_sql import ADJUSTMENTS, TYPES, by_type, factor, largest_three
+from tagtally.functions.formulas_sql import (
+    ADJUSTMENTS,
+    TYPES,
+    by_type,
+    factor,
+    largest_three,
+    storable,
+)
 
 _SPORT = f"""
 WITH sport AS (
@@ -54,7 +61,7 @@ FROM (
 
 _COMBINED = ", ".join(f"(s.t{k} + coalesce(sum(o.t{k}), 0))::BIGINT AS t{k}" for k in TYPES)
 
-COMPANION_SPORT_ADJUSTMENTS = f"""
+COMPANION_SPORT_ADJUSTMENTS = storable(f"""
 {_SPORT}
 SELECT *, {ADJUSTMENTS},
        {largest_three("expansion_adjustment", "expansion_id", "c.expansion_id", "stored_")}
@@ -64,7 +71,7 @@ FROM (
     FROM sport s LEFT JOIN sport o ON {_SAME_CELL} AND o.category_code <> s.category_code
     WHERE s.awareness_qty > 0 AND s.pooled_expansion_id IS NULL
     GROUP BY s.id, s.category_code, s.awareness_qty, s.t1, s.t2, s.t3, s.t4, s.t7, s.t8, s.t9) c
-"""
+""")
 
 VOLUNTARY_SPORT_FACTORS = f"""
 {_SPORT}, paired AS (

@@ -8,6 +8,7 @@ from tagtally.functions.formulas_sql import (
     by_type,
     factor,
     largest_three,
+    storable,
 )
 
 # Every stratum and counted type, with its recount and its largest stored count.
@@ -23,19 +24,19 @@ ADJUSTED_POOLS = "(SELECT pooled_expansion_id FROM expansion WHERE category_code
 
 
 def pool_adjustments_from(results: str) -> str:
-    return f"""
+    return storable(f"""
     SELECT *, {ADJUSTMENTS} FROM (
         SELECT pooled_expansion_id, {by_type("recovery_count")}
         FROM expansion e JOIN {results} r ON r.expansion_id = e.id
-        WHERE pooled_expansion_id IN {ADJUSTED_POOLS} GROUP BY ALL)"""
+        WHERE pooled_expansion_id IN {ADJUSTED_POOLS} GROUP BY ALL)""")
 
 
 def stratum_adjustments_from(results: str) -> str:
-    return f"""
+    return storable(f"""
     SELECT *, {ADJUSTMENTS} FROM (
         SELECT expansion_id, {by_type("recovery_count")}
         FROM expansion e JOIN {results} r ON r.expansion_id = e.id
-        WHERE category_code IN (1, 2) AND pooled_expansion_id IS NULL GROUP BY ALL)"""
+        WHERE category_code IN (1, 2) AND pooled_expansion_id IS NULL GROUP BY ALL)""")
 
 
 def factor_inputs_from(pools: str, pool_adjustments: str, own_adjustments: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import COUNTED_TYPES, ENTRY_ORDER, SCOPE, TYPE_COLUMNS
 from tagtally.functions.coded import rows_per_code, total_of
-from tagtally.functions.formulas import with_adjustments, with_factor
+from tagtally.functions.formulas import storable, with_adjustments, with_factor
 from tagtally.functions.stamps import utc_date
 from tagtally.operators.counts import clip_counts, type_counts, with_mark
 from tagtally.operators.estimates import IS_DECODED
@@ -54,7 +54,7 @@ def stream_factor_refresh(
 
     def to_factors(counts: DataFrame) -> DataFrame:
         adjusted = with_adjustments(counts.join(expandable, "expansion_id"))
-        return with_factor(adjusted).withColumn("fish", F.expr(total_of(COUNTED_TYPES)))
+        return storable(with_factor(adjusted)).withColumn("fish", F.expr(total_of(COUNTED_TYPES)))
 
     table = claim_table("factors", tables, output_dir)
     return feed_updates(_running_counts(tables, pace), to_factors, table, pace)

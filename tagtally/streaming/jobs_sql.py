@@ -8,6 +8,7 @@ from tagtally.functions.formulas_sql import (
     TYPES,
     by_type,
     factor,
+    storable,
 )
 
 STREAM_RESULT_UPSERT = f"""
@@ -20,7 +21,7 @@ UNION ALL
 SELECT *, false FROM expansion_result ANTI JOIN counted USING (expansion_id, result_type_code)
 """
 
-STREAM_FACTOR_REFRESH = f"""
+STREAM_FACTOR_REFRESH = storable(f"""
 SELECT expansion_id, fish, {ADJUSTMENTS}, {factor("catch_count", "tag_checked_count")} AS factor
 FROM (
     SELECT expansion_id, catch_count, tag_checked_count, awareness_qty, count(*) AS fish,
@@ -29,7 +30,7 @@ FROM (
     WHERE result_type_code IN {TYPES} AND category_code = 1 AND NOT pooled_data_indicator
       AND pooled_expansion_id IS NULL AND catch_count > 0 AND tag_checked_count > 0
     GROUP BY ALL)
-"""
+""")
 
 STREAM_MARK_CLASS_COUNTS = f"""
 SELECT run_year, fishery_id, species_id, {CLIP_CLASSES}, count(*) - count(status) AS unclassed

@@ -8,7 +8,7 @@ from random import Random
 import pyarrow as pa
 import pytest
 
-from tagtally.functions.formulas import with_adjustments, with_factor
+from tagtally.functions.formulas import storable, with_adjustments, with_factor
 
 COUNTS = ("t1", "t2", "t3", "t4", "t7", "t8", "t9")
 FACTOR_INPUTS = pa.schema(
@@ -63,14 +63,28 @@ def test_adjustments_round_half_even_for_all_small_counts(spark):
         (5, 0, "1.000"),
         (-5, -5, "1.000"),
         (9998, 1, "9999.000"),
-        (9999, 1, "9999.999"),
-        (2**62, 1, "9999.999"),
+        (9999, 1, "10000.000"),
+        (2**63 - 1, 1, "9223372036854775808.000"),
     ],
 )
 def test_adjustment_edges(spark, lost, read, expected):
     assert str(adjustments(spark, [{"t8": lost, "t1": read}])[0]["adj8"]) == expected
 
 
+def test_a_huge_adjustment_enters_the_factor_but_is_stored_as_null(spark):
+    counts = spark.sql(
+        """SELECT *, 0L AS t2, 0L AS t3, 0L AS t4, 0L AS t7, 0L AS t9, 0.000 AS awareness_qty
+        FROM VALUES (1L, 20000L, 1L, 10L), (1L, 20000L, 1L, 200L), (1000L, 9998999L, 1L, 10L)
+        AS counts(t1, t8, catch_count, tag_checked_count)"""
+    )
+    computed = storable(with_factor(with_adjustments(counts))).collect()
+    assert [(str(row.adj8), str(row.factor)) for row in computed] == [
+        ("None", "2000.10"),
+        ("None", "100.00"),
+        ("9999.999", "1000.00"),
+    ]
+
+
 @pytest.mark.parametrize(
     ("case", "expected"),
     [
@@ -86,6 +100,8 @@ def test_adjustment_edges(spark, lost, read, expected):
         ((None, 20, None, "1", "1", "1"), "None"),
         ((100, None, None, "1", "1", "1"), "None"),
         ((100, 0, None, "1", "1", "1"), "None"),
+        ((-9999994, 1000, None, "1", "1", "1"), "-9999.99"),
+        ((-9999995, 1000, None, "1", "1", "1"), "None"),
         ((-20000, 1, None, "1", "1", "1"), "None"),
     ],
 )
