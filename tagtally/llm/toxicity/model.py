@@ -15,7 +15,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tagtally.llm.batches import Memo, bounds_of
+from tagtally.llm.batches import Memo, bounds_of, python_strings
 from tagtally.llm.calibration import fit_sigmoid, sigmoid
 from tagtally.llm.toxicity.kernel import Landmarks, in_runs, subsequences
 from tagtally.llm.toxicity.sentences import Sentences, split_sentences
@@ -28,6 +28,7 @@ _COST = 3.0
 _ROUNDS = 3
 _NEGATIVES_PER_ROUND = 1500
 _MOST_POSITIVES = 6000
+_MOST_DISGUISES = 1000
 # This share of toxic texts may turn out to have no toxic sentence, since labels can be wrong.
 _DOUBTED_SHARE = 0.1
 _SENTENCES_AT_ONCE = 256
@@ -89,7 +90,11 @@ def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS)
         negatives |= _highest(margins, ~suspect, _NEGATIVES_PER_ROUND)
         used = positives | negatives
         landmarks = Landmarks(sentences.words.take(chosen))
-        coefficients, bias = fit_sentences(sentences.only(used), positives[used], landmarks)
+        examples, toxic = sentences.only(used), positives[used]
+        if round_number:
+            offending = values[sentences.word_of[used[sentences.sentence_of]]] > 1
+            examples, toxic = _with_disguises(examples, toxic, offending, random)
+        coefficients, bias = fit_sentences(examples, toxic, landmarks)
         values = landmarks.expand(sentences.words, coefficients)
         margins = sentences.totals(values) + bias
         if round_number == 0:
@@ -119,6 +124,31 @@ def fit_sentences(
     return (whitening @ weights[:-1]).astype(float), float(weights[-1])
 
 
+def _with_disguises(
+    sentences: Sentences, labels: np.ndarray, offending: np.ndarray, random: np.random.Generator
+) -> tuple[Sentences, np.ndarray]:
+    """Add some toxic sentences again, with a character inserted into each offending word.
+
+    The kernel makes such a word similar; these examples teach the SVM that it is similar enough.
+    """
+    copied = labels & (np.bincount(sentences.sentence_of, offending) > 0)
+    copied = _highest(random.random(len(labels)), copied, _MOST_DISGUISES)
+    pairs = copied[sentences.sentence_of]
+    word_of, changed = sentences.word_of[pairs], offending[pairs]
+    words = python_strings(sentences.words.take(word_of[changed]))
+    cuts = (random.integers(1, max(len(word), 2)) for word in words)
+    disguised = pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in zip(words, cuts)], "string")
+    word_of[changed] = len(sentences.words) + np.arange(len(words))
+    numbers = len(labels) + np.cumsum(copied) - 1
+    extended = Sentences(
+        pa.concat_arrays([sentences.words, disguised]),
+        np.append(sentences.sentence_of, numbers[sentences.sentence_of[pairs]]),
+        np.append(sentences.word_of, word_of),
+        np.append(sentences.text_of, sentences.text_of[copied]),
+    )
+    return extended, np.append(labels, labels[copied])
+
+
 def _squared_hinge_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     """Newton's method in the primal (Chapelle 2007). The last feature is the bias."""
     penalty = np.diag(np.append(np.ones(features.shape[1] - 1), 1e-3) / _COST)
