@@ -32,8 +32,10 @@ _MOST_DISGUISES = 1000
 # This share of toxic texts may turn out to have no toxic sentence, since labels can be wrong.
 _DOUBTED_SHARE = 0.1
 _SENTENCES_AT_ONCE = 256
-# The coefficients of the pooled margins before calibration: one toxic sentence in ten is toxic.
-_PRIOR = np.array([3.0, 1.0, -1.5, 0.5])
+# One clean text in so many is kept from the SVM, to show how often it raises a false alarm.
+_CONTROL_EVERY = 6
+# The calibration before any text is seen: it takes twice the evidence that clean texts give.
+_PRIOR = np.array([2.0, 2.0, -1.0, -3.0])
 
 
 @dataclass
@@ -43,13 +45,14 @@ class ToxicityModel:
     landmarks: Landmarks
     coefficients: np.ndarray
     bias: float
+    false_alarm_rate: float
     calibration: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
         margins = sentences.totals(self._word_values(sentences.words).to_numpy()) + self.bias
-        logits = _pooled(sentences, margins, len(texts)) @ self.calibration[:-1]
-        return pa.array(sigmoid(logits + self.calibration[-1]).round(9))
+        excess = _excess(_evidence(sentences, margins, len(texts)), self.false_alarm_rate)
+        return pa.array(sigmoid(excess @ self.calibration[:-1] + self.calibration[-1]).round(9))
 
     @cached_property
     def _word_values(self) -> Memo:
@@ -64,10 +67,11 @@ class ToxicityModel:
 def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS) -> ToxicityModel:
     """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic."""
     everything = split_sentences(texts)
-    sentences = everything.only(_first_copies(everything, labels))
+    is_control = ~labels & (np.cumsum(~labels) % _CONTROL_EVERY == 0)
+    sentences = everything.only(_first_copies(everything, labels, is_control))
     suspect = labels[sentences.text_of]
     if suspect.all() or not suspect.any():
-        return ToxicityModel(Landmarks(sentences.words[:0]), np.zeros(0), -1.0, _PRIOR)
+        return ToxicityModel(Landmarks(sentences.words[:0]), np.zeros(0), -1.0, 0.0, _PRIOR)
 
     in_toxic, in_clean = (
         np.bincount(sentences.word_of, side[sentences.sentence_of]) for side in (suspect, ~suspect)
@@ -102,9 +106,13 @@ def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS)
             look_alikes = _highest(values * np.sqrt(in_clean), harmless, n_landmarks - len(chosen))
             chosen = np.append(chosen, np.flatnonzero(look_alikes))
 
-    # Dropping copies of sentences drops no word, so the words have kept their numbers.
-    pooled = _pooled(everything, everything.totals(values) + bias, len(texts))
-    return ToxicityModel(landmarks, coefficients, bias, fit_sigmoid(pooled, labels, _PRIOR))
+    margins = everything.totals(landmarks.expand(everything.words, coefficients)) + bias
+    evidence = _evidence(everything, margins, len(texts))
+    # One more alarm than was seen, since a few control texts can't show that there are none.
+    alarms, _, words = evidence[is_control].sum(axis=0)
+    rate = (alarms + 1) / (words + 1000)
+    calibration = fit_sigmoid(_excess(evidence, rate), labels, _PRIOR)
+    return ToxicityModel(landmarks, coefficients, bias, rate, calibration)
 
 
 def fit_sentences(
@@ -162,24 +170,34 @@ def _squared_hinge_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
     return weights
 
 
-def _pooled(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
-    """Per text, on log scales: how many sentences seem toxic, how strongly, and out of how many."""
+def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
+    """Per text: how many sentences seem toxic, how strongly, and among how many words."""
     count, strength = (
         np.bincount(sentences.text_of, np.clip(margins + 0.5, 0, most), n_texts) for most in (1, 8)
     )
-    length = np.bincount(sentences.text_of[sentences.sentence_of], minlength=n_texts)
-    return np.log(np.column_stack([count + 0.25, strength + 0.25, length / 100 + 1]))
+    words = np.bincount(sentences.text_of[sentences.sentence_of], minlength=n_texts)
+    return np.column_stack([count, strength, words])
 
 
-def _first_copies(sentences: Sentences, labels: np.ndarray) -> np.ndarray:
-    """One of each set of equal sentences, from a clean text if there is one."""
+def _excess(evidence: np.ndarray, false_alarm_rate: float) -> np.ndarray:
+    """On log scales: the evidence over that in a clean text as long, and the length itself.
+
+    The length levels off, so that a text far longer than any in the sample is not judged by it.
+    """
+    found, words = evidence[:, :2], evidence[:, 2:]
+    excess = (found + 0.25) / (false_alarm_rate * words + 0.25)
+    return np.log(np.hstack([excess, (1 + words / 100) / (1 + words / 3000)]))
+
+
+def _first_copies(sentences: Sentences, labels: np.ndarray, is_control: np.ndarray) -> np.ndarray:
+    """One of each set of equal sentences, a clean one if it can be, and none of control texts."""
     hashes = np.random.default_rng(0).integers(1 << 63, size=len(sentences.words))
     starts = bounds_of(np.bincount(sentences.sentence_of))[:-1]
     sums = np.add.reduceat(hashes[sentences.word_of], starts)
-    order = np.lexsort([labels[sentences.text_of], sums])
+    order = np.lexsort([is_control[sentences.text_of], labels[sentences.text_of], sums])
     is_first = np.zeros(len(sums), bool)
     is_first[order[np.unique(sums[order], return_index=True)[1]]] = True
-    return is_first
+    return is_first & ~is_control[sentences.text_of]
 
 
 def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
