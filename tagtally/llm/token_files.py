@@ -12,6 +12,7 @@ own, and the manifest, written last, names those that succeeded.
 """
 
 import hashlib
+from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import cached_property
@@ -26,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.llm.batches import Memo, bounds_of, python_strings, readable, serve_package, slices
+from tagtally.llm.batches import Memo, bounds_of, readable, serve_package, slices
 from tagtally.llm.tokenizing import TokenizerFile
 from tagtally.sources.files import Location
 
@@ -34,7 +35,6 @@ MANIFEST_FILE = "manifest.json"
 
 _SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 1 << 20
-_PIECES_AT_ONCE = 4096
 _SHARD_FIELDS = "name string, n_documents long, n_null_ids long, n_tokens long"
 
 
@@ -128,14 +128,15 @@ class TokenEncoder:
         return Memo(self._encode_pieces)
 
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
-        encode = self.file.tokenizer.encode_batch_fast
-        ids, sizes = [], []
-        for start in range(0, len(pieces), _PIECES_AT_ONCE):
-            some = python_strings(pieces[start : start + _PIECES_AT_ONCE])
-            for encoding in encode(some, add_special_tokens=False):
-                ids += encoding.ids
-                sizes.append(len(encoding))
-        return pa.ListArray.from_arrays(bounds_of(sizes), np.array(ids, self.dtype))
+        encode, merge = self.file.tokenizer.encode, self.file.tokenizer.model.tokenize
+        ids, bounds = array("I"), [0]
+        for piece, pre_token in self.file.with_pre_tokens(pieces):
+            if pre_token:
+                ids.fromlist([token.id for token in merge(pre_token)])
+            else:
+                ids.fromlist(encode(piece, add_special_tokens=False).ids)
+            bounds.append(len(ids))
+        return pa.ListArray.from_arrays(bounds, np.array(ids, self.dtype))
 
 
 def _write_shard(

@@ -2,14 +2,17 @@
 
 import json
 import os
+from collections.abc import Iterator
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from tagtally.llm.batches import Parts, is_space, strings, text_bytes
+from tagtally.llm.batches import Parts, is_space, python_strings, strings, text_bytes
 from tagtally.sources.files import Location
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
@@ -17,6 +20,13 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # In UTF-8, every white-space character beyond ASCII has one of these as its last byte but one.
 _WIDE_SPACE_BYTES = (0x80, 0x81, 0x9A, 0xA0, 0xC2)
 
+# Pieces that the byte-level split pattern leaves whole under any version of Unicode.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏα-ωЀ-ҁ]+$"
+# Byte-level vocabularies write each unprintable byte as a character from U+0100 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_CHARACTERS = np.arange(256, dtype="<u2")
+_BYTE_CHARACTERS[_UNPRINTABLE] = 0x100 + np.arange(len(_UNPRINTABLE))
+
 
 class TokenizerFile:
     """A ``tokenizers`` JSON file, set to encode whole texts: no truncation, padding or dropout.
@@ -30,7 +40,7 @@ class TokenizerFile:
             definition["model"] = definition["model"] | {"dropout": None}
         self.json = json.dumps(definition, ensure_ascii=False)
         self.added_strings = [token["content"] for token in definition["added_tokens"]]
-        self._may_cut = _starts_afresh_at_spaces(definition)
+        self._may_cut = _starts_afresh_after_words(definition)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str | None = None) -> "TokenizerFile":
@@ -55,8 +65,9 @@ class TokenizerFile:
     def pieces(self, texts: pa.Array) -> Parts:
         """Cut texts into pieces whose tokens, strung together, are those of the whole text.
 
-        A piece is a word with the white space before it, so most pieces recur and need encoding
-        only once. With a tokenizer for which that isn't known to be safe, each text is one piece.
+        A piece is a word with the white space before it, or the stop after one, so most pieces
+        recur and need encoding only once. With a tokenizer for which that isn't known to be safe,
+        each text is one piece.
         """
         data, bounds = text_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
@@ -64,13 +75,32 @@ class TokenizerFile:
             cuts = np.flatnonzero(is_space(data[1:]) & (data[:-1] > 0x20)) + 1
             after_wide_space = (data[cuts - 1] >= 0x80) & np.isin(data[cuts - 2], _WIDE_SPACE_BYTES)
             is_cut[cuts[~after_wide_space]] = True
+            stops = np.flatnonzero((data[2:] == ord(".")) | (data[2:] == ord(","))) + 2
+            is_cut[stops[_is_latin_letter(data[stops - 2], data[stops - 1])]] = True
         is_cut[bounds] = True
         piece_bounds = np.flatnonzero(is_cut)
         return Parts(strings(data, piece_bounds), np.searchsorted(piece_bounds, bounds))
 
+    def with_pre_tokens(self, pieces: pa.Array) -> Iterator[tuple[str, str | None]]:
+        """Each piece, and its pre-token if it is plainly just one, which spares splitting it."""
+        data, bounds = text_bytes(pieces)
+        spelled = _BYTE_CHARACTERS[data].tobytes().decode("utf-16-le")
+        is_plain = np.asarray(pc.match_substring_regex(pieces, _PLAIN_WORD)) & self._may_cut
+        pre_tokens = (
+            spelled[start:end] if plain else None
+            for plain, (start, end) in zip(is_plain.tolist(), pairwise(bounds.tolist()))
+        )
+        return zip(python_strings(pieces), pre_tokens)
+
+
+def _is_latin_letter(last_but_one: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Whether two bytes of UTF-8 end in one of A to Z, or À to ÿ without × and ÷."""
+    is_ascii = (last | 0x20 >= ord("a")) & (last | 0x20 <= ord("z"))
+    return is_ascii | (last_but_one == 0xC3) & (last | 0x20 != 0xB7)
+
 
-def _starts_afresh_at_spaces(definition: dict) -> bool:
-    """Whether no token can reach from a word into the white space after it.
+def _starts_afresh_after_words(definition: dict) -> bool:
+    """Whether no token can reach from a word into the white space or stop after it.
 
     That holds for the byte-level split pattern, unless something else rewrites or claims text.
     """
@@ -81,7 +111,9 @@ def _starts_afresh_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(
-            token["rstrip"] or any(map(str.isspace, token["content"]))
+            token["rstrip"]
+            or token["content"].isalpha()
+            or any(character.isspace() or character in ".," for character in token["content"])
             for token in definition["added_tokens"]
         )
     )
