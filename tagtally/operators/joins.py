@@ -18,9 +18,6 @@ SAMPLE_FILES = 256
 _SAMPLE_BYTES = 1 << 20
 _LEAST_SAMPLE_SHARE = 1e-4
 
-# Keys beyond the most frequent hold under 1 in 500 rows each, and are joined without salt.
-_MOST_SALTED_KEYS = 500
-
 # A hot key is cut into pieces this much smaller than an average task, so that they spread evenly.
 _SALTS_PER_TASK = 16
 
@@ -114,7 +111,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _hot_key_shares(rows: DataFrame, keys: list[str], least_share: float) -> dict[int, float]:
-    """The hashes of the most frequent keys, each with its estimated share of the rows."""
+    """The hashes of all keys with more than the least share of the rows, and their shares."""
     some_files, file_share = _some_files(rows)
     fraction = _SAMPLE_BYTES / max(input_bytes(rows) * file_share, 1)
     counts = dict(
@@ -123,7 +120,7 @@ def _hot_key_shares(rows: DataFrame, keys: list[str], least_share: float) -> dic
         .rollup("key_hash")
         .count()
         .orderBy(F.desc("count"))
-        .take(_MOST_SALTED_KEYS + 1)
+        .take(math.ceil(1 / least_share) + 1)
     )
     total = counts.pop(None, 0)
     return {
