@@ -43,17 +43,17 @@ LAYOUTS = {
     "mark_classes": Layout(
         """run_year int, fishery_id string, species_id string, clipped bigint, not_clipped bigint,
         clip_unknown bigint, undeterminable bigint, unclassed bigint""",
-        combining(partial(summed, SCOPE)),
+        combining(partial(summed, SCOPE), *SCOPE),
     ),
     "weeks": Layout(
         """week_start date, fishery_id string, species_id string, fish bigint, decoded bigint,
         late bigint""",
-        combining(partial(summed, WEEK)),
+        combining(partial(summed, WEEK), *WEEK),
     ),
     "recoveries": Layout(
         """recovery_id bigint, expansion_id string, result_type_code bigint, tag_code string,
         create_datetime timestamp, entries bigint""",
-        combining(latest_entries),
+        combining(latest_entries, "recovery_id"),
     ),
 }
 

@@ -4,10 +4,12 @@ Rewriting a large table for every small batch would not keep up. Instead each ba
 as one folder, and readers merge those into the latest snapshot. Every so many batches the merged
 table is saved as a new snapshot, if enough has arrived to be worth rewriting it::
 
-    snapshot-0000000000/   batch-0000000000/ ... batch-0000000019/   snapshot-0000000020/
+    000/000/snapshot-0000000000/   000/000/batch-0000000000/ ... 000/000/batch-0000000019/
+    000/001/snapshot-0000000020/   000/001/batch-0000000020/ ...
 
-A snapshot is named after the first batch that it does not contain. A batch that is replayed after
-a failure finds its folder and adds nothing. Folders before the latest snapshot are no longer read.
+A snapshot is named after the first batch that it does not contain, and starts a new generation. A
+read lists only the last generation and the two short folders above it, however old the stream is,
+so the owner may clear earlier ones. A batch that is replayed after a failure adds nothing.
 """
 
 from collections.abc import Callable
@@ -54,12 +56,18 @@ def replacing(*key: str) -> Merge:
     return Merge(latest, replace)
 
 
-def combining(aggregate: Callable[[DataFrame], DataFrame]) -> Merge:
-    """The merge for batches of partial aggregates, which may be aggregated again in any order."""
-    return Merge(
-        lambda batches: aggregate(batches.drop("batch_id")),
-        lambda snapshot, update: aggregate(snapshot.unionByName(update)),
-    )
+def combining(aggregate: Callable[[DataFrame], DataFrame], *key: str) -> Merge:
+    """The merge for batches of partial aggregates, which may be aggregated again in any order.
+
+    Only the keys that the batches name are aggregated. The rest of a snapshot passes straight by.
+    """
+
+    def combine(snapshot: DataFrame, update: DataFrame) -> DataFrame:
+        touched = join_parent(snapshot, update.select(*key), key, "left_semi")
+        others = join_parent(snapshot, update.select(*key), key, "left_anti")
+        return others.unionByName(aggregate(touched.unionByName(update)))
+
+    return Merge(lambda batches: aggregate(batches.drop("batch_id")), combine)
 
 
 class UpsertTable:
@@ -72,47 +80,66 @@ class UpsertTable:
 
     def start_from(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it already has some."""
-        if not self._numbers("snapshot"):
-            write_parquet(rows.select(*self.schema.names), self._folder("snapshot", 0))
+        generation = self._last_generation()
+        if not generation.numbers("snapshot"):
+            write_parquet(rows.select(*self.schema.names), generation.folder("snapshot", 0))
 
     def upsert(self, rows: DataFrame, batch_id: int, snapshot_every: int) -> None:
         """Add the rows of one batch, which holds each key at most once."""
-        snapshot = max(self._numbers("snapshot"), default=0)
-        folder = self._folder("batch", batch_id)
+        generation = self._last_generation()
+        snapshot = max(generation.numbers("snapshot"), default=0)
+        folder = generation.folder("batch", batch_id)
         if batch_id >= snapshot and not folder.exists():
             write_parquet(rows.selectExpr(*self.schema.names, f"{batch_id}L AS batch_id"), folder)
         pending = range(snapshot, batch_id + 1)
-        if pending and len(pending) % snapshot_every == 0 and self._worth_a_snapshot(pending):
-            write_parquet(self.read(), self._folder("snapshot", batch_id + 1))
+        if pending and len(pending) % snapshot_every == 0 and generation.has_outgrown(snapshot):
+            following = _Generation(self.root, generation.number + 1)
+            write_parquet(self.read(), following.folder("snapshot", batch_id + 1))
 
     def read(self) -> DataFrame:
         """The table as of the last batch that was added."""
-        snapshots = self._numbers("snapshot")[-1:]
-        batches = [n for n in self._numbers("batch") if n >= max(snapshots, default=0)]
-        snapshot = self._load("snapshot", snapshots, self.schema)
+        generation = self._last_generation()
+        snapshots, batches = generation.numbers("snapshot"), generation.numbers("batch")
+        snapshot = generation.load("snapshot", snapshots, self.schema)
         if not batches:
             return snapshot
         if len(batches) == 1:
-            update = self._load("batch", batches, self.schema)
+            update = generation.load("batch", batches, self.schema)
         else:
             numbered = StructType([*self.schema, StructField("batch_id", LongType())])
-            update = self.merge.reduce(self._load("batch", batches, numbered))
+            update = self.merge.reduce(generation.load("batch", batches, numbered))
         merged = self.merge.apply(snapshot, update) if snapshots else update
         return merged.select(*self.schema.names)
 
-    def _worth_a_snapshot(self, pending: range) -> bool:
-        snapshot = self._folder("snapshot", pending.start)
-        added = sum(self._folder("batch", number).size() for number in pending)
-        return not snapshot.exists() or added >= _LEAST_GROWTH * snapshot.size()
+    def _last_generation(self) -> "_Generation":
+        """The last one whose snapshot is complete, or else the first."""
+        for thousands in reversed(self.root.names("[0-9]*")):
+            for rest in reversed((self.root / thousands).names("[0-9]*")):
+                generation = _Generation(self.root, int(thousands + rest))
+                if generation.numbers("snapshot"):
+                    return generation
+        return _Generation(self.root, 0)
+
 
-    def _folder(self, kind: str, number: int) -> Location:
+class _Generation:
+    """The folder of one snapshot and of the batches after it."""
+
+    def __init__(self, table: Location, number: int):
+        self.number = number
+        self.root = table / f"{number // 1000:03d}/{number % 1000:03d}"
+
+    def folder(self, kind: str, number: int) -> Location:
         return self.root / f"{kind}-{number:010d}"
 
-    def _numbers(self, kind: str) -> list[int]:
+    def numbers(self, kind: str) -> list[int]:
         return [int(name.rsplit("-", 1)[1]) for name in self.root.names(f"{kind}-*")]
 
-    def _load(self, kind: str, numbers: list[int], schema: StructType) -> DataFrame:
+    def has_outgrown(self, snapshot_number: int) -> bool:
+        snapshot = self.folder("snapshot", snapshot_number)
+        return not snapshot.exists() or self.root.size() >= (1 + _LEAST_GROWTH) * snapshot.size()
+
+    def load(self, kind: str, numbers: list[int], schema: StructType) -> DataFrame:
         if not numbers:
             return no_rows(self.root.spark, schema)
-        paths = [self._folder(kind, number).path for number in numbers]
+        paths = [self.folder(kind, number).path for number in numbers]
         return self.root.spark.read.schema(schema).parquet(*paths)

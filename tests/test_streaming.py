@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, and wherever they are stopped."""
 
 import os
+import re
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -13,12 +14,14 @@ from tagtally.sources.files import Location
 from tagtally.sources.outputs import OutputInUseError
 from tagtally.streaming import jobs, jobs_sql
 from tagtally.streaming.arrivals import Pace
+from tagtally.streaming.tables import LAYOUTS
 from tagtally.streaming.targets import Layout, UpsertTable, replacing
 from tests.support import (
     arrow_table,
     assert_same_table,
     bag,
     fish,
+    plan_of,
     rows,
     run_sql,
     utc,
@@ -72,7 +75,7 @@ def test_a_stream_resumes_without_losing_or_doubling(
     expected = run_sql(unruly_dir, getattr(jobs_sql, name.upper()))
     assert_same_table(run().toArrow(), expected)
     assert_same_table(jobs.read_stream_table(spark, f"{tmp_path}/out").toArrow(), expected)
-    assert (tmp_path / "out/snapshot-0000000004").exists()
+    assert (tmp_path / "out/000/002/snapshot-0000000004").exists()
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -93,10 +96,34 @@ def test_a_few_rows_do_not_make_a_large_table_be_rewritten(spark, tmp_path):
     table.start_from(spark.range(20_000).selectExpr("id", "sha(string(id)) AS value"))
     for batch_id in range(2):
         table.upsert(spark.sql(f"SELECT 7L AS id, '{batch_id}' AS value"), batch_id, 1)
-    assert [path.name for path in tmp_path.glob("snapshot-*")] == ["snapshot-0000000000"]
+    assert [path.name for path in tmp_path.rglob("snapshot-*")] == ["snapshot-0000000000"]
     assert table.read().count() == 20_000 and table.read().where("id = 7").first().value == "1"
 
 
+def test_a_read_aggregates_only_touched_keys_and_lists_only_recent_batches(
+    spark, tmp_path, monkeypatch
+):
+    def entries(count: int):
+        return spark.range(count).selectExpr("id AS recovery_id", "1L AS entries").to(table.schema)
+
+    table = UpsertTable(Location(spark, str(tmp_path)), LAYOUTS["recoveries"])
+    for batch_id, count in enumerate([10, 10, 1000, 1000, 1]):
+        table.upsert(entries(count), batch_id, snapshot_every=2)
+    listed, names = [], Location.names
+
+    def record(folder: Location, pattern: str) -> list[str]:
+        listed.extend(found := names(folder, pattern))
+        return found
+
+    monkeypatch.setattr(Location, "names", record)
+    current = table.read()
+    assert {name for name in listed if "-" in name} == {"snapshot-0000000004", "batch-0000000004"}
+    assert bag(current, "entries") == rows((5,), *[(4,)] * 9, *[(2,)] * 990)
+
+    untouched = re.search(r"Union\n((?: +:.*\n)+)", plan_of(current))[1]
+    assert "LeftAnti" in untouched and not re.search("Aggregate|hashpartitioning", untouched)
+
+
 def test_a_running_stream_takes_up_new_day_folders_and_can_be_read(spark, arrivals, tmp_path):
     output = f"{tmp_path}/out"
 
@@ -108,7 +135,7 @@ def test_a_running_stream_takes_up_new_day_folders_and_can_be_read(spark, arriva
 
     def wait_for_batch(number: int) -> None:
         deadline = time.monotonic() + 120
-        while not Path(output, f"batch-{number:010d}").exists():
+        while not Path(output, f"000/000/batch-{number:010d}").exists():
             assert time.monotonic() < deadline and not job.done(), job.exception(0)
             time.sleep(0.1)
 
