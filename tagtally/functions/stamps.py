@@ -23,6 +23,10 @@ def utc_date(timestamp: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
 
 
+class StampReusedError(RuntimeError):
+    """A run has the time of an earlier one, but makes other changes."""
+
+
 @dataclass(frozen=True)
 class RunStamp:
     """When and by whom a run is made. The time identifies the run: reuse it only to repeat it."""
@@ -36,6 +40,11 @@ class RunStamp:
     def __str__(self) -> str:
         return f"{self.time.isoformat()} by {self.user}"
 
+    @property
+    def key(self) -> str:
+        """The time, in a form that can name a folder."""
+        return self.time.strftime("%Y%m%dT%H%M%S.%fZ")
+
     def new_id(self, *natural_key: str) -> Column:
         """A name-based uuid (version 8) for the row with this key that this run inserts."""
         namespace = "|".join((self.time.isoformat(), *natural_key))
@@ -47,3 +56,13 @@ class RunStamp:
 
 # A fixed stamp for previews, whose output should not depend on when they are made.
 PREVIEW_STAMP = RunStamp(datetime(2024, 1, 1), "tagtally")
+
+
+def stamp_for(stamp: RunStamp | None, *folders: str | None) -> RunStamp:
+    """A job's stamp. Only a preview, which is given no folder to keep anything in, may lack one.
+
+    New ids and history rows derive from the stamp, so two real runs must never share it.
+    """
+    if stamp is None and any(folders):
+        raise ValueError("a job that is given an output or history folder needs its own stamp")
+    return stamp or PREVIEW_STAMP

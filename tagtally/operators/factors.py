@@ -9,8 +9,9 @@ from tagtally.functions.formulas import storable, with_adjustments, with_factor
 from tagtally.operators.adjustments import POOL, STRATUM, Level, largest_stored
 from tagtally.operators.counts import tally, type_counts
 from tagtally.operators.joins import join_parent
-from tagtally.operators.ledgers import update_if_different
+from tagtally.operators.ledgers import changes, update_if_different
 from tagtally.operators.pools import IS_MEMBER
+from tagtally.sources.schemas import SCHEMAS, UPDATED_COLUMNS
 
 IS_SAMPLED = f"category_code = {SAMPLED_CATCH}"
 HAS_CATCH_AND_SAMPLE = "catch_count > 0 AND tag_checked_count > 0"
@@ -22,6 +23,8 @@ EXPANDED_BY_POOL = f"{IS_SAMPLED} AND {IS_MEMBER}"
 # The tables that ``gather_inputs`` takes after the strata.
 INPUT_TABLES = ("pooled_expansion", POOL.table, STRATUM.table)
 
+_CHANGING = UPDATED_COLUMNS["expansion"]
+
 
 def _pool_counts(pools: DataFrame) -> DataFrame:
     return pools.selectExpr(
@@ -90,14 +93,20 @@ def untouched_strata(expansion: DataFrame) -> DataFrame:
     )
 
 
-def merge_factors(ledger: DataFrame, factors: DataFrame) -> DataFrame:
-    """Extend a stratum ledger: the strata in ``factors`` take their ``factor``, even a null one."""
-    computed = factors.selectExpr("expansion_id AS id", "factor", "true AS computed")
+def merge_factors(ledger: DataFrame, inputs: DataFrame) -> DataFrame:
+    """Extend a stratum ledger: the strata with ``inputs`` take their factor, even a null one.
+
+    ``factor_too_low`` marks those whose factor is null because it is too negative to store.
+    """
+    computed = with_factor(inputs, uncapped="uncapped").selectExpr(
+        "expansion_id AS id", "factor", "factor IS NULL AND uncapped IS NOT NULL AS factor_too_low"
+    )
+    factor = F.expr("if(factor_too_low IS NULL, expansion_factor_qty, factor)")
     return (
         ledger.join(computed, "id", "left")
-        .withColumn("expansion_factor_qty", F.expr("if(computed, factor, expansion_factor_qty)"))
+        .withColumn("expansion_factor_qty", factor)
         .withColumn("action", update_if_different("expansion"))
-        .drop("factor", "computed")
+        .drop("factor")
     )
 
 
@@ -111,6 +120,31 @@ def merge_snout_counts(ledger: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def narrowed(ledger: DataFrame) -> DataFrame:
+    """A stratum ledger without the many columns that no merge changes, as it is stored."""
+    return ledger.drop(*{*SCHEMAS["expansion"].names} - {"id", *_CHANGING})
+
+
+def widened(expansion: DataFrame, ledger: DataFrame) -> DataFrame:
+    """The inverse of ``narrowed``."""
+    return expansion.drop(*_CHANGING).join(ledger, "id")
+
+
+def updated_strata(expansion: DataFrame, ledger: DataFrame) -> DataFrame:
+    """``expansion`` with the changes of a ledger. If they are few, Spark can broadcast them."""
+    return with_values(expansion, changes(ledger).select("id", *_CHANGING))
+
+
+def with_values(expansion: DataFrame, values: DataFrame) -> DataFrame:
+    """``expansion``, in which each row that ``values`` has by ``id`` takes its other columns."""
+    columns = values.drop("id").columns
+    return (
+        expansion.join(values.select("id", F.struct(*columns).alias("edit")), "id", "left")
+        .withColumns({name: F.expr(f"if(edit IS NULL, {name}, edit.{name})") for name in columns})
+        .drop("edit")
+    )
+
+
 def rebuild(strata: DataFrame, fish: DataFrame) -> DataFrame:
     """Adjustments and factors from the strata and the fish alone, trusting nothing derived.
 

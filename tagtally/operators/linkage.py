@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import SCOPE
 from tagtally.operators.joins import join_parent
-from tagtally.sources.files import materialize
+from tagtally.sources.files import Rounds, materialize
 
 
 def scope_groups(strata: DataFrame) -> DataFrame:
@@ -57,9 +57,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     and small-star steps of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014),
     which shorten long chains geometrically and never gather a node's neighbours in one place.
     """
-    edges = materialize(_proper(edges))
+    rounds = Rounds()
+    edges = rounds.advance(_proper(edges))
     while not _are_stars(edges):
-        edges = materialize(_small_star(materialize(_large_star(edges))))
+        edges = rounds.advance(_small_star(rounds.advance(_large_star(edges))))
     return edges
 
 

@@ -24,6 +24,9 @@ _TOTALS = {
     "pooled_tag_checked_count": ("sum", "tag_checked_count"),
 }
 
+# What this module reads of a stratum, besides its own id and its pool's.
+MEMBER_COLUMNS = (*SCOPE, "pooled_data_indicator", *sorted({name for _, name in _TOTALS.values()}))
+
 
 def memberships(strata: DataFrame, pools: DataFrame) -> DataFrame:
     """The strata that have a pooled flag or a pool id, and whether that pool is stored."""
@@ -126,10 +129,7 @@ def merge_pools(
     The first period is compared, but left as it was entered unless ``set_begin`` is true; a pool
     that differs only there is edited by every run without changing.
     """
-    sources = sorted({source for _, source in _TOTALS.values()})
-    members = strata.where(IS_MEMBER).select(
-        *SCOPE, "pooled_expansion_id", "pooled_data_indicator", *sources
-    )
+    members = strata.where(IS_MEMBER).select("pooled_expansion_id", *MEMBER_COLUMNS)
     unblocked = join_parent(members, blocked_scopes(status).select(*SCOPE), SCOPE, "left_anti")
     fresh = member_totals(unblocked).selectExpr(
         "pooled_expansion_id AS id", *(f"{name} AS new_{name}" for name in _TOTALS)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tagtally.codes import SCOPE
 from tagtally.operators.factors import IS_SAMPLED
 from tagtally.operators.joins import join_parent
-from tagtally.sources.files import materialize
+from tagtally.sources.files import Rounds, materialize
 
 SERIES = (*SCOPE, "expansion_location_code", "time_period_type_code")
 PIECE_SIZE = 1024
@@ -98,10 +98,10 @@ def _carries(pieces: DataFrame) -> DataFrame:
     sums = ("series", "piece", "piece_rows", "piece_sample", "piece_surplus")
     walk = f"aggregate(strata, carry, (state, row) -> {_step('state')}) AS final"
     unwalked = pieces.selectExpr(*sums, f"{_state()} AS carry", f"{_state()} AS final")
-    carries = _next_guesses(unwalked)
+    carries, rounds = _next_guesses(unwalked), Rounds()
     while True:
         walked = pieces.join(carries, ["series", "piece"]).selectExpr(*sums, "carry", walk)
-        carries = materialize(_next_guesses(walked))
+        carries = rounds.advance(_next_guesses(walked))
         if carries.where("revised").isEmpty():
             return carries
 

@@ -16,6 +16,10 @@ ADJUSTED_ALONE = f"category_code IN {ADJUSTED_CATEGORIES} AND pooled_expansion_i
 IS_PURGED = f"({ADJUSTED_ALONE} AND has_results AND {total_of(COUNTED_TYPES)} = 0)"
 
 STORED_TYPE_COLUMNS = {code: f"stored_{name}" for code, name in TYPE_COLUMNS.items()}
+_ROW_COLUMNS = {code: f"rows_{name}" for code, name in TYPE_COLUMNS.items()}
+_MERGED_COLUMNS = {code: f"merged_{name}" for code, name in TYPE_COLUMNS.items()}
+
+_PAIRING = ("expansion_id", "result_type_code", TYPE_COLUMNS)
 
 
 def merge_counts(results: DataFrame, counts: DataFrame, *carried: str) -> DataFrame:
@@ -25,23 +29,79 @@ def merge_counts(results: DataFrame, counts: DataFrame, *carried: str) -> DataFr
     positive values only: a stored zero or null makes no false claim. Rows of other strata and of
     uncounted types stay. ``carried`` names further columns that both frames have.
     """
-    pairing = ("expansion_id", "result_type_code", TYPE_COLUMNS)
+    cells = targets_with_presence(results, counts, *_PAIRING).where("NOT is_stored")
+    return _ledger(results, counts.withColumn("purged", F.lit(False)), cells, *carried)
+
+
+def with_merge_outcome(counts: DataFrame, results: DataFrame) -> DataFrame:
+    """Add to each stratum's recount what is stored for it, and what ``merge_counts`` will leave.
+
+    Everything after the recount needs only these sums, and so doesn't wait for the merged rows.
+    """
+    is_counted = f"result_type_code IN {COUNTED_TYPES}"
+    stays = f"({is_counted} AND recovery_count > 0) IS NOT TRUE"
+    negative = {code: f"negative_{name}" for code, name in TYPE_COLUMNS.items()}
+    summary = [
+        *per_code("max(recovery_count)", "result_type_code", STORED_TYPE_COLUMNS),
+        *per_code("count(*)", "result_type_code", _ROW_COLUMNS),
+        *per_code("sum(least(recovery_count, 0))", "result_type_code", negative),
+        F.expr(f"sum(if({is_counted}, 0, recovery_count)) AS uncounted"),
+        F.expr(f"count_if({stays}) AS staying_rows"),
+        F.expr(f"count_if({stays} AND recovery_count IS NOT NULL) AS staying_counts"),
+    ]
+    has_fish = f"{total_of(COUNTED_TYPES)} > 0"
+    merged_total = " + ".join([*_MERGED_COLUMNS.values(), "uncounted"])
+    return tally(counts, results, summary).selectExpr(
+        *counts.columns,
+        *STORED_TYPE_COLUMNS.values(),
+        *_ROW_COLUMNS.values(),
+        *(
+            f"if({name} > 0, {name} * greatest({_ROW_COLUMNS[code]}, 1), {negative[code]})"
+            f" AS {_MERGED_COLUMNS[code]}"
+            for code, name in TYPE_COLUMNS.items()
+        ),
+        f"if({has_fish} OR staying_counts > 0, {merged_total}, NULL) AS result_total",
+        f"{has_fish} OR staying_rows > 0 AS has_results",
+    )
+
+
+def merged_totals(outcome: DataFrame) -> DataFrame:
+    """``stratum_totals`` of the merged results, from ``with_merge_outcome``."""
+    return outcome.selectExpr(
+        "expansion_id",
+        "pooled_expansion_id",
+        "category_code",
+        *(f"{_MERGED_COLUMNS[code]} AS {name}" for code, name in TYPE_COLUMNS.items()),
+        "result_total",
+        "has_results",
+    )
+
+
+def merge_and_purge(results: DataFrame, outcome: DataFrame) -> DataFrame:
+    """The ledger of ``merge_counts`` and then ``purge_uncounted``, in one join of the results."""
+    counts_nothing = f"{' + '.join(_MERGED_COLUMNS.values())} = 0"
+    targets = outcome.withColumn("purged", F.expr(f"{ADJUSTED_ALONE} AND {counts_nothing}"))
+    cells = targets.where("purged IS NOT TRUE").select(
+        "expansion_id", rows_per_code("result_type_code", target=TYPE_COLUMNS, stored=_ROW_COLUMNS)
+    )
+    return _ledger(results, targets, cells.where("stored = 0"))
+
+
+def _ledger(results: DataFrame, targets: DataFrame, vacant: DataFrame, *carried: str) -> DataFrame:
     identity = ("expansion_id", "result_type_code", *carried)
-    targets = counts.select("expansion_id", *TYPE_COLUMNS.values())
-    stored = stored_with_target(results, targets, *pairing).selectExpr(
+    targets = targets.select("expansion_id", *TYPE_COLUMNS.values(), "purged")
+    stored = stored_with_target(results, targets, *_PAIRING).selectExpr(
         *identity,
         "if(target > 0, target, recovery_count) AS recovery_count",
         "recovery_count AS old_recovery_count",
         """CASE
-            WHEN target = 0 AND recovery_count > 0 THEN 'delete'
+            WHEN purged OR (target = 0 AND recovery_count > 0) THEN 'delete'
             WHEN target > 0 AND target IS DISTINCT FROM recovery_count THEN 'update'
             ELSE 'keep'
         END AS action""",
     )
-    inserted = (
-        targets_with_presence(results, counts, *pairing)
-        .where("target > 0 AND NOT is_stored")
-        .selectExpr(*identity, "target AS recovery_count", "'insert' AS action")
+    inserted = vacant.where("target > 0").selectExpr(
+        *identity, "target AS recovery_count", "'insert' AS action"
     )
     return stored.unionByName(inserted, allowMissingColumns=True)
 
@@ -103,14 +163,10 @@ def with_stored_counts(strata: DataFrame, results: DataFrame) -> DataFrame:
     return tally(strata, results, largest)
 
 
-def count_differences(counts: DataFrame, results: DataFrame) -> DataFrame:
-    """Each stratum and counted type whose stored count differs from its recount in ``counts``."""
+def count_differences(counts: DataFrame) -> DataFrame:
+    """Each stratum and counted type whose recount differs from ``with_stored_counts``."""
     pairs = rows_per_code("result_type_code", old_count=STORED_TYPE_COLUMNS, new_count=TYPE_COLUMNS)
-    return (
-        with_stored_counts(counts, results)
-        .select("expansion_id", "category_code", pairs)
-        .where("old_count <> new_count")
-    )
+    return counts.select("expansion_id", "category_code", pairs).where("old_count <> new_count")
 
 
 def dense_grid(strata: DataFrame, results: DataFrame, result_type_lut: DataFrame) -> DataFrame:

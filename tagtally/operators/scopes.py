@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTED_CATEGORIES, SAMPLED_CATCH, Scope
 from tagtally.operators.joins import join_code_list, join_parent
+from tagtally.sources.schemas import with_run_year
+
+# The column with which each table of pools names its pool.
+POOL_LINKS = {"pooled_expansion": "id", "pooled_adjustment": "pooled_expansion_id"}
 
 
 def with_scope_codes(
@@ -64,3 +68,20 @@ def rows_under(rows: DataFrame, link: str, parents: DataFrame) -> DataFrame:
 def rows_not_under(rows: DataFrame, link: str, parents: DataFrame) -> DataFrame:
     """All rows that ``rows_under`` leaves out."""
     return join_parent(rows, parents.selectExpr(f"id AS {link}"), link, "left_anti")
+
+
+def filed_by_year(table: str, rows: DataFrame, expansion: DataFrame) -> DataFrame:
+    """A table's rows with the ``run_year`` of their stratum, or the first year of their pool.
+
+    It is null where ``expansion`` has no such stratum. Marks must carry their ``expansion_id``.
+    """
+    columns = with_run_year(table).names
+    if table == "expansion":
+        return rows.select(*columns)
+    if link := POOL_LINKS.get(table):
+        pools = expansion.groupBy(F.col("pooled_expansion_id").alias(link))
+        years = pools.agg(F.min("run_year").alias("run_year"))
+    else:
+        link, years = "expansion_id", expansion.selectExpr("id AS expansion_id", "run_year")
+    needed = rows.select(*dict.fromkeys([*columns[:-1], link]))
+    return join_parent(needed, years, link, "left").select(*columns)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.operators import estimates, factors, uncertainty
+from tagtally.sources.files import output_folder
 from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import publish_by_year
 
@@ -11,7 +12,7 @@ def factor_rebuild(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Rebuild all adjustments and factors straight from the fish, and store them by run year."""
     tables = Tables(spark, data_dir)
     rebuilt = factors.rebuild(tables.strata, tables["recovery_fish"])
-    return publish_by_year(rebuilt, output_dir).drop("run_year")
+    return publish_by_year(rebuilt, output_folder(spark, output_dir) / "factors").drop("run_year")
 
 
 def expanded_tag_estimates(
@@ -20,7 +21,7 @@ def expanded_tag_estimates(
     """Estimate the catch of each tag code in each scope, and store the estimates by run year."""
     tables = Tables(spark, data_dir)
     estimated = estimates.by_scope_and_tag(tables["recovery_fish"], tables.strata)
-    return publish_by_year(estimated, output_dir)
+    return publish_by_year(estimated, output_folder(spark, output_dir) / "estimates")
 
 
 def tag_fishery_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

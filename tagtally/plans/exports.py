@@ -1,6 +1,7 @@
 """Publishing results for submission. Exports have one folder per run year.
 
-Exporting again replaces the years that it covers; see ``YearTable`` for the layout.
+Exporting again replaces the years that it covers. An export's folder holds only current rows, so it
+can be handed to any reader; what was replaced is kept beside it, as ``YearTable`` describes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +37,7 @@ def catch_sample_export(
 
 
 def recovery_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish every decoded recovery with the number of tagged fish that it stands for."""
+    """Publish every decoded recovery, with the tagged fish it stands for, in ``recoveries``."""
     tables = Tables(spark, data_dir)
     lookups = tables.several("fishery_lut", "species_lut", "mark_lut")
     records = exports.recovery_records(tables["recovery_fish"], tables.strata, *lookups)

@@ -5,23 +5,27 @@ Rows that can't be used go to ``quarantine/<table>`` in it, with their ``outcome
 """
 
 from datetime import datetime
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType
+from pyspark.sql.types import StringType
 
 from tagtally.codes import SCOPE
 from tagtally.functions.stamps import as_utc
 from tagtally.operators.audits import validate_fish
 from tagtally.operators.counts import count_types
 from tagtally.operators.joins import join_parent, prefilter
-from tagtally.operators.ledgers import changes, remaining
+from tagtally.operators.ledgers import remaining
 from tagtally.operators.results import changed_counts, merge_counts
+from tagtally.operators.scopes import filed_by_year
+from tagtally.session import concurrently
 from tagtally.sources.files import Location, materialize, output_folder
 from tagtally.sources.formats import CSV
-from tagtally.sources.schemas import SCHEMAS, extended
+from tagtally.sources.outputs import JobOutput
+from tagtally.sources.schemas import SCHEMAS, UPDATED_COLUMNS, extended, with_run_year
 from tagtally.sources.tables import Tables
-from tagtally.sources.year_tables import YearTable, run_years
+from tagtally.sources.year_tables import YearTable, in_years, run_years
 
 DEFAULT_SINCE = datetime(2022, 1, 1)
 
@@ -43,8 +47,8 @@ def strata_load(spark: SparkSession, dump_dir: str, output_dir: str | None = Non
     table = YearTable(folder / "expansion.parquet", SCHEMAS["expansion"])
     quarantine = YearTable(folder / "quarantine/expansion", checked.schema)
     accepted, rejected = _write_by_outcome(checked, folder)
-    quarantine.adopt(rejected, emptied=quarantine.current_versions())
-    table.adopt(accepted)
+    quarantine.adopt(rejected, years=None)
+    table.adopt(accepted, years=())
     return table.read()
 
 
@@ -61,8 +65,8 @@ def recovery_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table = YearTable(folder / "recovery_fish.parquet", checked.schema)
     quarantine = YearTable(folder / "quarantine/recovery_fish", checked.schema)
     accepted, rejected = _write_by_outcome(checked, folder)
-    quarantine.adopt(rejected, emptied=quarantine.current_versions())
-    table.adopt(accepted, emptied=table.current_versions())
+    quarantine.adopt(rejected, years=None)
+    table.adopt(accepted, years=None, strata=tables.strata_digests())
     loaded = table.read().unionByName(quarantine.read())
     return loaded.select("recovery_id", "expansion_id", "result_type_code", "run_year", "outcome")
 
@@ -76,32 +80,70 @@ def incremental_recount(
     """Recount the strata with fish entered at or after ``since``, and return the changed counts.
 
     The results are maintained in ``output_dir``, split by run year, and only years with a change
-    are written again. On first use they are copied there from ``data_dir``.
+    are written again. On first use they are copied there from ``data_dir``. A touched stratum's
+    rows are found wherever they are filed, and move to its year if it is new or has been corrected.
     """
     tables = Tables(spark, data_dir)
-    fish, years = tables["recovery_fish"], tables.strata.select("expansion_id", "run_year")
     results = YearTable(
         output_folder(spark, output_dir) / "expansion_result.parquet",
-        extended("expansion_result", run_year=IntegerType()),
+        with_run_year("expansion_result"),
     )
+    results.recover()
     if not results.exists():
-        results.replace_all(join_parent(tables["expansion_result"], years, "expansion_id", "left"))
+        filed = filed_by_year("expansion_result", tables["expansion_result"], tables["expansion"])
+        results.create(filed, strata=tables.strata_digests())
+
+    late = tables["recovery_fish"].where(F.col("create_datetime") >= as_utc(since))
+    named = late.select("expansion_id").distinct()
+    years = tables.strata.select("expansion_id", "run_year")
+    touched = materialize(years.join(named, "expansion_id", "left_semi"))
+    fish = prefilter(tables.of_years("recovery_fish", run_years(touched)), touched, "expansion_id")
+    counts = count_types(touched, fish, "run_year").withColumn("filed_year", F.col("run_year"))
+    stored = results.read()
+    own = join_parent(stored.withColumnRenamed("run_year", "filed_year"), touched, "expansion_id")
+    ledger = materialize(merge_counts(own, counts, "run_year", "filed_year"))
+
+    moves = ledger.where("action <> 'keep' OR filed_year IS DISTINCT FROM run_year")
+    if pairs := moves.select("filed_year", "run_year").distinct().collect():
+        changed = {year for pair in pairs for year in pair}
+        others = join_parent(stored.where(in_years(changed)), touched, "expansion_id", "left_anti")
+        merged = remaining(ledger).where(in_years(changed)).select(*stored.columns)
+        # A year that has lost rows to another no longer holds all of the strata it was filed by.
+        left = {str(before) for before, after in pairs if before != after}
+        filed_by = results.layout().get("strata", {})
+        intact = {year: digest for year, digest in filed_by.items() if year not in left}
+        results.replace_years(merged.unionByName(others), changed, strata=intact)
+    return changed_counts(ledger, "run_year")
 
-    late = fish.where(F.col("create_datetime") >= as_utc(since)).select("expansion_id").distinct()
-    touched = materialize(years.join(late, "expansion_id", "left_semi"))
-    counts = count_types(touched, prefilter(fish, touched, "expansion_id"), "run_year")
-    stored = results.read().where(F.col("run_year").isin(run_years(touched)))
-    ledger = materialize(merge_counts(stored, counts, "run_year"))
 
-    if changed_years := run_years(changes(ledger)):
-        rewritten = remaining(ledger).where(F.col("run_year").isin(changed_years))
-        results.replace_years(rewritten, changed_years)
-    return changed_counts(ledger, "run_year")
+def split_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Copy the growing tables into one folder per run year, and count the rows of each year.
+
+    A run over some scopes then reads and writes only their years, and every job keeps the layout.
+    """
+    tables, names = Tables(spark, data_dir), ["recovery_fish", *UPDATED_COLUMNS]
+    output = JobOutput(tables, output_dir, names, "split_by_year")
+    digests = tables.strata_digests()
+
+    def split(name: str) -> DataFrame:
+        table, rows = YearTable(output.root / f"{name}.parquet", with_run_year(name)), tables[name]
+        if name == "checked_mark":
+            tags = tables["checked_tag"].selectExpr("id AS checked_tag_id", "expansion_id")
+            rows = join_parent(rows, tags, "checked_tag_id", "left")
+        if not table.exists():
+            table.create(filed_by_year(name, rows, tables["expansion"]), strata=digests)
+        per_year = table.read().groupBy("run_year").count()
+        return per_year.selectExpr(f"'{name}' AS table_name", "run_year", "count AS row_count")
+
+    counts = concurrently(spark, *(partial(split, name) for name in names))
+    output.finish()
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, Location]:
     """Write accepted and rejected rows to two draft folders of years, in one pass over them."""
     draft = folder.new_temporary_folder() / "rows"
     flagged = checked.withColumn("accepted", F.expr("outcome = 'ok'"))
-    flagged.write.partitionBy("accepted", "run_year").parquet(draft.path)
+    split_by = ("accepted", "run_year")
+    flagged.hint("rebalance", *split_by).write.partitionBy(*split_by).parquet(draft.path)
     return draft / "accepted=true", draft / "accepted=false"

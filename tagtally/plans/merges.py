@@ -1,19 +1,20 @@
 """The stages of a run as jobs of their own, for repairing one table after a correction.
 
 Each reads the tables as stored, writes the next state of what it maintains to ``output_dir``, and
-returns what became of every row. One job's ``output_dir`` can be the next one's ``data_dir``.
+returns what became of every row. One job's ``output_dir`` can be the next one's ``data_dir``. Those
+that insert rows with ids or keep history need a ``stamp`` of their own whenever they get a folder.
 """
 
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.functions.formulas import with_factor
-from tagtally.functions.stamps import PREVIEW_STAMP, RunStamp
+from tagtally.functions.stamps import RunStamp, stamp_for
 from tagtally.operators import factors, findings, marks, pools, results
 from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
 from tagtally.operators.counts import count_clip_classes, count_types
 from tagtally.operators.ledgers import next_state, remaining
+from tagtally.plans.publishing import publish_table
 from tagtally.session import concurrently
 from tagtally.sources.outputs import Build, JobOutput
 from tagtally.sources.schemas import SCHEMAS
@@ -35,16 +36,16 @@ def checked_mark_sync(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Recount the fish by adipose clip status, and merge the counts into the tags and marks."""
-    tables = Tables(spark, data_dir)
+    tables, stamp = Tables(spark, data_dir), stamp_for(stamp, output_dir, history_dir)
     output, tags = _merge_tags(tables, output_dir, stamp)
     ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
     found = partial(findings.of_marks, tags)
     _write(output, {"checked_tag": tags, "checked_mark": ledger}, {"marks": found})
-    output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
+    output.append_history(history_dir, stamp, marks.mark_history(ledger, stamp))
     output.finish()
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
@@ -60,17 +61,17 @@ def checked_mark_history(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Append to the history the old image of every mark that a recount updates or deletes.
 
     ``checked_mark_sync`` with the same arguments then makes those changes, and appends nothing.
     """
-    tables = Tables(spark, data_dir)
+    tables, stamp = Tables(spark, data_dir), stamp_for(stamp, output_dir, history_dir)
     output, tags = _merge_tags(tables, output_dir, stamp)
     ledger = marks.merge_marks(tables["checked_mark"], tags, stamp)
-    return output.append_history(history_dir, lambda: marks.mark_history(ledger, stamp))
+    return output.append_history(history_dir, stamp, marks.mark_history(ledger, stamp))
 
 
 def pool_sync(
@@ -92,7 +93,7 @@ def pooled_adjustment_sync(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
 ) -> DataFrame:
     """Derive each pool's adjustments from the stored results, and merge them into its table."""
     return _sync_adjustments(POOL, Tables(spark, data_dir), output_dir, stamp)
@@ -102,7 +103,7 @@ def stratum_adjustment_sync(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
 ) -> DataFrame:
     """Derive each unpooled stratum's adjustments, and merge them into the stored ones."""
     return _sync_adjustments(STRATUM, Tables(spark, data_dir), output_dir, stamp)
@@ -132,10 +133,10 @@ def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
     def merge() -> DataFrame:
         inputs = factors.gather_inputs(tables.strata, *tables.several(*factors.INPUT_TABLES))
         untouched = factors.untouched_strata(tables["expansion"])
-        return factors.merge_factors(untouched, with_factor(inputs))
+        return factors.narrowed(factors.merge_factors(untouched, inputs))
 
     ledger = output.step("ledger", merge)
-    found = partial(findings.of_factors, tables.strata, tables["pooled_expansion"])
+    found = partial(findings.of_factors, tables.strata, tables["pooled_expansion"], ledger)
     _publish(output, {"expansion": ledger}, {"factors": found})
     return ledger.selectExpr(
         "id AS expansion_id",
@@ -154,7 +155,8 @@ def snout_count_update(
     output = JobOutput(tables, output_dir, reads, "snout_count_update")
     untouched = factors.untouched_strata(tables["expansion"])
     totals = results.result_totals(tables["expansion_result"])
-    ledger = output.step("ledger", lambda: factors.merge_snout_counts(untouched, totals))
+    merged = factors.merge_snout_counts(untouched, totals)
+    ledger = output.step("ledger", lambda: factors.narrowed(merged))
     _publish(output, {"expansion": ledger}, checks={})
     return ledger.selectExpr(
         "id AS expansion_id",
@@ -176,8 +178,9 @@ def _merge_tags(
 
 
 def _sync_adjustments(
-    level: Level, tables: Tables, output_dir: str | None, stamp: RunStamp
+    level: Level, tables: Tables, output_dir: str | None, stamp: RunStamp | None
 ) -> DataFrame:
+    stamp = stamp_for(stamp, output_dir)
     reads = ["expansion", "expansion_result", level.table]
     output = JobOutput(tables, output_dir, reads, f"{level.table}_sync", stamp=stamp)
     strata, stored_results = tables.strata.where(level.strata), tables["expansion_result"]
@@ -203,11 +206,15 @@ def _publish(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str,
 
 def _write(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str, Build]) -> None:
     """Write the next state of each ledger's table, and the findings of each check."""
+
+    def publish(table: str, ledger: DataFrame) -> None:
+        if table == "expansion":
+            publish_table(output, table, factors.updated_strata(output.tables[table], ledger))
+        else:
+            publish_table(output, table, remaining(ledger))
+
     concurrently(
         output.spark,
         *(partial(output.findings, stage, build) for stage, build in checks.items()),
-        *(
-            partial(output.table, table, partial(next_state, ledger, table))
-            for table, ledger in ledgers.items()
-        ),
+        *(partial(publish, table, ledger) for table, ledger in ledgers.items()),
     )

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.functions.formulas import with_factor
 from tagtally.functions.stamps import PREVIEW_STAMP
 from tagtally.operators import factors, marks, pools, results
 from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
@@ -86,8 +85,8 @@ def factor_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the strata whose stored factor is not the one that their stored inputs give."""
     tables = Tables(spark, data_dir)
     sources = tables.several(*factors.INPUT_TABLES)
-    computed = with_factor(factors.gather_inputs(tables.strata, *sources))
-    ledger = factors.merge_factors(factors.untouched_strata(tables["expansion"]), computed)
+    inputs = factors.gather_inputs(tables.strata, *sources)
+    ledger = factors.merge_factors(factors.untouched_strata(tables["expansion"]), inputs)
     return changes(ledger).selectExpr(
         "id AS expansion_id",
         "old_expansion_factor_qty AS old_factor",

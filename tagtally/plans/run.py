@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.codes import Scope
-from tagtally.functions.stamps import PREVIEW_STAMP, RunStamp
+from tagtally.functions.stamps import RunStamp, stamp_for
 from tagtally.operators import estimates, snapshots
-from tagtally.operators.ledgers import action_counts, changes
-from tagtally.plans.phases import MARK_TABLES, ExpansionRun
+from tagtally.operators.ledgers import action_counts, changes, remaining
+from tagtally.plans.phases import MARK_TABLES, ExpansionRun, Forecast
 from tagtally.plans.selection import DEFAULT_SCOPES, STALE_SCOPES, named_scopes
 from tagtally.session import concurrently
+from tagtally.sources.files import output_folder
 from tagtally.sources.outputs import read_mark_history
 from tagtally.sources.tables import Tables, as_strata
 
@@ -20,14 +21,15 @@ def expansion_run(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole job for all years, fisheries and species, and show each stratum's outcome.
 
     ``output_dir`` receives the next state of the seven maintained tables and the reports, and
     can serve as the next run's ``data_dir``. Give every run the same ``history_dir`` to keep one
-    mark history. After a failure, call this again with the same arguments.
+    mark history. With either folder, the run needs a ``stamp`` of its own. After a failure, call
+    this again with the same arguments.
     """
     run = ExpansionRun(spark, data_dir, output_dir, stamp, history_dir=history_dir)
     return run.execute().outcomes()
@@ -38,10 +40,13 @@ def expansion_run_scoped(
     data_dir: str,
     output_dir: str | None = None,
     scopes: Sequence[Scope] = DEFAULT_SCOPES,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
-    """Run the whole job for chosen scopes, carrying the rows of all others over unchanged."""
+    """Run the whole job for chosen scopes, carrying the rows of all others over unchanged.
+
+    On tables that ``split_by_year`` has laid out, it reads and writes only the years of the scopes.
+    """
     run = ExpansionRun(spark, data_dir, output_dir, stamp, named_scopes(scopes), history_dir)
     return run.execute().outcomes()
 
@@ -50,7 +55,7 @@ def expansion_run_stale(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
     history_dir: str | None = None,
 ) -> DataFrame:
     """Run the whole job for the scopes whose counts are out of date, leaving settled ones alone.
@@ -66,13 +71,14 @@ def expansion_run_restart(
     data_dir: str,
     output_dir: str | None = None,
     stop_after: str = "recount",
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
 ) -> DataFrame:
     """Rehearse recovery: stop a run midway, start it afresh, and count the rows it published.
 
     Lost or doubled work would show in each stratum's result, tag, mark and history rows.
     """
-    folder = ExpansionRun(spark, data_dir, output_dir, stamp).execute(stop_after).output.root.path
+    stamp, folder = stamp_for(stamp, output_dir), output_folder(spark, output_dir).path
+    ExpansionRun(spark, data_dir, folder, stamp).execute(stop_after)
     run = ExpansionRun(spark, data_dir, folder, stamp).execute()
     published = Tables(spark, folder)
     return snapshots.stratum_row_counts(
@@ -87,7 +93,7 @@ def expansion_dry_run(
     data_dir: str,
     output_dir: str | None = None,
     scopes: Sequence[Scope] | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    stamp: RunStamp | None = None,
 ) -> DataFrame:
     """Count the rows a run would insert, update and delete in each table, and change none.
 
@@ -113,28 +119,23 @@ def change_report(
     scopes: Sequence[Scope] | None = None,
 ) -> DataFrame:
     """List the strata that a run would change, with old and new snouts, factor and adjustments."""
-    return _up_to_factors(spark, data_dir, output_dir, scopes).change_report()
+    forecast = Forecast(spark, data_dir, output_dir, named_scopes(scopes))
+    ledgers = (forecast.ledgers[table] for table in ("expansion", "expansion_adjustment"))
+    return forecast.output.report("changes", lambda: snapshots.report_changes(*ledgers))
 
 
 def after_snapshot(
     spark: SparkSession, data_dir: str, scopes: Sequence[Scope] | None = None
 ) -> DataFrame:
-    """Show every stratum's figures as a run would leave them, in the form of a snapshot."""
-    run = _up_to_factors(spark, data_dir, None, scopes)
-    return snapshots.snapshot(as_strata(run.state("expansion")), run.state("expansion_adjustment"))
+    """Show every stratum's figures and result total as a run would leave them, as a snapshot."""
+    ledgers = Forecast(spark, data_dir, selection=named_scopes(scopes)).ledgers
+    adjustments = remaining(ledgers["expansion_adjustment"])
+    return snapshots.snapshot(as_strata(ledgers["expansion"]), adjustments, "result_total")
 
 
 def estimate_impact(
     spark: SparkSession, data_dir: str, scopes: Sequence[Scope] | None = None
 ) -> DataFrame:
     """Show by how much a run would move each scope's published estimate of tagged fish."""
-    run = _up_to_factors(spark, data_dir, None, scopes)
-    return estimates.before_and_after(as_strata(run.ledgers["expansion"]), run.counts)
-
-
-def _up_to_factors(
-    spark: SparkSession, data_dir: str, output_dir: str | None, scopes: Sequence[Scope] | None
-) -> ExpansionRun:
-    selection = named_scopes(scopes)
-    run = ExpansionRun(spark, data_dir, output_dir, selection=selection, with_marks=False)
-    return run.execute(stop_after="expand")
+    forecast = Forecast(spark, data_dir, selection=named_scopes(scopes))
+    return estimates.before_and_after(as_strata(forecast.ledgers["expansion"]), forecast.counts)

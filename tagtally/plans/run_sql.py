@@ -134,7 +134,7 @@ AFTER_SNAPSHOT = f"""
 {WHOLE_RUN}
 SELECT id AS expansion_id, run_year, fishery_id, species_id, category_code, catch_count,
        tag_checked_count, mark_checked_count, snout_count, awareness_qty,
-       new_factor AS expansion_factor_qty,
+       new_factor AS expansion_factor_qty, result_total,
        {largest_three("own_adjustments", "expansion_id", "e.id")}
 FROM strata e
 """

@@ -10,14 +10,21 @@ from pyspark.sql import DataFrame
 from tagtally.codes import SCOPE, Scope
 from tagtally.operators.adjustments import POOL, STRATUM
 from tagtally.operators.audits import scopes_needing_a_run
-from tagtally.operators.joins import join_parent
+from tagtally.operators.joins import join_parent, prefilter
 from tagtally.operators.linkage import with_linked_scopes
 from tagtally.operators.results import stratum_totals
-from tagtally.operators.scopes import in_scopes, pools_named_by, rows_not_under, rows_under
+from tagtally.operators.scopes import (
+    POOL_LINKS,
+    in_scopes,
+    pools_named_by,
+    rows_not_under,
+    rows_under,
+)
 from tagtally.session import concurrently
 from tagtally.sources.files import materialize
 from tagtally.sources.outputs import JobOutput
 from tagtally.sources.tables import Tables, as_strata
+from tagtally.sources.year_tables import run_years
 
 DEFAULT_SCOPES = (Scope(run_year=2018, fishery_code="45", species_code="1"),)
 
@@ -57,14 +64,24 @@ STALE_SCOPES = Selection("stale scopes", _choose_stale)
 class Excerpt:
     """The rows of the ``maintained`` tables that belong to the selected strata and their pools.
 
-    They are copied out once, so that every merge of the run works on small tables, and the rest
-    of each table is touched only to be carried over.
+    They are copied out once, so that every merge of the run works on small tables. Of the fish and
+    the strata's other tables, only the years in question are read if they are split by year. A pool
+    can reach into any year, so pools and the links to them are always looked for in all.
     """
 
-    def __init__(self, output: JobOutput, selection: Selection, maintained: Sequence[str]):
+    def __init__(
+        self,
+        output: JobOutput,
+        selection: Selection,
+        maintained: Sequence[str],
+        stratum_columns: Sequence[str] = (),
+    ):
         self._output = output
         self._tables = output.tables
-        self._strata = output.step("selected_expansion", lambda: selection.choose(self._tables))
+        columns = dict.fromkeys(stratum_columns or self._tables["expansion"].columns)
+        self._strata = output.step(
+            "selected_expansion", lambda: selection.choose(self._tables).select(*columns)
+        )
         self._pools = pools_named_by(self._strata)
         self.inside = {"expansion": self._strata}
         self._owners = {"expansion": ("id", self._strata)}
@@ -74,38 +91,58 @@ class Excerpt:
                 self._copy("checked_tag", "expansion_id", self._strata)
                 self._copy("checked_mark", "checked_tag_id", self.inside["checked_tag"])
 
-        concurrently(
+        # The first result is the unselected strata that name a pool of the selected ones.
+        self.outside_members, *_ = concurrently(
             output.spark,
+            partial(output.step, "outside_members", self._find_outside_members),
             copy_tags_and_marks,
             partial(self._copy, "expansion_result", "expansion_id", self._strata),
             partial(self._copy, STRATUM.table, STRATUM.key, self._strata),
-            partial(self._copy, "pooled_expansion", "id", self._pools),
-            partial(self._copy, POOL.table, POOL.key, self._pools),
+            *(partial(self._copy, table, link, self._pools) for table, link in POOL_LINKS.items()),
         )
 
-    def outside(self, table: str) -> DataFrame:
-        """The rows of a table that the run must leave alone."""
-        return rows_not_under(self._tables[table], *self._owners[table])
+    def fish(self) -> DataFrame:
+        """At least the fish of the selected strata."""
+        fish = self._near("recovery_fish", self._strata)
+        return prefilter(fish, as_strata(self._strata), "expansion_id")
 
-    def outside_members(self) -> DataFrame:
-        """The unselected strata that name a pool of the selected ones."""
-        links = self._tables["expansion"].select("id", POOL.key, "pooled_data_indicator")
-        return self._output.step(
-            "outside_members",
-            lambda: rows_under(links, POOL.key, self._pools).join(self._strata, "id", "left_anti"),
-        )
+    def outside(self, table: str, rows: DataFrame) -> DataFrame:
+        """Those of some rows of a table that the run must leave alone."""
+        return rows_not_under(rows, *self._owners[table])
+
+    def years_touched(self, table: str) -> list[int | None]:
+        """The years of a split table that selected rows are filed under, or will be."""
+        before, after = (rows.select("run_year") for rows in (self.inside[table], self._strata))
+        return run_years(before.union(after))
 
     def outside_member_totals(self) -> DataFrame:
-        """``stratum_totals`` of those strata, from their stored results.
+        """``stratum_totals`` of the ``outside_members``, from their stored results.
 
         They count towards a pool's adjustments, but having no category here, they cause none.
         """
-        members = self.outside_members().selectExpr("*", "int(NULL) AS category_code")
-        results = rows_under(self._tables["expansion_result"], "expansion_id", members)
-        return stratum_totals(as_strata(members), results)
+
+        def total() -> DataFrame:
+            members = self.outside_members.selectExpr("*", "int(NULL) AS category_code")
+            results = rows_under(self._near("expansion_result", members), "expansion_id", members)
+            return stratum_totals(as_strata(members), results)
+
+        return self._output.step("outside_totals", total)
+
+    def _find_outside_members(self) -> DataFrame:
+        expansion = self._tables["expansion"]
+        links = expansion.select("id", POOL.key, "pooled_data_indicator", "run_year")
+        return rows_under(links, POOL.key, self._pools).join(self._strata, "id", "left_anti")
+
+    def _near(self, table: str, strata: DataFrame) -> DataFrame:
+        """The part of a table in which the rows of these strata, or of their pools, can lie."""
+        if not (split := self._tables.by_year(table)):
+            return self._tables[table]
+        if table in POOL_LINKS:
+            return split.read()
+        return self._tables.of_years(table, run_years(strata))
 
     def _copy(self, table: str, link: str, parents: DataFrame) -> None:
         self._owners[table] = (link, parents)
         self.inside[table] = self._output.step(
-            f"selected_{table}", lambda: rows_under(self._tables[table], link, parents)
+            f"selected_{table}", lambda: rows_under(self._near(table, self._strata), link, parents)
         )

@@ -56,7 +56,8 @@ def snout_count_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every stratum and result type whose stored count differs from a recount."""
     tables = Tables(spark, data_dir)
     recount = counts.count_types(tables.strata, tables["recovery_fish"], "category_code")
-    return results.count_differences(recount, tables["expansion_result"])
+    beside_stored = results.with_stored_counts(recount, tables["expansion_result"])
+    return results.count_differences(beside_stored)
 
 
 def mark_code_counts(spark: SparkSession, data_dir: str) -> DataFrame:

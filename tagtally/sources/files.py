@@ -10,11 +10,16 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class UnfinishedOutputError(RuntimeError):
+    """The folder belongs to a job that has not finished, so its contents don't fit together."""
 
 
 class Location:
@@ -45,15 +50,6 @@ class Location:
         """The number of bytes stored here, subfolders included."""
         return self._fs.getContentSummary(self._hadoop_path).getLength()
 
-    def fingerprint(self) -> str:
-        """A digest that changes when a file here is added, removed, renamed or written again.
-
-        It covers the name, length and modification time of the files that Spark would read.
-        """
-        files = self.spark.read.format("binaryFile").load(self.path, recursiveFileLookup=True)
-        digest = "hex(bit_xor(xxhash64(path, length, modificationTime)))"
-        return files.selectExpr(f"concat_ws(':', count(*), sum(length), {digest})").first()[0]
-
     def read_json(self) -> Any:
         return json.loads(self.read_bytes())
 
@@ -103,6 +99,19 @@ class Location:
         draft.move_to(self)
 
 
+def digest_of(*columns: str) -> Column:
+    """An aggregate that tells apart sets of rows, repeats included, whatever their order."""
+    # A hash passes over nulls, so it is also told where they are.
+    row = F.xxhash64(*columns, *(F.isnull(name) for name in columns))
+    return F.concat_ws(":", F.count("*"), F.sum(row.cast("decimal(19, 0)"))).alias("digest")
+
+
+def fingerprint(spark: SparkSession, paths: Sequence[str]) -> str:
+    """A digest of the name, length and modification time of every data file under these paths."""
+    files = spark.read.format("binaryFile").load(list(paths), recursiveFileLookup=True)
+    return files.select(digest_of("path", "length", "modificationTime")).first().digest
+
+
 def scratch_folder(spark: SparkSession) -> Location:
     """Make a new folder that every executor can reach; it goes when the application ends.
 
@@ -135,3 +144,19 @@ def materialize(frame: DataFrame) -> DataFrame:
     its true size.
     """
     return write_parquet(frame, scratch_folder(frame.sparkSession) / "rows")
+
+
+class Rounds:
+    """``materialize`` for a loop in which each round reads only the one before it."""
+
+    def __init__(self):
+        self._last: Location | None = None
+
+    def advance(self, frame: DataFrame) -> DataFrame:
+        """Store a round, and remove the scratch folder that was made here for the last one."""
+        folder = scratch_folder(frame.sparkSession)
+        stored = write_parquet(frame, folder / "rows")
+        if self._last:
+            self._last._fs.delete(self._last._hadoop_path, True)
+        self._last = folder
+        return stored

@@ -2,7 +2,7 @@
 
 Layout::
 
-    _started.json      the job's arguments and the sizes of its inputs
+    _started.json      the job's arguments and a fingerprint of its input files
     work/<step>/       intermediate results
     <table>.parquet/   the next state of each table that the job changes
     reports/<name>/    findings and reports
@@ -12,15 +12,14 @@ Every piece is written once. A job that is started again skips the pieces that e
 all that a restart needs, because the inputs are never modified.
 """
 
-import hashlib
-import json
 import logging
 from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.sources.files import Location, output_folder, write_parquet
+from tagtally.functions.stamps import RunStamp, StampReusedError
+from tagtally.sources.files import Location, digest_of, fingerprint, output_folder, write_parquet
 from tagtally.sources.schemas import MARK_HISTORY
 from tagtally.sources.tables import FINISHED_FILE, STARTED_FILE, Tables
 
@@ -59,13 +58,11 @@ class JobOutput:
         self.spark = tables.spark
         self.tables = tables
         tables.several(*reads)
-        paths = [tables.paths[name] for name in reads]
-        claim = {
-            "job": job,
-            "arguments": {name: str(value) for name, value in arguments.items()},
-            "input_bytes": {path: Location(self.spark, path).size() for path in paths},
-        }
-        self.run_id = hashlib.sha256(json.dumps(claim, sort_keys=True).encode()).hexdigest()[:32]
+        claim = {"job": job, "arguments": {name: str(value) for name, value in arguments.items()}}
+        # Nobody can start a job again on scratch space, so there the inputs need no record.
+        if path:
+            inputs = [folder for name in reads for folder in tables.folders(name)]
+            claim["inputs"] = fingerprint(self.spark, inputs)
         self.root = output_folder(self.spark, path)
         self.own_history_dir = f"{self.root.path}/checked_mark_history"
         claim_folder(self.root, claim)
@@ -86,10 +83,22 @@ class JobOutput:
         """One stage's part of the report ``findings``, which is partitioned by stage."""
         return self.report(f"findings/stage={stage}", build)
 
-    def append_history(self, history_dir: str | None, build: Build) -> DataFrame:
-        """This run's rows of the mark history: a folder of their own, so never added twice."""
-        history = Location(self.spark, history_dir or self.own_history_dir)
-        return self._once(history / f"run={self.run_id}", build)
+    def append_history(
+        self, history_dir: str | None, stamp: RunStamp, rows: DataFrame
+    ) -> DataFrame:
+        """Add a run's rows to the mark history, as a folder that is named after its time.
+
+        The same run from any copy of the tables finds its folder and adds nothing. Other rows
+        under a time that has been used are refused.
+        """
+        folder = Location(self.spark, history_dir or self.own_history_dir) / f"run={stamp.key}"
+        if not folder.exists():
+            return write_parquet(rows, folder)
+        stored = read_mark_history(self.spark, folder.path)
+        digest = digest_of(*MARK_HISTORY.names)
+        if stored.select(digest).first() != rows.select(digest).first():
+            raise StampReusedError(f"{folder.path} holds other changes; give this run its own time")
+        return stored
 
     def finish(self) -> None:
         """Declare the output complete, which makes it readable as ``Tables``."""

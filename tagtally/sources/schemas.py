@@ -104,6 +104,32 @@ MARK_HISTORY = _table(
     create_history_datetime=_TIME,
 )
 
+# Sport fisheries can also be kept apart, in tables of their own that have numbers for ids.
+SPORT_SCHEMAS = {
+    "sport_expansion": _table(
+        id=_LONG,
+        pooled_expansion_id=_LONG,
+        run_year=_INT,
+        fishery_id=_TEXT,
+        species_id=_TEXT,
+        time_period_number=_INT,
+        time_period_type_code=_INT,
+        expansion_location_code=_TEXT,
+        category_code=_INT,
+        catch_count=_LONG,
+        tag_checked_count=_LONG,
+        awareness_qty=T.DecimalType(4, 3),
+        expansion_factor_qty=T.DecimalType(6, 2),
+        pooled_data_indicator=_FLAG,
+    ),
+    "sport_result": _table(expansion_id=_LONG, result_type_code=_LONG, recovery_count=_LONG),
+    "sport_adjustment": _table(
+        id=_LONG, expansion_id=_LONG, result_type_code=_LONG, adjustment_qty=_ADJUSTMENT
+    ),
+}
+
+ALL_SCHEMAS = SCHEMAS | SPORT_SCHEMAS | {"checked_mark_history": MARK_HISTORY}
+
 LOOKUPS = ("fishery_lut", "species_lut", "result_type_lut", "mark_lut")
 
 # The tables that a run changes, parents before children, and the values it may update in each.
@@ -148,7 +174,13 @@ LINKS = {
 
 def extended(table: str, **columns: T.DataType) -> T.StructType:
     """The schema of a table, followed by more columns."""
-    return T.StructType([*SCHEMAS[table], *_table(**columns)])
+    return T.StructType([*ALL_SCHEMAS[table], *_table(**columns)])
+
+
+def with_run_year(table: str) -> T.StructType:
+    """The schema of a table that is split by year."""
+    schema = ALL_SCHEMAS[table]
+    return schema if "run_year" in schema.names else extended(table, run_year=_INT)
 
 
 def no_rows(spark: SparkSession, schema: T.StructType) -> DataFrame:
@@ -162,7 +194,7 @@ def require_schema(table: str, stored: T.StructType) -> None:
     faults = [
         f"{field.name} should be {field.dataType.simpleString()}"
         f" but is {found.get(field.name, 'missing')}"
-        for field in SCHEMAS[table]
+        for field in ALL_SCHEMAS[table]
         if found.get(field.name) != field.dataType.simpleString()
     ]
     if faults:

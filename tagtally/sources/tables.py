@@ -1,24 +1,20 @@
 """A folder of tables, read with their declared schemas."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.session import concurrently
-from tagtally.sources.files import Location
-from tagtally.sources.schemas import SCHEMAS, require_schema
-from tagtally.sources.year_tables import YearTable
+from tagtally.sources.files import Location, UnfinishedOutputError, digest_of
+from tagtally.sources.schemas import ALL_SCHEMAS, SCHEMAS, require_schema, with_run_year
+from tagtally.sources.year_tables import YearTable, in_years
 
 # The files with which a job marks its output folder as taken and as complete.
 STARTED_FILE = "_started.json"
 FINISHED_FILE = "_finished.json"
 
 
-class UnfinishedOutputError(RuntimeError):
-    """The folder belongs to a job that has not finished, so its tables don't fit together."""
-
-
 def as_strata(expansion: DataFrame) -> DataFrame:
     """The ``expansion`` table with its id under the name that the other tables use for it."""
     return expansion.withColumnRenamed("id", "expansion_id")
@@ -27,19 +23,22 @@ def as_strata(expansion: DataFrame) -> DataFrame:
 class Tables(Mapping[str, DataFrame]):
     """The tables of one folder: ``tables["expansion"]`` is ``<folder>/expansion.parquet``.
 
-    A table may be a Parquet file, a folder of them, or a ``YearTable``. The output folder of a
-    finished job can be read too: tables that the job left alone are found where it read them.
+    A table may be a Parquet file, a folder of them, or a ``YearTable`` in which each row is filed
+    under the run year of its stratum. The output folder of a finished job can be read too: tables
+    that the job left alone are found where it read them. Iterating gives the tables of a run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.root = Location(spark, data_dir)
         self._frames: dict[str, DataFrame] = {}
+        self._split: dict[str, YearTable | None] = {}
+        self._digests: dict[frozenset[int] | None, dict[str, str]] = {}
 
     @cached_property
     def paths(self) -> dict[str, str]:
         """Where each table is stored."""
-        here = {name: f"{self.root.path}/{name}.parquet" for name in SCHEMAS}
+        here = {name: f"{self.root.path}/{name}.parquet" for name in ALL_SCHEMAS}
         if not (self.root / STARTED_FILE).exists():
             return here
         if not (self.root / FINISHED_FILE).exists():
@@ -54,6 +53,40 @@ class Tables(Mapping[str, DataFrame]):
         """Several tables. Checking a schema takes a small Spark job; these run side by side."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
+    def by_year(self, name: str) -> YearTable | None:
+        """The table with the year that each row is filed under, if it is split by year."""
+        if name not in self._split:
+            table = YearTable(Location(self.spark, self.paths[name]), with_run_year(name))
+            self._split[name] = table if table.exists() else None
+        return self._split[name]
+
+    def folders(self, name: str) -> list[str]:
+        """All paths that a table is read from."""
+        split = self.by_year(name)
+        return split.folders() if split else [self.paths[name]]
+
+    def of_years(self, name: str, years: Collection[int]) -> DataFrame:
+        """At least the rows of the strata of these years, and their ``run_year`` if they have one.
+
+        Other years are skipped, unless the strata of these years are no longer the ones by which
+        the rows were filed. Rows without a year are always read: their stratum may have come since.
+        """
+        if not (split := self.by_year(name)):
+            return self[name]
+        filed_by = split.layout().get("strata")
+        if filed_by is not None and not self.strata_digests(years).items() <= filed_by.items():
+            return split.read()
+        return split.read().where(in_years([*years, None]))
+
+    def strata_digests(self, years: Collection[int] | None = None) -> dict[str, str]:
+        """For these years or for all, a digest of which strata each has."""
+        key = None if years is None else frozenset(years)
+        if key not in self._digests:
+            strata = self.strata if key is None else self.strata.where(in_years(key))
+            digests = strata.groupBy("run_year").agg(digest_of("expansion_id")).collect()
+            self._digests[key] = {str(year): digest for year, digest in digests}
+        return self._digests[key]
+
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._frames:
             self._frames[name] = self._read(name)
@@ -66,10 +99,12 @@ class Tables(Mapping[str, DataFrame]):
         return len(SCHEMAS)
 
     def _read(self, name: str) -> DataFrame:
-        by_year = YearTable(Location(self.spark, self.paths[name]), SCHEMAS[name])
-        if by_year.exists():
-            return by_year.read()
         # Imposing the schema on the reader would turn a missing column into nulls.
+        if split := self.by_year(name):
+            for folder in split.folders()[:1]:
+                found = self.spark.read.parquet(folder).schema
+                require_schema(name, found.add("run_year", "integer"))
+            return split.read().to(ALL_SCHEMAS[name])
         stored = self.spark.read.parquet(self.paths[name])
         require_schema(name, stored.schema)
-        return stored.to(SCHEMAS[name])
+        return stored.to(ALL_SCHEMAS[name])

@@ -1,32 +1,33 @@
 """Tables split by run year, in which some years can be replaced while the others stay.
 
-Spark's own partition overwrite deletes before it renames, so a failure can lose a year, and it
-leaves the old rows of a year that has become empty. Here each write adds one numbered folder::
+The table's folder holds nothing but its current rows, so any reader can use it::
 
-    v000001/run_year=2017/   v000001/run_year=2018/   v000001/_years.json
-    v000002/run_year=2018/                            v000002/_years.json
+    recoveries/run_year=2017/   recoveries/run_year=2018/   recoveries/_layout.json
+    _replaced/recoveries/000002/run_year=2018/
 
-``_years.json`` in the highest version says which version holds each year now. Replaced years stay
-on disk as a record of what was published; their owner may clear any older version it doesn't name.
+Spark's own partition overwrite deletes before it renames, so a failure can lose a year, and it
+leaves the old rows of a year that has become empty. Here a replaced year is moved aside instead,
+and stays there as a record of what was published. The next write completes an interrupted one.
 """
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tagtally.sources.files import Location, output_folder
+from tagtally.sources.files import Location, UnfinishedOutputError
 from tagtally.sources.formats import PARQUET, FileFormat
 from tagtally.sources.schemas import no_rows
 
-_INDEX = "_years.json"
-_VERSION_PATTERN = "v" + "[0-9]" * 6
-_YEAR_PREFIX = "run_year="
+_LAYOUT_FILE = "_layout.json"
+_YEAR_FOLDERS = "run_year=*"
 
 
 class YearTable:
-    """One such table. It may have many readers, but one writer at a time."""
+    """One such table. It has one writer at a time, and must not be read while years are swapped."""
 
     def __init__(self, root: Location, schema: StructType, file_format: FileFormat = PARQUET):
         self.root = root
@@ -34,56 +35,116 @@ class YearTable:
         self.file_format = file_format
 
     def exists(self) -> bool:
-        return bool(self.root.names(_VERSION_PATTERN))
+        return bool(self.root.names(_YEAR_FOLDERS)) or self.is_managed()
+
+    def is_managed(self) -> bool:
+        """Whether this class wrote the table."""
+        return (self.root / _LAYOUT_FILE).exists() or self._interrupted_swap() is not None
 
-    def current_versions(self) -> dict[str, str]:
-        """For each year's folder name, the version that holds its current rows."""
-        versions = self.root.names(_VERSION_PATTERN)
-        return (self.root / f"{versions[-1]}/{_INDEX}").read_json() if versions else {}
+    def layout(self) -> dict[str, Any]:
+        """The notes kept with the table. ``elsewhere`` lists years that lie in other tables."""
+        if self._interrupted_swap():
+            raise UnfinishedOutputError(f"start the job that writes {self.root.path} again")
+        file = self.root / _LAYOUT_FILE
+        return file.read_json() if file.exists() else {}
+
+    def folders(self) -> list[str]:
+        """The path of every year."""
+        own = [f"{self.root.path}/{name}" for name in self.root.names(_YEAR_FOLDERS)]
+        return own + self.layout().get("elsewhere", [])
 
     def read(self) -> DataFrame:
         """The current rows. A filter on ``run_year`` skips the other years' files."""
-        folders: dict[str, list[str]] = {}
-        for year, version in self.current_versions().items():
-            base = f"{self.root.path}/{version}"
-            folders.setdefault(base, []).append(f"{base}/{year}")
-        if not folders:
+        bases: dict[str, list[str]] = {}
+        for folder in self.folders():
+            bases.setdefault(folder.rsplit("/", 1)[0], []).append(folder)
+        if not bases:
             return no_rows(self.root.spark, self.schema)
         reader = self.file_format.reader(self.root.spark, self.schema)
-        parts = [reader.load(paths, basePath=base) for base, paths in folders.items()]
+        parts = [reader.load(paths, basePath=base) for base, paths in bases.items()]
         return reduce(DataFrame.unionByName, parts).select(*self.schema.names)
 
-    def replace_years(self, rows: DataFrame, years: Iterable[int] = ()) -> None:
+    def create(self, rows: DataFrame, **layout: Any) -> None:
+        """Write the table, which must not exist yet, whole or not at all."""
+        draft = self._write(rows)
+        (draft / _LAYOUT_FILE).write_json(layout)
+        draft.move_to(self.root)
+
+    def replace_years(self, rows: DataFrame, years: Iterable[int | None] = (), **layout) -> None:
         """Replace the years that ``rows`` holds, and ``years`` even where it has no row of them."""
-        self.adopt(self._write(rows), emptied=[f"{_YEAR_PREFIX}{year}" for year in years])
+        self.adopt(self._write(rows), years, **layout)
 
-    def replace_all(self, rows: DataFrame) -> None:
+    def replace_all(self, rows: DataFrame, **layout: Any) -> None:
         """Make ``rows`` the whole table."""
-        self.adopt(self._write(rows), emptied=self.current_versions())
-
-    def adopt(self, draft: Location, emptied: Iterable[str] = ()) -> None:
-        """Make a freshly written folder of years the next version, dropping ``emptied`` folders."""
-        versions = self.root.names(_VERSION_PATTERN)
-        version = f"v{int(versions[-1][1:]) + 1 if versions else 1:06d}"
-        current = self.current_versions()
-        kept = {year: current[year] for year in current.keys() - set(emptied)}
-        added = dict.fromkeys(draft.names(f"{_YEAR_PREFIX}*"), version)
-        (draft / _INDEX).write_json(kept | added)
-        draft.move_to(self.root / version)
+        self.adopt(self._write(rows), None, **layout)
+
+    def adopt(self, draft: Location, years: Iterable[int | None] | None, **layout: Any) -> None:
+        """Swap in a freshly written folder of years. ``years``, or all if None, go in any case."""
+        self.recover()
+        if self.root.names("[^_.]*") and not self.is_managed():
+            raise FileExistsError(f"{self.root.path} holds files that no job here has published")
+        replaced = set(self.root.names(_YEAR_FOLDERS))
+        if years is not None:
+            named = {*draft.names(_YEAR_FOLDERS), *map(year_folder, years)}
+            replaced &= named
+            layout["elsewhere"] = other_folders(self.layout().get("elsewhere", []), named)
+        (draft / _LAYOUT_FILE).write_json(layout)
+        number = 1 + max(map(int, self._swaps.names("[0-9]*")), default=0)
+        outgoing = [*sorted(replaced), *self.root.names(_LAYOUT_FILE)]
+        with (self._swaps / f"{number:06d}").staged() as swap:
+            (swap / "_replaces.json").write_json(outgoing)
+            draft.move_to(swap / "_incoming")
+        self.recover()
+
+    def recover(self) -> None:
+        """Complete the last swap, if need be. Each step can be repeated, and the layout is last."""
+        if swap := self._interrupted_swap():
+            for name in (swap / "_replaces.json").read_json():
+                if not (swap / name).exists():
+                    (self.root / name).move_to(swap / name)
+            for name in [*(swap / "_incoming").names(_YEAR_FOLDERS), _LAYOUT_FILE]:
+                (swap / f"_incoming/{name}").move_to(self.root / name)
+
+    @property
+    def _swaps(self) -> Location:
+        parent, name = self.root.path.rsplit("/", 1)
+        return Location(self.root.spark, f"{parent}/_replaced/{name}")
+
+    def _interrupted_swap(self) -> Location | None:
+        for number in self._swaps.names("[0-9]*")[-1:]:
+            if (self._swaps / f"{number}/_incoming/{_LAYOUT_FILE}").exists():
+                return self._swaps / number
+        return None
 
     def _write(self, rows: DataFrame) -> Location:
-        draft = self.root.new_draft()
-        self.file_format.writer(rows.to(self.schema)).partitionBy("run_year").save(draft.path)
+        draft = self.root.parent.new_draft()
+        gathered = rows.to(self.schema).hint("rebalance", "run_year")
+        self.file_format.writer(gathered).partitionBy("run_year").save(draft.path)
         return draft
 
 
-def run_years(rows: DataFrame) -> list[int]:
+def year_folder(year: int | None) -> str:
+    return f"run_year={'__HIVE_DEFAULT_PARTITION__' if year is None else year}"
+
+
+def other_folders(paths: Iterable[str], names: Collection[str]) -> list[str]:
+    """The paths that end in none of these folder names."""
+    return [path for path in paths if path.rsplit("/", 1)[1] not in names]
+
+
+def run_years(rows: DataFrame) -> list[int | None]:
     """The few distinct years of these rows as plain values, with which whole folders are chosen."""
     return [row.run_year for row in rows.select("run_year").distinct().collect()]
 
 
-def publish_by_year(rows: DataFrame, path: str | None) -> DataFrame:
-    """Make ``rows`` the whole of the Parquet table at ``path``, and return them as read back."""
-    table = YearTable(output_folder(rows.sparkSession, path), rows.schema)
+def in_years(years: Collection[int | None]) -> Column:
+    """The filter for these years. None stands for the rows that have no year."""
+    listed = F.col("run_year").isin(sorted(year for year in years if year is not None))
+    return listed | F.col("run_year").isNull() if None in years else listed
+
+
+def publish_by_year(rows: DataFrame, root: Location) -> DataFrame:
+    """Make ``rows`` the whole of a Parquet table, and return them as read back."""
+    table = YearTable(root, rows.schema)
     table.replace_all(rows)
     return table.read()

@@ -28,7 +28,7 @@ class Pace:
 def arriving_fish(tables: Tables, pace: Pace) -> DataFrame:
     """``recovery_fish`` as a stream: one Parquet file, or a folder tree that files are added to."""
     spark, schema, path = tables.spark, SCHEMAS["recovery_fish"], tables.paths["recovery_fish"]
-    if YearTable(Location(spark, path), schema).exists():
+    if YearTable(Location(spark, path), schema).is_managed():
         raise ValueError(f"{path} is replaced by loads; stream from the folder that fish arrive in")
     if not spark.read.schema(schema).parquet(path, recursiveFileLookup=True).isEmpty():
         require_schema("recovery_fish", spark.read.parquet(path, recursiveFileLookup=True).schema)

@@ -12,7 +12,10 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tagtally.sources.schemas import SCHEMAS
+from tagtally.functions.stamps import RunStamp
+from tagtally.sources.schemas import ALL_SCHEMAS
+
+STAMP = RunStamp(datetime(2024, 3, 1, 12), "o'neil")
 
 LOOKUP_ROWS = {
     "fishery_lut": [
@@ -74,7 +77,7 @@ def fish(stratum_id: str | None, result_type: int | None = 1, copies: int = 1, *
 
 def arrow_table(name: str, rows: list) -> pa.Table:
     """Rows as dicts, or as tuples of the leading columns. Decimals may be given as text."""
-    schema = to_arrow_schema(SCHEMAS[name])
+    schema = to_arrow_schema(ALL_SCHEMAS[name])
     decimals = {field.name for field in schema if pa.types.is_decimal(field.type)}
     records = [
         {
@@ -87,9 +90,9 @@ def arrow_table(name: str, rows: list) -> pa.Table:
 
 
 def write_tables(folder: Path, **tables: list) -> str:
-    """Write all twelve tables: the given rows, the usual lookups, and no rows in the rest."""
+    """Write all tables: the given rows, the usual lookups, and no rows in the rest."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in SCHEMAS:
+    for name in ALL_SCHEMAS:
         rows = (LOOKUP_ROWS | tables).get(name, [])
         if rows is not None:
             pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet")
@@ -99,7 +102,7 @@ def write_tables(folder: Path, **tables: list) -> str:
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
+        for name in ALL_SCHEMAS:
             connection.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

@@ -1,6 +1,7 @@
 """What loads and exports leave on disk, also when they are repeated."""
 
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -36,8 +37,8 @@ def write_dump(folder: Path, *strata: dict, header: list[str] = COLUMNS) -> str:
     return str(folder)
 
 
-def year_folders(version: Path) -> set[str]:
-    return {path.name for path in version.glob("run_year=*")}
+def year_folders(table: Path) -> set[str]:
+    return {path.name for path in table.glob("run_year=*")}
 
 
 def test_a_dump_loaded_twice_gives_back_every_stratum_once(shuffling_spark, unruly_dir, tmp_path):
@@ -46,6 +47,8 @@ def test_a_dump_loaded_twice_gives_back_every_stratum_once(shuffling_spark, unru
     for _ in range(2):
         loads.strata_load(shuffling_spark, f"{tmp_path}/dump", f"{tmp_path}/out")
     assert bag(Tables(shuffling_spark, f"{tmp_path}/out")["expansion"]) == bag(original)
+    plain = shuffling_spark.read.parquet(f"{tmp_path}/out/expansion.parquet")
+    assert bag(plain, *COLUMNS) == bag(original)
 
 
 def test_a_strata_load_replaces_its_years_and_sets_bad_records_aside(spark, tmp_path):
@@ -60,7 +63,7 @@ def test_a_strata_load_replaces_its_years_and_sets_bad_records_aside(spark, tmp_
     )
     loads.strata_load(spark, first, output)
     assert bag(loads.strata_load(spark, second, output), "id") == rows(("kept",), ("new",))
-    quarantine = spark.read.parquet(f"{output}/quarantine/expansion/v000002")
+    quarantine = spark.read.parquet(f"{output}/quarantine/expansion")
     assert bag(quarantine.selectExpr("id", "outcome", "raw_record LIKE '%,many,%'")) == rows(
         ("garbled", "malformed", True), ("yearless", "no_key", None)
     )
@@ -77,10 +80,12 @@ def test_stored_and_quarantined_fish_are_the_input(spark, sample_dir, unruly_dir
     loads.recovery_load(spark, sample_dir, str(tmp_path))
     loads.recovery_load(spark, unruly_dir, str(tmp_path))
     stored = Tables(spark, str(tmp_path))["recovery_fish"]
-    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/recovery_fish/v000002")
+    quarantine = spark.read.parquet(f"{tmp_path}/quarantine/recovery_fish")
     assert quarantine.where("outcome = 'ok'").isEmpty()
     given = Tables(spark, unruly_dir)["recovery_fish"]
     assert bag(stored) + bag(quarantine, *stored.columns) == bag(given)
+    plain = spark.read.parquet(f"{tmp_path}/recovery_fish.parquet")
+    assert bag(plain, *stored.columns) == bag(stored)
 
 
 def test_loaded_tables_can_be_run_on_and_a_scope_reads_only_its_year(spark, unruly_dir, tmp_path):
@@ -123,13 +128,29 @@ def test_an_incremental_recount_rewrites_only_years_with_changes(spark, tmp_path
     assert bag(Tables(spark, output)["expansion_result"]) == rows(
         ("touched", 1, 2), ("untouched", 1, 9), ("correct", 1, 1), ("gone", 1, 9)
     )
-    assert year_folders(Path(output, "expansion_result.parquet/v000002")) == {"run_year=2018"}
+    (replaced,) = Path(output, "_replaced/expansion_result.parquet").iterdir()
+    assert year_folders(replaced) == {"run_year=2018", "run_year=2019"}
 
     before = files_under(output)
     assert loads.incremental_recount(spark, data, output, since=utc(2022, 1, 1)).isEmpty()
     assert files_under(output) == before
 
 
+@pytest.mark.parametrize("at_first", [[], [stratum("a", run_year=2017)]], ids=["late", "corrected"])
+def test_an_incremental_recount_finds_rows_filed_under_another_year(spark, tmp_path, at_first):
+    output, stored = f"{tmp_path}/out", [("a", 1, 1), ("other", 1, 9)]
+    first = write_tables(tmp_path / "first", expansion=at_first, expansion_result=stored)
+    assert loads.incremental_recount(spark, first, output).isEmpty()
+    late = fish("a", copies=3, create_datetime=utc(2023, 1, 1))
+    second = write_tables(tmp_path / "second", expansion=[stratum("a")], recovery_fish=late)
+    assert bag(loads.incremental_recount(spark, second, output)) == rows(
+        ("a", 2018, 1, 1, 3, "update")
+    )
+    assert bag(spark.read.parquet(f"{output}/expansion_result.parquet")) == rows(
+        ("a", 1, 3, 2018), ("other", 1, 9, None)
+    )
+
+
 @pytest.mark.parametrize("export", [exports.catch_sample_export, exports.recovery_export])
 def test_an_export_replaces_only_the_years_it_covers(spark, tmp_path, export):
     def tables(name: str, *strata: dict) -> str:
@@ -142,15 +163,21 @@ def test_an_export_replaces_only_the_years_it_covers(spark, tmp_path, export):
     export(spark, tables("first", *first), output)
     exported = export(spark, tables("second", *second), output)
     assert bag(exported, "expansion_id", "run_year") == rows(("kept", 2017), ("new", 2018))
+    if export is exports.recovery_export:
+        read = partial(spark.read.parquet, f"{output}/recoveries")
+    else:
+        read = partial(spark.read.csv, f"{output}/catch_sample", header=True)
+    assert bag(read(), "expansion_id", "run_year") == rows(("kept", 2017), ("new", 2018))
+    assert read(recursiveFileLookup=True).count() == 2
 
 
 def test_the_catch_sample_export_is_csv_and_lists_what_it_leaves_out(spark, tmp_path):
     strata = [stratum("a", expansion_location_code=""), stratum("b", species_id="nowhere")]
     data = write_tables(tmp_path / "in", expansion=strata)
     exports.catch_sample_export(spark, data, str(tmp_path))
-    (records,) = tmp_path.glob("catch_sample/v000001/run_year=2018/*.csv")
+    (records,) = tmp_path.glob("catch_sample/run_year=2018/*.csv")
     header, record = records.read_text().splitlines()
     assert header.startswith("expansion_id,fishery_code,species_code,")
     assert record == 'a,45,1,1,"",1,100,20,0,0,0,0,0,0,0,'
-    (left_out,) = tmp_path.glob("left_out/v000001/run_year=2018/*.csv")
+    (left_out,) = tmp_path.glob("left_out/run_year=2018/*.csv")
     assert left_out.read_text().splitlines()[1:] == ["b,bay,nowhere,unknown_species"]

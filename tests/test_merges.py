@@ -1,12 +1,11 @@
 """The rules of each merge, on rows small enough to work out by hand."""
 
+from tagtally.catalog import JOBS
 from tagtally.functions.stamps import RunStamp
 from tagtally.plans import merges
 from tagtally.sources.outputs import read_mark_history
 from tagtally.sources.tables import Tables
-from tests.support import bag, fish, rows, stratum, utc, write_tables
-
-STAMP = RunStamp(utc(2024, 3, 1, 12), "o'neil")
+from tests.support import STAMP, bag, fish, rows, stratum, utc, write_tables
 
 
 def findings(spark, output):
@@ -170,19 +169,18 @@ def test_stratum_adjustments_spare_values_of_one_or_less(spark, tmp_path):
             ("untouched", "resultless", 8, "1.500"),
         ],
     )
-    assert bag(merges.stratum_adjustment_sync(spark, data, f"{tmp_path}/out")) == rows(
+    assert bag(merges.stratum_adjustment_sync(spark, data, f"{tmp_path}/out", STAMP)) == rows(
         ("stale", "a", 8, "2.000", "update"),
         ("by-hand", "a", 8, "0.900", "keep"),
         ("blank", "a", 4, None, "keep"),
         (None, "a", 4, "1.062", "insert"),
         ("untouched", "resultless", 8, "1.500", "keep"),
-        (None, "extreme", 8, "9999.999", "insert"),
     )
     assert findings(spark, f"{tmp_path}/out") == rows(
         ("below_one", "by-hand"),
         ("no_value", "blank"),
         ("repeated_key", "a"),
-        ("derived_capped", "extreme"),
+        ("derived_too_large", "extreme"),
     )
 
 
@@ -264,3 +262,36 @@ def test_a_snout_count_changes_only_between_two_known_values(spark, tmp_path):
     assert bag(merges.snout_count_update(spark, data)) == rows(
         ("a", 1, 5, 5, True), ("unset", None, 2, None, False), ("bare", 1, None, 1, False)
     )
+
+
+def test_values_that_do_not_fit_are_reported_and_never_replaced_by_others(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        expansion=[
+            stratum("huge", catch_count=1, tag_checked_count=10),
+            stratum("also-huge", category_code=2),
+            stratum("negative", "p"),
+        ],
+        recovery_fish=fish("huge") + fish("huge", 8, copies=20_000),
+        expansion_result=[
+            ("huge", 1, 1),
+            ("huge", 8, 20_000),
+            ("also-huge", 1, 1),
+            ("also-huge", 8, 20_000),
+        ],
+        expansion_adjustment=[("old", "huge", 8, "2.000")],
+        pooled_expansion=[("p", 1, 1, -10_000, None, 1)],
+    )
+    for name in ("factor_rebuild", "stream_factor_refresh"):
+        huge = JOBS[name](spark, data).where("expansion_id = 'huge'")
+        assert bag(huge, "adj8", "adj3", "factor") == rows((None, "1.000", "2000.10"))
+    derived = JOBS["stratum_tag_adjustments"](spark, data)
+    assert bag(derived, "t8", "adj8", "adj3") == rows(*[(20_000, None, "1.000")] * 2)
+
+    merged = merges.stratum_adjustment_sync(spark, data, f"{tmp_path}/adjusted", STAMP)
+    assert bag(merged) == rows(("old", "huge", 8, "2.000", "keep"))
+    assert findings(spark, f"{tmp_path}/adjusted") == rows(
+        ("derived_too_large", "huge"), ("derived_too_large", "also-huge")
+    )
+    merges.factor_update(spark, data, f"{tmp_path}/expanded")
+    assert ("factor_too_low", "negative") in findings(spark, f"{tmp_path}/expanded")

@@ -1,6 +1,7 @@
 """What must hold for a whole run, beyond the rows it returns."""
 
 from collections import Counter
+from inspect import signature
 from pathlib import Path
 
 import pytest
@@ -12,10 +13,20 @@ from tagtally.plans import merges, run
 from tagtally.plans.phases import PHASES, ExpansionRun
 from tagtally.plans.run_sql import CHANGE_REPORT
 from tagtally.plans.stages_sql import SNOUT_COUNT_DIFF
+from tagtally.sources.files import UnfinishedOutputError
 from tagtally.sources.outputs import OutputInUseError, read_mark_history
 from tagtally.sources.schemas import UPDATED_COLUMNS
-from tagtally.sources.tables import Tables, UnfinishedOutputError
-from tests.support import assert_same_table, bag, files_under, fish, run_sql, stratum, write_tables
+from tagtally.sources.tables import Tables
+from tests.support import (
+    STAMP,
+    assert_same_table,
+    bag,
+    files_under,
+    fish,
+    run_sql,
+    stratum,
+    write_tables,
+)
 
 
 def state(spark, folder: str) -> dict[str, Counter]:
@@ -33,7 +44,7 @@ def side_outputs(spark, folder: str) -> list[Counter]:
 def finished(spark, unruly_dir, tmp_path_factory) -> str:
     output = str(tmp_path_factory.mktemp("run"))
     inputs = files_under(unruly_dir)
-    run.expansion_run(spark, unruly_dir, output)
+    run.expansion_run(spark, unruly_dir, output, STAMP)
     assert files_under(unruly_dir) == inputs
     return output
 
@@ -50,7 +61,8 @@ def test_a_run_equals_its_stages_one_after_another(spark, unruly_dir, finished,
         merges.factor_update,
         merges.snout_count_update,
     ):
-        stage(spark, folder, f"{tmp_path}/{stage.__name__}")
+        stamped = {"stamp": STAMP} if "stamp" in signature(stage).parameters else {}
+        stage(spark, folder, f"{tmp_path}/{stage.__name__}", **stamped)
         folder = f"{tmp_path}/{stage.__name__}"
     assert state(spark, folder) == state(spark, finished)
 
@@ -72,7 +84,7 @@ def test_ids_stay_unique(spark, finished):
 
 
 def test_a_second_run_changes_no_outcome(spark, sample_dir, tmp_path):
-    first = run.expansion_run(spark, sample_dir, str(tmp_path))
+    first = run.expansion_run(spark, sample_dir, str(tmp_path), STAMP)
     assert bag(run.expansion_run(spark, str(tmp_path))) == bag(first)
 
 
@@ -81,19 +93,19 @@ def test_a_run_survives_a_stop_after_every_phase_and_a_failed_write(
 ):
     output = str(tmp_path)
     for phase in PHASES[:-1]:
-        ExpansionRun(spark, unruly_dir, output).execute(stop_after=phase)
+        ExpansionRun(spark, unruly_dir, output, STAMP).execute(stop_after=phase)
     work = files_under(tmp_path / "work")
 
     failing = spark.range(4).select(F.assert_true(F.col("id") < 3, "disk gone").cast("int"))
     with monkeypatch.context() as patch, pytest.raises(Exception, match="disk gone"):
         patch.setattr(snapshots, "report_changes", lambda *ledgers: failing.toDF("value"))
-        run.expansion_run(spark, unruly_dir, output)
+        run.expansion_run(spark, unruly_dir, output, STAMP)
     assert not (tmp_path / "reports/changes").exists()
     assert not (tmp_path / "checked_mark_history").exists()
     with pytest.raises(UnfinishedOutputError):
         Tables(spark, output)["expansion"]
 
-    run.expansion_run(spark, unruly_dir, output)
+    run.expansion_run(spark, unruly_dir, output, STAMP)
     assert files_under(tmp_path / "work") == work
     assert state(spark, output) == state(spark, finished)
     assert side_outputs(spark, output) == side_outputs(spark, finished)
@@ -101,20 +113,20 @@ def test_a_run_survives_a_stop_after_every_phase_and_a_failed_write(
 
 def test_starting_a_finished_run_again_writes_nothing(spark, unruly_dir, finished):
     before = files_under(finished)
-    run.expansion_run(spark, unruly_dir, finished)
+    run.expansion_run(spark, unruly_dir, finished, STAMP)
     assert files_under(finished) == before
 
 
 def test_an_output_folder_belongs_to_one_run(spark, unruly_dir, sample_dir, finished):
     for data, output in ((sample_dir, finished), (unruly_dir, unruly_dir)):
         with pytest.raises(OutputInUseError):
-            run.expansion_run(spark, data, output)
+            run.expansion_run(spark, data, output, STAMP)
     with pytest.raises(OutputInUseError):
-        run.expansion_run_scoped(spark, unruly_dir, finished)
+        run.expansion_run_scoped(spark, unruly_dir, finished, stamp=STAMP)
 
 
 def test_a_dry_run_writes_its_plan_and_no_table(spark, unruly_dir, tmp_path):
-    for row in run.expansion_dry_run(spark, unruly_dir, str(tmp_path)).collect():
+    for row in run.expansion_dry_run(spark, unruly_dir, str(tmp_path), stamp=STAMP).collect():
         planned = bag(spark.read.parquet(f"{tmp_path}/reports/planned_{row.table_name}"), "action")
         expected = {("insert",): row.inserted, ("update",): row.updated, ("delete",): row.deleted}
         assert planned == Counter(expected)
@@ -143,7 +155,8 @@ def three_years(tmp_path_factory) -> str:
 
 
 def test_a_scoped_run_changes_only_its_strata_and_their_pools(spark, three_years, tmp_path):
-    outcome = run.expansion_run_scoped(spark, three_years, str(tmp_path), [Scope(2018, "45", "1")])
+    scopes = [Scope(2018, "45", "1")]
+    outcome = run.expansion_run_scoped(spark, three_years, str(tmp_path), scopes, STAMP)
     assert list(bag(outcome)) == [("a", None, "6.25", 4, 4, 100, "1.250", None, None)]
     before, after = state(spark, three_years), state(spark, str(tmp_path))
     for table in UPDATED_COLUMNS:
@@ -154,7 +167,8 @@ def test_a_scoped_run_changes_only_its_strata_and_their_pools(spark, three_years
 
 
 def test_unknown_codes_change_nothing(spark, three_years, tmp_path):
-    outcome = run.expansion_run_scoped(spark, three_years, str(tmp_path), [Scope(2018, "045", "1")])
+    scopes = [Scope(2018, "045", "1")]
+    outcome = run.expansion_run_scoped(spark, three_years, str(tmp_path), scopes, STAMP)
     assert outcome.isEmpty()
     assert state(spark, str(tmp_path)) == state(spark, three_years)
 

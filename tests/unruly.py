@@ -87,7 +87,7 @@ def unruly_tables(seed: int, strata: int = 400) -> dict[str, list]:
             for n in range(3 * len(units))
         ]
 
-    return {
+    tables = {
         "expansion": [make_stratum(name) for name in stratum_ids],
         "recovery_fish": [make_fish() for _ in range(strata * 6)],
         "expansion_result": [
@@ -106,3 +106,33 @@ def unruly_tables(seed: int, strata: int = 400) -> dict[str, list]:
         "expansion_adjustment": adjustments("a", stratum_ids),
         "pooled_adjustment": adjustments("b", pool_ids),
     }
+
+    def old_image() -> dict:
+        return {
+            "checked_mark_id": skewed([f"m{n}" for n in range(0, strata * 5, 7)]),
+            "checked_tag_id": pick([None, skewed(tag_ids)]),
+            "adipose_clip_status_code": pick([None, 1, 2]),
+            "fish_count": pick([None, -1, 3]),
+            "create_datetime": pick([None, *entry_times]),
+            "create_history_datetime": pick(entry_times),
+        }
+
+    def number(name: str | None) -> int | None:
+        return name and (-1 if name == "nowhere" else int(name[1:]))
+
+    return tables | {
+        "checked_mark_history": [old_image() for _ in range(strata * 3)],
+        "sport_expansion": [
+            row | {key: number(row[key]) for key in ("id", "pooled_expansion_id")}
+            for row in tables["expansion"]
+        ],
+        # Some counts are so large that their adjustments can't be stored.
+        "sport_result": [
+            (number(name), code, pick([count] * 15 + [123_456]))
+            for name, code, count in tables["expansion_result"]
+        ],
+        "sport_adjustment": [
+            (number(name), number(unit), *rest)
+            for name, unit, *rest in adjustments("c", stratum_ids)
+        ],
+    }
