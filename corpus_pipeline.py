@@ -17,7 +17,7 @@ from tagtally.llm.simhash import drop_near_duplicates
 from tagtally.llm.token_files import MANIFEST_FILE
 from tagtally.llm.toxicity.scoring import drop_toxic
 from tagtally.session import session_builder
-from tagtally.sources.files import Location, output_folder, write_parquet
+from tagtally.sources.files import Location, fingerprint, output_folder, write_parquet
 from tagtally.sources.outputs import claim_folder
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -69,8 +69,8 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     Without ``output_dir``, all goes to scratch space, which lasts until the application ends.
     """
     folder = output_folder(spark, output_dir)
-    inputs = (Location(spark, f"{sf_dir}/{name}.parquet") for name in INPUT_TABLES)
-    claim_folder(folder, {"job": "corpus", "inputs": [table.fingerprint() for table in inputs]})
+    inputs = fingerprint(spark, [f"{sf_dir}/{name}.parquet" for name in INPUT_TABLES])
+    claim_folder(folder, {"job": "corpus", "inputs": inputs})
 
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
