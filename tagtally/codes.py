@@ -20,6 +20,9 @@ SAMPLED_CATCH = 1
 VOLUNTARY_RETURNS = 2
 ADJUSTED_CATEGORIES = (SAMPLED_CATCH, VOLUNTARY_RETURNS)
 
+# The codes of the sport fisheries in which anglers hand in tags.
+AWARENESS_FISHERIES = ("42", "44", "45", "47", "49")
+
 # Result types: what came of looking for the tag in a recovered fish.
 DECODED = 1
 NO_TAG = 2

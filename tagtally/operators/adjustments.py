@@ -80,14 +80,15 @@ def derive(level: Level, totals: DataFrame) -> DataFrame:
 
 
 def merge_adjustments(
-    level: Level, stored: DataFrame, totals: DataFrame, stamp: RunStamp
+    level: Level, stored: DataFrame, totals: DataFrame, stamp: RunStamp | None
 ) -> DataFrame:
     """The ledger of a level's adjustment table.
 
     Only values above 1 are worth storing. Stored ones take the new value, or go if that is 1;
     values of 1 or less were entered by hand and stay. A unit without losses is cleared of all its
     rows, and an incomplete pool is cleared and written anew. A stratum without results is left
-    alone, and a new value too large to store inserts and updates nothing.
+    alone, and a new value too large to store inserts and updates nothing. Without a stamp,
+    inserted rows have no id yet.
     """
     pairing = (level.key, "result_type_code", ADJUSTMENT_COLUMNS)
     shared = (level.key, "result_type_code", "cause")
@@ -120,8 +121,9 @@ def merge_adjustments(
         targets_with_presence(stored.where("adjustment_qty IS NOT NULL"), targets, *pairing)
         .where(f"target > 1 AND ({vacant})")
         .selectExpr(*shared, "target AS adjustment_qty", "'insert' AS action")
-        .withColumn("id", stamp.new_id(level.key, "result_type_code"))
     )
+    if stamp:
+        inserted = inserted.withColumn("id", stamp.new_id(level.key, "result_type_code"))
     return merged.unionByName(inserted, allowMissingColumns=True)
 
 

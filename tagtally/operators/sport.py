@@ -1,13 +1,17 @@
 """Sport fisheries, where anglers hand in tags from the part of the catch that nobody sampled.
 
-Those tags are kept in voluntary strata. A sampled and a voluntary stratum are companions if they
-cover the same cell: one scope, place and period. A cell may hold any number of either kind, so
-companions are always totalled per cell and never paired one by one.
+Those tags are kept in voluntary strata. They are set against the unsampled catch of their whole
+scope, both to estimate awareness and to expand them, so that the sampled and the voluntary tags of
+a scope stand for its catch together, and once. Pooled strata take no awareness and are left alone.
+
+For adjustments, a sampled and a voluntary stratum are companions if they cover the same cell: one
+scope, place and period. A cell may hold any number of either kind, so companions are always
+totalled per cell and never paired one by one.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.codes import (
@@ -23,91 +27,90 @@ from tagtally.codes import (
 from tagtally.functions.coded import total_of
 from tagtally.functions.formulas import storable, with_adjustments, with_factor
 from tagtally.operators.adjustments import STRATUM, largest_stored
-from tagtally.operators.factors import HAS_CATCH_AND_SAMPLE, IS_SAMPLED
+from tagtally.operators.factors import (
+    EXPANDED_ALONE,
+    HAS_CATCH_AND_SAMPLE,
+    IS_SAMPLED,
+    own_inputs,
+    with_values,
+)
 from tagtally.operators.joins import join_code_list, join_parent
 from tagtally.operators.results import stratum_totals
+from tagtally.operators.snapshots import old_and_new_adjustments
 from tagtally.sources.files import materialize
 
+_IS_UNPOOLED = "pooled_expansion_id IS NULL"
 _IS_VOLUNTARY = f"category_code = {VOLUNTARY_RETURNS}"
-_IS_SAMPLED_WITH_CATCH = f"{IS_SAMPLED} AND {HAS_CATCH_AND_SAMPLE}"
-_UNSAMPLED = "greatest(catch_count - tag_checked_count, 0)"
+_UNSAMPLED = "CAST(greatest(catch_count - tag_checked_count, 0) AS decimal(19, 0))"
 _TAG_SUMS = ("voluntary_tags", "expected_tags")
 
+# New ids are counted off in this many interleaved series, each by a task of its own.
+_ID_SERIES = 1024
+
 
 def sport_strata(
-    strata: DataFrame, fishery_lut: DataFrame, fishery_codes: Sequence[str] | None = None
+    strata: DataFrame, fishery_lut: DataFrame, fishery_codes: Sequence[str]
 ) -> DataFrame:
-    """The sampled and voluntary strata of sport fisheries, each with its ``cell``.
+    """The sampled and voluntary strata of these fisheries, each with its ``cell``.
 
-    Without ``fishery_codes``, sport fisheries are those whose description has the word "sport".
     Places match regardless of case and padding. A stratum without a place or period has no cell.
     """
-    if fishery_codes is None:
-        is_sport = F.col("description").rlike(r"(?i)\bsport\b")
-    else:
-        is_sport = F.col("code").isin(list(fishery_codes))
-    fisheries = fishery_lut.where(is_sport).selectExpr("id AS fishery_id")
+    fisheries = fishery_lut.where(F.col("code").isin(list(fishery_codes)))
     place = "upper(trim(expansion_location_code))"
     cell = f"""if(
         {place} <> '' AND time_period_type_code IS NOT NULL AND time_period_number IS NOT NULL,
         struct({", ".join(SCOPE)}, {place} AS place, time_period_type_code, time_period_number),
         NULL)"""
     adjusted = strata.where(f"category_code IN {ADJUSTED_CATEGORIES}")
-    return join_code_list(adjusted, fisheries, "fishery_id", "left_semi").selectExpr(
-        "*", f"{cell} AS cell"
-    )
+    ids = fisheries.selectExpr("id AS fishery_id")
+    return join_code_list(adjusted, ids, "fishery_id", "left_semi").withColumn("cell", F.expr(cell))
 
 
 def estimate_awareness(sport: DataFrame, results: DataFrame, least_expected: float) -> DataFrame:
-    """Each stratum's awareness: tags handed in, over tags expected in the unsampled catch.
+    """Each unpooled stratum's awareness: tags handed in, over tags expected in the unsampled catch.
 
-    A sampled stratum expects its own rate of tagged fish in the rest of its catch. The ratio is
-    taken over the narrowest ``basis`` that has a voluntary stratum and expects ``least_expected``
-    tags or more: the 'cell', the 'scope', or the 'fishery' and species over all years. It is
-    capped at 1, and null without a basis. The wider bases assume that no tags were handed in
-    where there is no voluntary stratum, but leave out scopes that have none at all.
+    A sampled stratum expects its own rate of tagged fish in the rest of its catch. The ``basis`` of
+    the ratio is the 'scope' if that expects ``least_expected`` tags or more, else the 'fishery' and
+    species over all scopes that have both kinds of strata. The ratio is a share, so at most 1. It
+    is null without a basis, and in a scope without a voluntary stratum: there no tag makes up for
+    the lower factors that awareness brings.
     """
 
     def if_enough(basis: str) -> Column:
         enough = f"expected_tags > 0 AND expected_tags >= {least_expected}"
-        sums = f"struct('{basis}' AS basis, voluntary_tags, expected_tags)"
-        return F.expr(f"if({enough} AND voluntary_tags IS NOT NULL, {sums}, NULL) AS by_{basis}")
-
-    evidence = materialize(_tag_evidence(sport, results))
-    per_scope = materialize(_tag_sums(evidence, "scope", "fishery"))
-    per_fishery = _tag_sums(per_scope.dropna(), "fishery").select("fishery", if_enough("fishery"))
-    wider = join_parent(per_scope, per_fishery, "fishery", "left").select(
-        "scope", if_enough("scope"), "by_fishery"
+        return F.expr(f"if({enough}, struct('{basis}' AS basis, {', '.join(_TAG_SUMS)}), NULL)")
+
+    unpooled, fishery = sport.where(_IS_UNPOOLED), ["fishery_id", "species_id"]
+    per_scope = _tag_sums(_tag_evidence(unpooled, results), *SCOPE)
+    per_scope = materialize(per_scope.where("voluntary_tags IS NOT NULL"))
+    per_fishery = _tag_sums(per_scope.dropna(), *fishery).select(
+        *fishery, if_enough("fishery").alias("wider")
+    )
+    best = join_parent(per_scope, per_fishery, fishery, "left").select(
+        *SCOPE, F.coalesce(if_enough("scope"), "wider").alias("best")
     )
-    per_cell = _tag_sums(evidence, "cell").select("cell", if_enough("cell"))
-    estimates = join_parent(evidence.drop(*_TAG_SUMS), materialize(wider), "scope")
-    estimates = join_parent(estimates, per_cell.dropna(), "cell", "left", scan=evidence)
-    return estimates.withColumn("best", F.coalesce("by_cell", "by_scope", "by_fishery")).selectExpr(
+    strata = unpooled.select("expansion_id", *SCOPE, "category_code", "awareness_qty")
+    return join_parent(strata, materialize(best), SCOPE, "left").selectExpr(
         "expansion_id",
-        "scope.*",
+        *SCOPE,
         "category_code",
         "best.*",
         """CAST(least(best.voluntary_tags, best.expected_tags) / best.expected_tags
            AS decimal(4, 3)) AS awareness_qty""",
-        "stored_awareness_qty",
+        "awareness_qty AS stored_awareness_qty",
     )
 
 
-def _tag_evidence(sport: DataFrame, results: DataFrame) -> DataFrame:
+def _tag_evidence(unpooled: DataFrame, results: DataFrame) -> DataFrame:
     """Per stratum, the tags that were handed in, or those expected in its unsampled catch."""
     # In whole thousandths of a fish, so that the order of addition can't tip a threshold.
     tagged = f"bigint(adj8 * 1000) * greatest({total_of((TAG_LOST, *TAG_EXTRACTED))}, 0)"
-    expected = f"{tagged} * CAST({_UNSAMPLED} AS decimal(19, 0)) div tag_checked_count"
-    carried = ("cell", *SCOPE, "catch_count", "tag_checked_count", "awareness_qty")
-    return with_adjustments(stratum_totals(sport, results, *carried)).selectExpr(
-        "expansion_id",
-        "category_code",
-        "awareness_qty AS stored_awareness_qty",
-        "cell",
-        f"struct({', '.join(SCOPE)}) AS scope",
-        "struct(fishery_id, species_id) AS fishery",
+    expected = f"{tagged} * {_UNSAMPLED} div tag_checked_count"
+    carried = (*SCOPE, "catch_count", "tag_checked_count", "pooled_data_indicator")
+    return with_adjustments(stratum_totals(unpooled, results, *carried)).selectExpr(
+        *SCOPE,
         f"if({_IS_VOLUNTARY}, {tagged}, NULL) * 0.001 AS voluntary_tags",
-        f"if({_IS_SAMPLED_WITH_CATCH}, {expected}, NULL) * 0.001 AS expected_tags",
+        f"if({EXPANDED_ALONE}, {expected}, NULL) * 0.001 AS expected_tags",
     )
 
 
@@ -117,47 +120,43 @@ def _tag_sums(evidence: DataFrame, *keys: str) -> DataFrame:
 
 
 def with_awareness(expansion: DataFrame, estimates: DataFrame) -> DataFrame:
-    """``expansion`` with the estimated awareness, except on pooled strata, which take none."""
-    estimated = estimates.selectExpr("expansion_id AS id", "awareness_qty AS estimate").dropna()
-    awareness = "coalesce(if(pooled_expansion_id IS NULL, estimate, NULL), awareness_qty)"
-    return (
-        expansion.join(estimated, "id", "left")
-        .withColumn("awareness_qty", F.expr(awareness))
-        .drop("estimate")
-    )
+    """``expansion`` with the estimated awareness. Without an estimate, the stored one stays."""
+    estimated = estimates.selectExpr("expansion_id AS id", "awareness_qty").dropna()
+    return with_values(expansion, estimated)
 
 
 def totals_with_companions(sport: DataFrame, results: DataFrame) -> DataFrame:
-    """``stratum_totals`` of unpooled strata with awareness, their companions' results included.
+    """``stratum_totals`` of the unpooled strata. Those with awareness add their companions'.
 
     With awareness, sampled and voluntary tags are expanded together, so losses among both count.
     """
     counts = list(TYPE_COLUMNS.values())
     totals = materialize(stratum_totals(sport, results, "cell", "awareness_qty"))
     other_kind = f"if({IS_SAMPLED}, {VOLUNTARY_RETURNS}, {SAMPLED_CATCH}) AS category_code"
-    companions = (
-        totals.where("cell IS NOT NULL")
-        .groupBy("cell", F.expr(other_kind))
-        .agg(
-            F.expr("count(*) AS companions"),
-            F.expr("bool_or(has_results) AS companion_results"),
-            *(F.expr(f"sum({name}) AS companion_{name}") for name in counts),
-        )
+    sums = F.struct(
+        F.expr("count(*) AS strata"),
+        F.expr("bool_or(has_results) AS has_results"),
+        *(F.expr(f"sum({name}) AS {name}") for name in counts),
     )
-    aware = totals.where("awareness_qty > 0 AND pooled_expansion_id IS NULL")
-    return join_parent(aware, companions, ["cell", "category_code"], "left").selectExpr(
-        "expansion_id",
-        "pooled_expansion_id",
-        "category_code",
-        "awareness_qty",
-        "has_results OR companion_results IS TRUE AS has_results",
-        "coalesce(companions, 0) AS companions",
-        *(f"{name} + coalesce(companion_{name}, 0) AS {name}" for name in counts),
+    cells = totals.where("cell IS NOT NULL").groupBy("cell", F.expr(other_kind))
+    companions = cells.agg(sums.alias("others"))
+    return (
+        join_parent(totals.where(_IS_UNPOOLED), companions, ["cell", "category_code"], "left")
+        .withColumn("others", F.expr("if(awareness_qty > 0, others, NULL)"))
+        .selectExpr(
+            "expansion_id",
+            "pooled_expansion_id",
+            "category_code",
+            "awareness_qty",
+            "has_results OR others.has_results IS TRUE AS has_results",
+            "coalesce(others.strata, 0) AS companions",
+            *(f"{name} + coalesce(others.{name}, 0) AS {name}" for name in counts),
+        )
     )
 
 
 def beside_stored(totals: DataFrame, stored: DataFrame) -> DataFrame:
-    """The adjustments that such totals give, beside the stored ones."""
+    """The adjustments that such totals give, null where too large, beside the stored ones."""
     largest = largest_stored(STRATUM, stored).withColumnsRenamed(
         {name: f"stored_{name}" for name in ADJUSTMENT_COLUMNS.values()}
     )
@@ -166,43 +165,45 @@ def beside_stored(totals: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> DataFrame:
-    """The ``factor`` of voluntary strata, and of unpooled sampled ones that have no catch.
+    """The ``factor`` of unpooled strata that are voluntary, or sampled but without a catch.
 
     The ``basis`` is the first that applies:
 
-    - 'companion': a voluntary stratum whose companions have a catch, a sample and awareness is
-      expanded by the usual formula from theirs;
-    - 'covered': if they have no awareness, their own factors already stand for the whole catch,
+    - 'scope': sampled strata with awareness leave a part of their catch to the voluntary tags of
+      their scope, which stand for just that. The factor is the mean of those strata's own, weighted
+      by how much of each one's catch anglers report on;
+    - 'covered': if the scope's sampled strata have no awareness, they stand for all of its catch,
       and the factor is 0 so that no fish is estimated twice;
-    - 'awareness': a voluntary stratum with its own awareness a stands for 1 / a times its tags,
-      which is what the formula gives for a catch of which nothing is sampled;
+    - 'awareness': in a scope where nothing is sampled, a voluntary stratum with awareness a stands
+      for 1 / a times its tags;
     - 'observed': nothing tells what share of the tags was seen, so a recovery stands only for
       itself and its share of the lost tags, as if all of the catch were sampled.
     """
-    companions = (
-        sport.where(f"{_IS_SAMPLED_WITH_CATCH} AND cell IS NOT NULL")
-        .groupBy("cell")
+    # Both sums are in whole millionths of a fish, so the order of addition can't change a factor.
+    reported = f"CAST({_UNSAMPLED} * awareness_qty * 1000 AS decimal(19, 0))"
+    left = f"1000000 * {reported} * catch_count div (1000 * tag_checked_count + {reported})"
+    is_aware = f"{_IS_UNPOOLED} AND {EXPANDED_ALONE} AND awareness_qty > 0"
+    sampled = (
+        sport.where(f"{IS_SAMPLED} AND (pooled_data_indicator OR {HAS_CATCH_AND_SAMPLE})")
+        .groupBy(*SCOPE)
         .agg(
-            F.expr("sum(catch_count) AS cell_catch"),
-            F.expr("sum(tag_checked_count) AS cell_sample"),
-            F.expr(
-                f"CAST(try_divide(sum({_UNSAMPLED} * awareness_qty), sum({_UNSAMPLED}))"
-                " AS decimal(4, 3)) AS cell_awareness"
-            ),
+            F.expr(f"sum(if({is_aware}, {left}, 0)) AS left_catch"),
+            F.expr(f"sum(if({is_aware}, bigint(1000 * {reported}), 0)) AS reported_catch"),
         )
         .withColumn("category_code", F.lit(VOLUNTARY_RETURNS))
     )
-    lacking = sport.where(
-        f"{_IS_VOLUNTARY} OR (coalesce(catch_count, 0) <= 0 AND pooled_data_indicator IS NOT TRUE)"
-    ).select("expansion_id", "cell", "category_code", "awareness_qty", "expansion_factor_qty")
+    lacks_catch = "coalesce(catch_count, 0) <= 0 AND pooled_data_indicator IS NOT TRUE"
+    lacking = sport.where(f"{_IS_UNPOOLED} AND ({_IS_VOLUNTARY} OR {lacks_catch})").select(
+        "expansion_id", *SCOPE, "category_code", "awareness_qty", "expansion_factor_qty"
+    )
     basis = F.expr(f"""CASE
-        WHEN cell_awareness > 0 THEN 'companion'
-        WHEN cell_catch IS NOT NULL THEN 'covered'
+        WHEN reported_catch > 0 THEN 'scope'
+        WHEN reported_catch = 0 THEN 'covered'
         WHEN {_IS_VOLUNTARY} AND awareness_qty > 0 THEN 'awareness'
         ELSE 'observed'
     END""")
     inputs = (
-        join_parent(lacking, companions, ["cell", "category_code"], "left")
+        join_parent(lacking, sampled, [*SCOPE, "category_code"], "left")
         .join(largest_stored(STRATUM, stored_adjustments, null_as="1"), "expansion_id", "left")
         .withColumn("basis", basis)
         .selectExpr(
@@ -210,12 +211,63 @@ def factors_without_catch(sport: DataFrame, stored_adjustments: DataFrame) -> Da
             "category_code",
             "basis",
             "expansion_factor_qty AS old_factor",
-            "CASE basis WHEN 'companion' THEN cell_catch WHEN 'covered' THEN 0 ELSE 1 END AS catch",
-            "CASE basis WHEN 'companion' THEN cell_sample WHEN 'awareness' THEN 0 ELSE 1 END"
+            "coalesce(left_catch, 1) AS catch",
+            "CASE basis WHEN 'scope' THEN reported_catch WHEN 'awareness' THEN 0 ELSE 1 END"
             " AS sample",
-            "if(basis = 'companion', cell_awareness, if(basis = 'awareness', awareness_qty, 0))"
-            " AS awareness_qty",
+            "if(basis = 'awareness', awareness_qty, 0) AS awareness_qty",
             *(f"coalesce({name}, 1.000) AS {name}" for name in ADJUSTMENT_COLUMNS.values()),
         )
     )
     return with_factor(inputs, "catch", "sample").drop("catch", "sample", "awareness_qty")
+
+
+def unpooled_factors(sport: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """The ``id``, ``awareness_qty`` and new ``expansion_factor_qty`` of every unpooled stratum."""
+    unpooled, columns = sport.where(_IS_UNPOOLED), ("expansion_id", "factor", "true AS computed")
+    with_catch = with_factor(own_inputs(unpooled, adjustments)).selectExpr(*columns)
+    without_catch = factors_without_catch(sport, adjustments).selectExpr(*columns)
+    return unpooled.join(with_catch.union(without_catch), "expansion_id", "left").selectExpr(
+        "expansion_id AS id",
+        "awareness_qty",
+        "if(computed, factor, expansion_factor_qty) AS expansion_factor_qty",
+    )
+
+
+def outcomes(expansion: DataFrame, adjustments: DataFrame) -> DataFrame:
+    """Every stratum's awareness, factor and largest stored adjustments."""
+    figures = expansion.selectExpr(
+        "id AS expansion_id", "category_code", "awareness_qty", "expansion_factor_qty"
+    )
+    return figures.join(largest_stored(STRATUM, adjustments), "expansion_id", "left")
+
+
+def number_inserts(ledger: DataFrame, last_id: int) -> DataFrame:
+    """Give the inserted rows of an adjustment ledger numbers above ``last_id`` for ids."""
+    key = ("expansion_id", "result_type_code")
+    series = F.pmod(F.xxhash64(*key), F.lit(_ID_SERIES))
+    rank = F.row_number().over(Window.partitionBy(series).orderBy(*key)).cast("long")
+    inserted = ledger.where("action = 'insert'")
+    numbered = inserted.withColumn("id", (rank - 1) * _ID_SERIES + series + (last_id + 1))
+    return ledger.where("action <> 'insert'").unionByName(numbered)
+
+
+def report_changes(before: DataFrame, after: DataFrame, adjustment_ledger: DataFrame) -> DataFrame:
+    """The strata whose awareness, factor or adjustments change, with old values beside new."""
+
+    def figures(rows: DataFrame, age: str, *others: str) -> DataFrame:
+        renamed = (f"awareness_qty AS {age}_awareness", f"expansion_factor_qty AS {age}_factor")
+        return rows.selectExpr("id AS expansion_id", *others, *renamed)
+
+    compared = ["awareness", "factor", *ADJUSTMENT_COLUMNS.values()]
+    return (
+        figures(before, "old", *SCOPE, "category_code")
+        .join(figures(after, "new"), "expansion_id")
+        .join(old_and_new_adjustments(adjustment_ledger), "expansion_id", "left")
+        .where(" OR ".join(f"old_{name} IS DISTINCT FROM new_{name}" for name in compared))
+        .select(
+            "expansion_id",
+            *SCOPE,
+            "category_code",
+            *(f"{age}_{name}" for name in compared for age in ("old", "new")),
+        )
+    )

@@ -1,29 +1,88 @@
 """Jobs for sport fisheries with voluntary tag returns.
 
 They are not part of a run: their results rest on assumptions about anglers that a biologist
-should review first. Each writes its report and the next state of one table. To apply them after
-a run, chain ``awareness_factors``, ``companion_sport_adjustments``, ``merges.factor_update`` and
-``voluntary_sport_factors``. ``fishery_codes`` overrides which fisheries count as sport.
+should review first. To apply them after a run, chain ``awareness_factors``,
+``companion_sport_adjustments``, ``merges.factor_update`` and ``voluntary_sport_factors``; each
+writes its report and the next state of one table. Where sport strata are kept in tables of their
+own, ``sport_run`` does all of that at once.
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tagtally.functions.stamps import PREVIEW_STAMP, RunStamp
-from tagtally.operators import factors, sport
+from tagtally.codes import AWARENESS_FISHERIES
+from tagtally.functions.stamps import RunStamp, stamp_for
+from tagtally.operators import findings, sport
 from tagtally.operators.adjustments import STRATUM, merge_adjustments
-from tagtally.operators.ledgers import next_state
+from tagtally.operators.factors import with_values
+from tagtally.operators.ledgers import remaining
+from tagtally.plans.publishing import publish_table
+from tagtally.session import concurrently
 from tagtally.sources.outputs import JobOutput
-from tagtally.sources.tables import Tables
+from tagtally.sources.schemas import SPORT_SCHEMAS
+from tagtally.sources.tables import Tables, as_strata
+
+LEAST_EXPECTED_TAGS = 10.0
+
+
+def sport_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    fishery_codes: Sequence[str] = AWARENESS_FISHERIES,
+    least_expected: float = LEAST_EXPECTED_TAGS,
+) -> DataFrame:
+    """Set awareness, adjustments and factors in the sport tables, and show each stratum's outcome.
+
+    Only unpooled strata of the given fisheries change. ``output_dir`` receives the next state of
+    ``sport_expansion`` and ``sport_adjustment``, and the reports ``awareness``, ``changes`` and
+    ``findings``. A second run on that output changes nothing.
+    """
+    tables, reads = Tables(spark, data_dir), [*SPORT_SCHEMAS, "fishery_lut"]
+    output = JobOutput(
+        tables, output_dir, reads, "sport_run", fisheries=fishery_codes, least=least_expected
+    )
+    expansion, results, stored, fishery_lut = (tables[name] for name in reads)
+
+    def of_sport(rows: DataFrame) -> DataFrame:
+        return sport.sport_strata(as_strata(rows), fishery_lut, fishery_codes)
+
+    def merge() -> DataFrame:
+        last_id = stored.agg(F.max("id")).first()[0] or 0
+        return sport.number_inserts(merge_adjustments(STRATUM, stored, totals, None), last_id)
+
+    estimates = output.report(
+        "awareness", lambda: sport.estimate_awareness(of_sport(expansion), results, least_expected)
+    )
+    aware = output.step("strata", lambda: of_sport(sport.with_awareness(expansion, estimates)))
+    totals = output.step("totals", lambda: sport.totals_with_companions(aware, results))
+    ledger = output.step("ledger", merge)
+    adjustments = remaining(ledger).select(*stored.columns)
+    updated = output.step("factors", lambda: sport.unpooled_factors(aware, adjustments))
+    final, *_ = concurrently(
+        spark,
+        partial(output.table, "sport_expansion", lambda: with_values(expansion, updated)),
+        partial(output.table, "sport_adjustment", lambda: adjustments),
+        partial(output.report, "changes", lambda: sport.report_changes(expansion, updated, ledger)),
+        partial(
+            output.findings,
+            "stratum_adjustments",
+            lambda: findings.of_adjustments(STRATUM, totals, adjustments),
+        ),
+    )
+    output.finish()
+    return sport.outcomes(final, adjustments)
 
 
 def awareness_factors(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    fishery_codes: Sequence[str] | None = None,
-    least_expected: float = 10.0,
+    fishery_codes: Sequence[str] = AWARENESS_FISHERIES,
+    least_expected: float = LEAST_EXPECTED_TAGS,
 ) -> DataFrame:
     """Estimate the share of tagged fish in the unsampled sport catch that anglers hand in."""
     tables = Tables(spark, data_dir)
@@ -36,7 +95,7 @@ def awareness_factors(
         "awareness",
         lambda: sport.estimate_awareness(strata, tables["expansion_result"], least_expected),
     )
-    output.table("expansion", lambda: sport.with_awareness(tables["expansion"], estimates))
+    publish_table(output, "expansion", sport.with_awareness(tables["expansion"], estimates))
     output.finish()
     return estimates
 
@@ -45,22 +104,22 @@ def companion_sport_adjustments(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    fishery_codes: Sequence[str] | None = None,
-    stamp: RunStamp = PREVIEW_STAMP,
+    fishery_codes: Sequence[str] = AWARENESS_FISHERIES,
+    stamp: RunStamp | None = None,
 ) -> DataFrame:
     """Derive adjustments for sport strata with awareness from sampled and voluntary tags alike."""
-    tables = Tables(spark, data_dir)
+    tables, stamp = Tables(spark, data_dir), stamp_for(stamp, output_dir)
     reads = ["expansion", "expansion_result", "fishery_lut", STRATUM.table]
     output = JobOutput(
         tables, output_dir, reads, "sport_adjustments", fisheries=fishery_codes, stamp=stamp
     )
     strata = sport.sport_strata(tables.strata, tables["fishery_lut"], fishery_codes)
     stored, results = tables[STRATUM.table], tables["expansion_result"]
-    totals = output.step("totals", lambda: sport.totals_with_companions(strata, results))
-    output.table(
-        STRATUM.table,
-        lambda: next_state(merge_adjustments(STRATUM, stored, totals, stamp), STRATUM.table),
+    totals = output.step(
+        "totals", lambda: sport.totals_with_companions(strata, results).where("awareness_qty > 0")
     )
+    ledger = merge_adjustments(STRATUM, stored, totals, stamp)
+    publish_table(output, STRATUM.table, remaining(ledger))
     report = output.report("sport_adjustments", lambda: sport.beside_stored(totals, stored))
     output.finish()
     return report
@@ -70,7 +129,7 @@ def voluntary_sport_factors(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    fishery_codes: Sequence[str] | None = None,
+    fishery_codes: Sequence[str] = AWARENESS_FISHERIES,
 ) -> DataFrame:
     """Set the factors of the sport strata that a run can't expand because they have no catch."""
     tables = Tables(spark, data_dir)
@@ -80,7 +139,7 @@ def voluntary_sport_factors(
     computed = output.report(
         "sport_factors", lambda: sport.factors_without_catch(strata, tables[STRATUM.table])
     )
-    ledger = factors.merge_factors(factors.untouched_strata(tables["expansion"]), computed)
-    output.table("expansion", lambda: next_state(ledger, "expansion"))
+    factors = computed.selectExpr("expansion_id AS id", "factor AS expansion_factor_qty")
+    publish_table(output, "expansion", with_values(tables["expansion"], factors))
     output.finish()
     return computed

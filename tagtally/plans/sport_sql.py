@@ -1,4 +1,4 @@
-"""The results of ``sport`` in DuckDB SQL, pairing companions directly."""
+"""The results of ``sport`` in DuckDB SQL, pairing strata directly."""
 
 from tagtally.functions.formulas_sql import (
     ADJUSTMENTS,
@@ -8,39 +8,41 @@ from tagtally.functions.formulas_sql import (
     largest_three,
     storable,
 )
+from tagtally.plans.merges_sql import stratum_adjustment_sync_from
 
 _SPORT = f"""
 WITH sport AS (
     SELECT e.*, nullif(upper(trim(expansion_location_code, ' ')), '') AS place,
+           category_code = 1 AND pooled_expansion_id IS NULL AND NOT pooled_data_indicator
+               AND catch_count > 0 AND tag_checked_count > 0 AS alone,
            {by_type("recovery_count")}
     FROM expansion e LEFT JOIN expansion_result r ON r.expansion_id = e.id
-    WHERE category_code IN (1, 2) AND fishery_id IN (
-        SELECT id FROM fishery_lut WHERE regexp_matches(description, '\\bsport\\b', 'i'))
+    WHERE category_code IN (1, 2)
+      AND fishery_id IN (SELECT id FROM fishery_lut WHERE code IN ('42', '44', '45', '47', '49'))
     GROUP BY ALL
 )"""
 
 _SAME_FISHERY = "o.fishery_id = s.fishery_id AND o.species_id = s.species_id"
 _SAME_SCOPE = f"{_SAME_FISHERY} AND o.run_year = s.run_year"
-_SAME_CELL = f"""{_SAME_SCOPE} AND o.place = s.place AND o.time_period_number = s.time_period_number
+_COMPANIONS = f"""{_SAME_SCOPE} AND o.place = s.place AND o.category_code <> s.category_code
+    AND o.time_period_number = s.time_period_number
     AND o.time_period_type_code = s.time_period_type_code"""
 
 
-def _evidence(basis: str, source: str, same: str) -> str:
+def _evidence(basis: str, same: str) -> str:
     return f"""(
         SELECT struct_pack(basis := '{basis}', handed_in := sum(o.handed_in),
                            expected := sum(o.expected))
-        FROM {source} o WHERE {same}
-        HAVING sum(o.handed_in) IS NOT NULL AND sum(o.expected) >= 10)"""
+        FROM scopes o WHERE {same} HAVING sum(o.expected) >= 10)"""
 
 
 AWARENESS_FACTORS = f"""
 {_SPORT}, tags AS (
     SELECT *, (adj8 * 1000)::BIGINT * greatest(t1 + t3 + t4 + t7 + t9, 0) AS tagged,
            if(category_code = 2, tagged, NULL) * 0.001 AS handed_in,
-           if(category_code = 1 AND catch_count > 0 AND tag_checked_count > 0,
-              tagged * greatest(catch_count - tag_checked_count, 0) // tag_checked_count,
+           if(alone, tagged * greatest(catch_count - tag_checked_count, 0) // tag_checked_count,
               NULL) * 0.001 AS expected
-    FROM (SELECT *, {ADJUSTMENTS} FROM sport)
+    FROM (SELECT *, {ADJUSTMENTS} FROM sport WHERE pooled_expansion_id IS NULL)
 ), scopes AS (
     SELECT run_year, fishery_id, species_id, sum(handed_in) AS handed_in, sum(expected) AS expected
     FROM tags GROUP BY ALL HAVING count(handed_in) > 0 AND count(expected) > 0
@@ -52,10 +54,9 @@ SELECT id AS expansion_id, run_year, fishery_id, species_id, category_code, best
         // (2000 * expected_tags)::BIGINT * 0.001)::DECIMAL(4, 3) AS awareness_qty,
        s.awareness_qty AS stored_awareness_qty
 FROM (
-    SELECT *, coalesce(
-        {_evidence("cell", "tags", _SAME_CELL)},
-        {_evidence("scope", "tags", _SAME_SCOPE)},
-        {_evidence("fishery", "scopes", _SAME_FISHERY)}) AS best
+    SELECT *, if(EXISTS (FROM tags o WHERE {_SAME_SCOPE} AND o.category_code = 2),
+        coalesce({_evidence("scope", _SAME_SCOPE)}, {_evidence("fishery", _SAME_FISHERY)}),
+        NULL) AS best
     FROM tags s) s
 """
 
@@ -68,7 +69,7 @@ SELECT *, {ADJUSTMENTS},
 FROM (
     SELECT s.id AS expansion_id, s.category_code, s.awareness_qty, count(o.id) AS companions,
            {_COMBINED}
-    FROM sport s LEFT JOIN sport o ON {_SAME_CELL} AND o.category_code <> s.category_code
+    FROM sport s LEFT JOIN sport o ON {_COMPANIONS}
     WHERE s.awareness_qty > 0 AND s.pooled_expansion_id IS NULL
     GROUP BY s.id, s.category_code, s.awareness_qty, s.t1, s.t2, s.t3, s.t4, s.t7, s.t8, s.t9) c
 """)
@@ -76,26 +77,57 @@ FROM (
 VOLUNTARY_SPORT_FACTORS = f"""
 {_SPORT}, paired AS (
     SELECT s.id, s.category_code, s.awareness_qty, s.expansion_factor_qty,
-           sum(o.catch_count) AS caught, sum(o.tag_checked_count) AS checked,
-           ((2 * sum(rest * (o.awareness_qty * 1000)::BIGINT) + sum(rest))
-            // nullif(2 * sum(rest), 0))::BIGINT * 0.001 AS shared
+           sum(1000 * share) AS reported,
+           sum(if(share > 0, 1000000 * share * o.catch_count
+                             // (1000 * o.tag_checked_count + share), 0)) AS rest
     FROM sport s LEFT JOIN (
-        SELECT *, greatest(catch_count - tag_checked_count, 0) AS rest FROM sport
-        WHERE category_code = 1 AND catch_count > 0 AND tag_checked_count > 0
-    ) o ON {_SAME_CELL} AND o.category_code <> s.category_code
-    WHERE s.category_code = 2
-       OR (coalesce(s.catch_count, 0) <= 0 AND s.pooled_data_indicator IS NOT TRUE)
+        SELECT *, if(alone AND awareness_qty > 0, (awareness_qty * 1000)::HUGEINT, 0)
+                  * greatest(catch_count - tag_checked_count, 0) AS share
+        FROM sport WHERE category_code = 1
+         AND (pooled_data_indicator OR (catch_count > 0 AND tag_checked_count > 0))
+    ) o ON {_SAME_SCOPE} AND o.category_code <> s.category_code
+    WHERE s.pooled_expansion_id IS NULL AND (s.category_code = 2
+       OR (coalesce(s.catch_count, 0) <= 0 AND s.pooled_data_indicator IS NOT TRUE))
     GROUP BY ALL
 )
 SELECT id AS expansion_id, category_code,
-       CASE WHEN shared > 0 THEN 'companion' WHEN caught IS NOT NULL THEN 'covered'
+       CASE WHEN reported > 0 THEN 'scope' WHEN reported = 0 THEN 'covered'
             WHEN category_code = 2 AND awareness_qty > 0 THEN 'awareness' ELSE 'observed'
        END AS basis,
        expansion_factor_qty AS old_factor, adj8, adj3, adj4,
-       CASE basis WHEN 'companion' THEN {factor("caught", "checked", "shared")}
+       CASE basis WHEN 'scope' THEN {factor("rest", "reported", "0")}
                   WHEN 'awareness' THEN {factor("1", "0")}
                   WHEN 'observed' THEN {factor("1", "1")} ELSE 0.00 END AS factor
 FROM (
     SELECT *, {largest_three("expansion_adjustment", "expansion_id", "p.id", null_as="1")}
     FROM paired p)
 """
+
+# Each stage sees what the last one left under the names of the main tables.
+SPORT_RUN = f"""
+WITH expansion_result AS (FROM sport_result),
+estimates AS MATERIALIZED (WITH expansion AS (FROM sport_expansion) FROM ({AWARENESS_FACTORS})),
+expansion AS MATERIALIZED (
+    SELECT e.* REPLACE (coalesce(a.awareness_qty, e.awareness_qty) AS awareness_qty)
+    FROM sport_expansion e LEFT JOIN estimates a ON a.expansion_id = e.id),
+worked AS MATERIALIZED ({_SPORT} FROM sport),
+shared_results AS MATERIALIZED (
+    FROM sport_result WHERE expansion_id IN (SELECT id FROM worked)
+    UNION ALL
+    SELECT s.id, result_type_code, recovery_count
+    FROM worked s JOIN worked o ON {_COMPANIONS} JOIN sport_result r ON r.expansion_id = o.id
+    WHERE s.awareness_qty > 0),
+merged AS MATERIALIZED (
+    WITH expansion_adjustment AS (FROM sport_adjustment)
+    FROM ({stratum_adjustment_sync_from("shared_results")})),
+voluntary AS (WITH expansion_adjustment AS (FROM merged) FROM ({VOLUNTARY_SPORT_FACTORS})),
+factors AS (
+    SELECT id, {factor("catch_count", "tag_checked_count")} AS factor
+    FROM (SELECT *, {largest_three("merged", "expansion_id", "w.id", null_as="1")}
+          FROM worked w WHERE alone)
+    UNION ALL SELECT expansion_id, factor FROM voluntary)
+SELECT e.id AS expansion_id, category_code, awareness_qty,
+       if(f.id IS NULL, expansion_factor_qty, factor) AS expansion_factor_qty,
+       {largest_three("merged", "expansion_id", "e.id")}
+FROM expansion e LEFT JOIN factors f ON f.id = e.id
+"""

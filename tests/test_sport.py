@@ -1,8 +1,10 @@
-"""The sport fishery jobs, on cells small enough to work out by hand."""
+"""The sport fishery jobs, on scopes small enough to work out by hand."""
 
-from tagtally.plans import sport
+import pytest
+
+from tagtally.plans import merges, sport
 from tagtally.sources.tables import Tables
-from tests.support import bag, rows, stratum, write_tables
+from tests.support import STAMP, bag, files_under, rows, stratum, write_tables
 
 
 def voluntary(name: str, **columns) -> dict:
@@ -14,11 +16,12 @@ def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tm
         tmp_path / "in",
         expansion=[
             stratum("sampled"),
-            voluntary("handed-in", expansion_location_code=" dock"),
-            stratum("thin", time_period_number=2),
-            voluntary("thin-returns", time_period_number=2),
-            stratum("other-year", "pool", run_year=2019),
-            stratum("other-species", species_id="coho"),
+            voluntary("handed-in", time_period_number=2),
+            stratum("pooled", "pool"),
+            stratum("thin", run_year=2019),
+            voluntary("thin-returns", run_year=2019),
+            stratum("no-returns", run_year=2020),
+            voluntary("other-species", species_id="coho"),
             stratum("troll", fishery_id="strait", awareness_qty="0.900"),
         ],
         expansion_result=[
@@ -27,18 +30,19 @@ def test_awareness_comes_from_the_narrowest_basis_with_enough_evidence(spark, tm
             ("sampled", 2, 5),
             ("sampled", 8, 10),
             ("handed-in", 1, 10),
+            ("pooled", 1, 50),
             ("thin", 1, 2),
             ("thin-returns", 1, 8),
-            ("other-year", 1, 50),
+            ("no-returns", 1, 50),
         ],
     )
     estimated = sport.awareness_factors(spark, data, f"{tmp_path}/out")
     assert bag(estimated, "expansion_id", "basis", "expected_tags", "awareness_qty") == rows(
-        ("sampled", "cell", "40.000", "0.250"),
-        ("handed-in", "cell", "40.000", "0.250"),
-        ("thin", "scope", "48.000", "0.375"),
-        ("thin-returns", "scope", "48.000", "0.375"),
-        ("other-year", "fishery", "48.000", "0.375"),
+        ("sampled", "scope", "40.000", "0.250"),
+        ("handed-in", "scope", "40.000", "0.250"),
+        ("thin", "fishery", "48.000", "0.375"),
+        ("thin-returns", "fishery", "48.000", "0.375"),
+        ("no-returns", None, None, None),
         ("other-species", None, None, None),
     )
     stored = Tables(spark, f"{tmp_path}/out")["expansion"].select("id", "awareness_qty")
@@ -74,7 +78,7 @@ def test_companions_add_their_results_to_the_adjustments(spark, tmp_path):
         ],
         expansion_adjustment=[("x", "sampled", 8, "2.000")],
     )
-    adjusted = sport.companion_sport_adjustments(spark, data, f"{tmp_path}/out")
+    adjusted = sport.companion_sport_adjustments(spark, data, f"{tmp_path}/out", stamp=STAMP)
     assert bag(adjusted, "expansion_id", "companions", "adj8", "stored_adj8") == rows(
         ("sampled", 2, "1.250", "2.000"),
         ("first", 1, "1.500", None),
@@ -90,9 +94,9 @@ def test_strata_without_a_catch_get_the_factor_of_their_basis(spark, tmp_path):
         expansion=[
             stratum("aware", awareness_qty="0.250"),
             voluntary("beside-aware"),
-            stratum("unaware", time_period_number=2),
-            voluntary("beside-unaware", time_period_number=2, awareness_qty="0.500"),
-            voluntary("alone", time_period_number=3, awareness_qty="0.400"),
+            stratum("unaware", run_year=2019),
+            voluntary("beside-unaware", run_year=2019, awareness_qty="0.500"),
+            voluntary("alone", run_year=2020, awareness_qty="0.400"),
             stratum("catchless", catch_count=None),
             stratum("pooled", "p", catch_count=None),
         ],
@@ -100,10 +104,67 @@ def test_strata_without_a_catch_get_the_factor_of_their_basis(spark, tmp_path):
     )
     computed = sport.voluntary_sport_factors(spark, data, f"{tmp_path}/out")
     assert bag(computed, "expansion_id", "basis", "factor") == rows(
-        ("beside-aware", "companion", "5.00"),
+        ("beside-aware", "scope", "5.00"),
         ("beside-unaware", "covered", "0.00"),
         ("alone", "awareness", "2.50"),
         ("catchless", "observed", "1.50"),
     )
     stored = Tables(spark, f"{tmp_path}/out")["expansion"].select("id", "expansion_factor_qty")
     assert bag(stored.dropna()) == bag(computed, "expansion_id", "factor")
+
+
+def test_the_chained_jobs_count_no_fish_twice(spark, tmp_path):
+    # Each scope's strata with their decoded fish, and the tagged fish that its sample implies.
+    layouts = {
+        2011: ([(stratum, 10, {}), (voluntary, 10, {})], 50),
+        2012: ([(stratum, 10, {}), (voluntary, 10, {"time_period_number": 2})], 50),
+        2013: ([(stratum, 10, {}), (stratum, 7, {"catch_count": 20}), (voluntary, 10, {})], 57),
+        2014: ([(stratum, 1, {}), (voluntary, 1, {"time_period_number": 2})], 5),
+        2015: ([(stratum, 10, {})], 50),
+    }
+    strata, decoded = [], {}
+    for year, (members, _) in layouts.items():
+        for make, count, columns in members:
+            strata.append(make(f"s{len(strata)}", run_year=year, **columns))
+            decoded[strata[-1]["id"]] = count
+    results = [(name, 1, count) for name, count in decoded.items()]
+    data = write_tables(tmp_path / "in", expansion=strata, expansion_result=results)
+
+    bases = sport.awareness_factors(spark, data, f"{tmp_path}/1")
+    assert set(bag(bases.where("basis = 'fishery'"), "run_year")) == {(2014,)}
+    sport.companion_sport_adjustments(spark, f"{tmp_path}/1", f"{tmp_path}/2", stamp=STAMP)
+    merges.factor_update(spark, f"{tmp_path}/2", f"{tmp_path}/3")
+    sport.voluntary_sport_factors(spark, f"{tmp_path}/3", f"{tmp_path}/4")
+    estimates = dict.fromkeys(layouts, 0)
+    for row in Tables(spark, f"{tmp_path}/4")["expansion"].collect():
+        estimates[row.run_year] += decoded[row.id] * row.expansion_factor_qty
+    assert estimates == {year: implied for year, (_, implied) in layouts.items()}
+
+
+@pytest.mark.parametrize("period", [1, 2], ids=["companions", "apart"])
+def test_a_sport_run_gives_a_sampled_and_a_voluntary_stratum_one_factor(spark, tmp_path, period):
+    data = write_tables(
+        tmp_path,
+        sport_expansion=[stratum(1), voluntary(2, time_period_number=period)],
+        sport_result=[(1, 1, 10), (2, 1, 10)],
+    )
+    assert bag(sport.sport_run(spark, data)) == rows(
+        (1, 1, "0.250", "2.50", None, None, None), (2, 2, "0.250", "2.50", None, None, None)
+    )
+
+
+def test_a_sport_run_reports_its_changes_and_a_second_makes_none(spark, unruly_dir, tmp_path):
+    inputs = files_under(unruly_dir)
+    first = sport.sport_run(spark, unruly_dir, f"{tmp_path}/1")
+    assert bag(sport.sport_run(spark, f"{tmp_path}/1", f"{tmp_path}/2")) == bag(first)
+    assert files_under(unruly_dir) == inputs
+    assert spark.read.parquet(f"{tmp_path}/2/reports/changes").isEmpty()
+
+    before, after = Tables(spark, unruly_dir), Tables(spark, f"{tmp_path}/1")
+    assert set(bag(after["sport_adjustment"], "id").values()) == {1}
+    edited = after["sport_expansion"].subtract(before["sport_expansion"])
+    assert set(bag(edited, "fishery_id", "pooled_expansion_id")) == {("bay", None)}
+    reported = spark.read.parquet(f"{tmp_path}/1/reports/changes")
+    assert bag(edited, "id") <= bag(reported, "expansion_id")
+    found = spark.read.parquet(f"{tmp_path}/1/reports/findings")
+    assert ("derived_too_large",) in bag(found, "reason")
