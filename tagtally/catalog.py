@@ -8,6 +8,7 @@ from tagtally.plans import (
     database,
     estimates,
     exports,
+    history,
     loads,
     merges,
     monitoring,
@@ -24,6 +25,7 @@ _MODULES = (
     previews,
     stages,
     checks,
+    history,
     sport,
     database,
     loads,

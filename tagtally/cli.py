@@ -36,6 +36,7 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
     ),
     "fishery_codes": ("--fishery", {"action": "append", "metavar": "CODE"}),
     "since": ("--since", {"type": datetime.fromisoformat, "required": True}),
+    "as_of": ("--as-of", {"type": datetime.fromisoformat, "action": "append", "required": True}),
     "stop_after": ("--stop-after", {"choices": PHASES}),
     "set_begin": ("--set-begin", {"action": "store_true", "help": "also update first periods"}),
     "least_expected": ("--least-expected", {"type": float}),
