@@ -83,7 +83,8 @@ class Mix:
         total = self._targets.agg(F.sum("quota")).first()[0] or 0
         needed = math.ceil(total * recipe.block_words / recipe.shard_words)
         self.shards = max(needed, recipe.least_shards)
-        dealt = deal_blocks(self._targets, self.shards, recipe.seed)
+        # Stored, since Spark would take what grows from one row for small enough to broadcast.
+        dealt = materialize(deal_blocks(self._targets, self.shards, recipe.seed))
         self._placements = materialize(
             self._fill_blocks(sizes, stretches)
             .join(dealt, ["source_number", "block"])
