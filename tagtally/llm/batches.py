@@ -1,6 +1,7 @@
 """Running NumPy and Arrow code over a column of texts, a few megabytes at a time."""
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterator
 from pathlib import Path
@@ -30,7 +31,8 @@ def serve_package(spark: SparkSession) -> None:
     with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
         for module in sorted(package.rglob("*.py")):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = scratch_folder(spark) / f"{package.name}.zip"
+    # Spark refuses a second file of the same name, be it from another thread or from --py-files.
+    target = scratch_folder(spark) / f"{package.name}-{uuid.uuid4().hex}.zip"
     target.write_bytes(content.getvalue())
     context.addPyFile(target.path)
     _served_applications.add(context.applicationId)
