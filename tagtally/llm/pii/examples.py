@@ -72,6 +72,7 @@ _UNITS = [" people", " EUR", " km", " views", " bytes", "%"]
 def example_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and its true ``spans``, each a ``kind``, ``start`` and ``end``."""
     random = Random(seed)
+    # As one literal, the rows reach the executors without a Python worker being started there.
     rows = "\x1e".join("\x1f".join(_sentence(random)) for _ in range(count))
     parts = spark.range(1, numPartitions=1).select(F.explode(F.split(F.lit(rows), "\x1e")))
     kind, before, value, after = (F.split("col", "\x1f")[i] for i in range(4))

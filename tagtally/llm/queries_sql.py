@@ -53,16 +53,20 @@ _WORDS = r"""regexp_extract_all(
 CONTAMINATION_REPORT = f"""
 WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
 windows AS (
-    SELECT item_id, text, size, place, words[place:place + size - 1] AS run FROM (
+    SELECT item_id, text, size, place, array_to_string(words[place:place + size - 1], ' ') AS run
+    FROM (
         SELECT *, unnest(range(1, len(words) - size + 2)) AS place FROM (
             SELECT item_id::VARCHAR AS item_id, text, {_WORDS} AS words,
                    least(len(words), 10) AS size
             FROM benchmark)
         WHERE size > 0)
 ), runs AS (
-    SELECT doc_id, unnest(places) AS start, unnest([words[i:i + size - 1] FOR i IN places]) AS run
-    FROM (SELECT *, range(1, len(words) - size + 2) AS places
-          FROM docs, (SELECT DISTINCT size FROM windows))
+    SELECT doc_id, start, array_to_string(ten[:size], ' ') AS run FROM (
+        SELECT doc_id, start, list(word) OVER (
+            PARTITION BY doc_id ORDER BY start ROWS BETWEEN CURRENT ROW AND 9 FOLLOWING) AS ten
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS start
+              FROM docs))
+    JOIN (SELECT DISTINCT size, split_part(run, ' ', 1) AS word FROM windows) w ON w.word = ten[1]
 ), found AS MATERIALIZED (
     SELECT DISTINCT doc_id, item_id, text, size, place, start FROM runs JOIN windows USING (run)
 ), passages AS (
