@@ -4,6 +4,8 @@ Texts are read once and reduced to fingerprints. Documents with equal fingerprin
 before any pair is looked for, so a group of copies costs what one document costs.
 """
 
+import math
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -24,6 +26,9 @@ SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
 HASH_SEED = 42
 
+# A task contracts about this many links at a time, before the components are found across tasks.
+LINKS_AT_ONCE = 1_000_000
+
 
 def near_duplicate_groups(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
@@ -112,7 +117,8 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     )
     firsts = materialize(members.groupBy("fingerprint").agg(F.min("member").alias("first")))
     links = materialize(close_pairs(firsts.selectExpr("fingerprint AS value"), max_distance))
-    roots = connected_components(links.selectExpr("greater AS node", "lesser AS parent"))
+    tasks = max(math.ceil(links.count() / LINKS_AT_ONCE), 1)
+    roots = connected_components(links.coalesce(tasks).mapInArrow(_stars, "node long, parent long"))
     rooted = materialize(
         firsts.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").select(
             "fingerprint", "first", F.coalesce("parent", "fingerprint").alias("root")
@@ -121,3 +127,30 @@ def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> Dat
     leaders = rooted.groupBy("root").agg(F.min("first").alias("leader"))
     led = join_parent(rooted.drop("first"), leaders, "root").select("fingerprint", "leader")
     return join_parent(members, led, "fingerprint")
+
+
+def _stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace links by ones from each node to the least node that those at hand connect it to.
+
+    Near copies are densely linked, so this leaves far fewer links and shorter paths.
+    """
+    held = []
+    for batch in batches:
+        held.append(np.stack([column.to_numpy() for column in batch.columns]))
+        if sum(links.shape[1] for links in held) >= LINKS_AT_ONCE:
+            yield _contract(np.hstack(held))
+            held.clear()
+    if held:
+        yield _contract(np.hstack(held))
+
+
+def _contract(links: np.ndarray) -> pa.RecordBatch:
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, roots = ends.reshape(links.shape), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    return pa.record_batch({"node": nodes, "parent": nodes[roots]})
