@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.batches import bounds_of, ranges, serve_package
-from tagtally.operators.joins import join_parent
+from tagtally.operators.joins import join_parent, shuffle_tasks
 from tagtally.sources.files import materialize
 
 MOST_AT_HOME = 1024
@@ -140,12 +140,16 @@ def _meet(hosts: DataFrame, visitors: DataFrame, code: CoveringCode, threshold:
                 owners, anchors = code.within(some["value"].to_numpy(), code.radius + threshold)
                 yield some.take(owners).append_column("anchor", pa.array(anchors))
 
-    visits = visitors.select("value", "crowded").mapInArrow(
-        visit, "value long, crowded boolean, anchor long"
+    visits = (
+        visitors.select("value", "crowded")
+        .repartition(shuffle_tasks(visitors), "value")
+        .mapInArrow(visit, "value long, crowded boolean, anchor long")
     )
-    # Both sides reach the join straight from a shuffle, so Spark can split a much visited anchor.
+    # Spark can't tell how many visits there are, and must not broadcast them. Both sides reach the
+    # join straight from a shuffle, so it can split a much visited anchor over several tasks.
     return (
-        visits.join(hosts.selectExpr("anchor", "value AS host"), "anchor")
+        visits.hint("merge")
+        .join(hosts.selectExpr("anchor", "value AS host"), "anchor")
         .where(f"(crowded OR value < host) AND bit_count(value ^ host) <= {threshold}")
         .selectExpr("least(value, host) AS lesser", "greatest(value, host) AS greater")
     )
