@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tagtally.llm.batches import Memo, bounds_of, map_texts, python_strings
+from tagtally.llm.batches import Memo, bounds_of, map_texts
 from tagtally.llm.tokenizing import TokenizerFile
 
 
@@ -58,13 +58,17 @@ class TokenCounter:
         normalizer, splitter = tokenizer.normalizer, tokenizer.pre_tokenizer
         merge = tokenizer.model.tokenize
 
-        def count(piece: str) -> int:
+        def count_pre_token(pre_token: str) -> int:
+            return 1 if pre_token in self.whole_tokens else len(merge(pre_token))
+
+        def count_piece(piece: str) -> int:
             normal = normalizer.normalize_str(piece) if normalizer is not None else piece
             if splitter is None or any(string in piece or string in normal for string in added):
                 return len(tokenizer.encode(piece, add_special_tokens=False))
-            return sum(
-                1 if pre_token in self.whole_tokens else len(merge(pre_token))
-                for pre_token, _ in splitter.pre_tokenize_str(normal)
-            )
+            return sum(count_pre_token(part) for part, _ in splitter.pre_tokenize_str(normal))
 
-        return pa.array(map(count, python_strings(pieces)), pa.int32(), size=len(pieces))
+        counts = [
+            count_pre_token(pre_token) if pre_token else count_piece(piece)
+            for piece, pre_token in self.file.with_pre_tokens(pieces)
+        ]
+        return pa.array(counts, pa.int32())
