@@ -147,13 +147,12 @@ class BenchmarkSearch:
 
         reach = np.zeros(len(numbers), np.int64)
         longest = [np.zeros((5, 0), np.int64)]
-        for suffixes, positions, length in index.matches(self.wanted, self.least):
-            reach[places[positions]] = places[positions] + length
-            is_whole = self.wanted[suffixes - 1] != index.text[positions - 1]
-            starts, suffixes = places[positions[is_whole]], suffixes[is_whole]
+        for suffixes, positions, lengths in index.matches(self.wanted, self.least):
+            starts = places[positions]
+            np.maximum.at(reach, starts, starts + lengths)
             docs, items = np.searchsorted(bounds, starts, "right") - 1, self.item_of[suffixes]
-            found = [docs, items, starts - bounds[docs], suffixes - self.item_bounds[items]]
-            longest.append(_longest_per_pair(np.stack([*found, np.full(len(docs), length)])))
+            location = [starts - bounds[docs], suffixes - self.item_bounds[items], lengths]
+            longest.append(_longest_per_pair(np.stack([docs, items, *location])))
 
         docs, items, *location = _longest_per_pair(np.hstack(longest))
         matches = pa.StructArray.from_arrays(

@@ -1,6 +1,7 @@
 """A suffix array over word numbers, in which many suffixes are searched for at once."""
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -14,6 +15,14 @@ END = -1
 _MATCHES_AT_ONCE = 1 << 19
 
 
+class Matches(NamedTuple):
+    """Passages, by where they start in the searched and in the indexed text, and their words."""
+
+    suffixes: np.ndarray
+    positions: np.ndarray
+    lengths: np.ndarray
+
+
 class SuffixArray:
     """The positions of a text's words, sorted by what follows them up to the next ``BREAK``.
 
@@ -37,43 +46,86 @@ class SuffixArray:
             step *= 2
         self.text = text
         self.order = order[np.count_nonzero(text == BREAK) :]
+        # The runs of the array whose suffixes all follow the same word.
+        self._run_bounds = np.flatnonzero(np.diff(text[self.order - 1], prepend=END, append=END))
 
-    def matches(
-        self, wanted: np.ndarray, least: np.ndarray
-    ) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-        """Search for every suffix of ``wanted``, which must end in ``END``.
+    def matches(self, wanted: np.ndarray, least: np.ndarray) -> Iterator[Matches]:
+        """Every passage of ``wanted`` that is in the text and can't be made longer at either end.
 
-        Yields (suffixes, positions, length), by rising length: each of these suffixes agrees with
-        the text at its position for exactly that many words. Matches of suffix i that are shorter
-        than ``least[i]`` are left out.
+        ``wanted`` must end in ``END``. ``least`` gives, for each of its words, the fewest words
+        that a match within that word's item must have: one window.
+
+        Each suffix is searched for only as deep as a window and a word. A passage begins with an
+        occurrence of a window that has another word before it, and ends with one that has another
+        word after it. Pairing those gives its length, however long or repetitive it is.
         """
-        suffixes = np.flatnonzero(wanted != END)
+        suffixes, low, high = self._windows(wanted, least)
+        depths = least[suffixes]
+        on_low, on_high = self._narrow(low, high, wanted[suffixes + depths], depths)
+        continued = np.zeros(len(wanted), np.int64)
+        continued[suffixes] = on_high - on_low
+        work = 2 * (high - low) - continued[suffixes] - continued[suffixes - 1] + 1
+
+        # Along a passage, the position in the text less that in ``wanted`` stays the same.
+        size = len(wanted)
+        last_begun = np.zeros(len(self.text) + size, np.int64)
+        for some in slices(work, _MATCHES_AT_ONCE):
+            firsts, positions = self._beginnings(suffixes[some], low[some], high[some], wanted)
+            shifts = positions - firsts + size
+            begun = np.sort(np.append(shifts * size + firsts, -1))
+            lasts, positions = self._occurrences(
+                np.tile(suffixes[some], 2),
+                np.append(low[some], on_high[some]),
+                np.append(on_low[some], high[some]),
+            )
+            ending = positions - lasts + size
+            nearest = begun[np.searchsorted(begun, ending * size + lasts, "right") - 1]
+            starts = np.where(nearest // size == ending, nearest % size, last_begun[ending])
+            np.maximum.at(last_begun, shifts, firsts)
+            yield Matches(starts, positions - (lasts - starts), lasts - starts + least[lasts])
+
+    def _windows(self, wanted: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, ...]:
+        """The suffixes whose first window is in the text, each with its range of the array."""
         first_words = self.text[self.order]
-        low = np.searchsorted(first_words, wanted[suffixes], "left")
-        high = np.searchsorted(first_words, wanted[suffixes], "right")
-        length = 1
-        while (found := low < high).any():
-            suffixes, low, high = suffixes[found], low[found], high[found]
-            next_words = wanted[suffixes + length]
-            next_low = self._bisect(low, high, length, next_words)
-            next_high = self._bisect(next_low, high, length, next_words + 1)
-            long_enough = np.flatnonzero(least[suffixes] <= length)
-            owners = np.tile(suffixes[long_enough], 2)
-            starts = np.concatenate([low[long_enough], next_high[long_enough]])
-            sizes = np.concatenate([next_low[long_enough], high[long_enough]]) - starts
-            for some in slices(sizes, _MATCHES_AT_ONCE):
-                positions = self.order[ranges(starts[some], sizes[some])]
-                yield np.repeat(owners[some], sizes[some]), positions, length
-            low, high, length = next_low, next_high, length + 1
-
-    def _bisect(
-        self, low: np.ndarray, high: np.ndarray, depth: int, words: np.ndarray
-    ) -> np.ndarray:
-        """In each range of the array, the first suffix whose word at ``depth`` is not less."""
-        low, high = low.copy(), high.copy()
-        while len(open_ranges := np.flatnonzero(low < high)):
-            middle = (low[open_ranges] + high[open_ranges]) // 2
-            is_less = self.text[self.order[middle] + depth] < words[open_ranges]
-            low[open_ranges[is_less]] = middle[is_less] + 1
-            high[open_ranges[~is_less]] = middle[~is_less]
-        return low
+        low = np.searchsorted(first_words, wanted, "left")
+        high = np.searchsorted(first_words, wanted, "right")
+        for depth in range(1, least.max(initial=0)):
+            going = np.flatnonzero((low < high) & (least > depth))
+            low[going], high[going] = self._narrow(
+                low[going], high[going], wanted[going + depth], np.full(len(going), depth)
+            )
+        found = np.flatnonzero(low < high)
+        return found, low[found], high[found]
+
+    def _narrow(
+        self, low: np.ndarray, high: np.ndarray, words: np.ndarray, depths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Binary-search each range of the array for the suffixes that have a word at a depth."""
+
+        def first_not_below(left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
+            while len(going := np.flatnonzero(left < right)):
+                middle = (left[going] + right[going]) // 2
+                is_less = self.text[self.order[middle] + depths[going]] < limits[going]
+                left[going[is_less]] = middle[is_less] + 1
+                right[going[~is_less]] = middle[~is_less]
+            return left
+
+        first = first_not_below(low.copy(), high.copy(), words)
+        return first, first_not_below(first.copy(), high.copy(), words + 1)
+
+    def _beginnings(
+        self, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray, wanted: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The occurrences that follow another word than their suffix does, found run by run."""
+        first_runs = np.searchsorted(self._run_bounds, low, "right") - 1
+        counts = np.searchsorted(self._run_bounds, high) - first_runs
+        runs, owners = ranges(first_runs, counts), np.repeat(np.arange(len(low)), counts)
+        starts = np.maximum(self._run_bounds[runs], low[owners])
+        stops = np.minimum(self._run_bounds[runs + 1], high[owners])
+        differs = self.text[self.order[starts] - 1] != wanted[suffixes[owners] - 1]
+        return self._occurrences(suffixes[owners[differs]], starts[differs], stops[differs])
+
+    def _occurrences(
+        self, suffixes: np.ndarray, low: np.ndarray, high: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        return np.repeat(suffixes, high - low), self.order[ranges(low, high - low)]

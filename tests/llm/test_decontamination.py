@@ -6,11 +6,13 @@ from itertools import takewhile
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagtally.llm.decontamination import decontaminate, find_overlap
+from tagtally.llm import suffix_array
+from tagtally.llm.decontamination import BenchmarkSearch, decontaminate, find_overlap
 from tagtally.llm.queries import contamination_report
 from tagtally.llm.suffix_array import BREAK, SuffixArray
 from tests.llm.support import by_id, documents, prose, table
@@ -45,6 +47,27 @@ def test_suffixes_are_sorted_up_to_the_next_break(words):
     assert sorted(index.order) == [i for i, word in enumerate(words) if word != BREAK]
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 10_000])
+def test_the_ends_of_a_passage_are_paired_across_chunks(monkeypatch, at_once):
+    monkeypatch.setattr(suffix_array, "_MATCHES_AT_ONCE", at_once)
+    random = Random(at_once)
+    for _ in range(100):
+        items = [" ".join(random.choices("aab", k=random.randint(0, 12))) for _ in range(3)]
+        texts = [" ".join(random.choices("aaabbc", k=random.randint(0, 25))) for _ in range(2)]
+        search = BenchmarkSearch(pa.table({"item_id": ["0", "1", "2"], "text": items}), window=4)
+        for text, found in zip(texts, search(pa.array(texts)).to_pylist()):
+            matches = sorted(tuple(match.values()) for match in found["matches"])
+            assert matches == plain_overlap(text, list(enumerate(items)), window=4)[2]
+
+
+def test_a_very_long_repetitive_item_is_not_compared_place_by_place():
+    item, text = "x " + "la di " * 50_000 + "y", "di " + "la di " * 100_000 + "y"
+    search = BenchmarkSearch(pa.table({"item_id": ["song"], "text": [item]}), window=10)
+    assert search(pa.array([text]))[0]["matches"].as_py() == [
+        {"item_id": "song", "start": 100_001, "item_start": 1, "length": 100_001}
+    ]
+
+
 @pytest.mark.parametrize("block_bytes", [1 << 20, 150])
 def test_hits_and_longest_matches_in_one_block_or_many(spark, block_bytes):
     random = Random(1)
