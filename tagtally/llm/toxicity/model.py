@@ -1,13 +1,4 @@
-"""Fitting the sentence classifier on a sample, and pooling its margins into a score per text.
-
-The classifier is a linear support vector machine on Nyström features (Williams and Seeger 2001) of
-the sentence kernel. That kernel is a sum over words, so a sentence's margin is a sum of one value
-per word, and a corpus costs about one kernel evaluation per distinct word.
-
-A labelled text may be one sentence or many. All sentences of a clean text are clean. Which ones
-make a toxic text toxic is settled in turns with the fitting, as in Andrews et al., "Support Vector
-Machines for Multiple-Instance Learning" (2002).
-"""
+"""Pooling the margins of a text's sentences into its probability of being toxic."""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -15,23 +6,14 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 
-from tagtally.llm.batches import Memo, bounds_of, python_strings
+from tagtally.llm.batches import Memo
 from tagtally.llm.calibration import fit_sigmoid, sigmoid
-from tagtally.llm.toxicity.kernel import Landmarks, in_runs, subsequences
 from tagtally.llm.toxicity.sentences import Sentences, split_sentences
+from tagtally.llm.toxicity.svm import SentenceSvm
+from tagtally.llm.toxicity.training import train_svm
 
 LANDMARKS = 512
 
-# This share of the landmarks goes to clean words that resemble toxic ones.
-_LOOK_ALIKE_SHARE = 0.3
-_COST = 3.0
-_ROUNDS = 3
-_NEGATIVES_PER_ROUND = 1500
-_MOST_POSITIVES = 6000
-_MOST_DISGUISES = 1000
-# This share of toxic texts may turn out to have no toxic sentence, since labels can be wrong.
-_DOUBTED_SHARE = 0.1
-_SENTENCES_AT_ONCE = 256
 # One clean text in so many is kept from the SVM, to show how often it raises a false alarm.
 _CONTROL_EVERY = 6
 # The calibration before any text is seen: it takes twice the evidence that clean texts give.
@@ -40,17 +22,15 @@ _PRIOR = np.array([2.0, 2.0, -1.0, -3.0])
 
 @dataclass
 class ToxicityModel:
-    """Gives each of an array of texts its probability of being toxic."""
+    """Scores an array of texts. The probabilities hold for the sample's share of toxic texts."""
 
-    landmarks: Landmarks
-    coefficients: np.ndarray
-    bias: float
+    svm: SentenceSvm
     false_alarm_rate: float
     calibration: np.ndarray
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
-        margins = sentences.totals(self._word_values(sentences.words).to_numpy()) + self.bias
+        margins = sentences.totals(self._word_values(sentences.words).to_numpy()) + self.svm.bias
         excess = _excess(_evidence(sentences, margins, len(texts)), self.false_alarm_rate)
         return pa.array(sigmoid(excess @ self.calibration[:-1] + self.calibration[-1]).round(9))
 
@@ -59,115 +39,22 @@ class ToxicityModel:
         return Memo(self._evaluate)
 
     def _evaluate(self, words: pa.Array) -> pa.Array:
-        # On a binary grid sums are exact, so a score can't depend on the other texts of its batch.
-        values = self.landmarks.expand(words, self.coefficients)
-        return pa.array((np.round(values * 4096) / 4096).astype(np.float32))
+        return pa.array(self.svm.word_values(words), pa.float32())
 
 
 def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS) -> ToxicityModel:
     """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic."""
-    everything = split_sentences(texts)
+    sentences = split_sentences(texts)
     is_control = ~labels & (np.cumsum(~labels) % _CONTROL_EVERY == 0)
-    sentences = everything.only(_first_copies(everything, labels, is_control))
-    suspect = labels[sentences.text_of]
-    if suspect.all() or not suspect.any():
-        return ToxicityModel(Landmarks(sentences.words[:0]), np.zeros(0), -1.0, 0.0, _PRIOR)
-
-    in_toxic, in_clean = (
-        np.bincount(sentences.word_of, side[sentences.sentence_of]) for side in (suspect, ~suspect)
-    )
-    suspicion = _suspicion(sentences.words, in_toxic, in_clean)
-    n_typical = n_landmarks - int(n_landmarks * _LOOK_ALIKE_SHARE)
-    chosen = _most_typical(sentences, suspect, suspicion, n_typical)
-    margins = np.full(len(suspect), -np.inf)
-    np.maximum.at(margins, sentences.sentence_of, suspicion[sentences.word_of])
-    margins -= np.quantile(margins[~suspect], 0.999) + 1
-
-    # A near copy has lost its toxic sentences to the original, so it needn't have any.
-    kept, had = (np.bincount(x.text_of, minlength=len(labels)) for x in (sentences, everything))
-    needs_witness = labels & (2 * kept > had)
-    random = np.random.default_rng(0)
-    negatives = _highest(random.random(len(suspect)), ~suspect, _NEGATIVES_PER_ROUND)
-    for round_number in range(_ROUNDS):
-        positives = _toxic_sentences(sentences.text_of, suspect, needs_witness, margins)
-        positives = _highest(random.random(len(suspect)), positives, _MOST_POSITIVES)
-        negatives |= _highest(margins, ~suspect, _NEGATIVES_PER_ROUND)
-        used = positives | negatives
-        landmarks = Landmarks(sentences.words.take(chosen))
-        examples, toxic = sentences.only(used), positives[used]
-        if round_number:
-            offending = values[sentences.word_of[used[sentences.sentence_of]]] > 1
-            examples, toxic = _with_disguises(examples, toxic, offending, random)
-        coefficients, bias = fit_sentences(examples, toxic, landmarks)
-        values = landmarks.expand(sentences.words, coefficients)
-        margins = sentences.totals(values) + bias
-        if round_number == 0:
-            harmless = (in_clean > in_toxic) & ~np.isin(np.arange(len(values)), chosen)
-            look_alikes = _highest(values * np.sqrt(in_clean), harmless, n_landmarks - len(chosen))
-            chosen = np.append(chosen, np.flatnonzero(look_alikes))
-
-    margins = everything.totals(landmarks.expand(everything.words, coefficients)) + bias
-    evidence = _evidence(everything, margins, len(texts))
+    svm = train_svm(sentences, labels, is_control, n_landmarks)
+    if not svm.coefficients.any():
+        return ToxicityModel(svm._replace(bias=-1.0), 0.0, _PRIOR)
+    margins = sentences.totals(svm.word_values(sentences.words)) + svm.bias
+    evidence = _evidence(sentences, margins, len(texts))
     # One more alarm than was seen, since a few control texts can't show that there are none.
     alarms, _, words = evidence[is_control].sum(axis=0)
     rate = (alarms + 1) / (words + 1000)
-    calibration = fit_sigmoid(_excess(evidence, rate), labels, _PRIOR)
-    return ToxicityModel(landmarks, coefficients, bias, rate, calibration)
-
-
-def fit_sentences(
-    sentences: Sentences, labels: np.ndarray, landmarks: Landmarks
-) -> tuple[np.ndarray, float]:
-    """The SVM of labelled sentences, as a coefficient per landmark and a bias."""
-    whitening = landmarks.whitening().astype(np.float32)
-    features = np.ones((len(labels), whitening.shape[1] + 1), np.float32)
-    batch_of = np.arange(len(labels)) // _SENTENCES_AT_ONCE
-    for batch in range(batch_of[-1] + 1):
-        some = sentences.only(batch_of == batch)
-        membership = np.zeros((len(some.text_of), len(some.words)), np.float32)
-        membership[some.sentence_of, some.word_of] = 1
-        sums = membership @ landmarks.kernel(some.words).astype(np.float32)
-        features[batch_of == batch, :-1] = sums @ whitening
-    weights = _squared_hinge_svm(features, np.where(labels, 1, -1).astype(np.float32))
-    return (whitening @ weights[:-1]).astype(float), float(weights[-1])
-
-
-def _with_disguises(
-    sentences: Sentences, labels: np.ndarray, offending: np.ndarray, random: np.random.Generator
-) -> tuple[Sentences, np.ndarray]:
-    """Add some toxic sentences again, with a character inserted into each offending word.
-
-    The kernel makes such a word similar; these examples teach the SVM that it is similar enough.
-    """
-    copied = labels & (np.bincount(sentences.sentence_of, offending) > 0)
-    copied = _highest(random.random(len(labels)), copied, _MOST_DISGUISES)
-    pairs = copied[sentences.sentence_of]
-    word_of, changed = sentences.word_of[pairs], offending[pairs]
-    words = python_strings(sentences.words.take(word_of[changed]))
-    cuts = (random.integers(1, max(len(word), 2)) for word in words)
-    disguised = pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in zip(words, cuts)], "string")
-    word_of[changed] = len(sentences.words) + np.arange(len(words))
-    numbers = len(labels) + np.cumsum(copied) - 1
-    extended = Sentences(
-        pa.concat_arrays([sentences.words, disguised]),
-        np.append(sentences.sentence_of, numbers[sentences.sentence_of[pairs]]),
-        np.append(sentences.word_of, word_of),
-        np.append(sentences.text_of, sentences.text_of[copied]),
-    )
-    return extended, np.append(labels, labels[copied])
-
-
-def _squared_hinge_svm(features: np.ndarray, signs: np.ndarray) -> np.ndarray:
-    """Newton's method in the primal (Chapelle 2007). The last feature is the bias."""
-    penalty = np.diag(np.append(np.ones(features.shape[1] - 1), 1e-3) / _COST)
-    inside = np.ones(len(signs), bool)
-    for _ in range(20):
-        support = features[inside]
-        weights = np.linalg.solve(support.T @ support + penalty, support.T @ signs[inside])
-        before, inside = inside, signs * (features @ weights.astype(np.float32)) < 1
-        if np.array_equal(before, inside):
-            break
-    return weights
+    return ToxicityModel(svm, rate, fit_sigmoid(_excess(evidence, rate), labels, _PRIOR))
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
@@ -187,69 +74,3 @@ def _excess(evidence: np.ndarray, false_alarm_rate: float) -> np.ndarray:
     found, words = evidence[:, :2], evidence[:, 2:]
     excess = (found + 0.25) / (false_alarm_rate * words + 0.25)
     return np.log(np.hstack([excess, (1 + words / 100) / (1 + words / 3000)]))
-
-
-def _first_copies(sentences: Sentences, labels: np.ndarray, is_control: np.ndarray) -> np.ndarray:
-    """One of each set of equal sentences, a clean one if it can be, and none of control texts."""
-    hashes = np.random.default_rng(0).integers(1 << 63, size=len(sentences.words))
-    starts = bounds_of(np.bincount(sentences.sentence_of))[:-1]
-    sums = np.add.reduceat(hashes[sentences.word_of], starts)
-    order = np.lexsort([is_control[sentences.text_of], labels[sentences.text_of], sums])
-    is_first = np.zeros(len(sums), bool)
-    is_first[order[np.unique(sums[order], return_index=True)[1]]] = True
-    return is_first & ~is_control[sentences.text_of]
-
-
-def _suspicion(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np.ndarray:
-    """How much more often than in clean texts a word, and its subsequences, are in toxic ones."""
-    toxic_total, clean_total = in_toxic.sum(), in_clean.sum()
-
-    def cautious_log_odds(toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-        odds = (toxic + 0.1) / toxic_total / ((clean + 0.5) / clean_total)
-        return np.log(odds) - 1.5 * np.sqrt(1 / (toxic + 0.1) + 1 / (clean + 1))
-
-    buckets = 1_000_003
-    counts = np.zeros((2, buckets))
-    for run in in_runs(words):
-        found = subsequences(words[run])
-        for row, side in zip(counts, (in_toxic, in_clean)):
-            np.add.at(row, found.keys % buckets, side[run][found.word_of])
-    telling = np.maximum(cautious_log_odds(*counts), 0)
-    suspicion = cautious_log_odds(in_toxic, in_clean)
-    for run in in_runs(words):
-        found = subsequences(words[run])
-        parts = found.weights * telling[found.keys % buckets]
-        suspicion[run] += np.bincount(found.word_of, parts, run.stop - run.start)
-    return suspicion
-
-
-def _most_typical(
-    sentences: Sentences, suspect: np.ndarray, suspicion: np.ndarray, count: int
-) -> np.ndarray:
-    """Each toxic text votes for its most suspicious words, so rare languages get landmarks too."""
-    pairs = sentences.text_of[sentences.sentence_of] << 32 | sentences.word_of
-    text_of, word_of = np.divmod(np.unique(pairs[suspect[sentences.sentence_of]]), 1 << 32)
-    word_of = word_of[np.lexsort([-suspicion[word_of], text_of])]
-    ranks = np.arange(len(text_of)) - np.searchsorted(text_of, text_of)
-    return np.argsort(-np.bincount(word_of, 0.6**ranks), kind="stable")[:count]
-
-
-def _toxic_sentences(
-    text_of: np.ndarray, suspect: np.ndarray, needs_witness: np.ndarray, margins: np.ndarray
-) -> np.ndarray:
-    """In toxic texts, the sentences with a positive margin, and the highest one of nearly each."""
-    highest = np.full(len(needs_witness), -np.inf)
-    np.maximum.at(highest, text_of, margins)
-    claims = np.sort(highest[needs_witness])
-    least = claims[int(_DOUBTED_SHARE * len(claims))] if len(claims) else np.inf
-    is_only = np.bincount(text_of)[text_of] == 1
-    witnesses = (margins == highest[text_of]) & ((margins >= least) | is_only)
-    return suspect & (margins > 0) | needs_witness[text_of] & witnesses
-
-
-def _highest(scores: np.ndarray, among: np.ndarray, count: int) -> np.ndarray:
-    """A mask of the ``count`` highest scores among those that a mask admits."""
-    admitted = np.flatnonzero(among)
-    mask = np.zeros(len(scores), bool)
-    mask[admitted[np.argsort(-scores[admitted], kind="stable")[:count]]] = True
-    return mask

@@ -99,7 +99,7 @@ def test_held_out_labels_change_nothing_and_the_sample_is_bounded(spark):
     flipped = given.selectExpr("doc_id", "if(crc32(string(doc_id)) % 5 = 0, 1, toxic) AS toxic")
     first, second = toxicity_model(docs, given), toxicity_model(docs.repartition(3), flipped)
     assert first(pa.array(texts)) == second(pa.array(texts))
-    assert len(fit_toxicity(docs, given, sample_rows=2).landmarks) <= 2 * 2 * 9
+    assert len(fit_toxicity(docs, given, sample_rows=2).svm.landmarks) <= 2 * 2 * 9
 
 
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, None), (None, 1), (7, 1), (1, 0), (1, 0)]])
