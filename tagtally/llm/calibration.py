@@ -7,6 +7,10 @@ def sigmoid(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * values)
 
 
+def log_odds(probability: float) -> float:
+    return np.log(probability / (1 - probability))
+
+
 def fit_sigmoid(
     scores: np.ndarray, labels: np.ndarray, prior: np.ndarray, weights: np.ndarray | float = 1.0
 ) -> np.ndarray:

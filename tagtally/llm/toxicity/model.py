@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 
 from tagtally.llm.batches import Memo
-from tagtally.llm.calibration import fit_sigmoid, sigmoid
+from tagtally.llm.calibration import fit_sigmoid, log_odds, sigmoid
 from tagtally.llm.toxicity.sentences import Sentences, split_sentences
 from tagtally.llm.toxicity.svm import SentenceSvm
 from tagtally.llm.toxicity.training import train_svm
@@ -22,7 +22,7 @@ _PRIOR = np.array([2.0, 2.0, -1.0, -3.0])
 
 @dataclass
 class ToxicityModel:
-    """Scores an array of texts. The probabilities hold for the sample's share of toxic texts."""
+    """Gives each of an array of texts its probability of being toxic."""
 
     svm: SentenceSvm
     false_alarm_rate: float
@@ -42,8 +42,16 @@ class ToxicityModel:
         return pa.array(self.svm.word_values(words), pa.float32())
 
 
-def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS) -> ToxicityModel:
-    """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic."""
+def fit_model(
+    texts: pa.Array,
+    labels: np.ndarray,
+    n_landmarks: int = LANDMARKS,
+    toxic_share: float | None = None,
+) -> ToxicityModel:
+    """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic.
+
+    If the texts are a sample that favours one label, give the ``toxic_share`` of all texts.
+    """
     sentences = split_sentences(texts)
     is_control = ~labels & (np.cumsum(~labels) % _CONTROL_EVERY == 0)
     svm = train_svm(sentences, labels, is_control, n_landmarks)
@@ -54,7 +62,10 @@ def fit_model(texts: pa.Array, labels: np.ndarray, n_landmarks: int = LANDMARKS)
     # One more alarm than was seen, since a few control texts can't show that there are none.
     alarms, _, words = evidence[is_control].sum(axis=0)
     rate = (alarms + 1) / (words + 1000)
-    return ToxicityModel(svm, rate, fit_sigmoid(_excess(evidence, rate), labels, _PRIOR))
+    calibration = fit_sigmoid(_excess(evidence, rate), labels, _PRIOR)
+    if toxic_share is not None:
+        calibration[-1] += log_odds(toxic_share) - log_odds(labels.mean())
+    return ToxicityModel(svm, rate, calibration)
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:

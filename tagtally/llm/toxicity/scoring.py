@@ -53,6 +53,7 @@ def fit_toxicity(
         sample["text"].combine_chunks().cast(pa.string()),
         np.asarray(sample["toxic"], bool),
         landmarks,
+        toxic_share=known.selectExpr("avg(int(toxic))").first()[0],
     )
 
 
