@@ -88,15 +88,21 @@ def incremental_recount(
         output_folder(spark, output_dir) / "expansion_result.parquet",
         with_run_year("expansion_result"),
     )
-    results.recover()
-    if not results.exists():
-        filed = filed_by_year("expansion_result", tables["expansion_result"], tables["expansion"])
-        results.create(filed, strata=tables.strata_digests())
-
-    late = tables["recovery_fish"].where(F.col("create_datetime") >= as_utc(since))
-    named = late.select("expansion_id").distinct()
-    years = tables.strata.select("expansion_id", "run_year")
-    touched = materialize(years.join(named, "expansion_id", "left_semi"))
+
+    def copy_on_first_use() -> None:
+        results.recover()
+        if not results.exists():
+            given = tables.several("expansion_result", "expansion")
+            filed = filed_by_year("expansion_result", *given)
+            results.create(filed, strata=tables.strata_digests())
+
+    def find_touched() -> DataFrame:
+        late = tables["recovery_fish"].where(F.col("create_datetime") >= as_utc(since))
+        years = tables.strata.select("expansion_id", "run_year")
+        named = late.select("expansion_id").distinct()
+        return materialize(years.join(named, "expansion_id", "left_semi"))
+
+    _, touched = concurrently(spark, copy_on_first_use, find_touched)
     fish = prefilter(tables.of_years("recovery_fish", run_years(touched)), touched, "expansion_id")
     counts = count_types(touched, fish, "run_year").withColumn("filed_year", F.col("run_year"))
     stored = results.read()
