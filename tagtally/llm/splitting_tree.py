@@ -14,7 +14,7 @@ from tagtally.llm.columns import let, record
 from tagtally.operators.joins import shuffle_tasks
 
 # A task grows a node into at most 2 ** this many before they are dealt out to other tasks.
-_LEVELS_PER_STAGE = 6
+_LEVELS_PER_STAGE = 3
 _PERMUTATION_ROUNDS = 48
 
 
