@@ -83,8 +83,8 @@ class Mix:
         total = self._targets.agg(F.sum("quota")).first()[0] or 0
         needed = math.ceil(total * recipe.block_words / recipe.shard_words)
         self.shards = max(needed, recipe.least_shards)
-        # Stored, since Spark would take what grows from one row for small enough to broadcast.
-        dealt = materialize(deal_blocks(self._targets, self.shards, recipe.seed))
+        # Spark would take blocks that grow from a single row for few enough to broadcast.
+        dealt = deal_blocks(self._targets, self.shards, recipe.seed).hint("merge")
         self._placements = materialize(
             self._fill_blocks(sizes, stretches)
             .join(dealt, ["source_number", "block"])
@@ -131,13 +131,15 @@ class Mix:
         """The ``block`` of each document in each ``epoch`` in which it falls within the target."""
         before = F.sum("size").over(Window.partitionBy("origin").orderBy("stretch")) - F.col("size")
         bases = stretches.select("origin", "stretch", before.alias("base"))
+        # The window needs the same shuffle and order as a merge join, so a broadcast saves nothing.
+        bases = join_code_list(bases, self._targets, "origin").hint("merge")
         in_stretch = Window.partitionBy("origin", "stretch").orderBy(*_KEYS)
         end = F.col("base") + F.sum("size").over(in_stretch)
         return (
             sizes.where("size > 0")
             .groupBy("origin", "stretch", *_KEYS)
             .agg(F.expr("sum(size) AS size"))
-            .join(join_code_list(bases, self._targets, "origin"), ["origin", "stretch"])
+            .join(bases, ["origin", "stretch"])
             .withColumn("middle", end - F.col("size") / 2)
             .withColumn("epoch", F.explode(F.lit(list(range(self._recipe.max_epochs)))))
             .withColumn("middle", F.expr("epoch * source_size + middle"))
