@@ -162,11 +162,12 @@ def features(candidate: Column) -> Column:
         *(F.when(candidate.kind == kind, announced_by(cues)) for kind, cues in CUES.items())
     )
     over_255 = value.rlike(r"25[6-9]|2[6-9]\d|[3-9]\d\d")
+    is_address = F.when(value.contains(":"), value.rlike("::|(?::.*){7}")).otherwise(~over_255)
     checksum = (
         F.when(candidate.kind == "card", _passes_luhn(digits))
         .when(candidate.kind == "iban", _passes_mod_97(value))
         .when(candidate.kind == "ssn", digits.rlike(r"^(?!000|666|9)...(?!00)..(?!0000)"))
-        .when(candidate.kind == "ip", value.contains(":") | ~over_255)
+        .when(candidate.kind == "ip", is_address)
         .otherwise(True)
     )
     described = [

@@ -39,10 +39,12 @@ _FORMATS = {
 }
 # Formats that are personal data only where the sentence says so.
 _AMBIGUOUS = {"phone": "N##N###### | N##-#### | N## ### ###", "ssn": "2##N#N### | 4##N#N###"}
-# Dates, times, amounts, product codes and other things that the patterns also propose.
-_HARMLESS = _listed(
+# Dates and times, which are harmless whatever is said before them.
+_MOMENTS = _listed("y-m-m | m.m.y | m/m/y | y-y | y-m-m m:m:m | m:m:m")
+# These, amounts, product codes and other things that the patterns also propose.
+_HARMLESS = _MOMENTS + _listed(
     """
-    y-m-m | m.m.y | m/m/y | y-y | y y y | y y y y | ymm | y-m-m m:m:m | m:m:m | #:#:#
+    y y y | y y y y | ymm | #:#:#
     #.####### | N ### ### | N#.###.### | N####.## | N##.9##.###.### | N# N# N# N# N#
     978-#-###-#####-# | 978########## | 1######### | 1############ | 1.N#.N###.N##
     xx:xx:xx:xx:xx:xx | AA## AAAA #### | AA############ | N###-#### | N####-####
@@ -97,9 +99,16 @@ def _sentence(random: Random) -> tuple[str, str, str, str]:
         ambiguous = _listed(_AMBIGUOUS.get(kind, "")) if announced else []
         value = filled(_listed(_FORMATS[kind]) + ambiguous)
         before = random.choice(_ANNOUNCING[kind]) if announced else filled(_NEUTRAL)
-        return kind, before, _CHECK_DIGITS.get(kind, str)(value), filled(_ENDINGS)
+        if kind in _CHECK_DIGITS:
+            # A right check digit tells such a value from the numbers that happen to be next to it.
+            before += filled(["", "", "## "])
+            return kind, before, _CHECK_DIGITS[kind](value), filled([*_ENDINGS, " m/## w"])
+        return kind, before, value, filled(_ENDINGS)
     if announced:
         return "", random.choice(_DISMISSING), filled(_HARMLESS + _LOOK_ALIKES), filled(_ENDINGS)
+    if random.random() < 0.25:
+        cue = random.choice(random.choice(list(_ANNOUNCING.values())))
+        return "", cue, filled(_MOMENTS), filled(_ENDINGS)
     after = random.choice(_UNITS) if random.random() < 0.2 else filled(_ENDINGS)
     return "", filled(_NEUTRAL), filled(_HARMLESS), after
 
