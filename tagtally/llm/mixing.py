@@ -9,6 +9,7 @@ Documents stay whole: each belongs to the block that holds its middle. A source
 its target by at most half a document, and its documents' repeats differ by at most one.
 """
 
+import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -21,6 +22,8 @@ from tagtally.llm.splitting_tree import deal_blocks
 from tagtally.operators.joins import join_code_list, shuffle_tasks
 from tagtally.sources.files import materialize
 
+_log = logging.getLogger(__name__)
+
 # The sources are ranked in one task, and each node of the tree lists them all.
 MOST_SOURCES = 20_000
 
@@ -78,6 +81,9 @@ class Mix:
         sources = stretches.groupBy("origin").agg(F.expr("sum(size) AS source_size"))
         if sources.count() > MOST_SOURCES:
             raise ValueError(f"a mix takes at most {MOST_SOURCES} sources; group them first")
+        if isinstance(recipe.weights, Mapping):
+            if absent := recipe.weights.keys() - {row.origin.source for row in sources.collect()}:
+                _log.warning("the recipe weighs sources that no document has: %s", absent)
         self._targets = materialize(_with_targets(sources, recipe))
 
         total = self._targets.agg(F.sum("quota")).first()[0] or 0

@@ -93,6 +93,11 @@ def test_weights_cycle_over_sources_and_only_the_seed_changes_a_mix(spark):
     assert bag(usage(rows, 1, seed=1)) != Counter(map(tuple, first))
 
 
+def test_a_misspelt_source_gives_nothing_and_a_warning(spark, caplog):
+    mix = Mix(table(spark, DOCUMENT, corpus(web=50)), Recipe({"wbe": 1}, least_shards=1))
+    assert mix.documents().isEmpty() and "wbe" in caplog.text
+
+
 @pytest.mark.parametrize("faulty", [{"weights": ()}, {"weights": {"a": -1}}, {"max_epochs": 0}])
 def test_a_senseless_recipe_is_refused(faulty):
     with pytest.raises(ValueError):
