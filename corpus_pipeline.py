@@ -7,6 +7,7 @@ of ``tagtally.llm`` describe; each stage says what that means for it.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -75,9 +76,10 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stored = folder / f"{name}.parquet"
+        if stage is encode_tokens:
+            stage = partial(stage, output_dir=(folder / "tokens").path)
         if not stored.exists():
-            token_dir = [(folder / "tokens").path] if stage is encode_tokens else []
-            write_parquet(stage(spark, docs, sf_dir, *token_dir), stored)
+            write_parquet(stage(spark, docs, sf_dir), stored)
         docs = spark.read.parquet(stored.path)
     return docs
 

@@ -71,6 +71,7 @@ def test_groups_follow_chains_of_near_copies(shuffling_spark, tmp_path, monkeypa
         drifting.append(" ".join(words))
     odd = [None, "", " \n", "One", "one", "Één two", "één two", "A\tb  C", "a b c", "a b c d"]
     texts = [*drifting, *odd, *[prose(random, 50)] * 30, *(prose(random, 40) for _ in range(20))]
+    texts.append(prose(random, 100_000))
     random.shuffle(texts)
     documents(shuffling_spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 

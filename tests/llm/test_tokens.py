@@ -98,6 +98,7 @@ def test_token_files_can_be_mapped_without_spark(spark, tmp_path):
     assert [*starts, manifest["n_tokens"]] == list(accumulate(map(len, stored), initial=0))
     read_back = by_id(read_tokens(spark, str(folder)))
     assert read_back == list(zip(ids, starts, map(len, stored), stored))
+    assert [row.n_tokens + 1 for row in by_id(count_tokens(docs))] == list(map(len, stored))
 
 
 def test_only_the_files_of_the_manifest_count(spark, tmp_path):
