@@ -11,10 +11,12 @@ from tagtally.llm.html.tree import parse
 def extract_text(pages: DataFrame) -> DataFrame:
     """``page_id``, ``url``, the ``title`` and all visible ``text`` of each page, however long.
 
-    Visibility follows the tags, the ``hidden`` attribute and inline styles; style sheets and
-    scripts are not run. Broken or cut-off markup is read as a browser would read it. Null or empty
-    HTML gives an empty text and a null title. Each row gives one row, also if it is repeated or has
-    a null id or url. Other columns are ignored, and an empty table gives no rows.
+    Visibility follows the tags, the ``hidden`` attribute, inline styles and the plain rules of the
+    page's own style sheets. Linked sheets are not fetched, and scripts are not run. Broken or
+    cut-off markup is read as a browser would read it.
+
+    Null or empty HTML gives an empty text and a null title. Each row gives one row, also if it is
+    repeated or has a null id or url. Other columns are ignored, and an empty table gives no rows.
     """
     rendered = pages.select("page_id", "url", rendered_page("html").alias("page"))
     return rendered.select("page_id", "url", "page.*")

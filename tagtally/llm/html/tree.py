@@ -9,6 +9,8 @@ from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
 
+from tagtally.llm.html.style_sheets import StyleSheets
+
 
 def _tags(names: str) -> frozenset[str]:
     return frozenset(names.split())
@@ -92,7 +94,7 @@ class Element:
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of everything that is displayed, and the page's title if it has one."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
-    builder, title, position = _TreeBuilder(), None, 0
+    builder, title, sheets, position = _TreeBuilder(), None, [], 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             builder.add_text(_decode(html[position : markup.start()]))
@@ -107,11 +109,32 @@ def parse(html: str) -> tuple[Element, str | None]:
             content, position = html[position : end_tag.start()], end_tag.start()
             if tag == "title" and title is None and not builder.is_open("svg"):
                 title = " ".join(_decode(content).split())
+            elif tag == "style" and not builder.is_open("template"):
+                sheets.append(_under_its_media(content, Element(tag, attribute_text)))
             builder.add_text(_decode(content) if tag == "textarea" else content)
     builder.add_text(_decode(html[position:]))
+    if (styles := StyleSheets(sheets)).hiding:
+        _drop_hidden(builder.root, styles)
     return builder.root, title
 
 
+def _under_its_media(sheet: str, style: Element) -> str:
+    media = style.attributes.get("media", "").strip().lower()
+    return sheet if media in ("", "all", "screen") else f"@media {media} {{{sheet}}}"
+
+
+def _drop_hidden(parent: Element, styles: StyleSheets) -> None:
+    """Remove the descendants that the style sheets hide, unless an inline style shows them."""
+    shown: list[Element | str] = []
+    for node in parent.children:
+        if isinstance(node, Element):
+            if "display" not in node.style and styles.hides(node.tag, node.attributes):
+                continue
+            _drop_hidden(node, styles)
+        shown.append(node)
+    parent.children = shown
+
+
 def _decode(text: str) -> str:
     """Resolve character references. Python refuses to read numbers of thousands of digits."""
     if "&#" in text:
