@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.llm.decontamination import decontaminate
 from tagtally.llm.mixing import Mix
-from tagtally.llm.queries import RECIPE, read_table, toxicity_model, verify_tokens, write_and_verify
+from tagtally.llm.queries import RECIPE, read_table, toxicity_model, verify_tokens
 from tagtally.llm.simhash import drop_near_duplicates
-from tagtally.llm.token_files import MANIFEST_FILE
+from tagtally.llm.token_files import MANIFEST_FILE, write_tokens
 from tagtally.llm.toxicity.scoring import drop_toxic
 from tagtally.session import session_builder
-from tagtally.sources.files import Location, fingerprint, output_folder, write_parquet
+from tagtally.sources.files import fingerprint, output_folder, write_parquet
 from tagtally.sources.outputs import claim_folder
 
 INPUT_TABLES = ("documents", "labels", "benchmark")
@@ -40,17 +40,21 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat whole documents, under their own ids. Texts without words go."""
+    """Leave out, repeat and shuffle whole documents, under their ids. Texts without words go."""
     return Mix(docs, RECIPE).documents()
 
 
 def encode_tokens(
     spark: SparkSession, docs: DataFrame, sf_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write every row, repeats included, to token files, and return where each lies in them."""
-    if output_dir and (Location(spark, output_dir) / MANIFEST_FILE).exists():
-        return verify_tokens(spark, output_dir)
-    return write_and_verify(docs, output_dir)
+    """Write every row, repeats included, to token files, and return where each lies in them.
+
+    The rows stay as they were shuffled, so sources are interleaved and repeats lie apart.
+    """
+    folder = output_folder(spark, output_dir)
+    if not (folder / MANIFEST_FILE).exists():
+        write_tokens(docs, folder.path, keep_order=True)
+    return verify_tokens(spark, folder.path)
 
 
 STAGES = [

@@ -122,18 +122,13 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_file_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and report on them as ``write_and_verify`` does."""
-    return write_and_verify(read_table(spark, data_dir, "documents"), output_dir)
-
-
-def write_and_verify(docs: DataFrame, output_dir: str | None = None) -> DataFrame:
-    """Write token files, and read back each document's start, length and CRC-32.
+    """Write all documents as token files, and read back each one's start, length and CRC-32.
 
     Without ``output_dir`` they go to scratch space, which lasts until the application ends.
     """
-    folder = output_folder(docs.sparkSession, output_dir).path
-    write_tokens(docs, folder)
-    return verify_tokens(docs.sparkSession, folder)
+    folder = output_folder(spark, output_dir).path
+    write_tokens(read_table(spark, data_dir, "documents"), folder)
+    return verify_tokens(spark, folder)
 
 
 def verify_tokens(spark: SparkSession, token_dir: str) -> DataFrame:

@@ -1,10 +1,11 @@
 """Token ids as flat binary files that a training job can map into memory.
 
-A folder holds ``manifest.json`` and, per shard, three little-endian arrays without headers:
+A folder holds ``manifest.json`` and, per shard, little-endian arrays without headers:
 
 ``<shard>.bin``  the token ids, as unsigned 16-bit integers, or 32-bit if the vocabulary needs it
 ``<shard>.idx``  where each document starts in them, and where the last ends, as unsigned 64-bit
 ``<shard>.ids``  each document's id, as signed 64-bit
+``<shard>.nul``  only if some documents have a null id: their places, as unsigned 64-bit
 
 The manifest lists the shards in order. A shard's ``base`` is the sum of the tokens in the shards
 before it, so no task needs to know about another. Each attempt at a task writes under names of its
@@ -15,7 +16,7 @@ import hashlib
 from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import accumulate, chain
 from urllib.parse import quote
 
@@ -44,6 +45,7 @@ def write_tokens(
     tokenizer_path: str | None = None,
     end_id: int = 0,
     shards: int | None = None,
+    keep_order: bool = False,
 ) -> dict:
     """Encode every whole text, append ``end_id``, and write all in order of ``doc_id``.
 
@@ -51,7 +53,12 @@ def write_tokens(
     in one shard. Every row is written: null ids come first, and rows with equal ids follow a hash
     of their text. Other columns are ignored, and an empty table gives a manifest without shards.
     Without ``shards``, Spark sizes them as it does other shuffle partitions.
+
+    ``keep_order`` is for rows that are already in the order to train on. Each partition then
+    becomes one shard as it is, and no text is shuffled.
     """
+    if keep_order and shards:
+        raise ValueError("rows that keep their order have one shard per partition")
     spark = docs.sparkSession
     folder = Location(spark, output_dir)
     if (folder / MANIFEST_FILE).exists():
@@ -60,14 +67,14 @@ def write_tokens(
     encoder = TokenEncoder(TokenizerFile.read(spark, tokenizer_path), end_id)
     shared, path = spark.sparkContext.broadcast(encoder), folder.path
 
-    order = [F.col("doc_id"), F.xxhash64("text")]
-    written = (
-        docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
-        .repartitionByRange(*([shards] if shards else []), *order)
-        .sortWithinPartitions(*order)
-        .mapInArrow(lambda batches: _write_shard(batches, shared.value, path), _SHARD_FIELDS)
-        .collect()
-    )
+    rows = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    if not keep_order:
+        order = [F.col("doc_id"), F.xxhash64("text")]
+        rows = rows.repartitionByRange(*([shards] if shards else []), *order)
+        rows = rows.sortWithinPartitions(*order)
+    written = rows.mapInArrow(
+        lambda batches: _write_shard(batches, shared.value, path), _SHARD_FIELDS
+    ).collect()
     bases = list(accumulate((shard.n_tokens for shard in written), initial=0))
     manifest = {
         "dtype": encoder.dtype.str,
@@ -151,10 +158,12 @@ def _write_shard(
     file_system, directory = _resolve(folder)
     file_system.create_dir(directory)
     with ExitStack() as stack:
-        tokens, offsets, doc_ids = (
-            stack.enter_context(file_system.open_output_stream(f"{directory}/{name}.{suffix}"))
-            for suffix in ("bin", "idx", "ids")
-        )
+
+        @cache
+        def file(kind: str) -> pa.NativeFile:
+            return stack.enter_context(file_system.open_output_stream(f"{directory}/{name}.{kind}"))
+
+        tokens, offsets, doc_ids = map(file, ("bin", "idx", "ids"))
         offsets.write(np.zeros(1, "<u8"))
         for batch in chain([first], batches):
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
@@ -163,19 +172,22 @@ def _write_shard(
                 offsets.write((shard["n_tokens"] + bounds[1:]).astype("<u8"))
                 shard["n_tokens"] += len(ids)
             doc_ids.write(batch["doc_id"].fill_null(0).to_numpy().astype("<i8"))
+            if batch["doc_id"].null_count:
+                places = shard["n_documents"] + np.flatnonzero(batch["doc_id"].is_null())
+                file("nul").write(places.astype("<u8"))
             shard["n_documents"] += len(batch)
             shard["n_null_ids"] += batch["doc_id"].null_count
     yield pa.RecordBatch.from_pylist([shard])
 
 
 def _read_shard(stem: str, shard: dict, dtype: np.dtype, packed: bool) -> Iterator[pa.RecordBatch]:
-    with _open(f"{stem}.idx") as offsets, _open(f"{stem}.ids") as doc_ids:
-        bounds = np.frombuffer(offsets.read_buffer(), "<u8").astype(np.int64)
-        ids = np.frombuffer(doc_ids.read_buffer(), "<i8").astype(np.int64)
-    sizes = np.diff(bounds)
+    bounds, ids = _read_longs(f"{stem}.idx"), _read_longs(f"{stem}.ids")
+    sizes, is_null = np.diff(bounds), np.zeros(len(ids), bool)
+    if shard["n_null_ids"]:
+        is_null[_read_longs(f"{stem}.nul")] = True
     documents = pa.record_batch(
         {
-            "doc_id": pa.array(ids, mask=np.arange(len(ids)) < shard["n_null_ids"]),
+            "doc_id": pa.array(ids, mask=is_null),
             "start": shard["base"] + bounds[:-1],
             "n_tokens": sizes,
         }
@@ -194,6 +206,11 @@ def _read_shard(stem: str, shard: dict, dtype: np.dtype, packed: bool) -> Iterat
             yield documents[rows].append_column("token_ids", column)
 
 
+def _read_longs(path: str) -> np.ndarray:
+    with _open(path) as file:
+        return np.frombuffer(file.read_buffer(), "<i8").astype(np.int64)
+
+
 def _resolve(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     """Arrow's file system for a path as Hadoop prints it, which is a URI without escapes."""
     if path.startswith("file:"):

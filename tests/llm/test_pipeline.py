@@ -3,6 +3,7 @@
 from collections import Counter
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
@@ -66,5 +67,11 @@ def test_each_stage_acts_on_the_last_and_a_failed_run_resumes(
     assert texts == bag(mixed, "doc_id", "text")
     assert bag(index, "doc_id", "start") == Counter(row[:2] for row in stored)
 
+    in_file_order = [row.doc_id for row in sorted(stored, key=lambda row: row.start)]
+    for shard in (tmp_path / "mixing.parquet").glob("part-*"):
+        shuffled = pq.read_table(shard)["doc_id"].to_pylist()
+        places = range(len(in_file_order))
+        assert any(in_file_order[i : i + len(shuffled)] == shuffled for i in places)
+
     with pytest.raises(OutputInUseError):
         corpus_pipeline.run(spark, sample_dir, str(tmp_path))

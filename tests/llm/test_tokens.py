@@ -101,6 +101,17 @@ def test_token_files_can_be_mapped_without_spark(spark, tmp_path):
     assert [row.n_tokens + 1 for row in by_id(count_tokens(docs))] == list(map(len, stored))
 
 
+def test_rows_can_keep_their_order_with_null_ids_anywhere(spark, tmp_path):
+    doc_id = "if(id % 7 = 3, NULL, -(id % 5)) AS doc_id"
+    docs = spark.range(25_000, numPartitions=2).selectExpr(doc_id, "string(id) AS text")
+    assert len(write_tokens(docs, str(tmp_path), keep_order=True)["shards"]) == 2
+    ids, texts = zip(*docs.collect())
+    stored = read_tokens(spark, str(tmp_path)).sort("start").select("doc_id", "token_ids")
+    assert stored.collect() == list(zip(ids, ([*encoded, 0] for encoded in plain_ids(texts))))
+    with pytest.raises(ValueError, match="one shard per partition"):
+        write_tokens(docs, f"{tmp_path}/other", shards=3, keep_order=True)
+
+
 def test_only_the_files_of_the_manifest_count(spark, tmp_path):
     docs = documents(spark, ["one two", "three"])
     # Made up for this test: what a lost executor could leave behind.
