@@ -1,7 +1,7 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -12,7 +12,7 @@ from tagtally.llm.columns import WORD, covered_length, let, record, text_or_empt
 
 SYMBOL = "[#*$%&|<>]"
 BULLET_LINE = r"^\s*[-*•‣◦▪]\s"
-ELLIPSIS_LINE = r"(\.\.\.|…)\s*$"
+ELLIPSIS_LINE = r"[.…](?<=\.\.\.|…)\s*$"
 REPEAT_WINDOW = 5
 
 # The commonest function words of English, German, French and Spanish.
@@ -110,8 +110,11 @@ def _breaks(rule: Rule, measures: dict[str, Column]) -> Column:
 
 
 def _counts(text: Column, stop_words: Sequence[str]) -> Column:
+    lowered = [stop_word.lower() for stop_word in stop_words]
+
     def is_stop_word(word: Column) -> Column:
-        return F.lower(word).isin(*(stop_word.lower() for stop_word in stop_words))
+        # Changing case is slow and never shortens a word, so longer words are passed over first.
+        return (F.length(word) <= max(map(len, lowered), default=0)) & F.lower(word).isin(lowered)
 
     def count(parts: Column) -> Column:
         counts = {
@@ -133,26 +136,48 @@ def _counts(text: Column, stop_words: Sequence[str]) -> Column:
 
 
 def _repeat_words(all_words: Column) -> Column:
-    """How many words lie in a window that occurs twice or more. Sorting pairs equal windows."""
+    """How many words lie in a window that occurs twice or more.
+
+    Most windows are ruled out by their hash. Only the others are spelled out and compared.
+    """
+
+    def window(start: Column) -> Column:
+        return record(text=F.concat_ws(" ", *_window_at(all_words, start)), start=start)
+
+    windows = F.transform(_starts_with_a_shared_hash(all_words), window)
+    repeated = _with_an_equal(windows, lambda window: window.text)
+    return covered_length(
+        F.transform(repeated, lambda x: record(start=x.start, end=x.start + REPEAT_WINDOW))
+    )
 
-    def covered(ordered: Column) -> Column:
-        repeated = F.filter(
-            ordered,
-            lambda this, i: (this.window == F.get(ordered, i - 1).window)
-            | (this.window == F.get(ordered, i + 1).window),
-        )
-        return covered_length(
-            F.transform(repeated, lambda x: record(start=x.start, end=x.start + REPEAT_WINDOW))
-        )
 
-    def count(windows: Column) -> Column:
-        ordered = F.sort_array(F.transform(windows, lambda x, i: record(window=x, start=i)))
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(let(ordered, covered))
+def _starts_with_a_shared_hash(all_words: Column) -> Column:
+    def entries(hashes: Column) -> Column:
+        def entry(_: Column, start: Column) -> Column:
+            # One number, the window's hash above its start, sorts much faster than a struct.
+            return F.shiftleft(F.xxhash64(*_window_at(hashes, start)), 32).bitwiseOR(start)
 
-    def window(first: Column, i: Column) -> Column:
-        # Not ``slice``, which copies the whole array each time.
-        return F.concat_ws(" ", first, *(F.get(all_words, i + k) for k in range(1, REPEAT_WINDOW)))
+        return F.transform(hashes, entry)
+
+    hashed = let(F.transform(all_words, lambda word: F.hash(word)), entries)
+    shared = _with_an_equal(hashed, lambda entry: F.shiftright(entry, 32))
+    return F.transform(shared, lambda entry: entry.bitwiseAND(0xFFFFFFFF).cast("int"))
+
+
+def _window_at(values: Column, start: Column) -> list[Column]:
+    """The last few windows are cut short. Each has a length of its own, so none equals another."""
+    # Not ``slice``, which copies the whole array each time.
+    return [F.get(values, start + k if k else start) for k in range(REPEAT_WINDOW)]
+
+
+def _with_an_equal(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their key with another. They must sort by that key first."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        return F.filter(
+            ordered,
+            lambda value, i: (key(value) == key(F.get(ordered, i - 1)))
+            | (key(value) == key(F.get(ordered, i + 1))),
+        )
 
-    # The last few windows are cut short. Each has a length of its own, so none equals another.
-    return let(F.transform(all_words, window), count)
+    return let(F.sort_array(values), beside_an_equal)

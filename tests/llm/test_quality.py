@@ -33,6 +33,20 @@ def test_counts_equal_plain_ones(spark):
     assert [row[1:] for row in by_id(counts)] == [plain_counts(text) for text in texts]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    # Among so many distinct windows, about twenty pairs have the same 32-bit hash.
+    distinct = " ".join(map(str, range(400_000)))
+    verdicts = by_id(assess_quality(documents(spark, [distinct, f"{distinct} 7 8 9 10 11 12"])))
+    assert [row.n_repeat_words for row in verdicts] == [0, 12]
+
+
+def test_stop_words_count_in_any_case_and_ellipses_only_at_line_ends(spark):
+    docs = documents(spark, ["FÜR Für für fürs WHEREVER ..\nso… \t\nso....\nso... so\nso."])
+    (row,) = assess_quality(docs, stop_words=["Für", "wherever"]).collect()
+    assert (row.n_stop_words, row.n_ellipsis_lines) == (4, 2)
+    assert assess_quality(docs, stop_words=[]).first().n_stop_words == 0
+
+
 def test_each_kind_of_junk_fails_its_rule(spark):
     random = Random(2)
     good = prose(random, 120)
