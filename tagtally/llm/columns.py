@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+# A term is a run of ASCII letters and digits and of non-ASCII characters.
+TERM_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+TERM_GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
 
 
 def text_or_empty(text: Column | str) -> Column:
@@ -23,6 +26,12 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def terms(text: Column | str) -> Column:
+    """The terms of a text, with A-Z in lower case, as an array. Null has none."""
+    lowered = ascii_lower(text_or_empty(text))
+    return F.regexp_extract_all(lowered, F.lit(f"{TERM_CHARACTER}+"), 0)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with the value computed once.
 
