@@ -1,15 +1,20 @@
 """Each corpus operator, with its production settings, over the tables of a folder."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.columns import record
 from tagtally.llm.decontamination import find_overlap
 from tagtally.llm.html.extraction import extract_text
+from tagtally.llm.licenses.scanning import scan_licenses
+from tagtally.llm.licenses.signatures import SIGNATURES
 from tagtally.llm.mixing import Mix, Recipe
 from tagtally.llm.pii.candidates import GENERATORS, KINDS
 from tagtally.llm.pii.detection import find_personal_data
 from tagtally.llm.quality import assess_quality
+from tagtally.llm.resampling import Draw, importance_scores
 from tagtally.llm.simhash import near_duplicate_groups
 from tagtally.llm.token_counts import count_tokens
 from tagtally.llm.token_files import read_tokens, write_tokens
@@ -22,6 +27,9 @@ TOKEN_LIMIT = 1024
 # SQL for the fifth of the documents whose labels are never learnt, so that they can test the model.
 HELD_OUT = "(crc32(CAST(doc_id AS string)) % 5 = 0) IS TRUE"
 RECIPE = Recipe(weights=(1, 2, 3), share=1.0, max_epochs=3)
+DRAW = Draw(share=Fraction(10, 100), longest_ngram=1, buckets=10_000, least_words=20, seed=2024)
+# The phrases that a license report lists wherever they stand, even inside a stronger match.
+BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
 URL_RULES = (
     UrlRule(ALLOW, "com"),
     UrlRule(BLOCK, "example.com", "/en/"),
@@ -150,3 +158,29 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that a mix by ``RECIPE`` takes from each document, beside its source's target."""
     return Mix(read_table(spark, data_dir, "documents"), RECIPE).usage()
+
+
+def importance_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document resembles the benchmark, and its rank if ``DRAW`` takes it."""
+    docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return importance_scores(docs, benchmark, DRAW)
+
+
+def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document has the ``BASE_PHRASES``, and all licenses that it states."""
+    rules = [number for number, rule in enumerate(SIGNATURES) if rule.pattern in BASE_PHRASES]
+    return (
+        scan_licenses(read_table(spark, data_dir, "documents"))
+        .withColumn("base", F.filter("matches", lambda match: match.rule.isin(rules)))
+        .selectExpr(
+            "doc_id",
+            "n_words",
+            "CAST(size(base) AS long) AS n_base",
+            "array_min(base.start) AS first_word",
+            "array_max(base.start) AS last_word",
+            "array_join(sort_array(array_distinct(base.label)), ',') AS base_labels",
+            "array_join(sort_array(array_union(base.label, licenses)), ',') AS labels",
+            "score",
+            "array_join(licenses, ',') AS licenses",
+        )
+    )

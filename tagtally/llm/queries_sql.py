@@ -86,3 +86,58 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(n_it
        (SELECT coalesce(max(length), 0) FROM passages p WHERE p.doc_id = d.doc_id) AS longest_match
 FROM docs d LEFT JOIN hits USING (doc_id)
 """
+
+# DuckDB has no CRC-32, so it is worked out bit by bit for each distinct word.
+IMPORTANCE_REPORT = f"""
+WITH uses AS MATERIALIZED (
+    SELECT doc_id, unnest({_WORDS}) AS word, true AS in_corpus FROM documents
+    UNION ALL SELECT NULL, unnest({_WORDS}), false FROM benchmark
+), hashed AS MATERIALIZED (
+    SELECT word, xor(4294967295, list_reduce(
+        [4294967295::BIGINT] || flatten([[(('0x' || pair)::BIGINT >> b) & 1 FOR b IN range(8)]
+                                         FOR pair IN regexp_extract_all(hex(word), '..')]),
+        lambda crc, b: xor(crc >> 1, xor(crc & 1, b) * 3988292384))) % 10000 AS bucket
+    FROM (SELECT DISTINCT word FROM uses)
+), gains AS (
+    SELECT bucket, floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000)
+                                   / ((s + 1) * (sum(t) OVER () + 10000)))) AS gain
+    FROM (SELECT bucket, count_if(in_corpus)::DOUBLE AS s, count_if(NOT in_corpus)::DOUBLE AS t
+          FROM uses JOIN hashed USING (word) GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, coalesce(n, 0) AS n_features, coalesce(floor(total / n), 0)::BIGINT AS weight,
+           weight + floor(-1000 * ln(-ln(
+               (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296
+           )))::BIGINT AS score
+    FROM documents LEFT JOIN (
+        SELECT doc_id, count(*) AS n, sum(gain) AS total
+        FROM uses JOIN hashed USING (word) JOIN gains USING (bucket) GROUP BY doc_id
+    ) USING (doc_id)
+)
+SELECT *, CASE WHEN n_features >= 20 AND row_number() OVER best <= count(*) OVER alike // 10
+               THEN row_number() OVER best END AS rank
+FROM scored
+WINDOW alike AS (PARTITION BY n_features >= 20),
+       best AS (PARTITION BY n_features >= 20 ORDER BY score DESC, doc_id)
+"""
+
+# The columns of ``license_report`` that depend on the base phrases alone.
+LICENSE_PHRASES = f"""
+WITH docs AS (SELECT doc_id, {_WORDS} AS words FROM documents),
+places AS (
+    SELECT doc_id, place - 1 AS place, CASE
+        WHEN three[:2] = ['cc', 'by'] THEN 'cc-by'
+        WHEN three = ['general', 'public', 'license'] THEN 'gpl'
+        WHEN three = ['all', 'rights', 'reserved'] THEN 'reserved'
+    END AS label
+    FROM (
+        SELECT doc_id, place, list(word) OVER (
+            PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 2 FOLLOWING) AS three
+        FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place
+              FROM docs))
+)
+SELECT doc_id, n_words, count(label) AS n_base, min(place) AS first_word, max(place) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM (SELECT doc_id, len(words) AS n_words FROM docs)
+LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (doc_id)
+GROUP BY doc_id, n_words
+"""
