@@ -1,15 +1,17 @@
 """Text extraction over a table of pages."""
 
+from functools import partial
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from tagtally.llm.batches import map_texts, python_strings
-from tagtally.llm.html.layout import render
+from tagtally.llm.html.layout import Spacing, render
 from tagtally.llm.html.tree import parse
 
 
-def extract_text(pages: DataFrame) -> DataFrame:
-    """``page_id``, ``url``, the ``title`` and all visible ``text`` of each page, however long.
+def extract_text(pages: DataFrame, spacing: Spacing = Spacing()) -> DataFrame:
+    """``page_id``, ``url``, the ``title`` and all visible ``text`` of pages of any size and depth.
 
     Visibility follows the tags, the ``hidden`` attribute, inline styles and the plain rules of the
     page's own style sheets. Linked sheets are not fetched, and scripts are not run. Broken or
@@ -18,15 +20,15 @@ def extract_text(pages: DataFrame) -> DataFrame:
     Null or empty HTML gives an empty text and a null title. Each row gives one row, also if it is
     repeated or has a null id or url. Other columns are ignored, and an empty table gives no rows.
     """
-    rendered = pages.select("page_id", "url", rendered_page("html").alias("page"))
+    rendered = pages.select("page_id", "url", rendered_page("html", spacing).alias("page"))
     return rendered.select("page_id", "url", "page.*")
 
 
-def rendered_page(html: Column | str) -> Column:
+def rendered_page(html: Column | str, spacing: Spacing = Spacing()) -> Column:
     """The ``title`` and ``text`` of a page, as one struct."""
-    return map_texts(html, _render_pages, "title string, text string")
+    return map_texts(html, partial(_render_pages, spacing), "title string, text string")
 
 
-def _render_pages(pages: pa.Array) -> pa.Array:
-    rendered = [(title, render(root)) for root, title in map(parse, python_strings(pages))]
+def _render_pages(spacing: Spacing, pages: pa.Array) -> pa.Array:
+    rendered = [(title, render(root, spacing)) for root, title in map(parse, python_strings(pages))]
     return pa.array(rendered, pa.struct([("title", pa.string()), ("text", pa.string())]))

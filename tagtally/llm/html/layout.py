@@ -1,6 +1,8 @@
 """Laying an element tree out as lines of text: block spacing, lists and aligned tables."""
 
 import re
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 from unicodedata import combining, east_asian_width
@@ -11,25 +13,43 @@ BULLET = "- "
 INDENT = "  "
 COLUMN_GAP = 2
 
-# A longer cell overflows its column, and no gap is padded further. Otherwise one long cell could
-# multiply the size of a page by its number of rows.
-WIDEST_COLUMN = 80
-_WIDEST_PADDING = 4 * WIDEST_COLUMN
-
 _NEW_LINE, _BLANK_LINE = 1, 2
 _COLLAPSIBLE = re.compile(r"  +")
 _SHORT_NUMBER = re.compile(r"\s*(-?[0-9]{1,9})")
+_WORD = re.compile(r" *+[^ ]+")
+
+# Work that yields further work, all of which is done before it goes on. See ``_run``.
+_Work = Iterator["_Work"]
+
+
+class Spacing(NamedTuple):
+    """Bounds on the white space that layout adds. None of them drops, splits or joins a word.
+
+    A cell with others to its right wraps at ``column_width``. No gap between cells is padded beyond
+    ``widest_gap``. Inside more than ``deepest_nesting`` items, quotes and cells, items are indented
+    no further, and each cell starts a line. Without these, the text of a page could grow with the
+    square of its size.
+    """
+
+    column_width: int = 80
+    widest_gap: int = 1000
+    deepest_nesting: int = 32
 
 
 class _Context(NamedTuple):
     """What an element inherits from its ancestors."""
 
+    spacing: Spacing
+    nesting: int = 0
     visible: bool = True
     preformatted: bool = False
     in_list: bool = False
     # In an ordered list, a cell shared by its items that holds the next number.
     numbering: list[int] | None = None
 
+    def nested(self) -> "_Context":
+        return self._replace(nesting=self.nesting + 1)
+
     def styled(self, element: Element) -> "_Context":
         context = self._replace(preformatted=True) if element.tag in PREFORMATTED else self
         if (visibility := element.style.get("visibility")) in ("visible", "hidden", "collapse"):
@@ -39,26 +59,36 @@ class _Context(NamedTuple):
         return context
 
 
-def render(root: Element) -> str:
-    return "\n".join(_lines(root.children, _Context()))
+def render(root: Element, spacing: Spacing = Spacing()) -> str:
+    flow = _Flow()
+    _run(flow.add_nodes(root.children, _Context(spacing)))
+    return "\n".join(flow.finish())
 
 
-def _lines(nodes: list[Element | str], context: _Context) -> list[str]:
-    flow = _Flow()
-    flow.add_nodes(nodes, context)
-    flow.separate(_NEW_LINE)
-    while flow.lines and not flow.lines[-1]:
-        flow.lines.pop()
-    return flow.lines
+def _run(work: _Work) -> None:
+    """Recursion on a stack of its own, so that no page is too deep for it."""
+    stack = [work]
+    while stack:
+        if (inner := next(stack[-1], None)) is None:
+            stack.pop()
+        else:
+            stack.append(inner)
 
 
 class _Flow:
-    """The lines of one box. Spacing is owed until text follows, so margins collapse."""
+    """The lines of one box. Margins, which collapse, and markers are owed until text follows."""
 
     def __init__(self):
         self.lines: list[str] = []
         self._open_line: list[str] = []
         self._owed = 0
+        self._markers: list[str] = []
+
+    def finish(self) -> list[str]:
+        self.separate(_NEW_LINE)
+        while self.lines and not self.lines[-1]:
+            self.lines.pop()
+        return self.lines
 
     def separate(self, spacing: int) -> None:
         if self._open_line:
@@ -67,10 +97,10 @@ class _Flow:
             self._add_lines([line] if line else [])
         self._owed = max(self._owed, spacing)
 
-    def add_nodes(self, nodes: list[Element | str], context: _Context) -> None:
+    def add_nodes(self, nodes: list[Element | str], context: _Context) -> _Work:
         for node in nodes:
             if isinstance(node, Element):
-                self._add_element(node, context.styled(node))
+                yield self._add_element(node, context.styled(node))
             elif context.visible:
                 self._add_text(node.replace("\xad", ""), context.preformatted)
             elif node:
@@ -80,6 +110,9 @@ class _Flow:
         if lines:
             if self._owed == _BLANK_LINE and self.lines and self.lines[-1] and lines[0]:
                 self.lines.append("")
+            if self._markers and lines[0]:
+                lines[0] = "".join([*self._markers, lines[0]])
+                self._markers.clear()
             self.lines += lines
             self._owed = 0
 
@@ -103,60 +136,65 @@ class _Flow:
         if count and len(self.lines) == count:
             self._add_lines([""])
 
-    def _add_element(self, element: Element, context: _Context) -> None:
-        tag, spacing = element.tag, _spacing(element, context)
+    def _add_element(self, element: Element, context: _Context) -> _Work:
+        tag, margin = element.tag, _margin(element, context)
         if tag == "br":
             self._break_line()
             return
-        if not spacing:
-            self.add_nodes(element.children, context)
+        if not margin:
+            yield from self.add_nodes(element.children, context)
             return
-        self.separate(spacing)
+        self.separate(margin)
+        has_room = context.nesting < context.spacing.deepest_nesting
         if tag in LISTS:
             numbering = [_number(element, "start", 1)] if tag == "ol" else None
-            self.add_nodes(element.children, context._replace(in_list=True, numbering=numbering))
-        elif tag in ("li", "dd", "blockquote"):
-            marker = _marker(element, context) if tag == "li" else INDENT
-            self._add_lines(_hanging(marker, _lines(element.children, context)))
-        elif tag == "table":
-            self._add_table(element, context)
+            inner = context._replace(in_list=True, numbering=numbering)
+            yield from self.add_nodes(element.children, inner)
+        elif tag in ("li", "dd", "blockquote") and has_room:
+            marker, box = _marker(element, context) if tag == "li" else INDENT, _Flow()
+            yield from box.add_nodes(element.children, context.nested())
+            self._add_lines(_hanging(marker, box.finish()))
+        elif tag == "li":
+            self._markers.append(_marker(element, context))
+            yield from self.add_nodes(element.children, context)
+            self.separate(margin)
+            del self._markers[-1:]
+        elif tag == "table" and has_room:
+            yield from self._add_table(element, context)
         else:
-            self.add_nodes(element.children, context)
-        self.separate(spacing)
+            yield from self.add_nodes(element.children, context)
+        self.separate(margin)
 
-    def _add_table(self, table: Element, context: _Context) -> None:
+    def _add_table(self, table: Element, context: _Context) -> _Work:
         """Captions, and whatever else is outside the cells, come out above the rows."""
         groups: dict[str, list[list[list[_Cell]]]] = {"thead": [], "tbody": [[]], "tfoot": []}
-        for part in self._parts(table, SECTIONS | {"tr"}, context):
-            inner = context.styled(part)
-            if part.tag == "tr":
-                groups["tbody"][-1].append(self._cells(part, inner))
-            else:
-                rows = self._parts(part, {"tr"}, inner)
-                groups[part.tag] += [[self._cells(row, inner.styled(row)) for row in rows], []]
+
+        def gather(parent: Element, context: _Context, rows: list[list[_Cell]]) -> _Work:
+            for node in parent.children:
+                tag = node.tag if isinstance(node, Element) else None
+                if tag in SECTIONS and parent is table:
+                    groups[tag] += [[], []]
+                    yield gather(node, context.styled(node), groups[tag][-2])
+                    rows = groups["tbody"][-1]
+                elif tag == "tr" and parent.tag != "tr":
+                    rows.append([])
+                    yield gather(node, context.styled(node), rows)
+                elif tag in CELLS and parent.tag == "tr":
+                    box = _Flow()
+                    yield box.add_nodes(node.children, context.styled(node).nested())
+                    spans = (max(_number(node, span, 1), 1) for span in ("colspan", "rowspan"))
+                    rows[-1].append(_Cell(box.finish(), *spans))
+                else:
+                    yield self.add_nodes([node], context)
+
+        yield gather(table, context, groups["tbody"][-1])
         self.separate(_NEW_LINE)
         placed = [row for kind in groups.values() for rows in kind for row in _place_cells(rows)]
-        self._add_lines(list(_aligned(placed)))
-
-    def _parts(self, parent: Element, tags: set[str], context: _Context) -> Iterator[Element]:
-        for node in parent.children:
-            if isinstance(node, Element) and node.tag in tags:
-                yield node
-            else:
-                self.add_nodes([node], context)
-
-    def _cells(self, row: Element, context: _Context) -> list["_Cell"]:
-        return [
-            _Cell(
-                _lines(cell.children, context.styled(cell)),
-                columns=max(_number(cell, "colspan", 1), 1),
-                rows=max(_number(cell, "rowspan", 1), 1),
-            )
-            for cell in self._parts(row, CELLS, context)
-        ]
+        wrapped = [_wrap_cells(row, context.spacing.column_width) for row in placed]
+        self._add_lines(list(_aligned(wrapped, context.spacing)))
 
 
-def _spacing(element: Element, context: _Context) -> int:
+def _margin(element: Element, context: _Context) -> int:
     """What separates an element from its neighbours; 0 if it runs on in their line."""
     display = element.style.get("display", "")
     if display.startswith("inline") and element.tag != "table":
@@ -192,21 +230,66 @@ class _Cell(NamedTuple):
 
 
 def _place_cells(rows: list[list[_Cell]]) -> Iterator[list[_Cell]]:
-    """Give each cell its first column, passing over those that cells from above reach into."""
-    reaching: dict[int, tuple[int, int]] = {}
+    """Give each cell its first column, passing over those that cells from above reach into.
+
+    Those are kept as the sorted edges of merged ranges, so any number of them is passed at once. A
+    cell spans no further than the next of them.
+    """
+    edges: list[int] = []
+    freed: defaultdict[int, list[int]] = defaultdict(list)
+
+    def toggle(columns: list[int]) -> None:
+        for edge in columns:
+            place = bisect_left(edges, edge)
+            if edges[place : place + 1] == [edge]:
+                del edges[place]
+            else:
+                edges.insert(place, edge)
+
     for number, cells in enumerate(rows):
+        toggle(freed.pop(number, []))
         column, placed = 0, []
         for cell in cells:
-            while column in reaching and reaching[column][0] > number:
-                column = reaching[column][1]
-            placed.append(cell._replace(column=column))
-            reaching[column] = (number + cell.rows, column + cell.columns)
-            column += cell.columns
+            if (place := bisect_right(edges, column)) % 2:
+                column, place = edges[place], place + 1
+            end = min([column + cell.columns, *edges[place : place + 1]])
+            placed.append(cell._replace(column=column, columns=end - column))
+            if cell.rows > 1:
+                toggle([column, end])
+                freed[number + cell.rows] += [column, end]
+            column = end
         yield placed
 
 
-def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
-    """The lines of a table in which every column starts beyond all cells that end before it."""
+def _wrap_cells(cells: list[_Cell], width: int) -> list[_Cell]:
+    """The last cell with any text is in nobody's way, and keeps its lines however long they are."""
+    last = max((cell.column for cell in cells if cell.lines), default=0)
+    return [
+        cell._replace(lines=[part for line in cell.lines for part in _wrap(line, width)])
+        if cell.column < last
+        else cell
+        for cell in cells
+    ]
+
+
+def _wrap(line: str, width: int) -> list[str]:
+    if _width(line) <= width:
+        return [line]
+    parts, used = [""], 0
+    for word in _WORD.findall(line):
+        if used and used + _width(word) > width:
+            parts.append("")
+            word, used = word.lstrip(" "), 0
+        parts[-1] += word
+        used += _width(word)
+    return parts
+
+
+def _aligned(rows: list[list[_Cell]], spacing: Spacing) -> Iterator[str]:
+    """The lines of a table in which every column starts beyond all cells that end before it.
+
+    After a word that is too long for its column, the row goes on in the next line.
+    """
     ending: dict[int, list[_Cell]] = {}
     for cells in rows:
         for cell in cells:
@@ -215,7 +298,7 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
     for column in sorted(ending):
         for cell in ending[column]:
             if cell.lines:
-                width = min(max(map(_width, cell.lines)), WIDEST_COLUMN)
+                width = min(max(map(_width, cell.lines)), spacing.column_width)
                 offset = max(offset, offsets[cell.column] + width + COLUMN_GAP)
         offsets[column] = offset
 
@@ -225,8 +308,10 @@ def _aligned(rows: list[list[_Cell]]) -> Iterator[str]:
             parts, width = [], 0
             for cell in cells:
                 if text := cell.lines[number]:
-                    padding = min(offsets[cell.column] - width, _WIDEST_PADDING)
-                    padding = max(padding, COLUMN_GAP if parts else 0)
+                    if parts and width + COLUMN_GAP > offsets[cell.column]:
+                        yield "".join(parts)
+                        parts, width = [], 0
+                    padding = min(offsets[cell.column] - width, max(spacing.widest_gap, COLUMN_GAP))
                     parts += [" " * padding, text]
                     width += padding + _width(text)
             yield "".join(parts)

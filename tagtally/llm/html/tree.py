@@ -1,13 +1,16 @@
 """Building the element tree of any HTML, with the tags that browsers imply.
 
 This follows the rules of the WHATWG parser that decide where text ends up and whether it shows.
-Time is linear in the input, and no input is an error.
+Time is linear in the input, elements may be nested to any depth, and no input is an error.
+Formatting that a block has closed is not reopened after it, which at worst shows text that a
+browser hides.
 """
 
 import re
 from collections import defaultdict
 from collections.abc import Iterable
 from html import unescape
+from typing import NamedTuple
 
 from tagtally.llm.html.style_sheets import StyleSheets
 
@@ -33,6 +36,8 @@ _RAW_TEXT = _tags("iframe noembed noframes noscript script style textarea title
 _NEVER_SHOWN = _RAW_TEXT - PREFORMATTED | _tags(
     "audio canvas datalist defs desc metadata rp template video"
 )
+# Unlike other inline elements, these end at their end tag even while a block is open inside them.
+_FORMATTING = _tags("a b big code em font i nobr s small strike strong tt u")
 # These only frame the content, and are implied wherever they are missing.
 _FRAMING = _tags("body colgroup head html")
 _TABLE_PARTS = SECTIONS | CELLS | _tags("caption tr")
@@ -52,9 +57,6 @@ _IMPLIED_ENDS = {
     **dict.fromkeys(["rp", "rt"], (["rp", "rt"], _SCOPE | {"ruby"})),
 }
 
-# As in browsers, elements nested deeper than this give their content to an ancestor.
-_MOST_DEPTH = 128
-
 _MARKUP = re.compile(
     r"""<(?: (/?) ([A-Za-z][^\s/>]*+) ((?:[^>=]++ | =\s*+"[^"]*+" | =\s*+'[^']*+' | =)*+) (?:>|\Z)
            | !-- (?:-?> | .*?(?:--!?>|\Z))
@@ -67,15 +69,20 @@ _LONG_REFERENCE = re.compile(r"&#0*+([0-9]{0,8})[0-9]*+(?<=[0-9]{9})")
 
 
 class Element:
-    """A tag with its attributes, the inline styles that affect text, and its children."""
+    """A tag with its attributes, the inline styles that affect text, and its children.
+
+    Misnested formatting ``ends_early``, within a descendant. Each element around that place
+    ``holds_an_end``.
+    """
 
-    __slots__ = ("tag", "attributes", "style", "children")
+    __slots__ = ("tag", "attributes", "style", "children", "ends_early", "holds_an_end")
 
     def __init__(self, tag: str, attribute_text: str = ""):
         self.tag = tag
         self.attributes: dict[str, str] = {}
         self.style: dict[str, str] = {}
         self.children: list[Element | str] = []
+        self.ends_early = self.holds_an_end = False
         if attribute_text:
             for name, *values in _ATTRIBUTE.findall(attribute_text):
                 self.attributes.setdefault(name.lower(), "".join(values))
@@ -91,6 +98,12 @@ class Element:
         )
 
 
+class _End(NamedTuple):
+    """The place in the tree up to which an element hides or styles what it holds."""
+
+    element: Element
+
+
 def parse(html: str) -> tuple[Element, str | None]:
     """The tree of everything that is displayed, and the page's title if it has one."""
     html = html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").removeprefix("\ufeff")
@@ -113,9 +126,10 @@ def parse(html: str) -> tuple[Element, str | None]:
                 sheets.append(_under_its_media(content, Element(tag, attribute_text)))
             builder.add_text(_decode(content) if tag == "textarea" else content)
     builder.add_text(_decode(html[position:]))
-    if (styles := StyleSheets(sheets)).hiding:
-        _drop_hidden(builder.root, styles)
-    return builder.root, title
+    root, styles = builder.finish(), StyleSheets(sheets)
+    if styles.hiding or root.holds_an_end:
+        _settle(root, styles)
+    return root, title
 
 
 def _under_its_media(sheet: str, style: Element) -> str:
@@ -123,16 +137,44 @@ def _under_its_media(sheet: str, style: Element) -> str:
     return sheet if media in ("", "all", "screen") else f"@media {media} {{{sheet}}}"
 
 
-def _drop_hidden(parent: Element, styles: StyleSheets) -> None:
-    """Remove the descendants that the style sheets hide, unless an inline style shows them."""
-    shown: list[Element | str] = []
-    for node in parent.children:
-        if isinstance(node, Element):
-            if "display" not in node.style and styles.hides(node.tag, node.attributes):
-                continue
-            _drop_hidden(node, styles)
-        shown.append(node)
-    parent.children = shown
+def _settle(root: Element, styles: StyleSheets) -> None:
+    """Remove what the style sheets hide, and confine misnested formatting to what precedes its end.
+
+    The latter shows what the standard's adoption agency does, without moving blocks for each tag.
+    """
+    hiding: set[Element] = set()
+    styling: dict[Element, dict[str, str]] = {}
+    pending = [(Element("body"), root)]
+    while pending:
+        parent, node = pending.pop()
+        if isinstance(node, _End):
+            hiding.discard(node.element)
+            styling.pop(node.element, None)
+            continue
+        is_element = isinstance(node, Element)
+        is_hidden = is_element and _is_hidden(node, styles)
+        if is_element and node.holds_an_end:
+            if is_hidden:
+                hiding.add(node)
+                node.children.append(_End(node))
+                node.tag, node.style = "span", {}
+            elif node.ends_early and node.style:
+                styling[node], node.style = node.style | {"display": "inline"}, {}
+        elif is_hidden or hiding:
+            continue
+        elif styling and parent.holds_an_end:
+            parent.children.append(parent := Element("span"))
+            parent.style = next(reversed(styling.values()))
+        parent.children.append(node)
+        if is_element:
+            pending += [(node, child) for child in reversed(node.children)]
+            node.children = []
+
+
+def _is_hidden(element: Element, styles: StyleSheets) -> bool:
+    """An inline style overrides the sheets."""
+    by_sheet = "display" not in element.style and styles.hides(element.tag, element.attributes)
+    return by_sheet or not element.is_displayed
 
 
 def _decode(text: str) -> str:
@@ -146,11 +188,14 @@ class _TreeBuilder:
     """The stack of open elements, indexed by tag so that it is never searched."""
 
     def __init__(self):
-        self.root = Element("body")
-        self._stack = [self.root]
+        self._stack = [Element("body")]
         self._depths: defaultdict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
 
+    def finish(self) -> Element:
+        self._pop_to(1)
+        return self._stack[0]
+
     def is_open(self, tag: str) -> bool:
         return bool(self._depths[tag])
 
@@ -191,6 +236,11 @@ class _TreeBuilder:
             self._close(HEADINGS if tag in HEADINGS else [tag], scope)
         elif (depth := self._innermost([tag])) > self._block_depths[-1]:
             self._pop_to(depth)
+        elif tag in _FORMATTING and depth > self._innermost(_SCOPE):
+            self._pop_to(self._block_depths[-1] + 1)
+            self._depths[tag].pop()
+            self._stack[depth].ends_early = self._stack[-1].holds_an_end = True
+            self._stack[-1].children.append(_End(self._stack[depth]))
 
     def _prepare_table_for(self, tag: str) -> None:
         """Close what is open inside the part's parent, and open a row for a cell that lacks one."""
@@ -213,20 +263,21 @@ class _TreeBuilder:
         return in_scope
 
     def _push(self, element: Element) -> None:
-        depth, siblings = len(self._stack), self._stack[-1].children
-        if element.is_displayed and depth < _MOST_DEPTH:
-            siblings.append(element)
-        elif element.is_displayed:
-            siblings.append(Element(element.tag))
-            element.children = siblings
+        depth = len(self._stack)
+        self._stack[-1].children.append(element)
         self._stack.append(element)
         self._depths[element.tag].append(depth)
         if element.tag in BLOCKS:
             self._block_depths.append(depth)
 
     def _pop_to(self, depth: int) -> None:
-        while len(self._stack) > depth:
-            tag = self._stack.pop().tag
-            self._depths[tag].pop()
-            if tag in BLOCKS:
+        while len(self._stack) > depth or self._stack[-1].ends_early:
+            element = self._stack.pop()
+            if not element.ends_early:
+                self._depths[element.tag].pop()
+            if element.tag in BLOCKS:
                 self._block_depths.pop()
+            if element.holds_an_end:
+                self._stack[-1].holds_an_end = True
+            elif not element.is_displayed:
+                self._stack[-1].children.pop()

@@ -1,12 +1,14 @@
 """Pages made up for the test, and the text that a reader would see in them."""
 
 import re
+import time
+from random import Random
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tagtally.llm.html.layout import render
+from tagtally.llm.html.layout import Spacing, render
 from tagtally.llm.html.tree import parse
 from tagtally.llm.queries import page_texts
 
@@ -55,6 +57,16 @@ PAGES = {
         "above\na  b   c  f\n   dd  e\n\ng",
     ),
     "misnested": ("<b><p>a</b>b</p></div></li>c<h2>d</h3>e", "ab\n\nc\n\nd\n\ne"),
+    "misnested and hidden": (
+        "<a hidden href=x><div>menu</a></div><p>Article text</p>",
+        "Article text",
+    ),
+    "misnested and styled": (
+        """<style>.x{display:none}</style><b class=x>no<div>no<p><i>no</b>a</p>b</div>
+        <u style=visibility:hidden><p>no<s style=visibility:visible>c</s></u> d</p>
+        <em><div hidden>no</em>no</div>e""",
+        "a\n\nb\n\nc d\n\ne",
+    ),
     "cut off": ("<p>seen<a href='never", "seen"),
 }
 
@@ -89,6 +101,64 @@ def test_very_deep_and_long_pages_stay_whole_and_in_proportion(unit):
     assert text.count("x") == 10_000 and len(text) < 200 * 10_000
 
 
+@pytest.mark.parametrize("opening", ["<div>", "<font>", "<section><b>"])
+@pytest.mark.parametrize("name", ["blocks", "hidden by attribute or style", "lists", "spans"])
+def test_a_page_looks_the_same_at_any_depth(opening, name):
+    html, expected = PAGES[name]
+    sheet = "<style>.x{display:none}</style><p class=x>no</p>"
+    assert text_of(opening * 10_000 + sheet + html) == expected
+
+
+def test_items_keep_their_markers_and_lines_where_indentation_ends():
+    html = "<ol><li>a<ol><li>b<ul><li></li><li><ol start=7><li>c</ol></ul><li><table><td>d<td>e"
+    assert render(parse(html)[0], Spacing(deepest_nesting=1)) == (
+        "1. a\n   1. b\n   - 7. c\n\n   2. d\n   e"
+    )
+
+
+def test_long_cells_wrap_within_their_column():
+    html = "<table><td>one two three<td>x<tr><td>unbreakable<td>y<tr><td>z<td>the last may run on"
+    assert render(parse(html)[0], Spacing(column_width=8)).split("\n") == [
+        "one two   x",
+        "three",
+        "unbreakable",
+        "          y",
+        "z         the last may run on",
+    ]
+
+
+def test_thousands_of_open_row_spans_are_passed_at_once():
+    html = "<table><tr>" + "<td rowspan=99999>x" * 8000 + "<tr><td>y" * 8000
+    started = time.process_time()
+    assert text_of(html).count("y") == 8000
+    assert time.process_time() - started < 4
+
+
+def random_element(random: Random, depth: int, visible: bool) -> tuple[str, str]:
+    """Markup, and what it shows, with | for a line break and || for a blank line."""
+    if depth == 0 or random.random() < 0.2:
+        word = f"w{random.randrange(1000)} "
+        return word, word if visible else " "
+    tag, edge = random.choice([("span", ""), ("b", ""), ("div", " | "), ("figure", " || ")])
+    styles = ["style=visibility:hidden", "style=visibility:visible"]
+    attribute = random.choice([""] * 6 + styles + ["hidden", "class=x", "style=display:none"])
+    visible = attribute == styles[1] if attribute in styles else visible
+    children = [random_element(random, depth - 1, visible) for _ in range(random.randint(1, 4))]
+    html, shown = map("".join, zip(*children))
+    is_displayed = attribute in ["", *styles]
+    return f"<{tag} {attribute}>{html}</{tag}>", edge + shown + edge if is_displayed else ""
+
+
+def test_random_pages_show_what_a_plain_renderer_shows():
+    def gap(match: re.Match) -> str:
+        return "\n\n" if "||" in match[0] else "\n" if "|" in match[0] else " "
+
+    for seed in range(300):
+        html, shown = random_element(Random(seed), 5, visible=True)
+        expected = re.sub("[ |]+", gap, shown).strip()
+        assert text_of(f"{html}<style>.x {{display: none}}</style>") == expected
+
+
 def test_one_long_cell_does_not_pad_every_row():
     assert len(text_of(f"<table><td>{'x' * 50_000}<td>y" + "<tr><td>a<td>b" * 1000)) < 150_000
 
