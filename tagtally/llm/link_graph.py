@@ -6,51 +6,89 @@ hosts, against the direction of the links: a host answers for what it links to,
 to it (Krishnan and Raj, "Web Spam Detection with Anti-Trust Rank", 2006).
 """
 
-from functools import reduce
+from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tagtally.operators.joins import join_parent
-from tagtally.sources.files import materialize
+from tagtally.operators.joins import join_parent, shuffle_tasks
+from tagtally.sources.files import materialize, scratch_folder, write_parquet
 
 DAMPING = 0.85
-STEPS = 20
+TOLERANCE = 1e-6
+
+# A host's links are kept in fans of about this many, so that a hub's are spread over many tasks.
+FAN_LINKS = 4096
+
+_NODE = ["trusted", "host"]
 
 
 def spread_reputation(
-    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, steps: int = STEPS
+    edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
-    """``trust`` and ``distrust`` of every ``host`` that a seed reaches in so many steps.
+    """``trust`` and ``distrust`` of the hosts, each within ``tolerance`` of its exact value.
 
     ``edges`` go from a ``host`` to a ``target``; repeated edges count once, and those with a null
     or from a host to itself not at all. ``seeds`` have a ``host`` and a boolean ``trusted``. Each
     seed starts with 1, and at each step a host passes on the share ``damping`` of what has just
-    reached it, in equal parts. A score is all that ever reached the host. That is PageRank times a
+    reached it, in equal parts. A score is all that ever reaches the host. That is PageRank times a
     constant, which makes a threshold mean the same in a graph of any size.
+
+    The steps go on until all that is still under way could add less than the tolerance to all
+    scores together. A ``host`` that nothing has reached by then has no row.
     """
-    node = ["trusted", "host"]
-    flows = materialize(
-        edges.select("host", "target")
-        .where("host <> target")
-        .distinct()
-        .selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, target)")
-    )
-    shares = flows.groupBy(*node).agg((damping / F.count("*")).alias("share"))
-    flows = materialize(join_parent(flows, shares, node))
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("the damping must be from 0 to below 1, and the tolerance above 0")
+    fans, hubs = _fans(edges, damping)
+    # Only the wave is shuffled at each step. A lost part of the cache is read again from storage.
+    fans = fans.repartition(shuffle_tasks(fans), *_NODE, "fan").sortWithinPartitions(*_NODE, "fan")
+    fans.persist(StorageLevel.DISK_ONLY)
 
-    waves = [materialize(seeds.select(*node).dropna().distinct().withColumn("score", F.lit(1.0)))]
-    while len(waves) <= steps and not waves[-1].isEmpty():
-        passed_on = join_parent(flows, waves[-1], node)
-        arrived = passed_on.groupBy("trusted", F.col("target").alias("host"))
-        waves.append(materialize(arrived.agg(F.expr("sum(score * share) AS score"))))
+    waves = scratch_folder(edges.sparkSession)
+    wave = seeds.select(*_NODE).dropna().distinct().withColumn("score", F.lit(1.0))
+    for step in count():
+        seen = Observation()
+        weighed = wave.observe(seen, F.expr("coalesce(sum(score), 0) AS mass"))
+        wave = write_parquet(weighed, waves / f"step={step}")
+        if seen.get["mass"] * damping / (1 - damping) < tolerance:
+            break
+        wave = (
+            wave.join(hubs, _NODE, "left")
+            .withColumn("fan", F.expr("explode(sequence(0, coalesce(fans, 1) - 1))"))
+            .join(fans, [*_NODE, "fan"])
+            .selectExpr("trusted", "explode(targets) AS host", "score * share AS score")
+            .groupBy(*_NODE)
+            .agg(F.sum("score").alias("score"))
+        )
+    fans.unpersist()
 
     # Rounding hides the order of the additions, which would otherwise decide ties.
     return (
-        reduce(DataFrame.unionByName, waves)
+        edges.sparkSession.read.schema(wave.schema)
+        .parquet(waves.path)
         .groupBy("host")
         .agg(
             F.expr("round(sum(if(trusted, score, 0)), 9) AS trust"),
             F.expr("round(sum(if(trusted, 0, score)), 9) AS distrust"),
         )
     )
+
+
+def _fans(edges: DataFrame, damping: float) -> tuple[DataFrame, DataFrame]:
+    """Each ``fan`` with its ``targets`` and their ``share``, and hosts with several ``fans``."""
+    flows = materialize(
+        edges.select("host", "target")
+        .where("host <> target")
+        .distinct()
+        .selectExpr("stack(2, true, host, target, false, target, host) AS (trusted, host, target)")
+    )
+    degrees = flows.groupBy(*_NODE).agg(
+        (damping / F.count("*")).alias("share"), F.ceil(F.count("*") / FAN_LINKS).alias("fans")
+    )
+    fans = materialize(
+        join_parent(flows, degrees, _NODE)
+        .groupBy(*_NODE, F.expr("pmod(xxhash64(target), fans) AS fan"), "share", "fans")
+        .agg(F.collect_list("target").alias("targets"))
+    )
+    return fans.drop("fans"), materialize(fans.where("fans > 1").select(*_NODE, "fans").distinct())

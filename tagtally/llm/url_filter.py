@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.columns import ascii_lower, let, record, text_or_empty
-from tagtally.llm.link_graph import DAMPING, STEPS, spread_reputation
+from tagtally.llm.link_graph import DAMPING, TOLERANCE, spread_reputation
 from tagtally.operators.joins import join_parent
 from tagtally.sources.files import materialize
 
@@ -35,7 +35,7 @@ class Propagation(NamedTuple):
 
     least_distrust: float = 0.1
     damping: float = DAMPING
-    steps: int = STEPS
+    tolerance: float = TOLERANCE
 
 
 def judge_urls(
@@ -107,7 +107,8 @@ def judge_hosts(
     )
     if seeds is not None:
         ruled = ruled.union(seeds.select(ascii_lower(F.col("host")), "trusted").where("host <> ''"))
-    scores = spread_reputation(host_links(pages), ruled, propagation.damping, propagation.steps)
+    edges = host_links(pages)
+    scores = spread_reputation(edges, ruled, propagation.damping, propagation.tolerance)
     is_bad = (scores.distrust >= propagation.least_distrust) & (scores.distrust > scores.trust)
     return materialize(scores.withColumn("verdict", F.when(is_bad, BLOCK).otherwise(ALLOW)))
 

@@ -1,12 +1,14 @@
 """URL rules by hand, and reputation against linear algebra. All hosts are made up."""
 
+import re
 from random import Random
 
 import numpy as np
 import pytest
 
+from tagtally.llm import link_graph
 from tagtally.llm.link_graph import spread_reputation
-from tagtally.llm.queries import URL_RULES
+from tagtally.llm.queries import URL_RULES, read_table, url_verdicts
 from tagtally.llm.url_filter import UrlRule, host_links, judge_urls, keep_allowed
 from tests.llm.support import by_id, table
 
@@ -42,24 +44,42 @@ def test_only_real_links_to_hosts_are_edges(spark):
     assert set(host_links(pages).collect()) == {("me.test", "one.test"), ("me.test", "two.test")}
 
 
-def test_scores_are_personalised_pagerank(shuffling_spark):
-    random = Random(1)
-    pairs = [(random.choice([0, random.randrange(25)]), random.randrange(25)) for _ in range(90)]
-    links = np.zeros((25, 25))
+def test_the_sample_pages_get_the_rules_that_plain_matching_gives(spark, sample_dir):
+    urls = dict(read_table(spark, sample_dir, "pages").select("page_id", "url").collect())
+    judged = url_verdicts(spark, sample_dir).collect()
+    assert len(judged) == len(urls)
+    for page in judged:
+        host, path = re.match("([^/?#]*)([^?#]*)", urls[page.page_id].partition("://")[2]).groups()
+        fitting = [
+            (len(rule.host + rule.path), rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        by_score = "block" if page.trust < page.distrust >= 0.1 else "allow"
+        assert page[1:5] == (host.lower(), path, *max(fitting, default=(0, None, by_score))[1:])
+
+
+def test_scores_are_personalised_pagerank_however_long_the_paths(spark, monkeypatch):
+    monkeypatch.setattr(link_graph, "FAN_LINKS", 4)
+    random, size = Random(1), 55
+    pairs = [(random.choice([0, random.randrange(25)]), random.randrange(25)) for _ in range(60)]
+    pairs += [(host, host + 1) for host in range(25, size - 1)] + [(25, 0), (3, size - 1)]
+    links = np.zeros((size, size))
     links[tuple(zip(*pairs))] = 1
     np.fill_diagonal(links, 0)
 
     def solved(links: np.ndarray, seed: int) -> np.ndarray:
         steps = links / np.maximum(links.sum(axis=1, keepdims=True), 1)
-        return np.linalg.solve(np.eye(25) - 0.2 * steps.T, np.eye(25)[seed])
+        return np.linalg.solve(np.eye(size) - 0.85 * steps.T, np.eye(size)[seed])
 
     named = [(str(host), str(target)) for host, target in pairs] + [("1", None)]
-    edges = table(shuffling_spark, "host string, target string", named)
-    seeds = table(shuffling_spark, "host string, trusted boolean", [("0", True), ("3", False)] * 2)
-    scores = np.zeros((2, 25))
-    for host, *values in spread_reputation(edges, seeds, damping=0.2, steps=5).collect():
+    edges = table(spark, "host string, target string", named)
+    seeds = table(spark, "host string, trusted boolean", [("25", True), ("54", False)] * 2)
+    scores = np.zeros((2, size))
+    for host, *values in spread_reputation(edges, seeds).collect():
         scores[:, int(host)] = values
-    assert scores == pytest.approx(np.array([solved(links, 0), solved(links.T, 3)]), abs=1e-4)
+    assert scores == pytest.approx(np.array([solved(links, 25), solved(links.T, 54)]), abs=1e-6)
+    assert scores[0, 53] > 0.005
 
 
 def test_hosts_answer_for_what_they_link_to_unless_trust_outweighs_it(spark):
