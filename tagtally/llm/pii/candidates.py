@@ -12,9 +12,13 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.columns import let, record, running
 
-KINDS = ("email", "ip", "card", "phone", "ssn", "iban")
+KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 _CONTEXT_BEFORE, _CONTEXT_AFTER = 40, 16
+# The format of a longer key is told from this many of its characters. Its span is never cut.
+_FORMAT_SAMPLE = 128
+# How well-known keys and tokens begin.
+_KEY_PREFIX = "^(?:A[KS]IA|AIza|gh[opsu]_|glpat-|hf_|[ps]k[_-]|xox[abps]-|eyJ|-----BEGIN)"
 
 
 class Generator(NamedTuple):
@@ -30,6 +34,8 @@ class Generator(NamedTuple):
 _TRIGGERS = {
     "digit": lambda text: text.rlike("[0-9]"),
     "at_sign": lambda text: text.contains("@"),
+    "assignment": lambda text: text.contains("=") | text.contains(":"),
+    "armour": lambda text: text.contains("PRIVATE KEY"),
     "colon": lambda text: text.contains(":"),
     "spelled": lambda text: text.rlike(r"[@\[(]") | text.contains(" dot ") | text.contains(" DOT "),
 }
@@ -72,6 +78,21 @@ GENERATORS = (
     ),
     Generator("ssn", "digit", r"(?<!\d)\d{3}([ -]?)\d{2}\1\d{4}(?!\d)"),
     Generator("iban", "digit", r"(?<!\w)[A-Z]{2}\d\d(?: ?[A-Z\d]{4}){2,7}(?: ?[A-Z\d]{1,3})?\b"),
+    Generator(
+        "secret",
+        "digit",
+        r"(?<![\w+/-])(?=[\w+/-]{20})(?:eyJ[\w-]++\.[\w-]++\.|(?=[A-Za-z_+/-]*+\d))[\w+/-]++=*+",
+    ),
+    Generator(
+        "secret",
+        "assignment",
+        r"(?i)(?<=[=: \"'])(?<=(?:passwor[dt]|passwd|pwd|secret) ?[=:] ?[\"']?)[^\s\"']{6,}+",
+    ),
+    Generator(
+        "secret",
+        "armour",
+        r"-----BEGIN [A-Z ]{0,16}PRIVATE KEY-----[\w+/=\s]++(?:-----END [A-Z ]{1,32}-----)?",
+    ),
 )
 
 # Words that announce each kind in English, German, French and Spanish, words that announce other
@@ -83,10 +104,12 @@ CUES = {
     "phone": "phone|tel|call|fax|mobile|cell|telefon|handy|tél|téléphone|teléfono|móvil",
     "ssn": "ssn|social security|taxpayer",
     "iban": "iban|account|bank|transfer|konto|compte|cuenta",
+    "secret": r"\w*(?:token|secret|key|passwor[dt]|passwd|pwd)|bearer|credentials?|clé|clave",
 }
 OTHER_CUES = (
     "order|invoice|isbn|serial|version|build|ref|sku|part|tracking|ticket|id|total|price|date|time"
     "|timestamp|mac|ratio|pages|rechnung|bestellung|facture|commande|factura|pedido"
+    "|commit|sha|sha1|sha256|md5|checksum|digest|hash|uuid|file"
 )
 UNITS = "%|€|(?:usd|eur|euros?|dollars|km|kg|ms|bytes|people|views|units)\\b"
 
@@ -149,7 +172,8 @@ def is_certain(candidate: Column) -> Column:
 
 def features(candidate: Column) -> Column:
     """The format and the context of a candidate, as an array of numbers."""
-    value, before, after = candidate.value, candidate.before, candidate.after
+    value = F.left(candidate.value, F.lit(_FORMAT_SAMPLE))
+    before, after = candidate.before, candidate.after
     digits = _digits(value)
 
     def count(pattern: str) -> Column:
@@ -184,6 +208,11 @@ def features(candidate: Column) -> Column:
         value.rlike(r"(?i)\bdot\b"),
         value.rlike(r"\b(?:19|20)\d\d\b"),
         value.rlike(r"\b\d{3}\D{1,2}\d{3}\D\d{4}$"),
+        value.rlike(_KEY_PREFIX),
+        value.rlike("^[0-9a-f-]+$"),
+        10 * _entropy(value),
+        count("[a-z][A-Z0-9]|[A-Z][0-9]|[0-9][A-Za-z]") * 100 / F.length(value),
+        before.rlike(r"[=:] ?[\"']?\z"),
         own_cue,
         announced_by(OTHER_CUES),
         before.rlike(r"(?:[\w#$€/=]|\w[.:-]|[\d)] )\z"),
@@ -193,6 +222,16 @@ def features(candidate: Column) -> Column:
     return F.array(*(feature.cast("int") for feature in described))
 
 
+def _entropy(value: Column) -> Column:
+    """Bits per character, by how often each occurs in the value."""
+
+    def surprise(character: Column) -> Column:
+        return -F.log2(1 - F.length(F.replace(value, character)) / F.length(value))
+
+    total = F.aggregate(F.split(value, ""), F.lit(0.0), lambda bits, it: bits + surprise(it))
+    return total / F.length(value)
+
+
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
 

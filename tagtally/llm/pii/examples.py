@@ -17,7 +17,8 @@ def _listed(text: str) -> list[str]:
 
 
 # In a format, # is a digit, N a digit from 2, x a hex digit, A a capital, b a number up to 255,
-# y a year, m a month, w a word and T a top-level domain. Other characters stand for themselves.
+# y a year, m a month, w a word, T a top-level domain, X eight hex digits, Z eight letters and
+# digits, P the start of a well-known key and J that of a web token. Others stand for themselves.
 _FORMATS = {
     "email": """
         w [at] w [dot] T | w (at) w (dot) T | w(at)w.T | w.w[at]w.T | w at w dot T | w## @ w.T
@@ -29,16 +30,23 @@ _FORMATS = {
         4############### | 5### #### #### #### | 4###-####-####-#### | 6011.####.####.####
         37## ###### ##### | 34############# | 4############""",
     "phone": """
-        (N##) N##-#### | N##-N##-#### | N##.N##.#### | N## N## #### | 1-8##-N##-####
+        (N##) N##-#### | N##-N##-#### | N##.N##.#### | 1-8##-N##-####
         +1 (N##) N##-#### | +## ## #### #### | +########### | 0# ## ## ## ## | 0#.##.##.##.##
         0## ####### | 0###/###### | (0##) #### #### | 0## #### #### | 6## ## ## ##""",
-    "ssn": "1##-N#-N### | 4##-N#-N### | 0N#-N#-N### | 5## N# N###",
+    "ssn": "1##-N#-N### | 4##-N#-N### | 0N#-N#-N###",
     "iban": """
         DE00 #### #### #### #### ## | ES00#################### | FR00 #### #### #### #### #### ###
-        GB00AAAA############## | GB00 AAAA #### #### #### ## | NL00 AAAA #### #### ##""",
+        GB00AAAA############## | GB00 AAAA #### #### #### ## | LU00 AAAA #### #### ##""",
+    "secret": "PZZZZ | PZZZ | PAA#AAAA#AAAA#AAAA | P##########-ZZZ | JZZZ.ZZZZ.ZZZZZ | PZZZZZZ",
 }
 # Formats that are personal data only where the sentence says so.
-_AMBIGUOUS = {"phone": "N##N###### | N##-#### | N## ### ###", "ssn": "2##N#N### | 4##N#N###"}
+_AMBIGUOUS = {
+    "phone": "N##N###### | N##-#### | N## ### ### | N## N## ####",
+    "ssn": "2##N#N### | 4##N#N### | 5## N# N### | 1## N# ####",
+    "secret": "XXXX | XXXXX | XXXXXXXX | ZZZ | ZZZZ | ZZ/Z+ZZ | ZZZZZ== | X-xxxx-4xxx-xxxx-Xxxxx",
+}
+_PASSWORDS = _listed("w### | Aw#! | w-w-w | Z | w_y | A#w$Z")
+_KEY_PREFIXES = "AKIA AIza ghp_ glpat- hf_ sk_live_ sk- xoxb-".split()
 # Dates and times, which are harmless whatever is said before them.
 _MOMENTS = _listed("y-m-m | m.m.y | m/m/y | y-y | y-m-m m:m:m | m:m:m")
 # These, amounts, product codes and other things that the patterns also propose.
@@ -49,6 +57,8 @@ _HARMLESS = _MOMENTS + _listed(
     978-#-###-#####-# | 978########## | 1######### | 1############ | 1.N#.N###.N##
     xx:xx:xx:xx:xx:xx | AA## AAAA #### | AA############ | N###-#### | N####-####
     9### #### #### #### | 8############### | ###-#######-####### | w at w.w | w @ N#.##
+    1## ### #### | ### ## y | ## ### #### | N00 N00 N000 | N# N## N# N## | N### N### N###
+    #.## #.## #.## | w/y/m/w-w-w | w_w_w_y | w-w-w-#### | AwAwAw#Aw | /w/w/w#/w_w
     """
 ) + _listed("|".join(_AMBIGUOUS.values()))
 # Formats of personal data that are harmless where the sentence says what else they are.
@@ -61,17 +71,23 @@ _ANNOUNCING = {
     "phone": ["Call me on ", "Tel. ", "Phone: ", "Fax ", "Mein Handy: ", "Tél : ", "Teléfono "],
     "ssn": ["SSN: ", "Their social security number is ", "Taxpayer number "],
     "iban": ["IBAN ", "Please transfer it to ", "Konto: ", "Sur le compte ", "Cuenta "],
+    "secret": ['token = "', "API_KEY=", "Bearer ", '"secret": "', "the access key is ", "Clave: "],
 }
 _DISMISSING = (
     "Order #|Invoice no. |ISBN |Serial number: |Build |Tracking code |id=|Total: $|Timestamp |"
-    "Date: |Part |Rechnung Nr. |Commande |Pedido "
+    "Date: |Part |Rechnung Nr. |Commande |Pedido |commit |sha256: |Checksum = |uuid: |File "
 ).split("|")
 _NEUTRAL = ["", "w w ", "w, w w ", "w. w ", "w\n", "w (", "w: "]
-_ENDINGS = ["", ".", " w w.", ", w w", "\nw", ". w", ") w"]
+# Ordinary openings, which say nothing about what follows.
+_PLAIN = (
+    "We counted |It was |The values are |See |Sizes: |as shown in |Readings of |Row 4: |name = |"
+    "Es waren |Il y avait |Los datos: "
+).split("|")
+_ENDINGS = ["", ".", " w w.", ", w w", "\nw", ". w", ") w", '" w']
 _UNITS = [" people", " EUR", " km", " views", " bytes", "%"]
 
 
-def example_sentences(spark: SparkSession, count: int = 4000, seed: int = 0) -> DataFrame:
+def example_sentences(spark: SparkSession, count: int = 5000, seed: int = 0) -> DataFrame:
     """Rows of ``text`` and its true ``spans``, each a ``kind``, ``start`` and ``end``."""
     random = Random(seed)
     # As one literal, the rows reach the executors without a Python worker being started there.
@@ -93,12 +109,22 @@ def _sentence(random: Random) -> tuple[str, str, str, str]:
     def filled(patterns: list[str]) -> str:
         return _fill(random.choice(patterns), random)
 
-    announced = random.random() < 0.5
+    def neutral() -> str:
+        return random.choice(_PLAIN) if random.random() < 0.4 else filled(_NEUTRAL)
+
+    announced, special = random.random() < 0.5, random.random()
+    if special < 0.02:
+        cue = random.choice(["password: ", "PWD=", "Passwort: ", "secret = '"])
+        return "secret", cue, filled(_PASSWORDS), filled(["", " w", "\nw", "'"])
+    if special < 0.03:
+        begin, end = (f"-----{edge} PRIVATE KEY-----" for edge in ("BEGIN", "END"))
+        key = begin + filled(["\nZZZ/ZZZZ+Z\nZZZZ==\n"]) + end
+        return "secret", neutral(), key, filled(_ENDINGS)
     if random.random() < 0.5:
         kind = random.choice([*_FORMATS, "phone"])
         ambiguous = _listed(_AMBIGUOUS.get(kind, "")) if announced else []
         value = filled(_listed(_FORMATS[kind]) + ambiguous)
-        before = random.choice(_ANNOUNCING[kind]) if announced else filled(_NEUTRAL)
+        before = random.choice(_ANNOUNCING[kind]) if announced else neutral()
         if kind in _CHECK_DIGITS:
             # A right check digit tells such a value from the numbers that happen to be next to it.
             before += filled(["", "", "## "])
@@ -110,7 +136,7 @@ def _sentence(random: Random) -> tuple[str, str, str, str]:
         cue = random.choice(random.choice(list(_ANNOUNCING.values())))
         return "", cue, filled(_MOMENTS), filled(_ENDINGS)
     after = random.choice(_UNITS) if random.random() < 0.2 else filled(_ENDINGS)
-    return "", filled(_NEUTRAL), filled(_HARMLESS), after
+    return "", neutral(), filled(_HARMLESS), after
 
 
 def _fill(pattern: str, random: Random) -> str:
@@ -124,6 +150,10 @@ def _fill(pattern: str, random: Random) -> str:
         "m": lambda: f"{random.randint(1, 12):02d}",
         "w": lambda: "".join(random.choices(string.ascii_lowercase, k=random.randint(3, 9))),
         "T": lambda: random.choice(["com", "org", "net", "de", "fr", "es", "info"]),
+        "X": lambda: f"{random.getrandbits(32):08x}",
+        "Z": lambda: "".join(random.choices(string.ascii_letters + string.digits, k=8)),
+        "J": lambda: "eyJ",
+        "P": lambda: random.choice(_KEY_PREFIXES),
     }
     return "".join(str(symbols[c]()) if c in symbols else c for c in pattern)
 
