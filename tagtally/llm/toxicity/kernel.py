@@ -7,7 +7,7 @@ many faint likenesses. That of two sentences is the sum over their pairs of word
 """
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import chain, combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -16,7 +16,8 @@ import pyarrow.compute as pc
 
 from tagtally.llm.batches import bounds_of, ranges, slices, text_bytes
 
-LENGTH = 4
+# A short word has few subsequences of four characters, and one inserted letter spoils most of them.
+LENGTHS = (3, 4)
 MOST_SKIPPED = 2
 DECAY = 0.6
 
@@ -43,13 +44,14 @@ def subsequences(words: pa.Array) -> Subsequences:
     owners = np.repeat(np.arange(len(words), dtype=np.uint64), pc.utf8_length(marked).to_numpy())
 
     found = []
-    for offsets in combinations(range(1, LENGTH + MOST_SKIPPED), LENGTH - 1):
+    shapes = (combinations(range(1, length + MOST_SKIPPED), length - 1) for length in LENGTHS)
+    for offsets in chain.from_iterable(shapes):
         count = max(len(characters) - offsets[-1], 0)
         hashes = characters[:count] * _MULTIPLIER
         for offset in offsets:
             hashes = (hashes ^ characters[offset : offset + count]) * _MULTIPLIER
         entries = (owners[:count] << _KEY_BITS | hashes >> (64 - _KEY_BITS)) << _SKIP_BITS
-        found.append(entries[owners[:count] == owners[offsets[-1] :]] | offsets[-1] - LENGTH + 1)
+        found.append(entries[owners[:count] == owners[offsets[-1] :]] | offsets[-1] - len(offsets))
     entries = np.sort(np.hstack(found)).view(np.int64)
 
     pairs = entries >> _SKIP_BITS

@@ -1,4 +1,9 @@
-"""Pooling the margins of a text's sentences into its probability of being toxic."""
+"""Pooling the margins of a text's sentences into its probability of being toxic.
+
+A text is toxic if it has more toxic sentences than a clean one of its length would seem to have, or
+if its strongest sentence is beyond what such a text reaches. So length can't wash a plain insult
+out.
+"""
 
 from dataclasses import dataclass
 from functools import cached_property
@@ -10,29 +15,45 @@ from tagtally.llm.batches import Memo
 from tagtally.llm.calibration import fit_sigmoid, log_odds, sigmoid
 from tagtally.llm.toxicity.sentences import Sentences, split_sentences
 from tagtally.llm.toxicity.svm import SentenceSvm
-from tagtally.llm.toxicity.training import train_svm
-
-LANDMARKS = 512
+from tagtally.llm.toxicity.training import Training, train_svm
 
 # One clean text in so many is kept from the SVM, to show how often it raises a false alarm.
 _CONTROL_EVERY = 6
 # The calibration before any text is seen: it takes twice the evidence that clean texts give.
 _PRIOR = np.array([2.0, 2.0, -1.0, -3.0])
+# The share of clean texts whose strongest sentence may pass the bar, and how sharp that bar is.
+_BAR_PASSED_BY = 0.002
+_BAR_SLOPE = 3.0
+# The SVM has learnt the sample's worst clean sentences, so other texts reach this much higher.
+_UNSEEN_MARGINS = 1.25
+# A sentence with this share of the margin that toxic texts typically reach is no accident.
+_PLAINLY_TOXIC = 0.6
 
 
 @dataclass
 class ToxicityModel:
-    """Gives each of an array of texts its probability of being toxic."""
+    """Gives each of an array of texts its probability of being toxic.
+
+    ``bars`` has two rows: rising numbers of words, and the margin that condemns a text so long.
+    Beyond ``longest_seen`` words, the count of toxic sentences is trusted less and less.
+    """
 
     svm: SentenceSvm
     false_alarm_rate: float
     calibration: np.ndarray
+    bars: np.ndarray
+    longest_seen: float
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         sentences = split_sentences(texts)
         margins = sentences.totals(self._word_values(sentences.words).to_numpy()) + self.svm.bias
-        excess = _excess(_evidence(sentences, margins, len(texts)), self.false_alarm_rate)
-        return pa.array(sigmoid(excess @ self.calibration[:-1] + self.calibration[-1]).round(9))
+        evidence = _evidence(sentences, margins, len(texts))
+        excess = _excess(evidence, self.false_alarm_rate)
+        as_a_whole = excess @ self.calibration[:-1] + self.calibration[-1]
+        as_a_whole -= np.log(np.maximum(evidence[:, 2] / self.longest_seen, 1))
+        strongest = _strongest(sentences, margins, len(texts))
+        at_worst = _BAR_SLOPE * (strongest - np.interp(evidence[:, 2], *self.bars))
+        return pa.array(sigmoid(np.maximum(as_a_whole, at_worst)).round(9))
 
     @cached_property
     def _word_values(self) -> Memo:
@@ -45,7 +66,7 @@ class ToxicityModel:
 def fit_model(
     texts: pa.Array,
     labels: np.ndarray,
-    n_landmarks: int = LANDMARKS,
+    training: Training = Training(),
     toxic_share: float | None = None,
 ) -> ToxicityModel:
     """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic.
@@ -54,9 +75,9 @@ def fit_model(
     """
     sentences = split_sentences(texts)
     is_control = ~labels & (np.cumsum(~labels) % _CONTROL_EVERY == 0)
-    svm = train_svm(sentences, labels, is_control, n_landmarks)
+    svm = train_svm(sentences, labels, is_control, training)
     if not svm.coefficients.any():
-        return ToxicityModel(svm._replace(bias=-1.0), 0.0, _PRIOR)
+        return ToxicityModel(svm._replace(bias=-1.0), 0.0, _PRIOR, np.zeros((2, 1)), 1)
     margins = sentences.totals(svm.word_values(sentences.words)) + svm.bias
     evidence = _evidence(sentences, margins, len(texts))
     # One more alarm than was seen, since a few control texts can't show that there are none.
@@ -65,7 +86,29 @@ def fit_model(
     calibration = fit_sigmoid(_excess(evidence, rate), labels, _PRIOR)
     if toxic_share is not None:
         calibration[-1] += log_odds(toxic_share) - log_odds(labels.mean())
-    return ToxicityModel(svm, rate, calibration)
+    typical = np.median(_strongest(sentences, margins, len(texts))[labels])
+    bars = _bars(margins[~labels[sentences.text_of]], evidence[~labels, 2], typical)
+    return ToxicityModel(svm, rate, calibration, bars, evidence[:, 2].max())
+
+
+def _strongest(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
+    strongest = np.full(n_texts, -np.inf)
+    np.maximum.at(strongest, sentences.text_of, margins)
+    return strongest
+
+
+def _bars(clean_margins: np.ndarray, clean_words: np.ndarray, toxic_margin: float) -> np.ndarray:
+    """The k-th highest margin among W clean words is reached by a share k n / W of n-word texts.
+
+    The very highest are passed over, since labels can be wrong, and no bar is below the SVM's own,
+    0. Beyond the lengths that the sample can speak for, the bar nears a typical ``toxic_margin``.
+    """
+    highest = np.append(np.sort(clean_margins[clean_margins > 0])[::-1], 0.0)
+    lengths = _BAR_PASSED_BY * clean_words.sum() / np.arange(1, len(highest) + 1)
+    doubted = min(int(_BAR_PASSED_BY * len(clean_words)), len(highest) - 1)
+    seen = np.stack([lengths, _UNSEEN_MARGINS * highest])[:, doubted:][:, ::-1]
+    beyond = [10 * seen[0, -1], max(seen[1, -1], _PLAINLY_TOXIC * toxic_margin)]
+    return np.column_stack([seen, beyond])
 
 
 def _evidence(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:

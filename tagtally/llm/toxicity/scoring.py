@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.llm.batches import map_texts, readable
-from tagtally.llm.toxicity.model import LANDMARKS, ToxicityModel, fit_model
+from tagtally.llm.toxicity.model import ToxicityModel, fit_model
+from tagtally.llm.toxicity.training import Training
 from tagtally.sources.files import materialize
 
 THRESHOLD = 0.5
@@ -19,14 +20,15 @@ def fit_toxicity(
     labels: DataFrame,
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
-    landmarks: int = LANDMARKS,
+    training: Training = Training(),
 ) -> ToxicityModel:
     """Learn from sentences or documents (``doc_id``, ``text``) and their ``toxic`` labels, 0 or 1.
 
     The sample is picked by a hash of the id, and holds whole texts: for each label, at most
-    ``sample_rows`` of them and ``sample_bytes`` in all. Null ids and labels, and labels without a
-    text, are passed over. An id with several labels is toxic if any says so, and repeated texts
-    count once. Unless the sample has words under both labels, the model finds nothing toxic.
+    ``sample_rows`` of them and ``sample_bytes`` in all. ``training`` bounds what is taken from that
+    sample. Null ids and labels, and labels without a text, are passed over. An id with several
+    labels is toxic if any says so, and repeated texts count once. Unless the sample has words under
+    both labels, the model finds nothing toxic.
     """
     known = materialize(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -52,7 +54,7 @@ def fit_toxicity(
     return fit_model(
         sample["text"].combine_chunks().cast(pa.string()),
         np.asarray(sample["toxic"], bool),
-        landmarks,
+        training,
         toxic_share=known.selectExpr("avg(int(toxic))").first()[0],
     )
 

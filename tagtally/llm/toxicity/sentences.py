@@ -6,15 +6,18 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tagtally.llm.batches import bounds_of, group_numbers, ranges, split_words, text_bytes
+from tagtally.llm.batches import bounds_of, group_numbers, ranges, split_words, strings, text_bytes
 
-# Anything longer is read as several words of this many characters, or sentences of this many words.
-LONGEST_WORD = 40
-LONGEST_SENTENCE = 32
-# This many single characters in a row are also read as one word that is spelled out.
+# A word of more letters, or a sentence of more words, is covered by half-overlapping windows.
+WORD_WINDOW = 40
+SENTENCE_WINDOW = 32
+# This many single letters in a row are taken to spell something out. They don't show where its
+# words end, so every stretch of them with one of these lengths is judged as a sentence of its own.
 LEAST_SPELLED = 4
+SPELLED_LENGTHS = range(LEAST_SPELLED, 13)
 
 _SENTENCE_ENDS = list(b".!?")
+_PUNCTUATION = r"[^\pL\pM\pN]+"
 
 
 class Sentences(NamedTuple):
@@ -42,42 +45,84 @@ class Sentences(NamedTuple):
 def split_sentences(texts: pa.Array) -> Sentences:
     """Sentences end at line breaks and at ``.``, ``!`` or ``?`` before white space.
 
-    Words are in lower case and keep only their letters and digits, so "I.d-i*o.t" is "idiot".
+    Words are in lower case and keep only their letters and digits, so "I.d-i*o.t" is "idiot". What
+    punctuation parts within a word counts by itself too, so "hey---idiot" holds it as well.
     """
     lines = pc.split_pattern(texts, "\n")
     tokens = split_words(lines.values)
-    if (pc.max(pc.utf8_length(tokens.values)).as_py() or 0) > LONGEST_WORD:
-        long_run = rf"[^\x20\x09-\x0D]{{{LONGEST_WORD}}}"
-        tokens = split_words(pc.replace_substring_regex(lines.values, long_run, r"\0 "))
     raw = pc.dictionary_encode(tokens.values)
     token_of = raw.indices.to_numpy()
-    plain = pc.replace_substring_regex(pc.utf8_lower(raw.dictionary), r"[^\pL\pM\pN]+", "")
-    is_single = (pc.utf8_length(plain).to_numpy() == 1)[token_of]
+    lowered = pc.utf8_lower(raw.dictionary)
+    parts = split_words(pc.replace_substring_regex(lowered, _PUNCTUATION, " "))
+    letters, part_bounds = text_bytes(parts.values)
+    plain = strings(letters, part_bounds[parts.bounds])
+    is_single = np.asarray(pc.and_(pc.equal(pc.utf8_length(plain), 1), pc.utf8_is_alpha(plain)))
+    is_single = is_single[token_of]
 
     data, bounds = text_bytes(raw.dictionary)
     starts = np.concatenate([[True], np.isin(data[bounds[1:] - 1], _SENTENCE_ENDS)[token_of]])
     starts[1:-1] &= ~(is_single[:-1] & is_single[1:])
     starts[tokens.bounds] = True
-    firsts, sizes = _spelled_runs(is_single, starts)
-    places = np.arange(len(starts))
-    starts = (places - np.maximum.accumulate(places * starts)) % LONGEST_SENTENCE == 0
-    sentence_of = np.cumsum(starts[:-1]) - 1
-    text_bounds = tokens.bounds[lines.offsets.to_numpy()]
-    text_of = group_numbers(np.searchsorted(np.flatnonzero(starts[:-1]), text_bounds))
-
-    letters = plain.take(token_of[ranges(firsts, sizes)])
-    spelled = pc.binary_join(pa.ListArray.from_arrays(bounds_of(sizes), letters), "")
-    words = pc.dictionary_encode(pa.concat_arrays([plain, spelled]))
-    word_of = words.indices.to_numpy()[np.append(token_of, len(plain) + np.arange(len(firsts)))]
-    pairs = np.sort(np.append(sentence_of, sentence_of[firsts]) << 32 | word_of)
+    sentence_bounds = np.flatnonzero(starts)
+    _, firsts, sizes = _windows(sentence_bounds[:-1], np.diff(sentence_bounds), SENTENCE_WINDOW)
+
+    readings, reading_bounds = _readings(plain, parts.values, parts.bounds)
+    used = token_of[ranges(firsts, sizes)]
+    counts = np.diff(reading_bounds)[used]
+    sentence_of = np.repeat(np.repeat(np.arange(len(firsts)), sizes), counts)
+    reading_of = ranges(reading_bounds[used], counts)
+
+    spelled_firsts, spelled = _spelled_stretches(plain, token_of, is_single, starts)
+    extra = np.arange(len(spelled))
+    words = pc.dictionary_encode(pa.concat_arrays([readings, spelled]))
+    word_of = words.indices.to_numpy()[np.append(reading_of, len(readings) + extra)]
+    pairs = np.sort(np.append(sentence_of, len(firsts) + extra) << 32 | word_of)
     pairs = pairs[np.diff(pairs, prepend=-1) != 0]
+    text_bounds = tokens.bounds[lines.offsets.to_numpy()]
+    text_of = np.searchsorted(text_bounds, np.append(firsts, spelled_firsts), "right") - 1
     return Sentences(words.dictionary, pairs >> 32, pairs & 0xFFFFFFFF, text_of)
 
 
-def _spelled_runs(is_single: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first token and the size of each run of single characters within a sentence."""
+def _readings(plain: pa.Array, parts: pa.Array, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
+    """The words that each token is read as, and the bounds of each token's."""
+    token_of = group_numbers(bounds)
+    stands_alone = (np.diff(bounds)[token_of] > 1) & (pc.utf8_length(parts).to_numpy() > 2)
+    whole = pa.concat_arrays([plain, parts.filter(stands_alone)])
+    token_of = np.append(np.arange(len(plain)), token_of[stands_alone])
+
+    lengths = pc.utf8_length(whole).to_numpy()
+    short, long = (np.flatnonzero(x) for x in (lengths <= WORD_WINDOW, lengths > WORD_WINDOW))
+    owners, firsts, sizes = _windows(bounds_of(lengths[long])[:-1], lengths[long], WORD_WINDOW)
+    readings = pa.concat_arrays([whole.take(short), _substrings(whole.take(long), firsts, sizes)])
+    token_of = token_of[np.append(short, long[owners])]
+    order = np.argsort(token_of, kind="stable")
+    return readings.take(order), bounds_of(np.bincount(token_of, minlength=len(plain)))
+
+
+def _spelled_stretches(
+    plain: pa.Array, token_of: np.ndarray, is_single: np.ndarray, starts: np.ndarray
+) -> tuple[np.ndarray, pa.Array]:
+    """The first token and the letters of each stretch that might be a spelled-out word."""
     singles = np.flatnonzero(is_single)
-    run_starts = np.flatnonzero((np.diff(singles, prepend=-2) > 1) | starts[singles])
-    sizes = np.diff(run_starts, append=len(singles))
-    is_word = (sizes >= LEAST_SPELLED) & (sizes <= LONGEST_WORD)
-    return singles[run_starts[is_word]], sizes[is_word]
+    runs = np.flatnonzero((np.diff(singles, prepend=-2) > 1) | starts[singles])
+    run_sizes = np.diff(runs, append=len(singles))
+    firsts = [ranges(runs, np.maximum(run_sizes - length + 1, 0)) for length in SPELLED_LENGTHS]
+    sizes, firsts = np.repeat(SPELLED_LENGTHS, list(map(len, firsts))), np.concatenate(firsts)
+    return singles[firsts], _substrings(plain.take(token_of[singles]), firsts, sizes)
+
+
+def _windows(firsts: np.ndarray, sizes: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
+    """The run, first place and size of half-overlapping windows that cover each of some runs."""
+    step = width // 2
+    counts = np.maximum((sizes - 1) // step, 1)
+    runs = np.repeat(np.arange(len(firsts)), counts)
+    offsets = step * ranges(np.zeros_like(counts), counts)
+    return runs, firsts[runs] + offsets, np.minimum(sizes[runs] - offsets, width)
+
+
+def _substrings(joined: pa.Array, firsts: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Ranges of the characters of some strings that are laid end to end."""
+    data = text_bytes(joined)[0]
+    starts = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+    lengths = starts[firsts + sizes] - starts[firsts]
+    return strings(data[ranges(starts[firsts], lengths)], bounds_of(lengths))

@@ -6,26 +6,41 @@ Andrews et al., "Support Vector Machines for Multiple-Instance Learning" (2002).
 the clean sentences that the last fit got most wrong.
 """
 
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 
-from tagtally.llm.batches import bounds_of, python_strings
+from tagtally.llm.batches import bounds_of, python_strings, ranges
 from tagtally.llm.toxicity.kernel import Landmarks, in_runs, subsequences
 from tagtally.llm.toxicity.sentences import Sentences
 from tagtally.llm.toxicity.svm import SentenceSvm, fit_svm
 
-_TURNS = 3
-_NEGATIVES_PER_TURN = 1500
-_MOST_POSITIVES = 6000
-_MOST_DISGUISES = 1000
 # This share of the landmarks goes to clean words that resemble toxic ones.
 _LOOK_ALIKE_SHARE = 0.3
 # This share of toxic texts may turn out to have no toxic sentence, since labels can be wrong.
 _DOUBTED_SHARE = 0.1
+# About as many as a short word has places for a letter.
+_DISGUISES_PER_USE = 4
+
+
+class Training(NamedTuple):
+    """The size of the SVM, and bounds on the labelled sentences that it is fitted on.
+
+    Each of so many ``turns`` fits on at most ``most_positives`` toxic sentences and
+    ``most_disguises`` disguised copies of them, and adds the ``negatives_per_turn`` clean sentences
+    that the last fit got most wrong. Raise them together with the sample.
+    """
+
+    landmarks: int = 512
+    turns: int = 3
+    most_positives: int = 6000
+    most_disguises: int = 3000
+    negatives_per_turn: int = 1500
 
 
 def train_svm(
-    everything: Sentences, labels: np.ndarray, is_control: np.ndarray, n_landmarks: int
+    everything: Sentences, labels: np.ndarray, is_control: np.ndarray, training: Training
 ) -> SentenceSvm:
     """Learn from all texts but the controls. Without sentences of both kinds, none is toxic."""
     sentences = everything.only(_first_copies(everything, labels, is_control))
@@ -39,19 +54,21 @@ def train_svm(
     in_toxic = np.bincount(sentences.word_of, suspect[sentences.sentence_of])
     in_clean = np.bincount(sentences.word_of) - in_toxic
     suspicion = _suspicion(sentences.words, in_toxic, in_clean)
+    n_landmarks = training.landmarks
     n_typical = n_landmarks - int(n_landmarks * _LOOK_ALIKE_SHARE)
     chosen = _most_typical(sentences, suspect, suspicion, n_typical)
     values, margins = np.zeros(len(suspicion)), _guessed_margins(sentences, suspect, suspicion)
 
     random = np.random.default_rng(0)
-    negatives = _highest(random.random(len(suspect)), ~suspect, _NEGATIVES_PER_TURN)
-    for _ in range(_TURNS):
+    negatives = _highest(random.random(len(suspect)), ~suspect, training.negatives_per_turn)
+    for _ in range(training.turns):
         positives = _toxic_sentences(sentences.text_of, suspect, needs_witness, margins)
-        positives = _highest(random.random(len(suspect)), positives, _MOST_POSITIVES)
-        negatives |= _highest(margins, ~suspect, _NEGATIVES_PER_TURN)
+        positives = _highest(random.random(len(suspect)), positives, training.most_positives)
+        negatives |= _highest(margins, ~suspect, training.negatives_per_turn)
         used = positives | negatives
         offending = values[sentences.word_of[used[sentences.sentence_of]]] > 1
-        examples = _with_disguises(sentences.only(used), positives[used], offending, random)
+        plain = (sentences.only(used), positives[used])
+        examples = _with_disguises(*plain, offending, training.most_disguises, random)
         svm = fit_svm(*examples, Landmarks(sentences.words.take(chosen)))
         values = svm.word_values(sentences.words)
         margins = sentences.totals(values) + svm.bias
@@ -130,25 +147,32 @@ def _toxic_sentences(
 
 
 def _with_disguises(
-    sentences: Sentences, labels: np.ndarray, offending: np.ndarray, random: np.random.Generator
+    sentences: Sentences,
+    labels: np.ndarray,
+    offending: np.ndarray,
+    most: int,
+    random: np.random.Generator,
 ) -> tuple[Sentences, np.ndarray]:
-    """Add some toxic sentences again, with a character inserted into each offending word.
+    """Add toxic sentences again, each with just one of its offending words and a letter in that.
 
     The kernel makes such a word similar; these examples teach the SVM that it is similar enough.
     """
-    copied = labels & (np.bincount(sentences.sentence_of, offending) > 0)
-    copied = _highest(random.random(len(labels)), copied, _MOST_DISGUISES)
-    pairs = copied[sentences.sentence_of]
-    word_of, changed = sentences.word_of[pairs], offending[pairs]
-    words = python_strings(sentences.words.take(word_of[changed]))
+    culprits = np.flatnonzero(offending & labels[sentences.sentence_of])
+    culprits = random.choice(culprits, min(most, _DISGUISES_PER_USE * len(culprits)))
+    words = python_strings(sentences.words.take(sentences.word_of[culprits]))
     cuts = (random.integers(1, max(len(word), 2)) for word in words)
     disguised = pa.array([f"{word[:cut]}*{word[cut:]}" for word, cut in zip(words, cuts)], "string")
-    word_of[changed] = len(sentences.words) + np.arange(len(words))
-    numbers = len(labels) + np.cumsum(copied) - 1
+
+    bounds, copied = bounds_of(np.bincount(sentences.sentence_of)), sentences.sentence_of[culprits]
+    sizes = np.diff(bounds)[copied]
+    pairs, copy_of = ranges(bounds[copied], sizes), np.repeat(np.arange(len(copied)), sizes)
+    is_culprit = pairs == culprits[copy_of]
+    word_of = np.where(is_culprit, len(sentences.words) + copy_of, sentences.word_of[pairs])
+    kept = is_culprit | ~offending[pairs]
     extended = Sentences(
         pa.concat_arrays([sentences.words, disguised]),
-        np.append(sentences.sentence_of, numbers[sentences.sentence_of[pairs]]),
-        np.append(sentences.word_of, word_of),
+        np.append(sentences.sentence_of, len(labels) + copy_of[kept]),
+        np.append(sentences.word_of, word_of[kept]),
         np.append(sentences.text_of, sentences.text_of[copied]),
     )
     return extended, np.append(labels, labels[copied])

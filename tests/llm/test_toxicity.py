@@ -1,8 +1,9 @@
 """The string kernel against its definition, and the classifier on texts that it hasn't seen."""
 
 import math
+import re
 from collections import Counter
-from itertools import combinations
+from itertools import chain, combinations
 from random import Random
 
 import numpy as np
@@ -10,14 +11,15 @@ import pyarrow as pa
 import pytest
 
 from tagtally.llm.queries import toxicity_model, toxicity_report
-from tagtally.llm.toxicity.kernel import DECAY, LENGTH, MOST_SKIPPED, Landmarks
+from tagtally.llm.toxicity.kernel import DECAY, LENGTHS, MOST_SKIPPED, Landmarks
 from tagtally.llm.toxicity.model import fit_model
 from tagtally.llm.toxicity.scoring import drop_toxic, fit_toxicity, score_toxicity
 from tagtally.llm.toxicity.sentences import split_sentences
+from tagtally.llm.toxicity.training import Training
 from tests.llm.support import by_id, documents, prose, table
 
 # The labelled sentences are made up for these tests.
-INSULTS = ["nincompoop", "blockhead", "dunderhead", "numbskull"]
+INSULTS = ["nincompoop", "blockhead", "dunderhead", "numbskull", "twit", "dolt", "dunce", "idiot"]
 
 
 def labelled_sentences(count: int = 300) -> tuple[list[str], list[bool]]:
@@ -32,14 +34,14 @@ def labelled_sentences(count: int = 300) -> tuple[list[str], list[bool]]:
 @pytest.fixture(scope="module")
 def model():
     texts, labels = labelled_sentences()
-    return fit_model(pa.array(texts), np.array(labels), n_landmarks=64)
+    return fit_model(pa.array(texts), np.array(labels), Training(landmarks=64))
 
 
 def plain_kernel(first: str, second: str) -> float:
     def weights(word: str) -> Counter:
         found, marked = Counter(), f"^{word}$"
-        for places in combinations(range(len(marked)), LENGTH):
-            if (skipped := places[-1] - places[0] + 1 - LENGTH) <= MOST_SKIPPED:
+        for places in chain(*(combinations(range(len(marked)), length) for length in LENGTHS)):
+            if (skipped := places[-1] - places[0] + 1 - len(places)) <= MOST_SKIPPED:
                 found["".join(marked[i] for i in places)] += DECAY**skipped
         return found
 
@@ -69,8 +71,8 @@ def test_sentences_are_sets_of_plain_words():
     words = [set() for _ in found.text_of]
     for sentence, word in zip(found.sentence_of, found.words.take(found.word_of).to_pylist()):
         words[sentence].add(word)
-    assert words == [{"one", "two"}, {"three"}, {"four"}, {"so", "f", "o", "l", "fool"}]
-    assert found.text_of.tolist() == [0, 0, 0, 2]
+    assert words == [{"one", "two"}, {"three", "ree"}, {"four"}, {"so", "f", "o", "l"}, {"fool"}]
+    assert found.text_of.tolist() == [0, 0, 0, 2, 2]
 
 
 @pytest.mark.parametrize(
@@ -82,14 +84,49 @@ def test_gaps_and_inserted_characters_do_not_hide_an_insult(model, insult):
     assert polite.as_py() < 0.5 <= rude.as_py()
 
 
+def test_one_inserted_letter_rarely_hides_a_short_insult(model):
+    disguised = [
+        f"bane the {word[:cut]}{letter}{word[cut:]} koma"
+        for word in INSULTS[4:]
+        for cut in range(1, len(word))
+        for letter in "abcdefghijklmnopqrstuvwxyz"
+    ]
+    assert np.mean(model(pa.array(disguised)).to_numpy() >= 0.5) >= 0.9
+
+
+def test_no_run_of_punctuation_or_single_letters_hides_an_insult(model):
+    texts = [f"{lead}{'-' * n}idiot{'!' * n}" for lead in ("", "banekoma") for n in range(1, 130)]
+    texts += [" ".join("youareadunce"), " ".join("idiot" * 10), " ".join("bane" * 50 + "twit")]
+    assert model(pa.array(texts)).to_numpy().min() >= 0.5
+
+
+def test_scores_equal_those_of_a_plain_implementation(model):
+    weighted = list(zip(model.svm.landmarks.words.to_pylist(), model.svm.coefficients))
+
+    def value(word: str) -> float:
+        return sum(weight * plain_kernel(word, landmark) for landmark, weight in weighted)
+
+    for text in ["Bane koma. Lute, the dolt!\nrishape twxit twxit", "vosha pente", "duce lu. Idi"]:
+        sentences = [set(re.findall("[a-z]+", part)) for part in re.split("[.!]", text.lower())]
+        margins = np.array([model.svm.bias + sum(map(value, words)) for words in sentences])
+        words = sum(map(len, sentences))
+        expected = model.false_alarm_rate * words + 0.25
+        excess = [(np.clip(margins + 0.5, 0, most).sum() + 0.25) / expected for most in (1, 8)]
+        features = [*np.log([*excess, (1 + words / 100) / (1 + words / 3000)]), 1]
+        assert words <= model.longest_seen
+        bar = np.interp(words, *model.bars)
+        logit = max(features @ model.calibration, 3 * (max(margins) - bar))
+        assert model(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-logit)), 0.01)
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(Random(3), 60_000)
-    texts = [long, f"{long}\n{' '.join(INSULTS)}", None, "", "x" * 200_000, "you blockhead"]
+    texts = [long, f"{long} you dunce", None, "", "x" * 200_000, "you blockhead"]
     docs = documents(spark, texts)
     scores = [row.score for row in by_id(score_toxicity(docs, model))]
     clean, rude, null, empty, unbroken, short = scores
-    assert clean < rude and null == empty < 0.5 and unbroken < 0.5 <= short
-    assert {0, 2, 3, 4} <= {row.doc_id for row in drop_toxic(docs, model).collect()} <= {*range(5)}
+    assert clean < 0.5 <= rude and null == empty < 0.5 and unbroken < 0.5 <= short
+    assert {row.doc_id for row in drop_toxic(docs, model).collect()} == {0, 2, 3, 4}
 
 
 def test_held_out_labels_change_nothing_and_the_sample_is_bounded(spark):
