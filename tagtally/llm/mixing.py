@@ -5,21 +5,25 @@ blocks of equal numbers of words. The source's quota is the blocks up to its tar
 tree shares the quotas among the output shards, each shard draws its own blocks from a permutation
 of them, and the documents are shuffled within the shard.
 
-Documents stay whole: each belongs to the block that holds its middle. A source therefore misses
-its target by at most half a document, and its documents' repeats differ by at most one.
+Documents stay whole: each belongs to the block that holds its middle. The last, partial epoch of a
+source holds the documents that ``filling`` chooses to meet the target, so the repeats of a source's
+documents differ by at most one.
 """
 
 import logging
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagtally.llm.columns import words
+from tagtally.llm.filling import fill, with_ends
+from tagtally.llm.ordering import one_per_key
 from tagtally.llm.splitting_tree import deal_blocks
-from tagtally.operators.joins import join_code_list, shuffle_tasks
+from tagtally.operators.joins import join_parent, shuffle_tasks
 from tagtally.sources.files import materialize
 
 _log = logging.getLogger(__name__)
@@ -27,7 +31,11 @@ _log = logging.getLogger(__name__)
 # The sources are ranked in one task, and each node of the tree lists them all.
 MOST_SOURCES = 20_000
 
-_KEYS = ["order_key", "id_hash"]
+# Together these stand for the id, source and text of a row, and the others for one copy of it.
+_KEYS = ["row_hash", "id_hash"]
+_ORDER = ["turn", *_KEYS, "copy"]
+
+_COPIES_AT_ONCE = 4096
 
 
 @dataclass(frozen=True)
@@ -62,9 +70,9 @@ class Mix:
 
     A document's size is the number of words in its whole text, however long. Null and empty texts
     have none, and are never taken. A null source is a source, and a null id is an id. Rows that
-    are equal in id, source and text all count, and are taken or left together. Other columns have
-    no effect, and an empty table gives an empty mix. The same rows and recipe give the same mix,
-    however the rows are ordered or partitioned.
+    are equal in id, source and text are copies: each counts, and is taken and placed by itself.
+    Other columns have no effect, and an empty table gives an empty mix. The same rows and recipe
+    give the same mix, however the rows are ordered or partitioned.
     """
 
     def __init__(self, docs: DataFrame, recipe: Recipe):
@@ -72,13 +80,11 @@ class Mix:
         size = F.size(words("text")).cast("long").alias("size")
         # Structs are equal when their nulls are, so the null source joins like any other.
         origin = F.struct(F.col("source").cast("string").alias("source")).alias("origin")
-        self._sizes = materialize(docs.select("doc_id", origin, size, *self._keys()))
-
-        # Running totals are taken within stretches of a source's order, however large the source.
-        stretch = F.shiftright("order_key", 64 - (8 * shuffle_tasks(docs)).bit_length())
-        sizes = self._sizes.withColumn("stretch", stretch)
-        stretches = materialize(sizes.groupBy("origin", "stretch").agg(F.expr("sum(size) AS size")))
-        sources = stretches.groupBy("origin").agg(F.expr("sum(size) AS source_size"))
+        distinct = materialize(
+            docs.groupBy("doc_id", origin, size, *self._keys()).agg(F.expr("count(*) AS copies"))
+        )
+        self._has_copies = not distinct.where("copies > 1").isEmpty()
+        sources = distinct.groupBy("origin").agg(F.expr("sum(size * copies) AS source_size"))
         if sources.count() > MOST_SOURCES:
             raise ValueError(f"a mix takes at most {MOST_SOURCES} sources; group them first")
         if isinstance(recipe.weights, Mapping):
@@ -89,13 +95,17 @@ class Mix:
         total = self._targets.agg(F.sum("quota")).first()[0] or 0
         needed = math.ceil(total * recipe.block_words / recipe.shard_words)
         self.shards = max(needed, recipe.least_shards)
-        # Spark would take blocks that grow from a single row for few enough to broadcast.
-        dealt = deal_blocks(self._targets, self.shards, recipe.seed).hint("merge")
-        self._placements = materialize(
-            self._fill_blocks(sizes, stretches)
-            .join(dealt, ["source_number", "block"])
-            .select(*_KEYS, "epoch", "shard")
+
+        epochs = self._targets.selectExpr(
+            "origin",
+            "source_number",
+            "source_size",
+            "target",
+            "quota",
+            "coalesce(floor(try_divide(target, source_size)), 0) AS whole_epochs",
+            "target - whole_epochs * source_size AS wanted",
         )
+        self._choice = fill(self._each_copy(distinct), epochs, _ORDER)
 
     def targets(self) -> DataFrame:
         """Each ``source`` with its ``weight``, ``source_size``, ``target`` and block ``quota``."""
@@ -103,21 +113,23 @@ class Mix:
 
     def usage(self) -> DataFrame:
         """Per input row: ``doc_id``, ``size``, ``source_size``, ``target``, and words ``taken``."""
-        repeats = materialize(self._placements.groupBy(*_KEYS).agg(F.expr("count(*) AS repeats")))
-        used = self._sizes.join(repeats, _KEYS, "left")
-        return join_code_list(used, self._targets, "origin").selectExpr(
+        repeats = self._placements.groupBy(*_ORDER).agg(F.expr("count(*) AS repeats"))
+        return self._choice.join(repeats.hint("merge"), _ORDER, "left").selectExpr(
             "doc_id", "size", "source_size", "target", "size * coalesce(repeats, 0) AS taken"
         )
 
     def documents(self, place_column: str | None = None) -> DataFrame:
         """The mixed rows with all their columns, as one shuffled partition per shard.
 
-        ``place_column`` names a column to add or replace, which sorts the rows into that order.
+        ``place_column`` names a column to add or replace, which sorts the rows into that order. If
+        copies differ in their other columns, one of them stands for all.
         """
         keyed = self._docs.select(F.struct("*").alias("document"), *self._keys())
-        within_shard = F.shiftrightunsigned(F.xxhash64(*_KEYS, "epoch"), 24)
+        if self._has_copies:
+            keyed = one_per_key(keyed, _KEYS, "document")
+        within_shard = F.shiftrightunsigned(F.xxhash64(*_ORDER, "epoch"), 24)
         placed = (
-            keyed.join(self._placements, _KEYS)
+            join_parent(self._placements, keyed, _KEYS)
             .withColumn("place", F.shiftleft(F.col("shard").cast("long"), 40) + within_shard)
             .repartitionById(self.shards, "shard")
             .sortWithinPartitions("place", *_KEYS)
@@ -129,28 +141,36 @@ class Mix:
         return placed.select("document.*")
 
     def _keys(self) -> list[Column]:
-        """Together these identify a row. The first also orders the rows of a source."""
-        order_key = F.xxhash64(F.lit(self._recipe.seed), "doc_id", "source", "text")
-        return [order_key.alias("order_key"), F.xxhash64("doc_id").alias("id_hash")]
-
-    def _fill_blocks(self, sizes: DataFrame, stretches: DataFrame) -> DataFrame:
-        """The ``block`` of each document in each ``epoch`` in which it falls within the target."""
-        before = F.sum("size").over(Window.partitionBy("origin").orderBy("stretch")) - F.col("size")
-        bases = stretches.select("origin", "stretch", before.alias("base"))
-        # The window needs the same shuffle and order as a merge join, so a broadcast saves nothing.
-        bases = join_code_list(bases, self._targets, "origin").hint("merge")
-        in_stretch = Window.partitionBy("origin", "stretch").orderBy(*_KEYS)
-        end = F.col("base") + F.sum("size").over(in_stretch)
-        return (
-            sizes.where("size > 0")
-            .groupBy("origin", "stretch", *_KEYS)
-            .agg(F.expr("sum(size) AS size"))
-            .join(bases, ["origin", "stretch"])
-            .withColumn("middle", end - F.col("size") / 2)
-            .withColumn("epoch", F.explode(F.lit(list(range(self._recipe.max_epochs)))))
-            .withColumn("middle", F.expr("epoch * source_size + middle"))
-            .where("middle < target")
-            .withColumn("block", F.floor(F.col("middle") / self._recipe.block_words))
+        row_hash = F.xxhash64(F.lit(self._recipe.seed), "doc_id", "source", "text")
+        id_hash = F.xxhash64("doc_id", F.isnull("source"), F.isnull("text"))
+        return [row_hash.alias("row_hash"), id_hash.alias("id_hash")]
+
+    def _each_copy(self, distinct: DataFrame) -> DataFrame:
+        """One row per ``copy``, with its ``turn``. Many copies of a row are made by many tasks."""
+        copies = distinct.where("copies = 1").selectExpr("*", "0L AS copy")
+        if self._has_copies:
+            batches = F.expr(f"explode(sequence(0, copies - 1, {_COPIES_AT_ONCE}))")
+            own = F.expr(f"explode(sequence(copy, least(copy + {_COPIES_AT_ONCE}, copies) - 1))")
+            repeated = distinct.where("copies > 1").withColumn("copy", batches)
+            spread = repeated.repartition(shuffle_tasks(distinct), *_KEYS, "copy")
+            copies = materialize(copies.union(spread.withColumn("copy", own)))
+        return copies.drop("copies").withColumn("turn", F.xxhash64("row_hash", "copy"))
+
+    @cached_property
+    def _placements(self) -> DataFrame:
+        """The ``shard`` of each document in each ``epoch`` that takes it, by way of its block."""
+        parted = self._choice.where("size > 0").selectExpr("*", "if(chosen, size, 0) AS part")
+        end = "epoch * source_size + if(epoch < whole_epochs, size_end, part_end)"
+        block = f"least(floor(({end} - size / 2) / {self._recipe.block_words}), quota - 1)"
+        # Spark would take blocks that grow from a single row for few enough to broadcast.
+        dealt = deal_blocks(self._targets, self.shards, self._recipe.seed).hint("merge")
+        return materialize(
+            with_ends(parted, _ORDER, "part")
+            .withColumn("epoch", F.expr("explode(sequence(0, whole_epochs))"))
+            .where("epoch < whole_epochs OR chosen")
+            .withColumn("block", F.expr(block))
+            .join(dealt, ["source_number", "block"])
+            .select(*_ORDER, "epoch", "shard")
         )
 
 

@@ -1,4 +1,4 @@
-"""Numbering rows in a given order, without sending a whole group through one task."""
+"""Numbering and picking rows in order, without sending a whole group through one task."""
 
 from collections.abc import Sequence
 
@@ -9,7 +9,7 @@ from tagtally.sources.files import materialize
 
 
 def numbered(rows: DataFrame, within: str, order: Sequence[Column | str]) -> DataFrame:
-    """Add each row's ``index`` from 0 among those with its value of ``within``, and their ``total``.
+    """Add each row's ``index`` from 0 in its group, the column ``within``, and their ``total``.
 
     The rows are sorted into stretches, one per task, and counted there. Only the sizes of a group's
     stretches are added up in one place. Rows that tie get different indexes, in no set order.
@@ -40,3 +40,12 @@ def numbered(rows: DataFrame, within: str, order: Sequence[Column | str]) -> Dat
     return stored.join(shifts, [within, "_stretch"]).select(
         *rows.columns, F.expr("_counter + _shift AS index"), "total"
     )
+
+
+def one_per_key(rows: DataFrame, keys: Sequence[str], content: str) -> DataFrame:
+    """Of rows with equal keys, the one whose ``content`` has the least hash.
+
+    Spark applies that limit before the shuffle too, which thins out a much repeated row.
+    """
+    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col(content).cast("string")))
+    return rows.withColumn("_n", F.row_number().over(repeats)).where("_n = 1").drop("_n")

@@ -16,6 +16,8 @@ from tagtally.operators.joins import shuffle_tasks
 # A task grows a node into at most 2 ** this many before they are dealt out to other tasks.
 _LEVELS_PER_STAGE = 3
 _PERMUTATION_ROUNDS = 48
+# An array is copied whenever it grows, so a node draws for its sources in batches of this many.
+_SOURCES_AT_ONCE = 128
 
 
 def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
@@ -24,15 +26,14 @@ def deal_blocks(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
     slots = F.sequence("first", F.col("first") + F.col("blocks") - 1)
     key = F.xxhash64(F.lit(seed), "source_number")
     return (
-        shares.where("blocks > 0")
-        .withColumn("slot", F.explode(slots))
+        shares.withColumn("slot", F.explode(slots))
         .withColumn("block", permute(F.col("slot"), F.col("quota"), key))
         .select("source_number", "block", "shard")
     )
 
 
 def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
-    """For each ``shard`` and source, its number of ``blocks`` and the ``first`` of its slots.
+    """For each ``shard`` and source in it, its number of ``blocks`` and the ``first`` of its slots.
 
     A source's slots run from 0 to below its quota, and each belongs to one shard.
     """
@@ -45,7 +46,7 @@ def split_quotas(quotas: DataFrame, shards: int, seed: int) -> DataFrame:
         nodes = nodes.select(children).where("low < high")
         if level % _LEVELS_PER_STAGE == 0:
             nodes = nodes.repartition(min(1 << level, shuffle_tasks(nodes)), "low")
-    return nodes.selectExpr("low AS shard", "inline(shares)")
+    return nodes.selectExpr("low AS shard", "inline(shares)").where("blocks > 0")
 
 
 def _halves(low: Column, high: Column, shares: Column, seed: int) -> Column:
@@ -62,6 +63,14 @@ def _halves(low: Column, high: Column, shares: Column, seed: int) -> Column:
             ),
         )
 
+    def draw_batch(urn: Column, first: Column) -> Column:
+        batch = F.slice(shares, first, _SOURCES_AT_ONCE)
+        drawn = F.aggregate(batch, urn.withField("counts", no_counts), draw_next)
+        return let(drawn, lambda it: it.withField("counts", F.concat(urn.counts, it.counts)))
+
+    def node(first: Column, after: Column, own: Column) -> Column:
+        return record(low=first, high=after, shares=F.filter(own, lambda share: share.blocks > 0))
+
     def split(counts: Column) -> Column:
         left = F.zip_with(shares, counts, lambda share, count: share.withField("blocks", count))
         right = F.zip_with(
@@ -71,17 +80,14 @@ def _halves(low: Column, high: Column, shares: Column, seed: int) -> Column:
                 "blocks", share.blocks - count
             ),
         )
-        return F.array(
-            record(low=low, high=middle, shares=left), record(low=middle, high=high, shares=right)
-        )
+        return F.array(node(low, middle, left), node(middle, high, right))
 
+    no_counts = F.array().cast("array<long>")
     total = F.aggregate(shares, F.lit(0).cast("long"), lambda blocks, share: blocks + share.blocks)
-    full_urn = record(
-        population=total,
-        draws=F.call_function("div", total * (middle - low), high - low),
-        counts=F.array().cast("array<long>"),
-    )
-    return let(F.aggregate(shares, full_urn, draw_next).counts, split)
+    draws = F.call_function("div", total * (middle - low), high - low)
+    batches = F.sequence(F.lit(1), F.greatest(F.size(shares), F.lit(1)), F.lit(_SOURCES_AT_ONCE))
+    full_urn = record(population=total, draws=draws, counts=no_counts)
+    return let(F.aggregate(batches, full_urn, draw_batch).counts, split)
 
 
 def hypergeometric(population: Column, marked: Column, draws: Column, key: Column) -> Column:

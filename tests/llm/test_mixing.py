@@ -3,12 +3,15 @@
 import re
 from collections import Counter
 from math import comb
+from pathlib import Path
 from random import Random
 
 import pytest
 from pyspark.sql import functions as F
 
+from tagtally.llm import mixing
 from tagtally.llm.mixing import Mix, Recipe
+from tagtally.llm.queries import mix_report, read_table
 from tagtally.llm.splitting_tree import deal_blocks, hypergeometric
 from tests.llm.support import by_id, table
 from tests.support import bag, plan_of
@@ -93,6 +96,64 @@ def test_weights_cycle_over_sources_and_only_the_seed_changes_a_mix(spark):
     assert bag(usage(rows, 1, seed=1)) != Counter(map(tuple, first))
 
 
+def plain_targets(sizes: list[int], weights: list[int]) -> list[float]:
+    """Share all words by weight, and share again what is above three times a source's size."""
+    capped: set[int] = set()
+    while True:
+        free = [i for i in range(len(sizes)) if i not in capped]
+        level = (sum(sizes) - sum(3 * sizes[i] for i in capped)) / sum(weights[i] for i in free)
+        if not (over := {i for i in free if level * weights[i] > 3 * sizes[i]}):
+            return [min(level * weight, 3 * size) for size, weight in zip(sizes, weights)]
+        capped |= over
+
+
+def assert_as_near_as_whole_documents_allow(report: list, source_of: dict) -> None:
+    names = sorted(set(source_of.values()))
+    groups = [[row for row in report if source_of[row.doc_id] == name] for name in names]
+    sizes = [sum(row.size for row in own) for own in groups]
+    targets = plain_targets(sizes, [1 + number % 3 for number in range(len(names))])
+    for own, size, target in zip(groups, sizes, targets):
+        assert {row.source_size for row in own} == {size}
+        assert own[0].target == pytest.approx(target)
+        assert all(row.taken <= 3 * row.size for row in own)
+        reachable = {target // size * size}
+        for row in own:
+            reachable |= {total + row.size for total in reachable}
+        least = min(abs(total - target) for total in reachable)
+        assert abs(sum(row.taken for row in own) - target) <= least + 0.01 * target
+
+
+def test_the_smallest_sample_meets_its_targets(spark, sample_dir):
+    folder = str(Path(sample_dir).with_name("sf0.001"))
+    source_of = dict(read_table(spark, folder, "documents").select("doc_id", "source").collect())
+    assert_as_near_as_whole_documents_allow(mix_report(spark, folder).collect(), source_of)
+
+
+def test_many_random_sources_meet_their_targets_despite_very_long_texts(spark, tmp_path):
+    random = Random(7)
+    sizes = [
+        (f"source {number}", 1 + int(random.lognormvariate(2.5, 1.2)))
+        for number in range(150)
+        for _ in range(random.choice([1, 3, 8, 40]))
+    ]
+    sizes += [("books", 30_000), *[("books", 1)] * 3000]
+    rows = [(number, source, "w " * size) for number, (source, size) in enumerate(sizes)]
+    table(spark, DOCUMENT, rows).write.parquet(f"{tmp_path}/documents.parquet")
+    report = mix_report(spark, str(tmp_path)).collect()
+    assert_as_near_as_whole_documents_allow(report, {row[0]: row[1] for row in rows})
+
+
+def test_copies_are_taken_and_placed_one_by_one(spark, monkeypatch):
+    monkeypatch.setattr(mixing, "_COPIES_AT_ONCE", 64)
+    rows = [(-1, "copied", "word " * 10)] * 1000 + corpus(other=2000)
+    recipe = Recipe({"copied": 1, "other": 1}, share=2 / 3, block_words=50, least_shards=8)
+    mix = Mix(table(spark, DOCUMENT, rows), recipe)
+    assert bag(mix.usage().where("doc_id = -1"), "taken") == {(10,): 400, (0,): 600}
+    placed = mix.documents("place").where("doc_id = -1")
+    per_shard = bag(placed.selectExpr("shiftright(place, 40) AS shard"))
+    assert per_shard.total() == 400 and len(per_shard) == 8 and max(per_shard.values()) <= 85
+
+
 def test_a_misspelt_source_gives_nothing_and_a_warning(spark, caplog):
     mix = Mix(table(spark, DOCUMENT, corpus(web=50)), Recipe({"wbe": 1}, least_shards=1))
     assert mix.documents().isEmpty() and "wbe" in caplog.text
