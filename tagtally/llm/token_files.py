@@ -13,11 +13,12 @@ own, and the manifest, written last, names those that succeeded.
 """
 
 import hashlib
+import re
 from array import array
 from collections.abc import Iterator
 from contextlib import ExitStack
 from functools import cache, cached_property
-from itertools import accumulate, chain
+from itertools import accumulate, chain, groupby, pairwise
 from urllib.parse import quote
 
 import numpy as np
@@ -25,7 +26,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.fs
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.batches import Memo, bounds_of, readable, serve_package, slices
@@ -36,7 +38,7 @@ MANIFEST_FILE = "manifest.json"
 
 _SLICE_BYTES = 4 << 20
 _SLICE_TOKENS = 1 << 20
-_SHARD_FIELDS = "name string, n_documents long, n_null_ids long, n_tokens long"
+_SHARD_FIELDS = "origin string, name string, n_documents long, n_null_ids long, n_tokens long"
 
 
 def write_tokens(
@@ -54,8 +56,10 @@ def write_tokens(
     of their text. Other columns are ignored, and an empty table gives a manifest without shards.
     Without ``shards``, Spark sizes them as it does other shuffle partitions.
 
-    ``keep_order`` is for rows that are already in the order to train on. Each partition then
-    becomes one shard as it is, and no text is shuffled.
+    ``keep_order`` is for rows that are already in the order to train on, and shuffles no text. For
+    rows read from files, that is the order of the files' names, with a shard per file or per part
+    of a large one; the tokens and their offsets don't depend on how Spark splits and packs the
+    files. Other rows get a shard per partition.
     """
     if keep_order and shards:
         raise ValueError("rows that keep their order have one shard per partition")
@@ -67,21 +71,24 @@ def write_tokens(
     encoder = TokenEncoder(TokenizerFile.read(spark, tokenizer_path), end_id)
     shared, path = spark.sparkContext.broadcast(encoder), folder.path
 
-    rows = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
+    origin = (_origin(docs) if keep_order else F.lit("")).alias("origin")
+    rows = docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"), origin)
     if not keep_order:
         order = [F.col("doc_id"), F.xxhash64("text")]
         rows = rows.repartitionByRange(*([shards] if shards else []), *order)
         rows = rows.sortWithinPartitions(*order)
     written = rows.mapInArrow(
-        lambda batches: _write_shard(batches, shared.value, path), _SHARD_FIELDS
+        lambda batches: _write_shards(batches, shared.value, path), _SHARD_FIELDS
     ).collect()
+    written.sort(key=lambda shard: _natural_order(shard.origin))
     bases = list(accumulate((shard.n_tokens for shard in written), initial=0))
+    listed = [shard.asDict() | {"base": base} for shard, base in zip(written, bases)]
     manifest = {
         "dtype": encoder.dtype.str,
         "end_id": end_id,
         "tokenizer_sha256": hashlib.sha256(encoder.file.json.encode()).hexdigest(),
         "n_tokens": bases[-1],
-        "shards": [shard.asDict() | {"base": base} for shard, base in zip(written, bases)],
+        "shards": [{key: shard[key] for key in shard if key != "origin"} for shard in listed],
     }
     (folder / MANIFEST_FILE).write_json(manifest)
     return manifest
@@ -146,14 +153,40 @@ class TokenEncoder:
         return pa.ListArray.from_arrays(bounds, np.array(ids, self.dtype))
 
 
-def _write_shard(
+def _origin(docs: DataFrame) -> Column:
+    """The file that a row is read from and the start of its split; empty if it has none."""
+    try:
+        file = docs.metadataColumn("_metadata")
+    except AnalysisException:
+        return F.lit("")
+    return F.concat_ws(" ", file.file_path, file.file_block_start)
+
+
+def _natural_order(origin: str) -> list[str | int]:
+    """A key by which part-99999 comes before part-100000."""
+    return [int(part) if i % 2 else part for i, part in enumerate(re.split("([0-9]+)", origin))]
+
+
+def _write_shards(
     batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, folder: str
 ) -> Iterator[pa.RecordBatch]:
-    first = next(batches, None)
-    if first is None:
-        return
+    """Write a shard for each run of a task's rows that have the same origin."""
+
+    def cut(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        ends = pc.run_end_encode(batch["origin"]).run_ends.to_pylist()
+        return (batch[start:end] for start, end in pairwise([0, *ends]))
+
     task = TaskContext.get()
-    name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}"
+    runs = groupby(chain.from_iterable(map(cut, batches)), lambda rows: rows["origin"][0].as_py())
+    for number, (origin, run) in enumerate(runs):
+        name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}-{number}"
+        shard = _write_shard(run, encoder, folder, name)
+        yield pa.RecordBatch.from_pylist([{"origin": origin} | shard])
+
+
+def _write_shard(
+    batches: Iterator[pa.RecordBatch], encoder: TokenEncoder, folder: str, name: str
+) -> dict:
     shard = {"name": name, "n_documents": 0, "n_null_ids": 0, "n_tokens": 0}
     file_system, directory = _resolve(folder)
     file_system.create_dir(directory)
@@ -165,7 +198,7 @@ def _write_shard(
 
         tokens, offsets, doc_ids = map(file, ("bin", "idx", "ids"))
         offsets.write(np.zeros(1, "<u8"))
-        for batch in chain([first], batches):
+        for batch in batches:
             for rows in slices(pc.binary_length(batch["text"]).to_numpy(), _SLICE_BYTES):
                 ids, bounds = encoder(batch["text"][rows])
                 tokens.write(ids)
@@ -177,7 +210,7 @@ def _write_shard(
                 file("nul").write(places.astype("<u8"))
             shard["n_documents"] += len(batch)
             shard["n_null_ids"] += batch["doc_id"].null_count
-    yield pa.RecordBatch.from_pylist([shard])
+    return shard
 
 
 def _read_shard(stem: str, shard: dict, dtype: np.dtype, packed: bool) -> Iterator[pa.RecordBatch]:

@@ -1,13 +1,15 @@
 """The whole pipeline on a made-up corpus with planted faults."""
 
+import json
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from tagtally.llm.token_files import read_tokens
+from tagtally.llm.token_files import MANIFEST_FILE, read_tokens
 from tagtally.llm.tokenizing import TokenizerFile
 from tagtally.sources.outputs import OutputInUseError
 from tests.llm.support import prose, table
@@ -39,6 +41,12 @@ def corpus_dir(spark, tmp_path_factory) -> str:
     return str(folder)
 
 
+def shard_bytes(folder: Path) -> list[bytes]:
+    shards = json.loads((folder / MANIFEST_FILE).read_text())["shards"]
+    names = [f"{shard['name']}.{kind}" for shard in shards for kind in ("bin", "idx", "ids")]
+    return [(folder / name).read_bytes() for name in names]
+
+
 def test_each_stage_acts_on_the_last_and_a_failed_run_resumes(
     spark, corpus_dir, sample_dir, tmp_path, monkeypatch
 ):
@@ -68,10 +76,19 @@ def test_each_stage_acts_on_the_last_and_a_failed_run_resumes(
     assert bag(index, "doc_id", "start") == Counter(row[:2] for row in stored)
 
     in_file_order = [row.doc_id for row in sorted(stored, key=lambda row: row.start)]
-    for shard in (tmp_path / "mixing.parquet").glob("part-*"):
-        shuffled = pq.read_table(shard)["doc_id"].to_pylist()
-        places = range(len(in_file_order))
-        assert any(in_file_order[i : i + len(shuffled)] == shuffled for i in places)
+    shards = sorted((tmp_path / "mixing.parquet").glob("part-*"))
+    shuffled = [pq.read_table(shard)["doc_id"].to_pylist() for shard in shards]
+    assert in_file_order == [doc_id for shard in shuffled for doc_id in shard]
+
+    # Another cluster would cut and pack the files of the mix in its own way.
+    other = spark.newSession()
+    other.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    other.conf.set("spark.sql.files.openCostInBytes", "0")
+    other.conf.set("spark.sql.shuffle.partitions", "3")
+    reread = other.read.parquet(f"{tmp_path}/mixing.parquet")
+    again = corpus_pipeline.encode_tokens(other, reread, corpus_dir, f"{tmp_path}/again")
+    assert bag(again) == bag(index)
+    assert shard_bytes(tmp_path / "again") == shard_bytes(tmp_path / "tokens")
 
     with pytest.raises(OutputInUseError):
         corpus_pipeline.run(spark, sample_dir, str(tmp_path))
