@@ -5,9 +5,11 @@ radius. If two values are within the threshold of each other, each is within rad
 of the other's home. So every value visits all anchors within that reach, and is compared there
 with the values at home (Afrati et al., "Fuzzy Joins Using MapReduce", 2012).
 
-A coarse code needs few visits, but any number of values can share a home. Where too many do, they
-are not compared at that anchor. They meet each other under a fine code instead, which needs more
-visits and has no room for crowds. Either way, the work per value is bounded.
+A code with few anchors needs few visits, but puts many values at each home, so the code is chosen
+by the number of values. Where too many still share a home, they are not compared at that anchor.
+They meet each other under the finest code instead, which has no room for crowds. Either way, the
+work per value is bounded. Visits to anchors where nobody is at home are dropped before the shuffle,
+as far as a bitmap of fixed size can tell.
 """
 
 from collections.abc import Iterator
@@ -24,11 +26,15 @@ from tagtally.operators.joins import join_parent, shuffle_tasks
 from tagtally.sources.files import materialize
 
 MOST_AT_HOME = 1024
+# With more at the average home, comparing takes longer than the further visits of a finer code.
+USUAL_AT_HOME = 32
 
 # Each further bit multiplies the visits by 4 to 15.
 LARGEST_THRESHOLD = 3
 
 _VALUES_AT_ONCE = 256
+# The bitmap of homes has 2 MB, a bit for each coarse anchor. Spark builds it in pages of 4 KB.
+_SLOTS, _SLOTS_PER_PAGE = 1 << 24, 1 << 15
 
 
 class CoveringCode(NamedTuple):
@@ -43,6 +49,17 @@ class CoveringCode(NamedTuple):
     def radius(self) -> int:
         return self.fields * self.field_radius
 
+    @property
+    def anchors(self) -> int:
+        return 1 << self.fields * (self.length - self._check_bits)
+
+    def slots(self, anchors: np.ndarray) -> np.ndarray:
+        """Each anchor's place in the bitmap of homes: as many of its free bits as that can take."""
+        numbers = np.zeros(len(anchors), np.int64)
+        for _, field in self._split(anchors):
+            numbers = numbers << self.length - self._check_bits | field >> self._check_bits
+        return (numbers ^ numbers // _SLOTS) % _SLOTS
+
     def homes(self, values: np.ndarray) -> np.ndarray:
         """The nearest anchor of each value."""
         errors, bounds = _error_patterns(self, self.field_radius)
@@ -68,11 +85,15 @@ class CoveringCode(NamedTuple):
 
     def syndromes(self, fields: np.ndarray) -> np.ndarray:
         """Remainders of division by the generator polynomial. They are 0 for code words."""
-        degree = self.generator.bit_length() - 1
+        degree = self._check_bits
         for bit in range(self.length - 1, degree - 1, -1):
             fields = fields ^ (fields >> bit & 1) * (self.generator << (bit - degree))
         return fields
 
+    @property
+    def _check_bits(self) -> int:
+        return self.generator.bit_length() - 1
+
     def _split(self, values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         for shift in range(0, self.fields * self.length, self.length):
             yield shift, values >> shift & ((1 << self.length) - 1)
@@ -80,10 +101,18 @@ class CoveringCode(NamedTuple):
 
 # Two Golay codes: 2^24 anchors, radius 6, and on average 78 visits for a threshold of 2.
 COARSE_CODE = CoveringCode(length=23, generator=0b110001110101, field_radius=3, fields=2)
-# A Hamming code: 2^57 anchors, radius 1, 652 visits, and at most 128 values at any home.
+# Three Hamming codes: 2^33 anchors, radius 3, and 338 visits.
+MEDIUM_CODE = CoveringCode(length=15, generator=0b10011, field_radius=1, fields=3)
+# One long Hamming code: 2^57 anchors, radius 1, 652 visits, and at most 128 values at any home.
 FINE_CODE = CoveringCode(length=63, generator=0b1000011, field_radius=1, fields=1)
 
 
+def code_for(n_values: int) -> CoveringCode:
+    """The coarsest code that has enough anchors for so many values."""
+    roomy = (x for x in (COARSE_CODE, MEDIUM_CODE) if n_values <= USUAL_AT_HOME * x.anchors)
+    return next(roomy, FINE_CODE)
+
+
 @cache
 def _error_patterns(code: CoveringCode, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
     """All ways to flip up to so many bits of a field, by syndrome and then by number of bits.
@@ -101,44 +130,64 @@ def _error_patterns(code: CoveringCode, most_bits: int) -> tuple[np.ndarray, np.
     return patterns[np.argsort(keys.astype(np.uint16), kind="stable")], bounds.reshape(-1, width)
 
 
-def close_pairs(values: DataFrame, threshold: int, most_at_home: int = MOST_AT_HOME) -> DataFrame:
+def close_pairs(
+    values: DataFrame,
+    threshold: int,
+    most_at_home: int = MOST_AT_HOME,
+    code: CoveringCode | None = None,
+) -> DataFrame:
     """Each pair of the distinct longs in ``value`` that differ in at most ``threshold`` bits.
 
     A pair comes once, as ``lesser`` and ``greater``. ``values`` is read several times, so it should
-    be a stored table. ``most_at_home`` decides which code finds a pair, never whether it is found.
+    be a stored table. The last two arguments decide where a pair is found, never whether.
     """
     if not 0 <= threshold <= LARGEST_THRESHOLD:
         raise ValueError(f"the threshold must be from 0 to {LARGEST_THRESHOLD} bits")
     serve_package(values.sparkSession)
-    homes = materialize(_at_home(values, COARSE_CODE))
+    code = code or code_for(values.count())
+    homes = _at_home(values, code)
     crowds = homes.groupBy("anchor").count().where(F.col("count") > most_at_home)
     crowds = materialize(crowds.select("anchor", F.lit(True).alias("crowded")))
     if crowds.isEmpty():
-        return _meet(homes, homes.withColumn("crowded", F.lit(False)), COARSE_CODE, threshold)
+        return _meet(homes, homes.withColumn("crowded", F.lit(False)), code, threshold)
 
     homes = materialize(join_parent(homes, crowds, "anchor", "left").fillna(False))
     crowded = homes.where("crowded").select("value", F.lit(False).alias("crowded"))
-    coarse = _meet(homes.where("NOT crowded"), homes, COARSE_CODE, threshold)
+    coarse = _meet(homes.where("NOT crowded"), homes, code, threshold)
     return coarse.unionByName(_meet(_at_home(crowded, FINE_CODE), crowded, FINE_CODE, threshold))
 
 
 def _at_home(values: DataFrame, code: CoveringCode) -> DataFrame:
-    @F.arrow_udf("long")
+    @F.arrow_udf("anchor long, slot long")
     def home(batch: pa.Array) -> pa.Array:
-        return pa.array(code.homes(batch.to_numpy()))
+        anchors = code.homes(batch.to_numpy())
+        return pa.StructArray.from_arrays([anchors, code.slots(anchors)], ["anchor", "slot"])
+
+    return materialize(values.select("value", home("value").alias("at")).select("value", "at.*"))
 
-    return values.select("value", home("value").alias("anchor"))
+
+def _bitmap_of_homes(hosts: DataFrame) -> np.ndarray:
+    pages = hosts.groupBy(F.expr(f"slot div {_SLOTS_PER_PAGE}")).agg(
+        F.bitmap_construct_agg(hosts.slot % _SLOTS_PER_PAGE)
+    )
+    bitmap = np.zeros((_SLOTS // _SLOTS_PER_PAGE, _SLOTS_PER_PAGE // 8), np.uint8)
+    for number, bits in pages.collect():
+        bitmap[number] = np.frombuffer(bits, np.uint8)
+    return bitmap.ravel()
 
 
 def _meet(hosts: DataFrame, visitors: DataFrame, code: CoveringCode, threshold: int) -> DataFrame:
     """The close pairs of a host and a visitor. Visitors that are ``crowded`` host nobody."""
+    homes = hosts.sparkSession.sparkContext.broadcast(_bitmap_of_homes(hosts))
 
     def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _VALUES_AT_ONCE):
                 some = batch.slice(start, _VALUES_AT_ONCE)
                 owners, anchors = code.within(some["value"].to_numpy(), code.radius + threshold)
-                yield some.take(owners).append_column("anchor", pa.array(anchors))
+                slots = code.slots(anchors)
+                hosted = np.flatnonzero(homes.value[slots >> 3] >> (slots & 7) & 1)
+                yield some.take(owners[hosted]).append_column("anchor", pa.array(anchors[hosted]))
 
     visits = (
         visitors.select("value", "crowded")

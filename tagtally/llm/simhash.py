@@ -11,13 +11,14 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tagtally.llm.batches import bounds_of, map_texts, ranges, split_words, text_bytes
 from tagtally.llm.columns import record
 from tagtally.llm.covering import close_pairs
+from tagtally.llm.ordering import one_per_key
 from tagtally.operators.joins import join_parent
 from tagtally.operators.linkage import connected_components
 from tagtally.sources.files import materialize
@@ -51,25 +52,22 @@ def drop_near_duplicates(
     """One row, with all its columns, of each group that ``near_duplicate_groups`` finds.
 
     It is the row with the least id, null last. Ties go by a hash of the text, and then of the row.
+    The choice is made on ids and hashes. Texts are shuffled only if the list of those to drop is
+    too long to broadcast, or if a row that stays is repeated.
     """
     keys = ["id_hash", "text_hash"]
-    leaders = materialize(
+    verdicts = materialize(
         _with_leaders(docs, shingle_words, max_distance)
-        .where("member = leader")
-        .selectExpr("xxhash64(member.doc_id) AS id_hash", "member.text_hash")
-        .distinct()
+        .groupBy(F.expr("xxhash64(member.doc_id) AS id_hash"), "member.text_hash")
+        .agg(F.expr("bool_or(member = leader) AS stays"), F.expr("count(*) AS copies"))
+        .where("NOT stays OR copies > 1")
     )
     keyed = docs.selectExpr(
         "struct(*) AS document", "xxhash64(doc_id) AS id_hash", "xxhash64(text) AS text_hash"
     )
-    # Spark applies the limit of one row before the shuffle too, which thins out repeated rows.
-    repeats = Window.partitionBy(*keys).orderBy(F.xxhash64(F.col("document").cast("string")))
-    return (
-        keyed.withColumn("repeat", F.row_number().over(repeats))
-        .where("repeat = 1")
-        .join(leaders, keys, "left_semi")
-        .select("document.*")
-    )
+    if not verdicts.where("stays").isEmpty():
+        keyed = one_per_key(keyed, keys, "document")
+    return keyed.join(verdicts.where("NOT stays"), keys, "left_anti").select("document.*")
 
 
 def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:

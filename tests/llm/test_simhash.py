@@ -10,11 +10,12 @@ from xxhash import xxh64_intdigest
 
 from tagtally.llm import simhash
 from tagtally.llm.columns import WORD
-from tagtally.llm.covering import COARSE_CODE, FINE_CODE, close_pairs
+from tagtally.llm.covering import COARSE_CODE, FINE_CODE, MEDIUM_CODE, close_pairs, code_for
 from tagtally.llm.queries import near_duplicate_report
 from tagtally.llm.simhash import drop_near_duplicates
 from tagtally.sources.files import materialize
 from tests.llm.support import by_id, documents, prose, table
+from tests.support import plan_of
 
 
 def plain_fingerprint(text: str | None) -> int:
@@ -33,7 +34,7 @@ def plain_components(fingerprints: list[int]) -> list[int]:
     return least
 
 
-@pytest.mark.parametrize("code", [COARSE_CODE, FINE_CODE])
+@pytest.mark.parametrize("code", [COARSE_CODE, MEDIUM_CODE, FINE_CODE])
 def test_a_value_visits_the_home_of_every_value_near_it(code):
     bits = [0, *(np.int64(1) << np.arange(64))]
     flips = np.array([0, *(a ^ b for a, b in combinations(bits, 2))])
@@ -46,9 +47,16 @@ def test_a_value_visits_the_home_of_every_value_near_it(code):
         assert set(homes) <= set(anchors) and len(set(anchors)) == len(anchors)
 
 
-@pytest.mark.parametrize(("threshold", "most_at_home"), [(2, 1000), (2, 3), (3, 20)])
+def test_the_code_grows_with_the_corpus():
+    assert [code_for(10**power) for power in (8, 11, 13)] == [COARSE_CODE, MEDIUM_CODE, FINE_CODE]
+
+
+@pytest.mark.parametrize(
+    ("threshold", "most_at_home", "code"),
+    [(2, 1000, None), (2, 3, None), (3, 20, None), (2, 5, MEDIUM_CODE), (2, 1000, FINE_CODE)],
+)
 def test_all_close_pairs_are_found_once_whichever_anchors_are_crowded(
-    spark, threshold, most_at_home
+    spark, threshold, most_at_home, code
 ):
     random = Random(2)
     centres = [0, *(random.getrandbits(64) for _ in range(5))]
@@ -58,7 +66,7 @@ def test_all_close_pairs_are_found_once_whichever_anchors_are_crowded(
     }
     values = sorted(value - (value >> 63 << 64) for value in unsigned)
     stored = materialize(table(spark, "value long", [(value,) for value in values]))
-    assert sorted(close_pairs(stored, threshold, most_at_home).collect()) == [
+    assert sorted(close_pairs(stored, threshold, most_at_home, code).collect()) == [
         (a, b) for a, b in combinations(values, 2) if ((a ^ b) % 2**64).bit_count() <= threshold
     ]
 
@@ -85,3 +93,9 @@ def test_groups_follow_chains_of_near_copies(shuffling_spark, tmp_path, monkeypa
     monkeypatch.setattr(simhash, "LINKS_AT_ONCE", 5)
     kept = drop_near_duplicates(shuffling_spark.read.parquet(f"{tmp_path}/documents.parquet"))
     assert by_id(kept) == [(i, texts[i]) for i in sorted(set(components))]
+
+
+def test_texts_are_not_shuffled_to_drop_a_few_copies(spark):
+    kept = drop_near_duplicates(materialize(documents(spark, ["a b c", "A b c", "d e f"])))
+    assert "Exchange hashpartitioning" not in plan_of(kept)
+    assert by_id(kept) == [(0, "a b c"), (2, "d e f")]
