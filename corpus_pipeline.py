@@ -25,22 +25,39 @@ INPUT_TABLES = ("documents", "labels", "benchmark")
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a model fitted on their labels finds toxic. Null texts are empty."""
+    """Drop the documents that a model fitted on their labels finds toxic.
+
+    Null and empty texts stay. A very long text is read whole, and one plain insult in it is enough.
+    A score of exactly one half is toxic, and repeated rows stay or go together. Without labels of
+    both kinds, nothing goes.
+    """
     return drop_toxic(docs, toxicity_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the least id, of each group. Texts without words are one such group."""
+    """Keep one row of each group of near duplicates: that with the least id, null last.
+
+    Null and empty texts form one group, and very long ones are fingerprinted whole. Equal ids are
+    decided by a hash of the text, and of repeated rows one stays.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark. Texts without words stay."""
+    """Drop the documents that hold a passage of the benchmark, anywhere in a text of any length.
+
+    Null and empty texts stay. Each row is judged alone, so repeated rows stay or go together and
+    there are no ties. An empty benchmark drops nothing.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out, repeat and shuffle whole documents, under their ids. Texts without words go."""
+    """Leave out, repeat and shuffle whole documents, under their ids, to meet each source's target.
+
+    Null and empty texts go, and null is a source. A very long text is never cut, and is passed over
+    if it would overshoot the target. Repeated rows are placed one by one, and ties go by a hash.
+    """
     return Mix(docs, RECIPE).documents()
 
 
@@ -49,7 +66,9 @@ def encode_tokens(
 ) -> DataFrame:
     """Write every row, repeats included, to token files, and return where each lies in them.
 
-    The rows stay as they were shuffled, so sources are interleaved and repeats lie apart.
+    The rows keep the order of the stored mix, with a token shard for each of its files, so the same
+    mix gives the same tokens and offsets on any cluster. A null or empty text is the end id alone,
+    a very long one is encoded whole, and a null id is kept. An empty table gives no shards.
     """
     folder = output_folder(spark, output_dir)
     if not (folder / MANIFEST_FILE).exists():
