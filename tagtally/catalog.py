@@ -9,10 +9,12 @@ from tagtally.plans import (
     estimates,
     exports,
     history,
+    layouts,
     loads,
     merges,
     monitoring,
     previews,
+    repairs,
     run,
     sport,
     stages,
@@ -25,10 +27,12 @@ _MODULES = (
     previews,
     stages,
     checks,
+    repairs,
     history,
     sport,
     database,
     loads,
+    layouts,
     exports,
     estimates,
     monitoring,

@@ -35,6 +35,9 @@ _OPTIONS: dict[str, tuple[str, dict[str, Any]]] = {
         {"type": parse_scope, "action": "append", "metavar": "YEAR:FISHERY:SPECIES"},
     ),
     "fishery_codes": ("--fishery", {"action": "append", "metavar": "CODE"}),
+    "escapement_codes": ("--escapement", {"action": "append", "metavar": "CODE"}),
+    "survival": ("--survival", {"type": float, "help": "share of fish that live through a year"}),
+    "buckets": ("--buckets", {"type": int}),
     "since": ("--since", {"type": datetime.fromisoformat, "required": True}),
     "as_of": ("--as-of", {"type": datetime.fromisoformat, "action": "append", "required": True}),
     "stop_after": ("--stop-after", {"choices": PHASES}),

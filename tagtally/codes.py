@@ -23,6 +23,9 @@ ADJUSTED_CATEGORIES = (SAMPLED_CATCH, VOLUNTARY_RETURNS)
 # The codes of the sport fisheries in which anglers hand in tags.
 AWARENESS_FISHERIES = ("42", "44", "45", "47", "49")
 
+# The codes of the "fisheries" that count fish at hatcheries and on spawning grounds.
+ESCAPEMENT_FISHERIES = ("61", "62", "63", "64", "71", "72", "73", "74")
+
 # Result types: what came of looking for the tag in a recovered fish.
 DECODED = 1
 NO_TAG = 2
@@ -59,9 +62,8 @@ MARK_PATTERNS = {CLIPPED: "5%", NOT_CLIPPED: "0%", CLIP_UNKNOWN: "9%", UNDETERMI
 # No fish is longer than this. Greater lengths were entered in millimetres.
 LONGEST_FISH_CM = 200
 
-# The largest expansion factor that is published, and the largest adjustment a table can hold.
+# The largest expansion factor that is published.
 FACTOR_CAP = Decimal("9999.00")
-LARGEST_STORABLE_ADJUSTMENT = Decimal("9999.999")
 
 # Column names used wherever a frame holds one column per code.
 TYPE_COLUMNS = {code: f"t{code}" for code in COUNTED_TYPES}

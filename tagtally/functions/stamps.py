@@ -18,6 +18,12 @@ def as_utc(time: datetime) -> datetime:
     return time.astimezone(timezone.utc)
 
 
+def time_key(time: datetime) -> str:
+    """An instant in a form that can name a folder, and that sorts as instants do."""
+    time = as_utc(time)
+    return f"{time.year:04d}{time:%m%dT%H%M%S.%fZ}"
+
+
 def utc_date(timestamp: str) -> str:
     """SQL for the UTC calendar date of an instant, whatever the session's time zone."""
     return f"date_from_unix_date(int(floor(unix_seconds({timestamp}) / 86400)))"
@@ -42,8 +48,11 @@ class RunStamp:
 
     @property
     def key(self) -> str:
-        """The time, in a form that can name a folder."""
-        return self.time.strftime("%Y%m%dT%H%M%S.%fZ")
+        return time_key(self.time)
+
+    def id_unless_stored(self, *natural_key: str) -> Column:
+        """The ``id`` of a row that ``is_stored``, and a new one for any other."""
+        return F.when(F.col("is_stored"), F.col("id")).otherwise(self.new_id(*natural_key))
 
     def new_id(self, *natural_key: str) -> Column:
         """A name-based uuid (version 8) for the row with this key that this run inserts."""

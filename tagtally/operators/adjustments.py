@@ -10,23 +10,32 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.codes import (
-    ADJUSTED_CATEGORIES,
-    ADJUSTMENT_COLUMNS,
-    LARGEST_STORABLE_ADJUSTMENT,
-    LOSS_SURVIVORS,
-    TYPE_COLUMNS,
-)
+from tagtally.codes import ADJUSTED_CATEGORIES, ADJUSTMENT_COLUMNS, LOSS_SURVIVORS, TYPE_COLUMNS
 from tagtally.functions.coded import per_code, reasons, rows_per_code, total_of
 from tagtally.functions.formulas import storable, with_adjustments
 from tagtally.functions.stamps import RunStamp
 from tagtally.operators.joins import join_parent
-from tagtally.operators.ledgers import stored_with_target, targets_with_presence
+from tagtally.operators.ledgers import match_cells
 from tagtally.operators.results import ADJUSTED_ALONE
 
 _NAMES_A_POOL = "pooled_expansion_id IS NOT NULL"
 _NO_LOSSES = f"{total_of(LOSS_SURVIVORS)} = 0"
 
+# SQL for what is wrong with a stored adjustment that no merge would write; null for a sound one.
+STORED_FAULT = f"""CASE
+    WHEN result_type_code NOT IN {tuple(LOSS_SURVIVORS)} THEN 'other_type'
+    WHEN adjustment_qty IS NULL THEN 'no_value'
+    WHEN adjustment_qty < 1 THEN 'below_one'
+    WHEN adjustment_qty = 1 THEN 'equal_one'
+END"""
+
+# SQL for each finding on a unit's new adjustments, of which those too large to store are null.
+_DOUBTS = {
+    "derived_below_one": f"least({', '.join(ADJUSTMENT_COLUMNS.values())}) < 1",
+    "derived_too_large": " OR ".join(f"{name} IS NULL" for name in ADJUSTMENT_COLUMNS.values()),
+    "incomplete_pool": "cause = 'incomplete_pool'",
+}
+
 
 def pool_units(totals: DataFrame) -> DataFrame:
     """The pools that an adjusted stratum names, with the results of all strata naming them.
@@ -88,43 +97,40 @@ def merge_adjustments(
     values of 1 or less were entered by hand and stay. A unit without losses is cleared of all its
     rows, and an incomplete pool is cleared and written anew. A stratum without results is left
     alone, and a new value too large to store inserts and updates nothing. Without a stamp,
-    inserted rows have no id yet.
+    inserted rows have no id yet. Doubts about a unit's new values are flags on one of its rows, if
+    need be on one without an action, so ``derived_errors`` has nothing to derive again.
     """
-    pairing = (level.key, "result_type_code", ADJUSTMENT_COLUMNS)
-    shared = (level.key, "result_type_code", "cause")
     units = level.units(totals).where("has_results OR incomplete")
     targets = storable(with_adjustments(units)).selectExpr(
         level.key,
         *ADJUSTMENT_COLUMNS.values(),
         f"if(incomplete, 'incomplete_pool', if({_NO_LOSSES}, 'no_losses', 'new_value')) AS cause",
-        "cause <> 'new_value' AS cleared",
     )
-    action = F.expr("""CASE
-        WHEN cleared OR (adjustment_qty > 1 AND target = 1) THEN 'delete'
+    key, cleared = (level.key, "result_type_code"), "cause <> 'new_value'"
+    cells = match_cells(stored, targets, *key, ADJUSTMENT_COLUMNS, "adjustment_qty IS NOT NULL")
+    # A cleared pool takes new values again; a cleared stratum stays empty.
+    vacant = f"{cleared} OR NOT is_filled" if level is POOL else f"NOT ({cleared} OR is_filled)"
+    action = f"""CASE
+        WHEN NOT is_stored THEN if(target > 1 AND ({vacant}), 'insert', NULL)
+        WHEN {cleared} OR (adjustment_qty > 1 AND target = 1) THEN 'delete'
         WHEN adjustment_qty > 1 AND target <> adjustment_qty THEN 'update'
         ELSE 'keep'
-    END""")
-    merged = (
-        stored_with_target(stored, targets, *pairing)
-        .withColumn("action", action)
-        .selectExpr(
-            "id",
-            *shared,
-            "if(action = 'update', target, adjustment_qty) AS adjustment_qty",
-            "adjustment_qty AS old_adjustment_qty",
-            "action",
-        )
-    )
-    # A cleared pool takes new values again; a cleared stratum stays empty.
-    vacant = "cleared OR NOT is_stored" if level is POOL else "NOT cleared AND NOT is_stored"
-    inserted = (
-        targets_with_presence(stored.where("adjustment_qty IS NOT NULL"), targets, *pairing)
-        .where(f"target > 1 AND ({vacant})")
-        .selectExpr(*shared, "target AS adjustment_qty", "'insert' AS action")
-    )
+    END"""
+    is_first_cell = f"NOT is_stored AND result_type_code = {min(ADJUSTMENT_COLUMNS)}"
+    doubts = (f"{is_first_cell} AND ({test}) AS {name}" for name, test in _DOUBTS.items())
+    ledger = cells.selectExpr("*", f"{action} AS action", *doubts)
+    ledger = ledger.where(" OR ".join(["action IS NOT NULL", *_DOUBTS]))
     if stamp:
-        inserted = inserted.withColumn("id", stamp.new_id(level.key, "result_type_code"))
-    return merged.unionByName(inserted, allowMissingColumns=True)
+        ledger = ledger.withColumn("id", stamp.id_unless_stored(*key))
+    return ledger.selectExpr(
+        "id",
+        *key,
+        "cause",
+        "if(action IN ('insert', 'update'), target, adjustment_qty) AS adjustment_qty",
+        "adjustment_qty AS old_adjustment_qty",
+        "action",
+        *_DOUBTS,
+    )
 
 
 def largest_stored(level: Level, stored: DataFrame, null_as: str = "NULL") -> DataFrame:
@@ -136,7 +142,10 @@ def largest_stored(level: Level, stored: DataFrame, null_as: str = "NULL") -> Da
 
 
 def compare(level: Level, stored: DataFrame, totals: DataFrame) -> DataFrame:
-    """Per unit and type, the freshly derived value beside the largest stored one."""
+    """Per unit and type, the freshly derived value beside the largest stored one.
+
+    A new value that is too large to store shows as null, and always ``differs``.
+    """
     values = {code: f"stored_{name}" for code, name in ADJUSTMENT_COLUMNS.items()}
     rows = {code: f"rows_{name}" for code, name in ADJUSTMENT_COLUMNS.items()}
     derived = {code: f"if(has_results, {name}, NULL)" for code, name in ADJUSTMENT_COLUMNS.items()}
@@ -144,17 +153,20 @@ def compare(level: Level, stored: DataFrame, totals: DataFrame) -> DataFrame:
         *per_code("max(adjustment_qty)", "result_type_code", values),
         *per_code("count(*)", "result_type_code", rows),
     )
+    too_large = "(has_results AND new_qty IS NULL)"
     return (
         storable(with_adjustments(level.units(totals)))
         .join(per_unit, level.key, "left")
         .select(
             F.lit(level.name).alias("level"),
             F.col(level.key).alias("unit_id"),
+            "has_results",
             rows_per_code("result_type_code", new_qty=derived, stored_qty=values, stored_rows=rows),
         )
         .fillna(0, "stored_rows")
-        .where("new_qty IS NOT NULL OR stored_rows > 0")
-        .withColumn("differs", F.expr("new_qty IS DISTINCT FROM stored_qty"))
+        .where("has_results OR stored_rows > 0")
+        .withColumn("differs", F.expr(f"new_qty IS DISTINCT FROM stored_qty OR {too_large}"))
+        .drop("has_results")
     )
 
 
@@ -166,25 +178,14 @@ def stored_errors(level: Level, stored: DataFrame) -> DataFrame:
         f"{level.key} AS unit_id",
         "result_type_code",
         "adjustment_qty",
-        f"""CASE
-            WHEN result_type_code NOT IN {tuple(LOSS_SURVIVORS)} THEN 'other_type'
-            WHEN adjustment_qty IS NULL THEN 'no_value'
-            WHEN adjustment_qty < 1 THEN 'below_one'
-            WHEN adjustment_qty = 1 THEN 'equal_one'
-        END AS reason""",
+        f"{STORED_FAULT} AS reason",
     ).where("reason IS NOT NULL")
 
 
-def derived_errors(level: Level, totals: DataFrame) -> DataFrame:
+def derived_errors(level: Level, ledger: DataFrame) -> DataFrame:
     """The units whose new adjustments are below 1, too large to store, or lack some results."""
-    values = ", ".join(ADJUSTMENT_COLUMNS.values())
-    return reasons(
-        with_adjustments(level.units(totals)),
-        level.key,
-        derived_below_one=f"least({values}) < 1",
-        derived_too_large=f"greatest({values}) > {LARGEST_STORABLE_ADJUSTMENT}",
-        incomplete_pool="incomplete",
-    )
+    doubtful = ledger.where(" OR ".join(_DOUBTS))
+    return reasons(doubtful, level.key, **{name: name for name in _DOUBTS})
 
 
 def members_without_results(strata: DataFrame, results: DataFrame, stored: DataFrame) -> DataFrame:

@@ -36,7 +36,11 @@ def with_mark(fish: DataFrame, mark_lut: DataFrame, how: str = "left") -> DataFr
 
 def tally(strata: DataFrame, rows: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
     """Every stratum with aggregates over the rows that name it; numbers are 0 if there are none."""
-    totals = rows.groupBy("expansion_id").agg(*aggregates)
+    return with_totals(strata, rows.groupBy("expansion_id").agg(*aggregates))
+
+
+def with_totals(strata: DataFrame, totals: DataFrame) -> DataFrame:
+    """``tally``, for aggregates that have been taken already."""
     return strata.join(totals, "expansion_id", "left").fillna(0, totals.columns[1:])
 
 

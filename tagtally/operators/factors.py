@@ -122,12 +122,12 @@ def merge_snout_counts(ledger: DataFrame, totals: DataFrame) -> DataFrame:
 
 def narrowed(ledger: DataFrame) -> DataFrame:
     """A stratum ledger without the many columns that no merge changes, as it is stored."""
-    return ledger.drop(*{*SCHEMAS["expansion"].names} - {"id", *_CHANGING})
+    return ledger.drop(*{*SCHEMAS["expansion"].names} - {"id", "run_year", *_CHANGING})
 
 
 def widened(expansion: DataFrame, ledger: DataFrame) -> DataFrame:
     """The inverse of ``narrowed``."""
-    return expansion.drop(*_CHANGING).join(ledger, "id")
+    return expansion.drop(*_CHANGING).join(ledger.drop("run_year"), "id")
 
 
 def updated_strata(expansion: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 import math
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.sources.files import materialize
@@ -72,21 +73,16 @@ def join_parent(
     if input_bytes(rows) <= limit or estimated_bytes(parents) <= limit:
         return rows.join(parents, keys, how)
 
-    tasks = shuffle_tasks(rows)
-    shares = _hot_key_shares(rows if scan is None else scan, keys, least_share=0.5 / tasks)
+    sampled = rows if scan is None else scan
+    shares = frequent_values(sampled, F.xxhash64(*keys), least_share=0.5 / shuffle_tasks(rows))
     if not shares:
         return rows.join(parents, keys, how)
 
     key_hash = f"xxhash64({', '.join(keys)})"
-    counts = ", ".join(
-        f"{hot}L, {math.ceil(_SALTS_PER_TASK * tasks * share)}" for hot, share in shares.items()
-    )
+    counts = ", ".join(f"{hot}L, {salts_for(rows, share)}" for hot, share in shares.items())
     hot_keys = ", ".join(f"{hot}L" for hot in shares)
     salts = F.expr(f"if({key_hash} IN ({hot_keys}), map({counts})[{key_hash}], 1)")
-    # The input partition separates exact copies. Like the row itself, and unlike a random number
-    # or a row position, it is the same when a lost task is run again.
-    spread = F.xxhash64(F.spark_partition_id(), *rows.columns)
-    salted = rows.withColumn("_salt", F.pmod(spread, salts).cast("int"))
+    salted = rows.withColumn("_salt", salt(rows, salts))
     repeated = parents.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
@@ -110,24 +106,38 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows
 
 
-def _hot_key_shares(rows: DataFrame, keys: list[str], least_share: float) -> dict[int, float]:
-    """The hashes of all keys with more than the least share of the rows, and their shares."""
+def salts_for(rows: DataFrame, share: float) -> int:
+    """Into how many pieces a key with this share of the rows is cut."""
+    return math.ceil(_SALTS_PER_TASK * shuffle_tasks(rows) * share)
+
+
+def salt(rows: DataFrame, salts: Column) -> Column:
+    """The one of so many pieces that a row goes to.
+
+    The input partition separates exact copies. Like the row itself, and unlike a random number or a
+    row position, it is the same when a lost task is run again.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), salts).cast("int")
+
+
+def frequent_values(rows: DataFrame, value: Column, least_share: float) -> dict[Any, float]:
+    """The values, never null, with more than the least share of a sample, and their shares.
+
+    Each of them has been seen in at least two rows.
+    """
     some_files, file_share = _some_files(rows)
     fraction = _SAMPLE_BYTES / max(input_bytes(rows) * file_share, 1)
     counts = dict(
-        some_files.select(F.xxhash64(*keys).alias("key_hash"))
+        some_files.select(value.alias("value"))
         .sample(min(1.0, max(fraction, _LEAST_SAMPLE_SHARE)), seed=0)
-        .rollup("key_hash")
+        .rollup("value")
         .count()
         .orderBy(F.desc("count"))
         .take(math.ceil(1 / least_share) + 1)
     )
     total = counts.pop(None, 0)
-    return {
-        key_hash: count / total
-        for key_hash, count in counts.items()
-        if count > max(least_share * total, 1)
-    }
+    least = max(least_share * total, 1)
+    return {value: count / total for value, count in counts.items() if count > least}
 
 
 def _some_files(rows: DataFrame) -> tuple[DataFrame, float]:

@@ -4,17 +4,19 @@ A ledger has one row for each stored row of a table and for each row that the me
 holds the table's columns with their new values, ``old_<column>`` for each column that the merge
 may change, and ``action``: 'keep', 'insert', 'update' or 'delete'. The next state of the table,
 its history, a dry run and a database update are all filters of that one frame, so they can't
-disagree and none of them repeats the join.
+disagree and none of them repeats the join. A row without an action is no row of the table, and
+only carries a finding.
 """
 
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.functions.coded import rows_per_code, value_for_code
-from tagtally.operators.joins import join_parent
+from tagtally.functions.coded import value_for_code
+from tagtally.operators import joins
 from tagtally.sources.schemas import SCHEMAS, UPDATED_COLUMNS
 
 
@@ -55,38 +57,90 @@ def action_counts(ledgers: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
-def stored_with_target(
-    stored: DataFrame, targets: DataFrame, key: str, code: str, columns: Mapping[int, str]
+def match_cells(
+    stored: DataFrame,
+    targets: DataFrame,
+    key: str,
+    code: str,
+    columns: Mapping[int, str],
+    fills: str = "true",
+    within: Sequence[str] = (),
 ) -> DataFrame:
-    """Every stored row, with its parent's row of ``targets`` and the ``target`` for its code.
+    """Bring stored rows together with what they should be, in one scan and at most one shuffle.
 
-    ``targets`` has one row per key and one of ``columns`` per code. A full outer join would
-    find the inserts in the same step, but could not be split on a hot key.
-    """
-    return join_parent(stored, targets, key, "left").withColumn(
-        "target", value_for_code(code, columns)
-    )
-
-
-def targets_with_presence(
-    stored: DataFrame, targets: DataFrame, key: str, code: str, columns: Mapping[int, str]
-) -> DataFrame:
-    """One row per target key and code, with its ``target`` and whether the pair ``is_stored``.
+    ``targets`` has one row per key, and a *cell* in one of its ``columns`` for each code. There is
+    a row for every stored row, which ``is_stored``, and for every cell. All have the columns of
+    both sides, the stored ones first where names are shared, and the ``target`` for their code. A
+    cell ``is_filled`` if a stored row with its code meets the SQL condition ``fills``, and a target
+    ``has_several`` if more than one row fills its cells.
 
-    A key's stored codes travel as the bits of one number, so the join has one row per key.
+    The two sides are united rather than joined, since a full outer join can't be split on a hot
+    key. No shuffle is needed if both are bucketed by the key, or by columns ``within`` which it
+    lies.
     """
-    stored_codes = (
-        stored.where(f"{code} IN {tuple(columns)}")
-        .groupBy(key)
-        .agg(F.expr(f"bit_or(shiftleft(1, {code})) AS stored_codes"))
+    keys = [*within, key]
+    own, theirs = (side.drop(*keys).columns for side in (stored, targets))
+    codes = ", ".join(map(str, columns))
+    # The cells that a key's rows fill travel as the bits of one number. Bit 0 is for other rows.
+    cell = F.expr(f"shiftleft(1, if({code} IN ({codes}) AND {fills}, {code}, 0))")
+    rows, parents = _spread_hot_cells(
+        stored.select(*keys, F.struct(*own).alias("row"), cell.alias("cells")),
+        targets.select(*keys, F.struct(*theirs).alias("parent")),
+        key,
     )
+    group = f"OVER (PARTITION BY {', '.join(keys)}, piece)"
+    values = {name: f"parent.{name}" for name in theirs} | {name: f"row.{name}" for name in own}
+    values |= {name: f"if(is_stored, row.{name}, parent.{name})" for name in {*own} & {*theirs}}
     return (
-        targets.join(stored_codes, key, "left")
-        .select("*", rows_per_code(code, target=columns))
-        .withColumns(
-            {
-                code: F.col(code).cast(stored.schema[code].dataType),
-                "is_stored": F.expr(f"getbit(coalesce(stored_codes, 0), {code}) = 1"),
-            }
+        rows.unionByName(parents, allowMissingColumns=True)
+        .selectExpr(
+            *keys,
+            "row",
+            "piece",
+            "row IS NOT NULL AS is_stored",
+            f"first(parent, true) {group} AS parent",
+            f"bit_or(cells) {group} AS filled",
+            f"sum(if(cells <= 1, 0, if(row IS NULL, 2, 1))) {group} > 1 AS has_several",
         )
+        .where("is_stored OR piece = 0")
+        .withColumn(code, F.expr(f"explode(if(is_stored, array(row.{code}), array({codes})))"))
+        .selectExpr(
+            *keys,
+            code,
+            *(f"{value} AS {name}" for name, value in values.items() if name != code),
+            "is_stored",
+            f"CASE WHEN {code} IN ({codes}) THEN getbit(filled, {code}) = 1 END AS is_filled",
+            "has_several",
+        )
+        .withColumn("target", value_for_code(code, columns))
     )
+
+
+def _spread_hot_cells(rows: DataFrame, parents: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Add the ``piece`` of its key that each row goes to, and give each piece the key's parent.
+
+    Only rows of cells that a sample has shown to be crowded leave piece 0. The parent takes those
+    ``cells`` along, as filled by several rows, so piece 0 still knows all about the key.
+    """
+    shares = {}
+    if joins.input_bytes(rows) > joins.broadcast_limit(rows):
+        least_share = 0.25 / joins.shuffle_tasks(rows)
+        shares = joins.frequent_values(rows, F.struct(key, "cells"), least_share)
+    crowded, pieces = Counter(), Counter()
+    for (value, cell), share in shares.items():
+        if value is not None:
+            crowded[value] |= cell
+            pieces[value] += joins.salts_for(rows, share)
+    if not crowded:
+        whole = ("*", "0 AS piece")
+        return rows.selectExpr(*whole), parents.selectExpr(*whole, "0 AS cells")
+
+    def of_key(numbers: Counter) -> Column:
+        listed = F.create_map(*(F.lit(part) for entry in numbers.items() for part in entry))
+        return F.when(F.col(key).isin(*numbers), listed[F.col(key)]).otherwise(0)
+
+    is_crowded = F.col("cells").bitwiseAND(of_key(crowded)) != 0
+    piece = F.when(is_crowded, 1 + joins.salt(rows, of_key(pieces))).otherwise(0)
+    every_piece = F.explode(F.sequence(F.lit(0), of_key(pieces)))
+    repeated = parents.withColumn("cells", of_key(crowded)).withColumn("piece", every_piece)
+    return rows.withColumn("piece", piece), repeated

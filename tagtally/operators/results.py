@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTED_CATEGORIES, COUNTED_TYPES, TYPE_COLUMNS
 from tagtally.functions.coded import per_code, rows_per_code, total_of
-from tagtally.operators.counts import tally
+from tagtally.operators.counts import tally, with_totals
 from tagtally.operators.joins import join_code_list, join_parent, measured
-from tagtally.operators.ledgers import changes, stored_with_target, targets_with_presence
+from tagtally.operators.ledgers import changes, match_cells
 
 # SQL for a stratum whose adjustments come from its own results rather than from a pool's.
 ADJUSTED_ALONE = f"category_code IN {ADJUSTED_CATEGORIES} AND pooled_expansion_id IS NULL"
@@ -18,8 +18,7 @@ IS_PURGED = f"({ADJUSTED_ALONE} AND has_results AND {total_of(COUNTED_TYPES)} =
 STORED_TYPE_COLUMNS = {code: f"stored_{name}" for code, name in TYPE_COLUMNS.items()}
 _ROW_COLUMNS = {code: f"rows_{name}" for code, name in TYPE_COLUMNS.items()}
 _MERGED_COLUMNS = {code: f"merged_{name}" for code, name in TYPE_COLUMNS.items()}
-
-_PAIRING = ("expansion_id", "result_type_code", TYPE_COLUMNS)
+_NEGATIVE_COLUMNS = {code: f"negative_{name}" for code, name in TYPE_COLUMNS.items()}
 
 
 def merge_counts(results: DataFrame, counts: DataFrame, *carried: str) -> DataFrame:
@@ -29,34 +28,36 @@ def merge_counts(results: DataFrame, counts: DataFrame, *carried: str) -> DataFr
     positive values only: a stored zero or null makes no false claim. Rows of other strata and of
     uncounted types stay. ``carried`` names further columns that both frames have.
     """
-    cells = targets_with_presence(results, counts, *_PAIRING).where("NOT is_stored")
-    return _ledger(results, counts.withColumn("purged", F.lit(False)), cells, *carried)
-
+    return _ledger(results, counts.withColumn("purged", F.lit(False)), *carried)
 
-def with_merge_outcome(counts: DataFrame, results: DataFrame) -> DataFrame:
-    """Add to each stratum's recount what is stored for it, and what ``merge_counts`` will leave.
 
-    Everything after the recount needs only these sums, and so doesn't wait for the merged rows.
-    """
+def summarize(results: DataFrame) -> DataFrame:
+    """One row per stratum with results, holding what ``with_merge_outcome`` needs of them."""
     is_counted = f"result_type_code IN {COUNTED_TYPES}"
     stays = f"({is_counted} AND recovery_count > 0) IS NOT TRUE"
-    negative = {code: f"negative_{name}" for code, name in TYPE_COLUMNS.items()}
-    summary = [
+    return results.groupBy("expansion_id").agg(
         *per_code("max(recovery_count)", "result_type_code", STORED_TYPE_COLUMNS),
         *per_code("count(*)", "result_type_code", _ROW_COLUMNS),
-        *per_code("sum(least(recovery_count, 0))", "result_type_code", negative),
+        *per_code("sum(least(recovery_count, 0))", "result_type_code", _NEGATIVE_COLUMNS),
         F.expr(f"sum(if({is_counted}, 0, recovery_count)) AS uncounted"),
         F.expr(f"count_if({stays}) AS staying_rows"),
         F.expr(f"count_if({stays} AND recovery_count IS NOT NULL) AS staying_counts"),
-    ]
+    )
+
+
+def with_merge_outcome(counts: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add to each stratum's recount what is stored for it, and what ``merge_counts`` will leave.
+
+    Everything after the recount needs only these sums, and so doesn't wait for the merged rows.
+    """
     has_fish = f"{total_of(COUNTED_TYPES)} > 0"
     merged_total = " + ".join([*_MERGED_COLUMNS.values(), "uncounted"])
-    return tally(counts, results, summary).selectExpr(
+    return with_totals(counts, summary).selectExpr(
         *counts.columns,
         *STORED_TYPE_COLUMNS.values(),
         *_ROW_COLUMNS.values(),
         *(
-            f"if({name} > 0, {name} * greatest({_ROW_COLUMNS[code]}, 1), {negative[code]})"
+            f"if({name} > 0, {name} * greatest({_ROW_COLUMNS[code]}, 1), {_NEGATIVE_COLUMNS[code]})"
             f" AS {_MERGED_COLUMNS[code]}"
             for code, name in TYPE_COLUMNS.items()
         ),
@@ -78,32 +79,31 @@ def merged_totals(outcome: DataFrame) -> DataFrame:
 
 
 def merge_and_purge(results: DataFrame, outcome: DataFrame) -> DataFrame:
-    """The ledger of ``merge_counts`` and then ``purge_uncounted``, in one join of the results."""
+    """The ledger of ``merge_counts`` and then ``purge_uncounted``, in one pass over the results."""
     counts_nothing = f"{' + '.join(_MERGED_COLUMNS.values())} = 0"
     targets = outcome.withColumn("purged", F.expr(f"{ADJUSTED_ALONE} AND {counts_nothing}"))
-    cells = targets.where("purged IS NOT TRUE").select(
-        "expansion_id", rows_per_code("result_type_code", target=TYPE_COLUMNS, stored=_ROW_COLUMNS)
-    )
-    return _ledger(results, targets, cells.where("stored = 0"))
-
-
-def _ledger(results: DataFrame, targets: DataFrame, vacant: DataFrame, *carried: str) -> DataFrame:
-    identity = ("expansion_id", "result_type_code", *carried)
-    targets = targets.select("expansion_id", *TYPE_COLUMNS.values(), "purged")
-    stored = stored_with_target(results, targets, *_PAIRING).selectExpr(
-        *identity,
-        "if(target > 0, target, recovery_count) AS recovery_count",
-        "recovery_count AS old_recovery_count",
-        """CASE
-            WHEN purged OR (target = 0 AND recovery_count > 0) THEN 'delete'
-            WHEN target > 0 AND target IS DISTINCT FROM recovery_count THEN 'update'
-            ELSE 'keep'
-        END AS action""",
-    )
-    inserted = vacant.where("target > 0").selectExpr(
-        *identity, "target AS recovery_count", "'insert' AS action"
+    return _ledger(results, targets)
+
+
+def _ledger(results: DataFrame, targets: DataFrame, *carried: str) -> DataFrame:
+    targets = targets.select("expansion_id", *TYPE_COLUMNS.values(), "purged", *carried)
+    return (
+        match_cells(results, targets, "expansion_id", "result_type_code", TYPE_COLUMNS)
+        .where("is_stored OR (target > 0 AND NOT is_filled AND purged IS NOT TRUE)")
+        .selectExpr(
+            "expansion_id",
+            "result_type_code",
+            *carried,
+            "if(target > 0, target, recovery_count) AS recovery_count",
+            "recovery_count AS old_recovery_count",
+            """CASE
+                WHEN NOT is_stored THEN 'insert'
+                WHEN purged OR (target = 0 AND recovery_count > 0) THEN 'delete'
+                WHEN target > 0 AND target IS DISTINCT FROM recovery_count THEN 'update'
+                ELSE 'keep'
+            END AS action""",
+        )
     )
-    return stored.unionByName(inserted, allowMissingColumns=True)
 
 
 def changed_counts(ledger: DataFrame, *carried: str) -> DataFrame:

@@ -7,10 +7,7 @@ from pyspark.sql import functions as F
 
 from tagtally.codes import ADJUSTED_CATEGORIES, SAMPLED_CATCH, Scope
 from tagtally.operators.joins import join_code_list, join_parent
-from tagtally.sources.schemas import with_run_year
-
-# The column with which each table of pools names its pool.
-POOL_LINKS = {"pooled_expansion": "id", "pooled_adjustment": "pooled_expansion_id"}
+from tagtally.sources.schemas import POOL_LINKS, with_run_year
 
 
 def with_scope_codes(

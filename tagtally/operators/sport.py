@@ -248,7 +248,7 @@ def number_inserts(ledger: DataFrame, last_id: int) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy(series).orderBy(*key)).cast("long")
     inserted = ledger.where("action = 'insert'")
     numbered = inserted.withColumn("id", (rank - 1) * _ID_SERIES + series + (last_id + 1))
-    return ledger.where("action <> 'insert'").unionByName(numbered)
+    return ledger.where("action IS DISTINCT FROM 'insert'").unionByName(numbered)
 
 
 def report_changes(before: DataFrame, after: DataFrame, adjustment_ledger: DataFrame) -> DataFrame:

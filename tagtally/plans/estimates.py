@@ -1,8 +1,11 @@
 """What the factors are for: estimates of the tagged fish in the catch."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from tagtally.operators import estimates, factors, uncertainty
+from tagtally.codes import ESCAPEMENT_FISHERIES
+from tagtally.operators import cohorts, estimates, factors, uncertainty
 from tagtally.sources.files import output_folder
 from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import publish_by_year
@@ -36,6 +39,25 @@ def top_tag_contributions(spark: SparkSession, data_dir: str, top: int = 10) ->
     return estimates.leading_tags(tables["recovery_fish"], tables.strata, top)
 
 
+def cohort_reconstruction(
+    spark: SparkSession,
+    data_dir: str,
+    survival: float = 0.8,
+    escapement_codes: Sequence[str] = ESCAPEMENT_FISHERIES,
+) -> DataFrame:
+    """Rebuild each tag code's yearly abundance, with its exploitation and maturation rates.
+
+    A year's cohort is its harvest and escapement, plus the fish that must have stayed at sea to be
+    found in later years at this yearly ``survival``. The exploitation rate is the share of it that
+    was caught, and the maturation rate the share of the rest that returned to spawn. Cohorts whose
+    last fish have yet to return are understated.
+    """
+    tables = Tables(spark, data_dir)
+    fish, fisheries = tables.several("recovery_fish", "fishery_lut")
+    returns = cohorts.yearly_returns(fish, tables.strata, fisheries, escapement_codes)
+    return cohorts.reconstruct(returns, survival)
+
+
 def pooling_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how each pool's estimate differs from expanding its members one by one."""
     tables = Tables(spark, data_dir)

@@ -94,3 +94,20 @@ FROM (
     GROUP BY id, run_year, tag_code, factor, catch_coefficient_of_variation_qty)
 GROUP BY run_year, tag_code
 """
+
+COHORT_RECONSTRUCTION = f"""
+WITH returns AS (
+    SELECT tag_code, run_year, sum(if(escaped, 0, factor))::DECIMAL(20, 2) AS harvest,
+           sum(if(escaped, factor, 0))::DECIMAL(20, 2) AS escapement
+    FROM (SELECT f.*, l.code IN ('61', '62', '63', '64', '71', '72', '73', '74') AS escaped
+          FROM {DECODED_FISH} f LEFT JOIN fishery_lut l ON l.id = fishery_id)
+    WHERE tag_code <> '' AND factor > 0 GROUP BY ALL
+)
+SELECT *, harvest + escapement + remaining AS cohort, harvest / cohort AS exploitation_rate,
+       escapement / nullif(escapement + remaining, 0) AS maturation_rate
+FROM (
+    SELECT *, (
+        SELECT coalesce(sum((l.harvest + l.escapement) / pow(0.8, l.run_year - r.run_year)), 0)
+        FROM returns l WHERE l.tag_code = r.tag_code AND l.run_year > r.run_year) AS remaining
+    FROM returns r)
+"""

@@ -5,6 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagtally.functions.stamps import as_utc
 from tagtally.operators.marks import marks_as_of
 from tagtally.sources.outputs import read_mark_history
 from tagtally.sources.tables import Tables
@@ -21,11 +22,12 @@ def checked_mark_as_of(
     """Show the stored mark counts as they stood at past instants, marks deleted since included.
 
     The old images come from the ``history_dir`` that runs append to, or else from the table
-    ``checked_mark_history``. Instants without a zone are in UTC.
+    ``checked_mark_history``. Runs up to the earliest instant are not read. Instants without a zone
+    are in UTC.
     """
     tables = Tables(spark, data_dir)
     if history_dir:
-        history = read_mark_history(spark, history_dir)
+        history = read_mark_history(spark, history_dir, after=min(as_of, key=as_utc, default=None))
     else:
         history = tables["checked_mark_history"]
     return marks_as_of(tables["checked_mark"], history, tables["checked_tag"], as_of)

@@ -5,7 +5,6 @@ Rows that can't be used go to ``quarantine/<table>`` in it, with their ``outcome
 """
 
 from datetime import datetime
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,8 +21,7 @@ from tagtally.operators.scopes import filed_by_year
 from tagtally.session import concurrently
 from tagtally.sources.files import Location, materialize, output_folder
 from tagtally.sources.formats import CSV
-from tagtally.sources.outputs import JobOutput
-from tagtally.sources.schemas import SCHEMAS, UPDATED_COLUMNS, extended, with_run_year
+from tagtally.sources.schemas import SCHEMAS, extended, with_run_year
 from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import YearTable, in_years, run_years
 
@@ -122,30 +120,6 @@ def incremental_recount(
     return changed_counts(ledger, "run_year")
 
 
-def split_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Copy the growing tables into one folder per run year, and count the rows of each year.
-
-    A run over some scopes then reads and writes only their years, and every job keeps the layout.
-    """
-    tables, names = Tables(spark, data_dir), ["recovery_fish", *UPDATED_COLUMNS]
-    output = JobOutput(tables, output_dir, names, "split_by_year")
-    digests = tables.strata_digests()
-
-    def split(name: str) -> DataFrame:
-        table, rows = YearTable(output.root / f"{name}.parquet", with_run_year(name)), tables[name]
-        if name == "checked_mark":
-            tags = tables["checked_tag"].selectExpr("id AS checked_tag_id", "expansion_id")
-            rows = join_parent(rows, tags, "checked_tag_id", "left")
-        if not table.exists():
-            table.create(filed_by_year(name, rows, tables["expansion"]), strata=digests)
-        per_year = table.read().groupBy("run_year").count()
-        return per_year.selectExpr(f"'{name}' AS table_name", "run_year", "count AS row_count")
-
-    counts = concurrently(spark, *(partial(split, name) for name in names))
-    output.finish()
-    return reduce(DataFrame.unionByName, counts)
-
-
 def _write_by_outcome(checked: DataFrame, folder: Location) -> tuple[Location, Location]:
     """Write accepted and rejected rows to two draft folders of years, in one pass over them."""
     draft = folder.new_temporary_folder() / "rows"

@@ -13,9 +13,10 @@ from tagtally.functions.stamps import RunStamp, stamp_for
 from tagtally.operators import factors, findings, marks, pools, results
 from tagtally.operators.adjustments import POOL, STRATUM, Level, merge_adjustments
 from tagtally.operators.counts import count_clip_classes, count_types
-from tagtally.operators.ledgers import next_state, remaining
-from tagtally.plans.publishing import publish_table
+from tagtally.operators.ledgers import remaining
+from tagtally.plans.publishing import publish_ledger
 from tagtally.session import concurrently
+from tagtally.sources.buckets import BUCKETED_TABLES, FLAT, Work
 from tagtally.sources.outputs import Build, JobOutput
 from tagtally.sources.schemas import SCHEMAS
 from tagtally.sources.tables import Tables
@@ -26,8 +27,8 @@ def result_sync(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     tables = Tables(spark, data_dir)
     reads = ["expansion", "recovery_fish", "expansion_result"]
     output = JobOutput(tables, output_dir, reads, "result_sync")
-    counts = count_types(tables.strata, tables["recovery_fish"])
-    ledger = output.step("ledger", lambda: results.merge_counts(tables["expansion_result"], counts))
+    counts = _counted_once(output, count_types(tables.strata, tables["recovery_fish"]))
+    ledger = _merge(output, "expansion_result", results.merge_counts, counts)
     _publish(output, {"expansion_result": ledger}, checks={})
     return remaining(ledger).select(*SCHEMAS["expansion_result"].names, "action")
 
@@ -42,7 +43,7 @@ def checked_mark_sync(
     """Recount the fish by adipose clip status, and merge the counts into the tags and marks."""
     tables, stamp = Tables(spark, data_dir), stamp_for(stamp, output_dir, history_dir)
     output, tags = _merge_tags(tables, output_dir, stamp)
-    ledger = output.step("ledger", lambda: marks.merge_marks(tables["checked_mark"], tags, stamp))
+    ledger = _merge(output, "checked_mark", partial(marks.merge_marks, stamp=stamp), tags)
     found = partial(findings.of_marks, tags)
     _write(output, {"checked_tag": tags, "checked_mark": ledger}, {"marks": found})
     output.append_history(history_dir, stamp, marks.mark_history(ledger, stamp))
@@ -135,7 +136,7 @@ def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = N
         untouched = factors.untouched_strata(tables["expansion"])
         return factors.narrowed(factors.merge_factors(untouched, inputs))
 
-    ledger = output.step("ledger", merge)
+    ledger = output.stratum_ledger("ledger", merge, tables.layout)
     found = partial(findings.of_factors, tables.strata, tables["pooled_expansion"], ledger)
     _publish(output, {"expansion": ledger}, {"factors": found})
     return ledger.selectExpr(
@@ -156,7 +157,7 @@ def snout_count_update(
     untouched = factors.untouched_strata(tables["expansion"])
     totals = results.result_totals(tables["expansion_result"])
     merged = factors.merge_snout_counts(untouched, totals)
-    ledger = output.step("ledger", lambda: factors.narrowed(merged))
+    ledger = output.stratum_ledger("ledger", lambda: factors.narrowed(merged), tables.layout)
     _publish(output, {"expansion": ledger}, checks={})
     return ledger.selectExpr(
         "id AS expansion_id",
@@ -167,14 +168,25 @@ def snout_count_update(
     )
 
 
+def _counted_once(output: JobOutput, per_stratum: DataFrame) -> DataFrame:
+    """A merge of bucketed tables reads its targets from buckets too, and again for hot strata."""
+    layout = output.tables.layout
+    return per_stratum if layout is FLAT else output.step("counts", lambda: per_stratum, layout)
+
+
+def _merge(output: JobOutput, table: str, work: Work, targets: DataFrame) -> DataFrame:
+    layout = output.tables.layout if table in BUCKETED_TABLES else FLAT
+    return output.merge(f"{table}_ledger", layout, work, output.tables.as_laid_out(table), targets)
+
+
 def _merge_tags(
     tables: Tables, output_dir: str | None, stamp: RunStamp
 ) -> tuple[JobOutput, DataFrame]:
     reads = ["expansion", "recovery_fish", "mark_lut", "checked_tag", "checked_mark"]
     output = JobOutput(tables, output_dir, reads, "checked_mark_sync", stamp=stamp)
     counts = count_clip_classes(tables.strata, tables["recovery_fish"], tables["mark_lut"])
-    tags = output.step("tag_ledger", lambda: marks.merge_tags(tables["checked_tag"], counts, stamp))
-    return output, tags
+    work = partial(marks.merge_tags, stamp=stamp)
+    return output, _merge(output, "checked_tag", work, _counted_once(output, counts))
 
 
 def _sync_adjustments(
@@ -184,11 +196,9 @@ def _sync_adjustments(
     reads = ["expansion", "expansion_result", level.table]
     output = JobOutput(tables, output_dir, reads, f"{level.table}_sync", stamp=stamp)
     strata, stored_results = tables.strata.where(level.strata), tables["expansion_result"]
-    totals = output.step("totals", lambda: results.stratum_totals(strata, stored_results))
-    ledger = output.step(
-        "ledger", lambda: merge_adjustments(level, tables[level.table], totals, stamp)
-    )
-    found = partial(findings.of_adjustments, level, totals, next_state(ledger, level.table))
+    totals = _counted_once(output, results.stratum_totals(strata, stored_results))
+    ledger = _merge(output, level.table, partial(merge_adjustments, level, stamp=stamp), totals)
+    found = partial(findings.of_adjustments, level, ledger)
     _publish(output, {level.table: ledger}, {f"{level.name}_adjustments": found})
     return remaining(ledger).selectExpr(
         "if(action = 'insert', NULL, id) AS stored_id",
@@ -206,15 +216,8 @@ def _publish(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str,
 
 def _write(output: JobOutput, ledgers: dict[str, DataFrame], checks: dict[str, Build]) -> None:
     """Write the next state of each ledger's table, and the findings of each check."""
-
-    def publish(table: str, ledger: DataFrame) -> None:
-        if table == "expansion":
-            publish_table(output, table, factors.updated_strata(output.tables[table], ledger))
-        else:
-            publish_table(output, table, remaining(ledger))
-
     concurrently(
         output.spark,
         *(partial(output.findings, stage, build) for stage, build in checks.items()),
-        *(partial(publish, table, ledger) for table, ledger in ledgers.items()),
+        *(partial(publish_ledger, output, table, ledger) for table, ledger in ledgers.items()),
     )

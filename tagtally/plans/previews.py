@@ -33,7 +33,7 @@ def mark_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         "if(tag_action = 'insert', NULL, checked_tag_id) AS stored_tag_id",
         "adipose_clip_status_code",
         "target AS fish_count",
-        "is_stored",
+        "is_filled AS is_stored",
     )
 
 

@@ -1,40 +1,110 @@
-"""Writing the next state of a table in the layout in which it came: flat, or split by year."""
+"""Writing the next state of a table in the layout in which it came: flat, bucketed or by year."""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from tagtally.operators.factors import updated_strata
+from tagtally.operators.ledgers import changes, remaining
 from tagtally.operators.scopes import filed_by_year
 from tagtally.plans.selection import Excerpt
+from tagtally.sources.buckets import BUCKETED_TABLES, Bucketing, bucketed_columns
 from tagtally.sources.outputs import JobOutput
-from tagtally.sources.schemas import SCHEMAS
-from tagtally.sources.year_tables import YearTable, in_years, other_folders, year_folder
+from tagtally.sources.pool_index import index_pools
+from tagtally.sources.schemas import SCHEMAS, with_run_year
+from tagtally.sources.year_tables import YearTable, in_years, other_folders, run_years, year_folder
+
+Years = list[int | None]
+
+
+def publish_ledger(
+    output: JobOutput, table: str, ledger: DataFrame, excerpt: Excerpt | None = None
+) -> None:
+    """Make what a ledger leaves the next state of a table, or of the part that an excerpt covers.
+
+    Of a table that is split by year, only the years with a change are written. The others are not
+    copied: the new table refers to them where they are.
+    """
+    if table == "expansion":
+        rows = updated_strata(excerpt.inside[table] if excerpt else output.tables[table], ledger)
+    else:
+        rows = remaining(ledger)
+
+    def changed_years() -> Years:
+        if table == "expansion" and output.years_of_changed_strata is not None:
+            return output.years_of_changed_strata
+        return run_years(_filed(output, table, changes(ledger), excerpt))
+
+    publish_table(output, table, rows, excerpt, changed_years)
 
 
 def publish_table(
-    output: JobOutput, table: str, rows: DataFrame, excerpt: Excerpt | None = None
+    output: JobOutput,
+    table: str,
+    rows: DataFrame,
+    excerpt: Excerpt | None = None,
+    changed_years: Callable[[], Years] | None = None,
 ) -> None:
-    """Make ``rows`` the next state of a table, or of the part of it that an excerpt covers.
+    """``publish_ledger`` for the rows themselves. Marks must carry their ``expansion_id``.
 
-    Of a table that is split by year, a part rewrites only its own years. The others are not
-    copied: the new table refers to them where they are. Marks must carry their ``expansion_id``.
+    Strata must keep their ids, years and pools, by which all other rows are filed.
     """
     tables = output.tables
-    stored = tables.by_year(table)
-    if stored is None:
+    if tables.by_year(table):
+        _publish_years(output, table, rows, excerpt, changed_years)
+    elif table in BUCKETED_TABLES and isinstance(tables.layout, Bucketing):
+        _publish_buckets(output, table, rows, excerpt)
+    else:
         rows = rows.select(*SCHEMAS[table].names)
         if excerpt:
             rows = rows.unionByName(excerpt.outside(table, tables[table]))
         output.table(table, lambda: rows)
-        return
-
-    written = YearTable(output.root / f"{table}.parquet", stored.schema)
-    if written.exists():
-        return
-    if excerpt is None:
-        filed = filed_by_year(table, rows, tables["expansion"])
-        written.create(filed, strata=tables.strata_digests())
-        return
-    years = excerpt.years_touched(table)
-    others = excerpt.outside(table, stored.read().where(in_years(years)))
-    filed = filed_by_year(table, rows, excerpt.inside["expansion"]).unionByName(others)
-    elsewhere = other_folders(stored.folders(), set(map(year_folder, years)))
-    written.create(filed, **stored.layout() | {"elsewhere": elsewhere})
+
+
+def _publish_buckets(
+    output: JobOutput, table: str, rows: DataFrame, excerpt: Excerpt | None
+) -> None:
+    layout = output.tables.layout
+    if table != "expansion":
+        rows = layout.flagged(rows)
+    rows = rows.select(*bucketed_columns(table, SCHEMAS[table].names), *{"hot"} & {*rows.columns})
+    if excerpt:
+        others = excerpt.outside(table, output.tables.as_laid_out(table))
+        rows = layout.aligned(rows).unionByName(others)
+    output.table(table, lambda: rows, layout)
+
+
+def _publish_years(
+    output: JobOutput,
+    table: str,
+    rows: DataFrame,
+    excerpt: Excerpt | None,
+    changed_years: Callable[[], Years] | None,
+) -> None:
+    tables, stored = output.tables, output.tables.by_year(table)
+    written = YearTable(output.root / f"{table}.parquet", with_run_year(table))
+
+    def write(years: Years) -> None:
+        filed = _filed(output, table, rows, excerpt).where(in_years(years))
+        if excerpt:
+            filed = filed.unionByName(excerpt.outside(table, stored.read().where(in_years(years))))
+        elsewhere = other_folders(stored.folders(), set(map(year_folder, years)))
+        written.create(filed, **stored.layout() | {"elsewhere": elsewhere})
+
+    # Where strata have moved since the table was filed, unchanged rows may have to move too.
+    if not written.exists():
+        if changed_years and tables.is_filed_as_now(table, excerpt.years if excerpt else None):
+            write(changed_years())
+        elif excerpt:
+            write(excerpt.years_touched(table))
+        else:
+            written.create(_filed(output, table, rows), **tables.filing(table))
+    if table == "expansion":
+        index_pools(written, tables.pool_index)
+
+
+def _filed(
+    output: JobOutput, table: str, rows: DataFrame, excerpt: Excerpt | None = None
+) -> DataFrame:
+    strata = excerpt.strata_filing(table) if excerpt else output.tables["expansion"]
+    return filed_by_year(table, rows, strata)

@@ -3,7 +3,7 @@
 import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -13,18 +13,13 @@ from tagtally.operators.audits import scopes_needing_a_run
 from tagtally.operators.joins import join_parent, prefilter
 from tagtally.operators.linkage import with_linked_scopes
 from tagtally.operators.results import stratum_totals
-from tagtally.operators.scopes import (
-    POOL_LINKS,
-    in_scopes,
-    pools_named_by,
-    rows_not_under,
-    rows_under,
-)
+from tagtally.operators.scopes import in_scopes, pools_named_by, rows_not_under, rows_under
 from tagtally.session import concurrently
 from tagtally.sources.files import materialize
 from tagtally.sources.outputs import JobOutput
+from tagtally.sources.schemas import POOL_LINKS
 from tagtally.sources.tables import Tables, as_strata
-from tagtally.sources.year_tables import run_years
+from tagtally.sources.year_tables import in_years, run_years
 
 DEFAULT_SCOPES = (Scope(run_year=2018, fishery_code="45", species_code="1"),)
 
@@ -64,9 +59,9 @@ STALE_SCOPES = Selection("stale scopes", _choose_stale)
 class Excerpt:
     """The rows of the ``maintained`` tables that belong to the selected strata and their pools.
 
-    They are copied out once, so that every merge of the run works on small tables. Of the fish and
-    the strata's other tables, only the years in question are read if they are split by year. A pool
-    can reach into any year, so pools and the links to them are always looked for in all.
+    They are copied out once, so that every merge of the run works on small tables. Of tables that
+    are split by year, only the years of those strata are read. A pool can reach into other years:
+    the pool index tells which, and without one, pools and the links to them are looked for in all.
     """
 
     def __init__(
@@ -101,19 +96,29 @@ class Excerpt:
             *(partial(self._copy, table, link, self._pools) for table, link in POOL_LINKS.items()),
         )
 
+    @cached_property
+    def years(self) -> list[int | None]:
+        """The run years of the selected strata."""
+        return run_years(self._strata)
+
     def fish(self) -> DataFrame:
         """At least the fish of the selected strata."""
-        fish = self._near("recovery_fish", self._strata)
+        fish = self._near("recovery_fish")
         return prefilter(fish, as_strata(self._strata), "expansion_id")
 
     def outside(self, table: str, rows: DataFrame) -> DataFrame:
         """Those of some rows of a table that the run must leave alone."""
         return rows_not_under(rows, *self._owners[table])
 
+    def strata_filing(self, table: str) -> DataFrame:
+        """The strata by whose years the selected rows of a table are filed."""
+        own = self._strata.select("id", POOL.key, "run_year")
+        return own.union(self.outside_members.select(*own.columns)) if table in POOL_LINKS else own
+
     def years_touched(self, table: str) -> list[int | None]:
         """The years of a split table that selected rows are filed under, or will be."""
-        before, after = (rows.select("run_year") for rows in (self.inside[table], self._strata))
-        return run_years(before.union(after))
+        before, after = self.inside[table], self.strata_filing(table)
+        return run_years(before.select("run_year").union(after.select("run_year")))
 
     def outside_member_totals(self) -> DataFrame:
         """``stratum_totals`` of the ``outside_members``, from their stored results.
@@ -128,21 +133,31 @@ class Excerpt:
 
         return self._output.step("outside_totals", total)
 
+    @cached_property
+    def _pool_years(self) -> list[int | None] | None:
+        """The years that the selected strata's pools reach into, if the index can tell."""
+        index = self._tables.pool_index
+        return index.years_of(self._strata) if index else None
+
     def _find_outside_members(self) -> DataFrame:
         expansion = self._tables["expansion"]
         links = expansion.select("id", POOL.key, "pooled_data_indicator", "run_year")
+        if self._pool_years is not None:
+            links = links.where(in_years(self._pool_years))
         return rows_under(links, POOL.key, self._pools).join(self._strata, "id", "left_anti")
 
-    def _near(self, table: str, strata: DataFrame) -> DataFrame:
-        """The part of a table in which the rows of these strata, or of their pools, can lie."""
+    def _near(self, table: str, strata: DataFrame | None = None) -> DataFrame:
+        """The part of a table that can hold rows of the selected strata and pools, or of others."""
         if not (split := self._tables.by_year(table)):
             return self._tables[table]
-        if table in POOL_LINKS:
+        if table not in POOL_LINKS:
+            return self._tables.of_years(table, self.years if strata is None else run_years(strata))
+        if self._pool_years is None or not self._tables.is_filed_as_now(table):
             return split.read()
-        return self._tables.of_years(table, run_years(strata))
+        return split.read().where(in_years(self._pool_years))
 
     def _copy(self, table: str, link: str, parents: DataFrame) -> None:
         self._owners[table] = (link, parents)
         self.inside[table] = self._output.step(
-            f"selected_{table}", lambda: rows_under(self._near(table, self._strata), link, parents)
+            f"selected_{table}", lambda: rows_under(self._near(table), link, parents)
         )

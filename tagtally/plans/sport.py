@@ -52,7 +52,8 @@ def sport_run(
 
     def merge() -> DataFrame:
         last_id = stored.agg(F.max("id")).first()[0] or 0
-        return sport.number_inserts(merge_adjustments(STRATUM, stored, totals, None), last_id)
+        merged = output.step("merged", lambda: merge_adjustments(STRATUM, stored, totals, None))
+        return sport.number_inserts(merged, last_id)
 
     estimates = output.report(
         "awareness", lambda: sport.estimate_awareness(of_sport(expansion), results, least_expected)
@@ -62,16 +63,13 @@ def sport_run(
     ledger = output.step("ledger", merge)
     adjustments = remaining(ledger).select(*stored.columns)
     updated = output.step("factors", lambda: sport.unpooled_factors(aware, adjustments))
+    found = partial(findings.of_adjustments, STRATUM, ledger)
     final, *_ = concurrently(
         spark,
         partial(output.table, "sport_expansion", lambda: with_values(expansion, updated)),
         partial(output.table, "sport_adjustment", lambda: adjustments),
         partial(output.report, "changes", lambda: sport.report_changes(expansion, updated, ledger)),
-        partial(
-            output.findings,
-            "stratum_adjustments",
-            lambda: findings.of_adjustments(STRATUM, totals, adjustments),
-        ),
+        partial(output.findings, "stratum_adjustments", found),
     )
     output.finish()
     return sport.outcomes(final, adjustments)

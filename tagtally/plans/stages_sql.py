@@ -167,10 +167,11 @@ WITH units AS (
 SELECT level, unit_id, result_type_code,
        max(CASE result_type_code WHEN 8 THEN adj8 WHEN 3 THEN adj3 ELSE adj4 END) AS new_qty,
        max(adjustment_qty) AS stored_qty, count(stored.id) AS stored_rows,
-       new_qty IS DISTINCT FROM stored_qty AS differs
+       new_qty IS DISTINCT FROM stored_qty OR (count(derived.unit_id) > 0 AND new_qty IS NULL)
+           AS differs
 FROM units
 LEFT JOIN derived USING (level, unit_id) LEFT JOIN stored USING (level, unit_id, result_type_code)
-GROUP BY level, unit_id, result_type_code HAVING new_qty IS NOT NULL OR stored_rows > 0
+GROUP BY level, unit_id, result_type_code HAVING count(derived.unit_id) > 0 OR stored_rows > 0
 """
 
 FACTOR_INPUTS = factor_inputs_from("pooled_expansion", "pooled_adjustment", "expansion_adjustment")

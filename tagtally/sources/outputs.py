@@ -6,6 +6,7 @@ Layout::
     work/<step>/       intermediate results
     <table>.parquet/   the next state of each table that the job changes
     reports/<name>/    findings and reports
+    quarantine/        rows that the job has set aside
     _finished.json     written last: where the tables are that the job left alone
 
 Every piece is written once. A job that is started again skips the pieces that exist, which is
@@ -14,13 +15,17 @@ all that a restart needs, because the inputs are never modified.
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import datetime
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from tagtally.functions.stamps import RunStamp, StampReusedError
+from tagtally.functions.stamps import RunStamp, StampReusedError, time_key
+from tagtally.sources.buckets import FLAT, Layout, Work
 from tagtally.sources.files import Location, digest_of, fingerprint, output_folder, write_parquet
-from tagtally.sources.schemas import MARK_HISTORY
+from tagtally.sources.schemas import MARK_HISTORY, extended
 from tagtally.sources.tables import FINISHED_FILE, STARTED_FILE, Tables
 
 _log = logging.getLogger(__name__)
@@ -44,9 +49,18 @@ def claim_folder(root: Location, claim: dict[str, Any]) -> None:
         started.write_json(claim)
 
 
-def read_mark_history(spark: SparkSession, history_dir: str) -> DataFrame:
-    """The old mark images that all runs have appended to a history table."""
-    return spark.read.schema(MARK_HISTORY).parquet(history_dir).to(MARK_HISTORY)
+def read_mark_history(
+    spark: SparkSession, history_dir: str, after: datetime | None = None
+) -> DataFrame:
+    """The old mark images that all runs, or those ``after`` an instant, have added to a history.
+
+    The files of earlier runs are not opened.
+    """
+    schema = extended("checked_mark_history", run=StringType())
+    images = spark.read.schema(schema).parquet(history_dir)
+    if after:
+        images = images.where(images.run.isNull() | (images.run > time_key(after)))
+    return images.to(MARK_HISTORY)
 
 
 class JobOutput:
@@ -65,15 +79,36 @@ class JobOutput:
             claim["inputs"] = fingerprint(self.spark, inputs)
         self.root = output_folder(self.spark, path)
         self.own_history_dir = f"{self.root.path}/checked_mark_history"
+        self.years_of_changed_strata: list[int] | None = None
         claim_folder(self.root, claim)
 
-    def step(self, name: str, build: Build) -> DataFrame:
+    def step(self, name: str, build: Build, layout: Layout = FLAT) -> DataFrame:
         """An intermediate result."""
-        return self._once(self.root / f"work/{name}", build)
+        return self._once(self.root / f"work/{name}", build, layout)
+
+    def merge(self, name: str, layout: Layout, work: Work, *inputs: DataFrame) -> DataFrame:
+        """The step ``work(*inputs)``, which treats every stratum by itself, in a given layout."""
+        return self.step(name, lambda: layout.each_part(work, *inputs), layout)
+
+    def stratum_ledger(self, name: str, build: Build, layout: Layout) -> DataFrame:
+        """The step that makes the ledger of ``expansion``.
 
-    def table(self, name: str, build: Build) -> DataFrame:
+        If the strata are split by year, ``years_of_changed_strata`` is gathered as it is written.
+        """
+        if not self.tables.by_year("expansion") or (self.root / f"work/{name}").exists():
+            return self.step(name, build, layout)
+        seen, years = Observation(), "collect_set(if(action = 'keep', NULL, run_year)) AS years"
+        ledger = self.step(name, lambda: build().observe(seen, F.expr(years)), layout)
+        self.years_of_changed_strata = list(seen.get["years"])
+        return ledger
+
+    def table(self, name: str, build: Build, layout: Layout = FLAT) -> DataFrame:
         """The next state of a table."""
-        return self._once(self.root / f"{name}.parquet", build)
+        return self._once(self.root / f"{name}.parquet", build, layout)
+
+    def quarantine(self, name: str, build: Build) -> DataFrame:
+        """The rows that were taken out of a table."""
+        return self._once(self.root / f"quarantine/{name}", build)
 
     def report(self, name: str, build: Build) -> DataFrame:
         """A report, for people to read."""
@@ -108,9 +143,9 @@ class JobOutput:
         left_alone = {name: path for name, path in self.tables.paths.items() if name not in written}
         (self.root / FINISHED_FILE).write_json(left_alone)
 
-    def _once(self, target: Location, build: Build) -> DataFrame:
+    def _once(self, target: Location, build: Build, layout: Layout = FLAT) -> DataFrame:
         if target.exists():
             _log.info("already written: %s", target.path)
-            return self.spark.read.parquet(target.path)
+            return layout.read(target)
         _log.info("writing %s", target.path)
-        return write_parquet(build(), target)
+        return layout.write(build(), target)

@@ -2,12 +2,15 @@
 
 from collections.abc import Collection, Iterator, Mapping
 from functools import cached_property, partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tagtally.session import concurrently
+from tagtally.sources.buckets import BUCKETED_TABLES, FLAT, Bucketing, Layout
 from tagtally.sources.files import Location, UnfinishedOutputError, digest_of
-from tagtally.sources.schemas import ALL_SCHEMAS, SCHEMAS, require_schema, with_run_year
+from tagtally.sources.pool_index import PoolIndex, link_digest
+from tagtally.sources.schemas import ALL_SCHEMAS, POOL_LINKS, SCHEMAS, require_schema, with_run_year
 from tagtally.sources.year_tables import YearTable, in_years
 
 # The files with which a job marks its output folder as taken and as complete.
@@ -23,9 +26,10 @@ def as_strata(expansion: DataFrame) -> DataFrame:
 class Tables(Mapping[str, DataFrame]):
     """The tables of one folder: ``tables["expansion"]`` is ``<folder>/expansion.parquet``.
 
-    A table may be a Parquet file, a folder of them, or a ``YearTable`` in which each row is filed
-    under the run year of its stratum. The output folder of a finished job can be read too: tables
-    that the job left alone are found where it read them. Iterating gives the tables of a run.
+    A table may be a Parquet file, a folder of them, a ``YearTable`` in which each row is filed
+    under the run year of its stratum, or bucketed by stratum. The output folder of a finished job
+    can be read too: tables that the job left alone are found where it read them. Iterating gives
+    the tables of a run.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
@@ -45,6 +49,19 @@ class Tables(Mapping[str, DataFrame]):
             raise UnfinishedOutputError(f"start the job that writes {self.root.path} again")
         return here | (self.root / FINISHED_FILE).read_json()
 
+    @cached_property
+    def layout(self) -> Layout:
+        """The buckets of the strata and of what is stored under them, if all have the same."""
+        found = (Bucketing.of(Location(self.spark, self.paths[name])) for name in BUCKETED_TABLES)
+        first = next(found)
+        return first if first and all(other == first for other in found) else FLAT
+
+    @cached_property
+    def pool_index(self) -> PoolIndex | None:
+        """The years of each pool, if the strata are split by year and haven't been edited since."""
+        strata = self.by_year("expansion")
+        return PoolIndex.of(strata) if strata else None
+
     @property
     def strata(self) -> DataFrame:
         return as_strata(self["expansion"])
@@ -53,6 +70,12 @@ class Tables(Mapping[str, DataFrame]):
         """Several tables. Checking a schema takes a small Spark job; these run side by side."""
         return concurrently(self.spark, *(partial(self.__getitem__, name) for name in names))
 
+    def as_laid_out(self, name: str) -> DataFrame:
+        """The table with the columns that its ``layout`` adds, by which merges find their way."""
+        if name not in self._frames:
+            self._frames[name] = self._read(name)
+        return self._frames[name]
+
     def by_year(self, name: str) -> YearTable | None:
         """The table with the year that each row is filed under, if it is split by year."""
         if name not in self._split:
@@ -87,10 +110,26 @@ class Tables(Mapping[str, DataFrame]):
             self._digests[key] = {str(year): digest for year, digest in digests}
         return self._digests[key]
 
+    def filing(self, name: str) -> dict[str, Any]:
+        """What to note with a table whose rows are filed by year under the strata as they are."""
+        return {"links": self._links} if name in POOL_LINKS else {"strata": self.strata_digests()}
+
+    def is_filed_as_now(self, name: str, years: Collection[int] | None = None) -> bool:
+        """Whether a split table has the rows of these years, or of all, where they would go now."""
+        if name == "expansion":
+            return True
+        noted = self.by_year(name).layout()
+        if name in POOL_LINKS or years is None:
+            return self.filing(name).items() <= noted.items()
+        return self.strata_digests(years).items() <= noted.get("strata", {}).items()
+
+    @cached_property
+    def _links(self) -> str:
+        return self.pool_index.links if self.pool_index else link_digest(self.strata)
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._frames:
-            self._frames[name] = self._read(name)
-        return self._frames[name]
+        rows = self.as_laid_out(name)
+        return rows.to(ALL_SCHEMAS[name]) if self._is_bucketed(name) else rows
 
     def __iter__(self) -> Iterator[str]:
         return iter(SCHEMAS)
@@ -98,6 +137,9 @@ class Tables(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def _is_bucketed(self, name: str) -> bool:
+        return name in BUCKETED_TABLES and self.layout is not FLAT
+
     def _read(self, name: str) -> DataFrame:
         # Imposing the schema on the reader would turn a missing column into nulls.
         if split := self.by_year(name):
@@ -105,6 +147,10 @@ class Tables(Mapping[str, DataFrame]):
                 found = self.spark.read.parquet(folder).schema
                 require_schema(name, found.add("run_year", "integer"))
             return split.read().to(ALL_SCHEMAS[name])
+        if self._is_bucketed(name):
+            stored = self.layout.read(Location(self.spark, self.paths[name]))
+            require_schema(name, stored.schema)
+            return stored
         stored = self.spark.read.parquet(self.paths[name])
         require_schema(name, stored.schema)
         return stored.to(ALL_SCHEMAS[name])

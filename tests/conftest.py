@@ -4,9 +4,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tagtally.session import session_builder
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 from tests.unruly import unruly_tables
 
 
@@ -18,6 +19,7 @@ def spark(tmp_path_factory):
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+UseParallelGC -Xms4g")
         .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.maxMetadataStringLength", "2000")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.ui.showConsoleProgress", "false")
@@ -53,3 +55,16 @@ def unruly_dir(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written during a test."""
+    plans, prepare = [], DataFrameWriter.__init__
+
+    def record(writer, frame):
+        plans.append(plan_of(frame))
+        prepare(writer, frame)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans

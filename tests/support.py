@@ -9,11 +9,12 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tagtally.functions.stamps import RunStamp
-from tagtally.sources.schemas import ALL_SCHEMAS
+from tagtally.sources.schemas import ALL_SCHEMAS, UPDATED_COLUMNS
+from tagtally.sources.tables import Tables
 
 STAMP = RunStamp(datetime(2024, 3, 1, 12), "o'neil")
 
@@ -119,6 +120,12 @@ def rows(*expected: tuple) -> Counter:
     return Counter(expected)
 
 
+def state(spark: SparkSession, folder: str) -> dict[str, Counter]:
+    """The rows of the tables that a run maintains."""
+    tables = Tables(spark, folder)
+    return {table: bag(tables[table]) for table in UPDATED_COLUMNS}
+
+
 def plan_of(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 

@@ -1,16 +1,17 @@
 """What identifies a run, and the marks as they stood at earlier times."""
 
 import os
+import re
 from shutil import copytree
 
 import pytest
 
 from tagtally.catalog import JOBS
-from tagtally.functions.stamps import StampReusedError
+from tagtally.functions.stamps import RunStamp, StampReusedError
 from tagtally.plans import merges
 from tagtally.plans.history import checked_mark_as_of
 from tagtally.sources.outputs import OutputInUseError, read_mark_history
-from tests.support import STAMP, bag, fish, rows, stratum, utc, write_tables
+from tests.support import STAMP, bag, fish, plan_of, rows, stratum, utc, write_tables
 
 
 def with_stored_count(folder, count: int) -> str:
@@ -99,3 +100,18 @@ def test_a_recount_can_be_looked_back_on(spark, tmp_path):
     merges.checked_mark_sync(spark, with_stored_count(tmp_path / "in", 7), output, STAMP, history)
     found = checked_mark_as_of(spark, output, [utc(2023, 1, 1), utc(2025, 1, 1)], history)
     assert bag(found.selectExpr("year(as_of)", "fish_count")) == rows((2023, 7), (2025, 1))
+
+
+def test_looking_back_opens_no_run_up_to_the_earliest_instant(spark, tmp_path):
+    history = tmp_path / "history"
+    for month in (1, 2, 3):
+        data, stamp = with_stored_count(tmp_path / f"{month}", 10 * month), utc(2024, month, 1)
+        merges.checked_mark_history(spark, data, None, RunStamp(stamp, "kim"), str(history))
+    for file in history.glob("run=20240[12]*/*.parquet"):
+        file.write_text("spoilt for this test, so that opening it fails")
+
+    past = checked_mark_as_of(spark, data, [utc(2024, 3, 1), utc(2024, 2, 1)], str(history))
+    assert re.search(r"PartitionFilters: \[[^]]*run#\d+ > 20240201T000000", plan_of(past))
+    assert "GreaterThan(create_history_datetime,2024-02-01" in plan_of(past)
+    shown = past.selectExpr("month(as_of) AS month", "fish_count", "month(valid_until) AS until")
+    assert bag(shown) == rows((2, 30, 3), (3, 30, None))

@@ -287,6 +287,10 @@ def test_values_that_do_not_fit_are_reported_and_never_replaced_by_others(spark,
         assert bag(huge, "adj8", "adj3", "factor") == rows((None, "1.000", "2000.10"))
     derived = JOBS["stratum_tag_adjustments"](spark, data)
     assert bag(derived, "t8", "adj8", "adj3") == rows(*[(20_000, None, "1.000")] * 2)
+    compared = JOBS["adjustment_compare"](spark, data).where("result_type_code = 8")
+    assert bag(compared, "unit_id", "new_qty", "stored_qty", "differs") == rows(
+        ("huge", None, "2.000", True), ("also-huge", None, None, True)
+    )
 
     merged = merges.stratum_adjustment_sync(spark, data, f"{tmp_path}/adjusted", STAMP)
     assert bag(merged) == rows(("old", "huge", 8, "2.000", "keep"))

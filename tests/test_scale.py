@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tagtally.catalog import JOBS
 from tagtally.operators import adjustments, joins
+from tagtally.operators.ledgers import match_cells
 from tagtally.operators.results import stratum_totals
 from tagtally.sources.files import materialize
 from tagtally.sources.tables import Tables
-from tests.support import plan_of
+from tests.support import STAMP, bag, plan_of
 
 REPORTS_ON_FISH = (
     "recovery_counts_wide",
@@ -109,7 +110,7 @@ def test_the_formulas_generate_methods_short_enough_for_the_jit(shuffling_spark,
     tables = Tables(shuffling_spark, unruly_dir)
     totals = materialize(stratum_totals(tables.strata, tables["expansion_result"]))
     for frame in (
-        adjustments.derived_errors(adjustments.POOL, totals),
+        adjustments.merge_adjustments(adjustments.POOL, tables["pooled_adjustment"], totals, STAMP),
         JOBS["adjustment_changes"](shuffling_spark, unruly_dir),
         JOBS["factor_changes"](shuffling_spark, unruly_dir),
     ):
@@ -118,6 +119,41 @@ def test_the_formulas_generate_methods_short_enough_for_the_jit(shuffling_spark,
         assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
 
 
+@pytest.mark.parametrize(
+    ("job", "tables"),
+    [
+        ("result_sync", ["expansion_result", "recovery_fish"]),
+        ("checked_mark_sync", ["checked_tag", "checked_mark", "recovery_fish"]),
+        ("stratum_adjustment_sync", ["expansion_adjustment", "expansion_result"]),
+        ("pooled_adjustment_sync", ["pooled_adjustment", "expansion_result"]),
+    ],
+)
+def test_a_merge_scans_its_tables_once_and_derives_once(
+    shuffling_spark, unruly_dir, written_plans, job, tables
+):
+    JOBS[job](shuffling_spark, unruly_dir)
+    plans = "".join(written_plans)
+    assert [plans.count(f"{unruly_dir}/{name}.parquet") for name in tables] == [1] * len(tables)
+    assert sum(" div " in line for line in plans.splitlines()) == ("adjustment" in job)
+    of_marks = [plan for plan in written_plans if f"{unruly_dir}/checked_mark.parquet" in plan]
+    assert all(plan.count("Exchange") == 1 for plan in of_marks)
+
+
+@pytest.mark.usefixtures("fixed_partitions")
+def test_the_cells_of_a_hot_key_are_spread_and_still_known_to_be_filled(shuffling_spark):
+    code = "CASE WHEN id = 0 THEN 2 WHEN id % 2 = 0 THEN 1 ELSE 100 + id END AS code"
+    stored = materialize(shuffling_spark.range(20_000).selectExpr("'hot' AS key", code, "id"))
+    targets = shuffling_spark.sql("SELECT explode(array('hot', 'new')) AS key, 7 AS value")
+    cells = match_cells(stored, targets, "key", "code", dict.fromkeys([1, 2, 3], "value"))
+    assert largest_task_share(cells) < 0.22
+    assert bag(cells.where("is_stored"), "target") == {(7,): 10_000, (None,): 10_000}
+    known = cells.where("NOT is_stored").select("key", "code", "is_filled", "has_several")
+    assert sorted(known.collect()) == [
+        *(("hot", code, code < 3, True) for code in (1, 2, 3)),
+        *(("new", code, False, False) for code in (1, 2, 3)),
+    ]
+
+
 def test_the_run_year_of_a_scope_reaches_the_scan(spark, sample_dir):
     assert "EqualTo(run_year,2018)" in plan_of(JOBS["stratum_scope"](spark, sample_dir))
 

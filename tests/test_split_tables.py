@@ -9,20 +9,31 @@ import pytest
 
 from tagtally.codes import Scope
 from tagtally.functions.stamps import RunStamp
-from tagtally.plans import run
-from tagtally.plans.loads import split_by_year
-from tagtally.sources import outputs
-from tagtally.sources.schemas import UPDATED_COLUMNS
+from tagtally.plans import merges, run
+from tagtally.plans.layouts import split_by_year
+from tagtally.sources.schemas import POOL_LINKS
 from tagtally.sources.tables import Tables
-from tests.support import STAMP, arrow_table, bag, fish, plan_of, rows, stratum, utc, write_tables
+from tests.support import (
+    STAMP,
+    arrow_table,
+    bag,
+    fish,
+    plan_of,
+    rows,
+    state,
+    stratum,
+    utc,
+    write_tables,
+)
 
 NO_YEAR = "run_year=__HIVE_DEFAULT_PARTITION__"
 OF_STRATA = "recovery_fish expansion_result checked_tag checked_mark expansion_adjustment".split()
 
 
-def state(spark, folder: str) -> dict:
-    tables = Tables(spark, folder)
-    return {table: bag(tables[table]) for table in UPDATED_COLUMNS}
+def written_years(output: Path) -> set[str]:
+    """``<table>/<year>`` of every year that a job has written."""
+    folders = output.glob("*.parquet/run_year=*")
+    return {f"{path.parent.stem}/{path.name.removeprefix('run_year=')}" for path in folders}
 
 
 @pytest.fixture(scope="module")
@@ -32,18 +43,23 @@ def split_dir(spark, unruly_dir, tmp_path_factory) -> str:
     return folder
 
 
-@pytest.fixture
-def written_plans(spark, monkeypatch) -> list[str]:
-    """The plan of every step and report that is written during a test."""
-    plans, write = [], outputs.write_parquet
-    spark.conf.set("spark.sql.maxMetadataStringLength", "2000")
-
-    def record(frame, target):
-        plans.append(plan_of(frame))
-        return write(frame, target)
-
-    monkeypatch.setattr(outputs, "write_parquet", record)
-    return plans
+@pytest.fixture(scope="module")
+def winter_dir(spark, tmp_path_factory) -> str:
+    """Split tables with a pool that reaches from 2017 into 2018, and a settled stratum in 2016."""
+    folder = tmp_path_factory.mktemp("winter")
+    given = write_tables(
+        folder / "flat",
+        expansion=[
+            stratum("settled", run_year=2016, expansion_factor_qty="5.00", snout_count=1),
+            stratum("december", "winter", run_year=2017),
+            stratum("january", "winter", snout_count=9),
+        ],
+        pooled_expansion=[("winter", 1, 1, 7, None, 7)],
+        recovery_fish=[*fish("settled"), *fish("december", 8), *fish("january", copies=4)],
+        expansion_result=[("settled", 1, 1), ("december", 8, 1), ("january", 1, 2)],
+    )
+    split_by_year(spark, given, f"{folder}/split")
+    return f"{folder}/split"
 
 
 def test_a_scoped_run_reads_and_writes_only_its_year(
@@ -51,8 +67,8 @@ def test_a_scoped_run_reads_and_writes_only_its_year(
 ):
     run.expansion_run_scoped(spark, split_dir, f"{tmp_path}/split", stamp=STAMP)
     scans = [line for plan in written_plans for line in plan.splitlines() if "FileScan" in line]
-    for table in OF_STRATA:
-        own = [scan for scan in scans if f"{split_dir}/{table}.parquet" in scan]
+    for table in [*OF_STRATA, "expansion", *POOL_LINKS]:
+        own = [scan for scan in scans if f"{split_dir}/{table}.parquet/run_year" in scan]
         assert own and all(re.search(r"PartitionFilters: \[[^]]*run_year", scan) for scan in own)
     for table in ["expansion", *OF_STRATA[1:]]:
         years = {path.name for path in tmp_path.glob(f"split/{table}.parquet/run_year=*")}
@@ -65,6 +81,67 @@ def test_a_scoped_run_reads_and_writes_only_its_year(
     assert state(spark, f"{tmp_path}/split-2") == state(spark, f"{tmp_path}/flat-2")
 
 
+def test_the_pool_index_leads_to_a_pools_other_years_and_no_further(
+    spark, winter_dir, tmp_path, written_plans
+):
+    outcome = run.expansion_run_scoped(spark, winter_dir, str(tmp_path), stamp=STAMP)
+    assert bag(outcome, "pooled_catch_count", "adj8") == rows((100, "1.250"))
+    for table in ("expansion", "pooled_expansion"):
+        scan = rf"/{table}.parquet/run_year.*PartitionFilters: \[run_year#\d+ IN \(2017,2018\)\]"
+        assert any(re.search(scan, plan) for plan in written_plans)
+    assert "pooled_expansion/2017" in written_years(tmp_path)
+    assert Tables(spark, str(tmp_path)).pool_index.path == Tables(spark, winter_dir).pool_index.path
+
+
+def test_the_pool_index_is_passed_over_and_made_anew_after_an_edit(spark, winter_dir, tmp_path):
+    merges.factor_update(spark, winter_dir, f"{tmp_path}/edited")
+    assert Tables(spark, f"{tmp_path}/edited").pool_index
+    late = arrow_table("expansion", [stratum("late", "winter")]).drop_columns("run_year")
+    (year := tmp_path / "edited/expansion.parquet/run_year=2019").mkdir()
+    pq.write_table(late, year / "by-hand.parquet")
+    assert Tables(spark, f"{tmp_path}/edited").pool_index is None
+
+    edited, scopes = f"{tmp_path}/edited", [Scope(2019, "45", "1")]
+    outcome = run.expansion_run_scoped(spark, edited, f"{tmp_path}/run", scopes, STAMP)
+    assert bag(outcome, "pooled_catch_count", "adj8") == rows((100, "1.500"))
+    tables = Tables(spark, f"{tmp_path}/run")
+    assert tables["pooled_expansion"].count() == 1
+    years = tables.pool_index.years_of(tables["expansion"].where("id = 'december'"))
+    assert sorted(years) == [2017, 2018, 2019]
+
+
+@pytest.mark.parametrize(
+    ("job", "changed"), [(merges.factor_update, [2017, 2018]), (merges.snout_count_update, [2018])]
+)
+def test_only_years_with_a_changed_stratum_are_written(spark, winter_dir, tmp_path, job, changed):
+    job(spark, winter_dir, f"{tmp_path}/first")
+    assert written_years(tmp_path / "first") == {f"expansion/{year}" for year in changed}
+    again = job(spark, f"{tmp_path}/first", f"{tmp_path}/second")
+    assert bag(again, "changed") == rows(*[(False,)] * 3)
+    assert written_years(tmp_path / "second") == set()
+    assert Tables(spark, f"{tmp_path}/second")["expansion"].count() == 3
+
+
+def test_a_whole_run_writes_only_what_it_changes(spark, winter_dir, tmp_path):
+    run.expansion_run(spark, winter_dir, f"{tmp_path}/first", STAMP)
+    written = written_years(tmp_path / "first")
+    assert {name for name in written if name.startswith("expansion")} == {
+        "expansion/2017",
+        "expansion/2018",
+        "expansion_result/2018",
+    }
+    later = RunStamp(utc(2024, 4, 1), "kim")
+    run.expansion_run(spark, f"{tmp_path}/first", f"{tmp_path}/second", later)
+    assert written_years(tmp_path / "second") == set()
+    assert state(spark, f"{tmp_path}/second") == state(spark, f"{tmp_path}/first")
+
+
+def test_a_whole_run_on_split_tables_leaves_the_same_rows(spark, unruly_dir, split_dir, tmp_path):
+    for layout, given in (("split", split_dir), ("flat", unruly_dir)):
+        run.expansion_run(spark, given, f"{tmp_path}/{layout}", STAMP)
+    assert state(spark, f"{tmp_path}/split") == state(spark, f"{tmp_path}/flat")
+
+
 def test_rows_are_found_after_the_year_of_their_stratum_is_corrected(spark, tmp_path):
     given = write_tables(
         tmp_path / "in",
