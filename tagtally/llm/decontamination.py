@@ -1,16 +1,16 @@
 """Benchmark passages in training documents, found with suffix arrays over the training text.
 
-Each task cuts its documents into shards, builds a suffix array over each shard's words, and
-binary-searches it for every suffix of every benchmark item. The corpus is never shuffled. The
-benchmark goes to the tasks in blocks of a checked size, with one pass over the corpus per block.
+Each task cuts its documents into shards, and builds a suffix array over each shard's words, once.
+The benchmark is streamed past it block by block, and every suffix of its items is binary-searched,
+unless the hashes of their windows show that none of them can be there. The corpus is read once and
+never shuffled, however large the benchmark is.
 
 Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case. A
 match counts if it has ``window`` words, or is the whole of a shorter item.
 """
 
-import math
-from collections.abc import Iterator
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,18 +18,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagtally.llm.batches import Parts, group_numbers, map_texts, readable, split_words
+from tagtally.llm.batches import group_numbers, map_texts
+from tagtally.llm.benchmark_blocks import Block, StoredBlocks, Words
 from tagtally.llm.columns import covered_length
 from tagtally.llm.suffix_array import BREAK, END, SuffixArray
-from tagtally.sources.files import materialize
 
 WINDOW = 10
 BLOCK_BYTES = 16 << 20
 SHARD_BYTES = 4 << 20
 
-# The ASCII characters that are not letters or digits.
-_IS_GAP = np.array([byte < 0x80 and not chr(byte).isalnum() for byte in range(256)])
-
+_NO_MATCHES = np.zeros((5, 0), np.int64)
 _OVERLAP_FIELDS = """
     n_words long,
     hits array<struct<start: long, end: long>>,
@@ -52,11 +50,8 @@ def find_overlap(
     is repeated or has a null id. Other columns are ignored. An empty benchmark matches nothing,
     and an empty corpus gives no rows.
     """
-    searches = list(_searches(benchmark, window, block_bytes))
-    if len(searches) == 1:
-        found = docs.select("doc_id", searches[0].alias("found")).select("doc_id", "found.*")
-    else:
-        found = _merge_passes(docs, searches)
+    search = _search(benchmark, window, block_bytes)
+    found = docs.select("doc_id", search.alias("found")).select("doc_id", "found.*")
     return found.select(
         "doc_id",
         "n_words",
@@ -69,99 +64,74 @@ def decontaminate(
     docs: DataFrame, benchmark: DataFrame, window: int = WINDOW, block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """The rows in which ``find_overlap`` finds no match, with all their columns."""
-    for number, search in enumerate(_searches(benchmark, window, block_bytes)):
-        # Passes are kept apart so that an executor holds one block at a time.
-        docs = (materialize(docs) if number else docs).where(F.size(search.matches) == 0)
-    return docs
+    return docs.where(F.size(_search(benchmark, window, block_bytes).matches) == 0)
 
 
-def _searches(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[Column]:
-    """A search of ``text`` for each block: at most ``block_bytes`` of items, or a single item."""
+def _search(benchmark: DataFrame, window: int, block_bytes: int) -> Column:
     if window < 1:
         raise ValueError("a window has at least one word")
-    items = benchmark.select(
-        F.col("item_id").cast("string"), readable("text").alias("text")
-    ).distinct()
-    count = 1
-    while True:
-        block = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(block).agg(
-            F.expr("sum(octet_length(concat_ws(' ', item_id, text))) AS bytes"),
-            F.expr("count(*) AS items"),
-        )
-        largest = sizes.where("items > 1").agg(F.max("bytes")).first()[0] or 0
-        if largest <= block_bytes:
-            break
-        count = math.ceil(1.1 * count * largest / block_bytes)
-    for number in [row[0] for row in sizes.collect()] if count > 1 else [0]:
-        search = BenchmarkSearch(items.where(block == number).toArrow(), window)
-        yield map_texts("text", search, _OVERLAP_FIELDS, SHARD_BYTES)
-
-
-def _merge_passes(docs: DataFrame, searches: list[Column]) -> DataFrame:
-    passes = (
-        docs.select("doc_id", F.xxhash64("text").alias("text_hash"), search.alias("found"))
-        for search in searches
+    blocks = StoredBlocks.write(benchmark, window, block_bytes)
+    return map_texts("text", partial(_search_stored, blocks, window), _OVERLAP_FIELDS, SHARD_BYTES)
+
+
+def _search_stored(blocks: StoredBlocks, window: int, texts: pa.Array) -> pa.Array:
+    return search_shard(texts, blocks.read(), blocks.lengths, window)
+
+
+def search_shard(
+    texts: pa.Array, blocks: Iterable[Block], lengths: list[int], window: int
+) -> pa.Array:
+    """The overlap of each text with the items of blocks whose windows have these ``lengths``."""
+    shard = _Shard(Words.of(texts))
+    hashes = np.sort(np.concatenate([np.zeros(0, np.uint64), *shard.words.window_hashes(lengths)]))
+    hashes = np.delete(hashes, np.flatnonzero(hashes[1:] == hashes[:-1]))
+    longest, item_ids = [_NO_MATCHES], [pa.array([], pa.string())]
+    for block in blocks:
+        if len(items := block.candidates(hashes)):
+            found = shard.matches(Words.of(items["text"].combine_chunks()), window)
+            longest.append(_longest_per_pair(np.hstack([_NO_MATCHES, *found])))
+            item_ids += items["item_id"].take(longest[-1][1]).cast(pa.string()).chunks
+
+    docs, _, *location = np.hstack(longest)
+    order = np.argsort(docs, kind="stable")
+    matches = pa.StructArray.from_arrays(
+        [pa.concat_arrays(item_ids), *location], ["item_id", "start", "item_start", "length"]
     )
-    # Rows with the same id and text have the same findings, so a set holds one entry per block.
-    return (
-        reduce(DataFrame.unionByName, passes)
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set("found").alias("found"), F.count("*").alias("rows"))
-        .selectExpr(
-            "doc_id",
-            "found[0].n_words AS n_words",
-            "flatten(found.hits) AS hits",
-            "flatten(found.matches) AS matches",
-            f"explode(sequence(1, rows DIV {len(searches)}))",
-        )
+    return pa.StructArray.from_arrays(
+        [
+            np.diff(shard.words.bounds),
+            _hits(shard.reach, shard.bounds),
+            _per_document(matches.take(order), docs[order], len(texts)),
+        ],
+        ["n_words", "hits", "matches"],
     )
 
 
-def _words(texts: pa.Array) -> Parts:
-    return split_words(pc.ascii_lower(texts), _IS_GAP.take)
-
-
-class BenchmarkSearch:
-    """Searches a shard of training texts for the items of one block."""
-
-    def __init__(self, items: pa.Table, window: int):
-        self.item_ids = items["item_id"].combine_chunks()
-        words = _words(items["text"].combine_chunks())
-        coded = pc.dictionary_encode(words.values)
-        self.vocabulary = coded.dictionary
-        self.wanted = np.insert(coded.indices.to_numpy() + 1, words.bounds[1:], END)
-        self.item_bounds = words.bounds + np.arange(len(words.bounds))
-        self.item_of = group_numbers(self.item_bounds).astype(np.int32)
-        self.least = np.minimum(np.diff(words.bounds), window).astype(np.int32)[self.item_of]
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = _words(texts)
-        bounds = words.bounds + np.arange(len(words.bounds))
-        # A word that no item has can't be part of a match. It becomes a break, as does the end of
-        # each document, and a run of breaks is indexed as one.
-        numbers = pc.index_in(words.values, self.vocabulary).fill_null(-1).to_numpy() + 1
-        numbers = np.insert(numbers, words.bounds[1:], BREAK)
-        places = np.flatnonzero((numbers != BREAK) | (np.roll(numbers, 1) != BREAK))
-        index = SuffixArray(numbers[places])
-
-        reach = np.zeros(len(numbers), np.int64)
-        longest = [np.zeros((5, 0), np.int64)]
-        for suffixes, positions, lengths in index.matches(self.wanted, self.least):
-            starts = places[positions]
-            np.maximum.at(reach, starts, starts + lengths)
-            docs, items = np.searchsorted(bounds, starts, "right") - 1, self.item_of[suffixes]
-            location = [starts - bounds[docs], suffixes - self.item_bounds[items], lengths]
-            longest.append(_longest_per_pair(np.stack([docs, items, *location])))
-
-        docs, items, *location = _longest_per_pair(np.hstack(longest))
-        matches = pa.StructArray.from_arrays(
-            [self.item_ids.take(items), *location], ["item_id", "start", "item_start", "length"]
-        )
-        return pa.StructArray.from_arrays(
-            [np.diff(words.bounds), _hits(reach, bounds), _per_document(matches, docs, len(texts))],
-            ["n_words", "hits", "matches"],
-        )
+class _Shard:
+    """The suffix array of some training texts, and how far a match has reached from each word."""
+
+    def __init__(self, words: Words):
+        self.words = words
+        self.bounds = words.bounds + np.arange(len(words.bounds))
+        self.index = SuffixArray(np.insert(words.numbers + 1, words.bounds[1:], BREAK))
+        self.reach = np.zeros(self.bounds[-1], np.int64)
+
+    def matches(self, items: Words, window: int) -> Iterator[np.ndarray]:
+        """Batches of matches with these items, in the form that ``_longest_per_pair`` takes."""
+        vocabulary = self.words.vocabulary
+        # A word that the shard lacks gets a number that none of its own has.
+        known = pc.index_in(vocabulary, items.vocabulary).fill_null(-1).to_numpy()
+        numbers = np.full(len(items.vocabulary), len(vocabulary) + 1, np.int32)
+        numbers[known[known >= 0]] = np.flatnonzero(known >= 0) + 1
+        wanted = np.insert(numbers[items.numbers], items.bounds[1:], END)
+        item_bounds = items.bounds + np.arange(len(items.bounds))
+        item_of = group_numbers(item_bounds)
+        least = np.minimum(np.diff(items.bounds), window)[item_of]
+        for suffixes, starts, lengths in self.index.matches(wanted, least):
+            np.maximum.at(self.reach, starts, starts + lengths)
+            docs, owners = np.searchsorted(self.bounds, starts, "right") - 1, item_of[suffixes]
+            location = [starts - self.bounds[docs], suffixes - item_bounds[owners], lengths]
+            yield _longest_per_pair(np.stack([docs, owners, *location]))
 
 
 def _longest_per_pair(matches: np.ndarray) -> np.ndarray:

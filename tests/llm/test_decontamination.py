@@ -12,8 +12,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tagtally.llm import suffix_array
-from tagtally.llm.decontamination import BenchmarkSearch, decontaminate, find_overlap
-from tagtally.llm.queries import contamination_report
+from tagtally.llm.benchmark_blocks import Block
+from tagtally.llm.decontamination import decontaminate, find_overlap, search_shard
+from tagtally.llm.queries import contamination_report, read_table
 from tagtally.llm.suffix_array import BREAK, SuffixArray
 from tests.llm.support import by_id, documents, prose, table
 from tests.support import plan_of
@@ -54,16 +55,18 @@ def test_the_ends_of_a_passage_are_paired_across_chunks(monkeypatch, at_once):
     for _ in range(100):
         items = [" ".join(random.choices("aab", k=random.randint(0, 12))) for _ in range(3)]
         texts = [" ".join(random.choices("aaabbc", k=random.randint(0, 25))) for _ in range(2)]
-        search = BenchmarkSearch(pa.table({"item_id": ["0", "1", "2"], "text": items}), window=4)
-        for text, found in zip(texts, search(pa.array(texts)).to_pylist()):
+        block = Block.of(pa.table({"item_id": ["0", "1", "2"], "text": items}), window=4)
+        overlaps = search_shard(pa.array(texts), [block], block.lengths, window=4)
+        for text, found in zip(texts, overlaps.to_pylist()):
             matches = sorted(tuple(match.values()) for match in found["matches"])
             assert matches == plain_overlap(text, list(enumerate(items)), window=4)[2]
 
 
 def test_a_very_long_repetitive_item_is_not_compared_place_by_place():
     item, text = "x " + "la di " * 50_000 + "y", "di " + "la di " * 100_000 + "y"
-    search = BenchmarkSearch(pa.table({"item_id": ["song"], "text": [item]}), window=10)
-    assert search(pa.array([text]))[0]["matches"].as_py() == [
+    block = Block.of(pa.table({"item_id": ["song"], "text": [item]}), window=10)
+    (overlap,) = search_shard(pa.array([text]), [block], block.lengths, window=10)
+    assert overlap["matches"].as_py() == [
         {"item_id": "song", "start": 100_001, "item_start": 1, "length": 100_001}
     ]
 
@@ -109,3 +112,10 @@ def test_the_report_finds_passages_at_the_end_of_very_long_texts(spark, tmp_path
 def test_an_empty_benchmark_removes_nothing(spark):
     benchmark = table(spark, "item_id long, text string", [])
     assert decontaminate(documents(spark, ["some text", None]), benchmark).count() == 2
+
+
+def test_many_blocks_take_one_scan_of_the_corpus_and_no_copy(spark, sample_dir, written_plans):
+    docs, benchmark = (read_table(spark, sample_dir, name) for name in ("documents", "benchmark"))
+    plan = plan_of(decontaminate(docs, benchmark, block_bytes=5000))
+    assert plan.count("documents.parquet") == plan.count("ArrowEvalPython") == 1
+    assert "documents.parquet" not in "".join(written_plans)
