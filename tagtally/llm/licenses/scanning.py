@@ -23,16 +23,17 @@ from tagtally.llm.licenses.signatures import SIGNATURES, Signature
 RESTRICTIVE_TERMS = ("noncommercial", "no-derivatives", "restricted", "proprietary")
 
 _RULES_TYPE = """map<string, array<struct<
-    rule: int, label: string, terms: string, priority: int, confidence: double, pattern: string>>>"""
+    rule: int, label: string, terms: string, priority: int, confidence: double, pattern: string
+>>>"""
 
 
 def scan_licenses(docs: DataFrame, signatures: Sequence[Signature] = SIGNATURES) -> DataFrame:
     """Each row's ``doc_id``, ``n_words``, ``matches``, ``licenses`` and ``score``.
 
     ``matches`` has, in order of ``start``, every match of every rule: the number of its ``rule``,
-    its ``label``, ``terms`` and ``confidence``, its ``start`` and exclusive ``end`` in words from 0,
-    and whether it is ``suppressed``. ``licenses`` are the sorted labels of those that are not, and
-    ``score`` is their highest confidence, or 0.
+    its ``label``, ``terms`` and ``confidence``, its ``start`` and exclusive ``end`` in words from
+    0, and whether it is ``suppressed``. ``licenses`` are the sorted labels of those that are not,
+    and ``score`` is their highest confidence, or 0.
 
     Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z in lower case.
     Whole texts of any length are scanned, and null or empty ones have no words and no matches. Each
@@ -92,7 +93,7 @@ def _scan(text: str, signatures: Sequence[Signature]) -> Column:
 
 
 def _matches(spaced: Column, rule: Column) -> Column:
-    """The matches of one rule. The text is cut at both ends of each, and the pieces are measured."""
+    """The matches of one rule. The text is cut at their ends, and the pieces are measured."""
     pieces = F.split(F.regexp_replace(spaced, rule.pattern, F.lit("\n$0\n")), "\n")
 
     def words_in(piece: Column) -> Column:

@@ -86,11 +86,11 @@ class Log:
 
     def roots(self) -> DataFrame:
         """Each ``tree`` and the ``digest`` of its root."""
-        ends = (tier.where("size = total").selectExpr("tree", "root AS digest") for tier in self.tiers)
-        return reduce(DataFrame.union, ends)
+        segments = reduce(DataFrame.union, self.tiers)
+        return segments.where("size = total").selectExpr("tree", "root AS digest")
 
     def nodes(self) -> DataFrame:
-        """Every node once, with its ``tree``, ``position``, ``level`` and hexadecimal ``digest``."""
+        """Every node's ``tree``, ``position``, ``level`` and hexadecimal ``digest``."""
         shape, parts = self.shape, []
         height = shape.builder_levels * len(self.tiers)
         sizes = self.tiers[0].where("block = 0").selectExpr("tree", "total AS n_leaves")
@@ -136,8 +136,9 @@ class Log:
                 )
                 inner = self._extend(inputs.join(upper, ["tree", "block"]))
                 proven = proven.unionByName(inner.select("segment.*", *handed_down))
+            upper = proven.select("tree", "block", "size", "height", "nodes", *handed_down)
             # Segments are much larger in memory than their estimate, so they are never broadcast.
-            upper = proven.select("tree", "block", "size", "height", "nodes", *handed_down).hint("merge")
+            upper = upper.hint("merge")
         rows = wanted.select("tree", "block", "index", F.struct("*").alias("row"))
         found = self._extend(join_parent(rows, upper, ["tree", "block"], "left"))
         return found.select("row.*", *handed_down).drop("block")

@@ -10,8 +10,8 @@ manifest is a folder::
     group_log/      the nodes of the groups' trees
     top_log/        the nodes of the tree over the subroots
 
-Rows are hashed where they are read, so only ids and digests are shuffled. A group may hold any share
-of the rows, and there may be any number of groups.
+Rows are hashed where they are read, so only ids and digests are shuffled. A group may hold any
+share of the rows, and there may be any number of groups.
 """
 
 from collections.abc import Sequence
@@ -32,7 +32,7 @@ _SUMMARY_FILE = "manifest.json"
 
 
 def leaf_digest(fields: Sequence[str] = FIELDS) -> Column:
-    """The hexadecimal SHA-256 of a row: each field as ``<bytes>:<text>``, or ``-`` if it is null."""
+    """The hexadecimal SHA-256 of a row: each field as ``<bytes>:<text>``, or ``-`` if null."""
     texts = (F.col(name).cast("string") for name in fields)
     framed = (F.concat(F.octet_length(text).cast("string"), F.lit(":"), text) for text in texts)
     return F.sha2(F.concat(*(F.coalesce(field, F.lit("-")) for field in framed)), 256)
@@ -62,7 +62,7 @@ def write_manifest(
 
     # Structs are equal when their nulls are, so the null group joins like any other.
     tree = record(group=F.col(group_by).cast("string"))
-    hashed = docs.select(tree.alias("tree"), "doc_id", F.unhex(leaf_digest(fields)).alias("digest"))
+    hashed = docs.select(tree.alias("tree"), "doc_id", _digest(fields))
     with folder.staged() as draft:
         leaves = numbered(materialize(hashed), "tree", ["doc_id", "digest"])
         groups = Log.write(write_parquet(leaves, draft / "leaves"), draft / "group_log", shape)
@@ -76,7 +76,7 @@ def write_manifest(
 
 
 class Manifest:
-    """A stored manifest. ``root`` is the digest to publish; all digests are given as hexadecimal."""
+    """A stored manifest. ``root`` is the digest to publish; all digests are hexadecimal."""
 
     def __init__(self, spark: SparkSession, manifest_dir: str):
         folder = Location(spark, manifest_dir)
@@ -93,7 +93,7 @@ class Manifest:
         return self._subroots.select("subtree.group", as_text("digest").alias("subroot"))
 
     def log(self) -> DataFrame:
-        """The nodes of each ``group``, with their ``position`` in its log, ``level`` and ``digest``."""
+        """Each node's ``group``, ``position`` in that group's log, ``level`` and ``digest``."""
         return self._groups.nodes().select("tree.group", "position", "level", "digest")
 
     def proofs(self, ids: DataFrame | None = None) -> DataFrame:
@@ -104,7 +104,8 @@ class Manifest:
         leaves = self._leaves
         if ids is not None:
             keys = ids.select(_id_key()).distinct()
-            leaves = materialize(join_parent(leaves.select("*", _id_key()), keys, "id", "left_semi"))
+            leaves = join_parent(leaves.select("*", _id_key()), keys, "id", "left_semi")
+            leaves = materialize(leaves)
         return self._with_proofs(leaves).select(
             "doc_id", as_text("digest").alias("leaf"), "subroot", "proof"
         )
@@ -118,7 +119,7 @@ class Manifest:
         with an unknown id has nulls and is not verified. Each row gives one row, also if it is
         repeated, and an empty table gives none. Columns that the leaves don't cover are ignored.
         """
-        rows = materialize(docs.select(_id_key(), F.unhex(leaf_digest(self.fields)).alias("digest")))
+        rows = materialize(docs.select(_id_key(), _digest(self.fields)))
         first = F.min(F.struct("tree", "index", "digest"))
         equals = self._leaves.groupBy("digest").agg(first.alias("equal"))
         namesakes = self._leaves.groupBy(_id_key()).agg(first.alias("namesake"))
@@ -144,7 +145,7 @@ class Manifest:
 
     def missing(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and ``leaf`` of the leaves that no row equals: those deleted or changed."""
-        found = docs.select(F.unhex(leaf_digest(self.fields)).alias("digest")).distinct()
+        found = docs.select(_digest(self.fields)).distinct()
         lost = join_parent(self._leaves.select("doc_id", "digest"), found, "digest", "left_anti")
         return lost.select("doc_id", as_text("digest").alias("leaf"))
 
@@ -156,5 +157,9 @@ class Manifest:
         return self._groups.with_proofs(leaves, materialize(ends))
 
 
+def _digest(fields: Sequence[str]) -> Column:
+    return F.unhex(leaf_digest(fields)).alias("digest")
+
+
 def _id_key() -> Column:
     return F.struct("doc_id").alias("id")

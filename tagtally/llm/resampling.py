@@ -98,7 +98,7 @@ def segments(text: Column | str, longest_ngram: int) -> Column:
 
 
 def distinct_segments(texts: DataFrame, draw: Draw) -> DataFrame:
-    """Per distinct segment: its ``key``, ``occurrences``, ``n_words`` and its features' ``buckets``."""
+    """Each distinct segment's ``key``, ``occurrences``, ``n_words`` and features' ``buckets``."""
     sides = F.transform(F.split("segment", "\n"), lambda side: terms(side))
     is_line = F.size("sides") == 1
     own = let(F.col("sides")[0], lambda words: _ngrams(words, draw.longest_ngram))

@@ -123,7 +123,7 @@ def test_very_long_texts_are_scanned_to_their_end(spark):
 
 @pytest.mark.parametrize("size", [6, 0])
 def test_odd_rows_are_scanned_and_filtered(spark, size):
-    odd = [(1, "MIT License"), (1, "MIT License"), (None, "CC BY-NC"), (2, None), (3, ""), (4, "SSPL")]
+    odd = [*[(1, "MIT License")] * 2, (None, "CC BY-NC"), (2, None), (3, ""), (4, "SSPL")]
     docs = with_clashing_columns(table(spark, "doc_id long, text string", odd)).limit(size)
     docs = docs.selectExpr("*", "1 AS matches", "2 AS licenses")
     expected = [(1, 2, 0.85), (1, 2, 0.85), (None, 3, 0.6), (2, 0, 0.0), (3, 0, 0.0), (4, 1, 0.3)]

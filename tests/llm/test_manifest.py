@@ -51,13 +51,14 @@ def postorder(tree: list[list[str]], level: int, index: int = 0) -> list[tuple[i
 
 def corpus() -> list[tuple]:
     random = Random(3)
+    one_of = random.choice
     groups = [name for name, size in GROUP_SIZES.items() for _ in range(size)]
     texts = [None, "", "-", "Ünï 1:x", "long " * 50_000]
     made = [
-        (doc_id, random.choice(["web", None]), group, random.choice([7, None]), random.choice(texts))
+        (doc_id, one_of(["web", None]), group, one_of([7, None]), one_of(texts))
         for doc_id, group in zip(random.sample(range(-50, 500), len(groups)), groups)
     ]
-    odd = [(None, None, "odd", None, None), (900, "web", "odd", 1, "x"), (900, "web", "odd", 1, "y")]
+    odd = [(None, None, "odd", None, None), *((900, "web", "odd", 1, text) for text in "xy")]
     return made + odd + [(901, "web", "odd", 1, "copy")] * 20
 
 
@@ -78,7 +79,8 @@ def forest() -> dict:
 @pytest.fixture(scope="module")
 def manifest(spark, tmp_path_factory) -> Manifest:
     folder = str(tmp_path_factory.mktemp("release") / "manifest")
-    docs = with_clashing_columns(table(spark, SCHEMA, ROWS)).selectExpr("*", "1 AS tree", "2 AS index")
+    docs = with_clashing_columns(table(spark, SCHEMA, ROWS))
+    docs = docs.selectExpr("*", "1 AS tree", "2 AS index")
     write_manifest(docs, folder, shape=SHAPE)
     with pytest.raises(FileExistsError):
         write_manifest(docs, folder)
@@ -98,7 +100,7 @@ def test_roots_and_proofs_are_those_of_trees_built_level_by_level(manifest, fore
     )
     assert bag(proofs) == rows(
         *(
-            (row[0], leaf(row), tree[-1][0], "".join(siblings(tree, i) + siblings(top, g)), top[-1][0])
+            (row[0], leaf(row), top[0][g], "".join(siblings(tree, i) + siblings(top, g)), *top[-1])
             for g, (own, tree) in enumerate(forest.values())
             for i, row in enumerate(own)
         )

@@ -9,6 +9,7 @@ from random import Random
 from zlib import crc32
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtally.llm.resampling import Draw, distinct_segments, importance_scores, resample
 from tests.llm.support import documents, prose, table, with_clashing_columns
@@ -48,13 +49,15 @@ def plain_scores(docs: list[tuple], target: list[str | None], draw: Draw) -> lis
         (eligible if is_eligible else others).append((doc_id, len(own), weight, score))
     eligible.sort(key=lambda row: (-row[3], row[0] is None, row[0]))
     drawn = math.floor(draw.share * len(eligible))
-    return [(*row, rank if rank <= drawn else None) for rank, row in enumerate(eligible + others, 1)]
+    ranked = enumerate(eligible + others, 1)
+    return [(*row, rank if rank <= drawn else None) for rank, row in ranked]
 
 
 def corpus() -> list[tuple]:
     """Made-up texts that share lines, many of them shorter than an n-gram."""
     random = Random(5)
-    lines = ["", "--", "Home", "Sign IN\r", "ÉTÉ à 😀x_y 9", *(prose(random, n) for n in range(1, 12))]
+    lines = ["", "--", "Home", "Sign IN\r", "ÉTÉ à 😀x_y 9"]
+    lines += [prose(random, words) for words in range(1, 12)]
     texts = ["\n".join(random.choices(lines, k=random.randint(1, 12))) for _ in range(300)]
     texts += [None, "", "\n\n", prose(random, 30_000), "word\n" * 3000]
     return [*enumerate(texts), *[(7, texts[7])] * 3, (7, texts[8]), (None, texts[9]), (None, None)]
@@ -65,7 +68,8 @@ def test_lines_and_seams_give_the_features_of_whole_texts(request, longest, sess
     spark, docs = request.getfixturevalue(session), corpus()
     target = [docs[3][1], docs[3][1], None, "sign in\nhome unseen"]
     draw = Draw(Fraction(2, 3), longest_ngram=longest, buckets=509, least_words=8, seed=4)
-    given = with_clashing_columns(table(spark, SCHEMA, docs)).selectExpr("*", "1 AS key", "2 AS rank")
+    given = with_clashing_columns(table(spark, SCHEMA, docs))
+    given = given.selectExpr("*", "1 AS key", "2 AS rank")
     expected = plain_scores(docs, target, draw)
     assert bag(importance_scores(given, documents(spark, target), draw)) == rows(*expected)
     drawn = {(row[0], row[3]) for row in expected if row[4]}
@@ -74,9 +78,9 @@ def test_lines_and_seams_give_the_features_of_whole_texts(request, longest, sess
 
 def test_a_line_is_described_once_however_often_it_occurs(spark):
     docs = documents(spark, ["a b c\nfooter line", "d\nfooter line", "a b c\nfooter line"])
-    distinct = distinct_segments(docs, Draw()).selectExpr("occurrences", "n_words", "size(buckets) n")
+    distinct = distinct_segments(docs, Draw()).withColumn("n_features", F.size("buckets"))
     lines, seams = [(2, 3, 5), (1, 1, 1), (3, 2, 3)], [(2, 0, 1), (1, 0, 1)]
-    assert bag(distinct) == rows(*lines, *seams)
+    assert bag(distinct, "occurrences", "n_words", "n_features") == rows(*lines, *seams)
 
 
 def test_the_draw_takes_whole_rows_that_resemble_the_target(spark):
