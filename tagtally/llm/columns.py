@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
-# A term is a run of ASCII letters and digits and of non-ASCII characters. Java looks characters that
-# are listed one by one up in a table, which is ten times as fast as trying several ranges.
+# A term is a run of ASCII letters and digits and of non-ASCII characters. Java looks up characters
+# that are listed one by one in a table, which is ten times as fast as trying several ranges.
 _GAPS = "".join(f"\\x{code:02x}" for code in range(128) if not chr(code).isalnum())
 TERM_CHARACTER, TERM_GAP = f"[^{_GAPS}]", f"[{_GAPS}]"
 

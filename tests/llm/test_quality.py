@@ -8,6 +8,7 @@ import pytest
 
 from tagtally.llm.columns import WORD
 from tagtally.llm.quality import Rule, assess_quality, keep_quality
+from tagtally.llm.queries import quality_report, read_table
 from tests.llm.support import by_id, documents, prose
 from tests.support import plan_of
 
@@ -81,3 +82,18 @@ def test_the_rules_need_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(assess_quality(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not re.search("Exchange|Generate|Python|Arrow", plan)
     assert "struct<doc_id:bigint,text:string>" in plan
+
+
+def test_the_report_fails_short_and_repetitive_texts_as_plain_counting_does(spark, sample_dir):
+    def fails(text: str | None) -> bool:
+        words = (text or "").encode().split()
+        windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
+        seen = Counter(windows)
+        repeated = {i + step for i, it in enumerate(windows) if seen[it] > 1 for step in range(5)}
+        return len(words) < 10 or 100 * len(repeated) > 20 * len(words)
+
+    texts = dict(read_table(spark, sample_dir, "documents").select("doc_id", "text").collect())
+    report = quality_report(spark, sample_dir).collect()
+    failed = {row.doc_id for row in report if row.base_failed}
+    assert failed and failed == {doc_id for doc_id, text in texts.items() if fails(text)}
+    assert not any(row.kept for row in report if row.base_failed)

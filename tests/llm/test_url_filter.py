@@ -73,6 +73,11 @@ def test_scores_are_personalised_pagerank_however_long_the_paths(spark, monkeypa
         return np.linalg.solve(np.eye(size) - 0.85 * steps.T, np.eye(size)[seed])
 
     named = [(str(host), str(target)) for host, target in pairs] + [("1", None)]
+    # One task to a stage, since the steps are many and tiny.
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", "1")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     edges = table(spark, "host string, target string", named)
     seeds = table(spark, "host string, trusted boolean", [("25", True), ("54", False)] * 2)
     scores = np.zeros((2, size))
