@@ -13,7 +13,7 @@ def numbered(rows: DataFrame, within: str, order: Sequence[Column | str]) -> Dat
 
     The rows are sorted into stretches, one per task, and counted there. Only the sizes of a group's
     stretches are added up in one place. Rows that tie get different indexes, in no set order.
-    ``rows`` is sampled and then read, so it should be a stored table.
+    ``rows`` is sampled and then read, so it should be a stored table. No group may be null.
     """
     # The partition that a row comes from lets a stretch end among rows that tie.
     stored = materialize(
