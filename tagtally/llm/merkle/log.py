@@ -5,8 +5,8 @@ completed before it. A builder takes an aligned block of leaves, which is a subt
 so writes one *segment* of the log without hearing from any other builder. The roots of those blocks
 are the inputs of the next *tier* of builders, which write the few nodes that lie between segments.
 
-A parent is the SHA-256 of its children's digests, joined as lowercase hexadecimal text. Digests are
-stored as bytes.
+A parent is the SHA-256 of its children's digests, joined as lowercase hexadecimal text. They are
+stored in that form too, so that none is converted on its way into a parent or a proof.
 """
 
 from collections.abc import Sequence
@@ -90,7 +90,7 @@ class Log:
         return segments.where("size = total").selectExpr("tree", "root AS digest")
 
     def nodes(self) -> DataFrame:
-        """Every node's ``tree``, ``position``, ``level`` and hexadecimal ``digest``."""
+        """Every node's ``tree``, ``position``, ``level`` and ``digest``."""
         shape, parts = self.shape, []
         height = shape.builder_levels * len(self.tiers)
         sizes = self.tiers[0].where("block = 0").selectExpr("tree", "total AS n_leaves")
@@ -165,11 +165,7 @@ class Log:
 
     def _node(self, level: Column | int, last_input: Column) -> Column:
         position = self.shape.position(level, last_input, self.shape.builder_levels)
-        return as_text(F.get("nodes", position.cast("int")))
-
-
-def as_text(digest: Column | str) -> Column:
-    return F.lower(F.hex(digest))
+        return F.get("nodes", position.cast("int"))
 
 
 def fold(leaf: Column | str, proof: Column | str) -> Column:
@@ -185,8 +181,8 @@ def _segments(inputs: DataFrame, shape: Shape) -> DataFrame:
     """One row per block: its ``size``, ``height``, ``nodes`` in completion order, and ``root``."""
 
     def complete(run: Column) -> Column:
-        children = F.transform(run, lambda log: as_text(F.element_at(log, -1)))
-        return F.array_append(F.flatten(run), F.unhex(F.sha2(F.array_join(children, ""), 256)))
+        children = F.transform(run, lambda log: F.element_at(log, -1))
+        return F.array_append(F.flatten(run), F.sha2(F.array_join(children, ""), 256))
 
     def next_level(logs: Column, _: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(logs), F.lit(shape.arity))

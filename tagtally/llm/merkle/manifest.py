@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagtally.llm.columns import record
-from tagtally.llm.merkle.log import PROOF_TYPE, Log, Shape, as_text, fold
+from tagtally.llm.merkle.log import PROOF_TYPE, Log, Shape, fold
 from tagtally.llm.ordering import numbered
 from tagtally.operators.joins import join_parent
 from tagtally.sources.files import Location, materialize, scratch_folder, write_parquet
@@ -69,7 +69,7 @@ def write_manifest(
         subroots = groups.roots().selectExpr("0 AS tree", "tree AS subtree", "digest")
         subroots = write_parquet(numbered(subroots, "tree", ["subtree"]), draft / "subroots")
         top = Log.write(subroots, draft / "top_log", shape)
-        root = top.roots().agg(as_text(F.max("digest"))).first()[0]
+        root = top.roots().agg(F.max("digest")).first()[0]
         summary = {"root": root, "fields": fields, "group_by": group_by, "shape": asdict(shape)}
         (draft / _SUMMARY_FILE).write_json(summary)
     return Manifest(spark, folder.path)
@@ -90,7 +90,7 @@ class Manifest:
 
     def subroots(self) -> DataFrame:
         """Each ``group`` and its ``subroot``. Two releases agree on a group if these are equal."""
-        return self._subroots.select("subtree.group", as_text("digest").alias("subroot"))
+        return self._subroots.select("subtree.group", F.col("digest").alias("subroot"))
 
     def log(self) -> DataFrame:
         """Each node's ``group``, ``position`` in that group's log, ``level`` and ``digest``."""
@@ -106,9 +106,7 @@ class Manifest:
             keys = ids.select(_id_key()).distinct()
             leaves = join_parent(leaves.select("*", _id_key()), keys, "id", "left_semi")
             leaves = materialize(leaves)
-        return self._with_proofs(leaves).select(
-            "doc_id", as_text("digest").alias("leaf"), "subroot", "proof"
-        )
+        return self._with_proofs(leaves).selectExpr("doc_id", "digest AS leaf", "subroot", "proof")
 
     def audit(self, docs: DataFrame) -> DataFrame:
         """Check each row of a copy of the dataset against the root.
@@ -135,10 +133,10 @@ class Manifest:
             self._with_proofs(wanted)
             .select(
                 "doc_id",
-                as_text("digest").alias("leaf"),
+                F.col("digest").alias("leaf"),
                 "subroot",
                 "proof",
-                fold(as_text("found"), "proof").alias("folded_root"),
+                fold("found", "proof").alias("folded_root"),
             )
             .withColumn("verified", (F.col("folded_root") == F.lit(self.root)).eqNullSafe(True))
         )
@@ -147,18 +145,18 @@ class Manifest:
         """``doc_id`` and ``leaf`` of the leaves that no row equals: those deleted or changed."""
         found = docs.select(_digest(self.fields)).distinct()
         lost = join_parent(self._leaves.select("doc_id", "digest"), found, "digest", "left_anti")
-        return lost.select("doc_id", as_text("digest").alias("leaf"))
+        return lost.select("doc_id", F.col("digest").alias("leaf"))
 
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         at_root = self._top.roots().select("tree", F.array().cast(PROOF_TYPE).alias("proof"))
         ends = self._top.with_proofs(self._subroots, at_root).select(
-            F.col("subtree").alias("tree"), as_text("digest").alias("subroot"), "proof"
+            F.col("subtree").alias("tree"), F.col("digest").alias("subroot"), "proof"
         )
         return self._groups.with_proofs(leaves, materialize(ends))
 
 
 def _digest(fields: Sequence[str]) -> Column:
-    return F.unhex(leaf_digest(fields)).alias("digest")
+    return leaf_digest(fields).alias("digest")
 
 
 def _id_key() -> Column:
