@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.columns import ascii_lower, let, record, text_or_empty
 from tagtally.llm.link_graph import DAMPING, TOLERANCE, spread_reputation
+from tagtally.llm.rule_lists import ALLOW, BLOCK, RULE_FORM, best_rules
 from tagtally.operators.joins import join_parent
 from tagtally.sources.files import materialize
 
-ALLOW, BLOCK = "allow", "block"
-
 _URL = "://([^/?#]*)([^?#]*)"
 
 # The host of an absolute link. Comments and scripts match too, with no host, to be passed over.
@@ -30,6 +29,11 @@ class UrlRule(NamedTuple):
     path: str = "/"
 
 
+# A few rules are tried on every url, with no shuffle. Give a long list as a table with the columns
+# of ``UrlRule``, in which urls are looked up.
+Rules = Sequence[UrlRule] | DataFrame
+
+
 class Propagation(NamedTuple):
     """How reputation spreads. A host is blocked from ``least_distrust``, unless trust equals it."""
 
@@ -40,7 +44,7 @@ class Propagation(NamedTuple):
 
 def judge_urls(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Rules,
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
@@ -53,8 +57,8 @@ def judge_urls(
     HTML has no links, and HTML of any length is searched whole. Each row gives one row, also if it
     is repeated or has a null id. Other columns are ignored, and an empty table gives no rows.
     """
-    hosts = judge_hosts(pages, rules, seeds, propagation)
-    ruled = pages.select("page_id", _ruling(rules).alias("url")).select("page_id", "url.*")
+    ruled = _ruled(pages, rules, "page_id")
+    hosts = _judge_hosts(pages, ruled, seeds, propagation)
     return join_parent(ruled, hosts, "host", "left").selectExpr(
         "page_id",
         "host",
@@ -68,12 +72,15 @@ def judge_urls(
 
 def keep_allowed(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Rules,
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
     """The rows that ``judge_urls`` allows, with all their columns."""
-    hosts = judge_hosts(pages, rules, seeds, propagation)
+    addresses = _ruled(pages, rules)
+    hosts = _judge_hosts(pages, addresses, seeds, propagation)
+    if isinstance(rules, DataFrame):
+        return _without_blocked(pages, join_parent(addresses, hosts, "host", "left"))
     blocked = materialize(hosts.where(F.col("verdict") == BLOCK).select("host"))
     ruled = pages.select(F.struct("*").alias("page"), _ruling(rules).alias("url"))
     # Both sides come straight from tables, so Spark broadcasts the hosts or splits a hot one.
@@ -86,7 +93,7 @@ def keep_allowed(
 
 def judge_hosts(
     pages: DataFrame,
-    rules: Sequence[UrlRule],
+    rules: Rules,
     seeds: DataFrame | None = None,
     propagation: Propagation = Propagation(),
 ) -> DataFrame:
@@ -95,22 +102,7 @@ def judge_hosts(
     A host is a trusted or a blocked seed if the rules allow or block over half its pages. ``seeds``
     can add any number of others, each with a ``host`` and whether it is ``trusted``.
     """
-    ruled = (
-        pages.select(_ruling(rules).alias("url"))
-        .groupBy("url.host")
-        .agg(
-            F.expr(f"2 * count_if(url.ruling = '{ALLOW}') > count(*) AS trusted"),
-            F.expr(f"2 * count_if(url.ruling = '{BLOCK}') > count(*) AS blocked"),
-        )
-        .where("trusted OR blocked")
-        .select("host", "trusted")
-    )
-    if seeds is not None:
-        ruled = ruled.union(seeds.select(ascii_lower(F.col("host")), "trusted").where("host <> ''"))
-    edges = host_links(pages)
-    scores = spread_reputation(edges, ruled, propagation.damping, propagation.tolerance)
-    is_bad = (scores.distrust >= propagation.least_distrust) & (scores.distrust > scores.trust)
-    return materialize(scores.withColumn("verdict", F.when(is_bad, BLOCK).otherwise(ALLOW)))
+    return _judge_hosts(pages, _ruled(pages, rules), seeds, propagation)
 
 
 def host_links(pages: DataFrame) -> DataFrame:
@@ -133,10 +125,51 @@ def url_path(url: Column | str) -> Column:
     return F.regexp_extract(text_or_empty(url), _URL, 2)
 
 
+def _judge_hosts(
+    pages: DataFrame, addresses: DataFrame, seeds: DataFrame | None, propagation: Propagation
+) -> DataFrame:
+    ruled = (
+        addresses.groupBy("host")
+        .agg(
+            F.expr(f"2 * count_if(ruling = '{ALLOW}') > count(*) AS trusted"),
+            F.expr(f"2 * count_if(ruling = '{BLOCK}') > count(*) AS blocked"),
+        )
+        .where("trusted OR blocked")
+        .select("host", "trusted")
+    )
+    if seeds is not None:
+        ruled = ruled.union(seeds.select(ascii_lower(F.col("host")), "trusted").where("host <> ''"))
+    edges = host_links(pages)
+    scores = spread_reputation(edges, ruled, propagation.damping, propagation.tolerance)
+    is_bad = (scores.distrust >= propagation.least_distrust) & (scores.distrust > scores.trust)
+    return materialize(scores.withColumn("verdict", F.when(is_bad, BLOCK).otherwise(ALLOW)))
+
+
+def _without_blocked(pages: DataFrame, judged: DataFrame) -> DataFrame:
+    """Decided on addresses alone, so pages are shuffled only if many addresses are blocked."""
+    is_blocked = f"coalesce(ruling, verdict) = '{BLOCK}'"
+    blocked = materialize(judged.where(is_blocked).select("host", "path").distinct())
+    addressed = pages.select(F.struct("*").alias("page"), *_address())
+    return addressed.join(blocked, ["host", "path"], "left_anti").select("page.*")
+
+
+def _ruled(pages: DataFrame, rules: Rules, *carried: str) -> DataFrame:
+    """Each row's ``carried`` columns, and its ``host``, ``path``, best ``rule`` and ``ruling``."""
+    if not isinstance(rules, DataFrame):
+        return pages.select(*carried, _ruling(rules).alias("url")).select(*carried, "url.*")
+    addresses = pages.select(*carried, *_address())
+    best = best_rules(addresses, rules)
+    return materialize(join_parent(addresses, best, ["host", "path"], "left"))
+
+
+def _address() -> list[Column]:
+    return [url_host("url").alias("host"), url_path("url").alias("path")]
+
+
 def _ruling(rules: Sequence[UrlRule]) -> Column:
     """The ``host`` and ``path`` of ``url``, the ``rule`` that fits best, and its ``ruling``."""
     if bad := [rule for rule in rules if rule.verdict not in (ALLOW, BLOCK) or not rule.host]:
-        raise ValueError(f"a rule needs a host, and the verdict {ALLOW} or {BLOCK}: {bad[0]}")
+        raise ValueError(f"{RULE_FORM}: {bad[0]}")
     best_first = sorted(
         rules, key=lambda rule: (len(rule.host + rule.path), len(rule.host), rule.verdict == BLOCK)
     )[::-1]
