@@ -27,6 +27,8 @@ _KEY_BITS = 40
 _SKIP_BITS = 3
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _CHARACTERS_AT_ONCE = 6000
+# A table of this many leading bits leads to a landmark's subsequence, or shows that there is none.
+_PREFIX_BITS = 19
 
 
 class Subsequences(NamedTuple):
@@ -76,16 +78,18 @@ class Landmarks:
         order = np.argsort(found.keys, kind="stable")
         self._landmark_of, self._weights = found.word_of[order], found.weights[order]
         keys, counts = np.unique(found.keys, return_counts=True)
-        self._keys, self._bounds = pa.array(keys), bounds_of(np.append(counts, 0))
+        self._keys, self._bounds = np.append(keys, 1 << _KEY_BITS), bounds_of(counts)
+        self._first_slots = np.full(1 << _PREFIX_BITS, -1, np.int32)
+        prefixes, firsts = np.unique(keys >> (_KEY_BITS - _PREFIX_BITS), return_index=True)
+        self._first_slots[prefixes] = firsts
 
     def __len__(self) -> int:
         return len(self.words)
 
     def kernel(self, words: pa.Array) -> np.ndarray:
         """The kernel of each word with each landmark."""
-        found = subsequences(words)
-        slots = pc.index_in(found.keys, self._keys).fill_null(len(self._keys)).to_numpy()
-        counts = np.diff(self._bounds)[slots]
+        found, slots = self._look_up(subsequences(words))
+        counts = self._bounds[slots + 1] - self._bounds[slots]
         shared = ranges(self._bounds[slots], counts)
         cells = np.repeat(found.word_of * len(self), counts) + self._landmark_of[shared]
         products = np.repeat(found.weights, counts) * self._weights[shared]
@@ -104,3 +108,14 @@ class Landmarks:
         eigenvalues, vectors = np.linalg.eigh(self.kernel(self.words))
         useful = eigenvalues > 1e-4
         return vectors[:, useful] / np.sqrt(eigenvalues[useful])
+
+    def _look_up(self, found: Subsequences) -> tuple[Subsequences, np.ndarray]:
+        """The subsequences that some landmark has too, and their places among the sorted keys."""
+        slots = self._first_slots[found.keys >> (_KEY_BITS - _PREFIX_BITS)]
+        likely = np.flatnonzero(slots >= 0)
+        slots, keys = slots[likely], found.keys[likely]
+        while (is_short := self._keys[slots] < keys).any():
+            slots += is_short
+        is_equal = self._keys[slots] == keys
+        shared = likely[is_equal]
+        return Subsequences(*(column[shared] for column in found)), slots[is_equal]
