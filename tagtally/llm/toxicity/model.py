@@ -5,13 +5,15 @@ if its strongest sentence is beyond what such a text reaches. So length can't wa
 out.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from tagtally.llm.batches import Memo
+from tagtally.llm.batches import SLICE_BYTES, Memo, slices
 from tagtally.llm.calibration import fit_sigmoid, log_odds, sigmoid
 from tagtally.llm.toxicity.sentences import Sentences, split_sentences
 from tagtally.llm.toxicity.svm import SentenceSvm
@@ -24,6 +26,8 @@ _PRIOR = np.array([2.0, 2.0, -1.0, -3.0])
 # The share of clean texts whose strongest sentence may pass the bar, and how sharp that bar is.
 _BAR_PASSED_BY = 0.002
 _BAR_SLOPE = 3.0
+# The share of clean labels that is taken to be right.
+_TRUSTED = 0.998
 # The SVM has learnt the sample's worst clean sentences, so other texts reach this much higher.
 _UNSEEN_MARGINS = 1.25
 # A sentence with this share of the margin that toxic texts typically reach is no accident.
@@ -51,16 +55,13 @@ class ToxicityModel:
         excess = _excess(evidence, self.false_alarm_rate)
         as_a_whole = excess @ self.calibration[:-1] + self.calibration[-1]
         as_a_whole -= np.log(np.maximum(evidence[:, 2] / self.longest_seen, 1))
-        strongest = _strongest(sentences, margins, len(texts))
+        strongest = _strongest(sentences.text_of, margins, len(texts))
         at_worst = _BAR_SLOPE * (strongest - np.interp(evidence[:, 2], *self.bars))
         return pa.array(sigmoid(np.maximum(as_a_whole, at_worst)).round(9))
 
     @cached_property
     def _word_values(self) -> Memo:
-        return Memo(self._evaluate)
-
-    def _evaluate(self, words: pa.Array) -> pa.Array:
-        return pa.array(self.svm.word_values(words), pa.float32())
+        return _remembering(self.svm)
 
 
 def fit_model(
@@ -68,45 +69,74 @@ def fit_model(
     labels: np.ndarray,
     training: Training = Training(),
     toxic_share: float | None = None,
+    spare: pa.Array = pa.array([], pa.string()),
 ) -> ToxicityModel:
     """Fit on texts with boolean labels. Without words of both kinds, no text is found toxic.
 
-    If the texts are a sample that favours one label, give the ``toxic_share`` of all texts.
+    If the texts are a sample that favours one label, give the ``toxic_share`` of all texts. The
+    ``spare`` texts are clean ones that the SVM never sees; they show how it does on unknown prose.
     """
-    sentences = split_sentences(texts)
     is_control = ~labels & (np.cumsum(~labels) % _CONTROL_EVERY == 0)
-    svm = train_svm(sentences, labels, is_control, training)
+    svm = train_svm(split_sentences(texts), labels, is_control, training)
     if not svm.coefficients.any():
         return ToxicityModel(svm._replace(bias=-1.0), 0.0, _PRIOR, np.zeros((2, 1)), 1)
-    margins = sentences.totals(svm.word_values(sentences.words)) + svm.bias
-    evidence = _evidence(sentences, margins, len(texts))
+
+    texts, labels = pa.concat_arrays([texts, spare]), np.pad(labels, (0, len(spare)))
+    is_control = np.pad(is_control, (0, len(spare)), constant_values=True)
+    margins, text_of, evidence = map(np.concatenate, zip(*_judged_in_slices(svm, texts)))
     # One more alarm than was seen, since a few control texts can't show that there are none.
     alarms, _, words = evidence[is_control].sum(axis=0)
     rate = (alarms + 1) / (words + 1000)
     calibration = fit_sigmoid(_excess(evidence, rate), labels, _PRIOR)
     if toxic_share is not None:
         calibration[-1] += log_odds(toxic_share) - log_odds(labels.mean())
-    typical = np.median(_strongest(sentences, margins, len(texts))[labels])
-    bars = _bars(margins[~labels[sentences.text_of]], evidence[~labels, 2], typical)
+    strongest = _strongest(text_of, margins, len(texts))
+    clean, typical = _trusted(~labels, strongest), np.median(strongest[labels])
+    doubted = np.count_nonzero(~labels & ~clean)
+    bars = _bars(margins[clean[text_of]], evidence[~labels, 2].sum(), doubted, typical)
     return ToxicityModel(svm, rate, calibration, bars, evidence[:, 2].max())
 
 
-def _strongest(sentences: Sentences, margins: np.ndarray, n_texts: int) -> np.ndarray:
+def _remembering(svm: SentenceSvm) -> Memo:
+    return Memo(partial(_word_values, svm))
+
+
+def _word_values(svm: SentenceSvm, words: pa.Array) -> pa.Array:
+    return pa.array(svm.word_values(words), pa.float32())
+
+
+def _judged_in_slices(svm: SentenceSvm, texts: pa.Array) -> Iterator[tuple[np.ndarray, ...]]:
+    """For a few texts at a time: each sentence's margin and text, and each text's evidence."""
+    word_values = _remembering(svm)
+    for rows in slices(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        sentences = split_sentences(texts[rows])
+        margins = sentences.totals(word_values(sentences.words).to_numpy()) + svm.bias
+        evidence = _evidence(sentences, margins, rows.stop - rows.start)
+        yield margins, rows.start + sentences.text_of, evidence
+
+
+def _strongest(text_of: np.ndarray, margins: np.ndarray, n_texts: int) -> np.ndarray:
     strongest = np.full(n_texts, -np.inf)
-    np.maximum.at(strongest, sentences.text_of, margins)
+    np.maximum.at(strongest, text_of, margins)
     return strongest
 
 
-def _bars(clean_margins: np.ndarray, clean_words: np.ndarray, toxic_margin: float) -> np.ndarray:
+def _trusted(is_clean: np.ndarray, strongest: np.ndarray) -> np.ndarray:
+    """The texts labelled clean, but for the few that seem most toxic, since labels can be wrong."""
+    return is_clean & (strongest <= np.quantile(strongest[is_clean], _TRUSTED, method="higher"))
+
+
+def _bars(
+    clean_margins: np.ndarray, clean_words: float, doubted: int, toxic_margin: float
+) -> np.ndarray:
     """The k-th highest margin among W clean words is reached by a share k n / W of n-word texts.
 
-    The very highest are passed over, since labels can be wrong, and no bar is below the SVM's own,
-    0. Beyond the lengths that the sample can speak for, the bar nears a typical ``toxic_margin``.
+    Each ``doubted`` text takes one of the first ranks but sets no bar. No bar is below the SVM's
+    own, 0. Beyond the lengths that the sample can speak for, it nears a typical ``toxic_margin``.
     """
     highest = np.append(np.sort(clean_margins[clean_margins > 0])[::-1], 0.0)
-    lengths = _BAR_PASSED_BY * clean_words.sum() / np.arange(1, len(highest) + 1)
-    doubted = min(int(_BAR_PASSED_BY * len(clean_words)), len(highest) - 1)
-    seen = np.stack([lengths, _UNSEEN_MARGINS * highest])[:, doubted:][:, ::-1]
+    lengths = _BAR_PASSED_BY * clean_words / (np.arange(1, len(highest) + 1) + doubted)
+    seen = np.stack([lengths, _UNSEEN_MARGINS * highest])[:, ::-1]
     beyond = [10 * seen[0, -1], max(seen[1, -1], _PLAINLY_TOXIC * toxic_margin)]
     return np.column_stack([seen, beyond])
 

@@ -13,6 +13,7 @@ from tagtally.sources.files import materialize
 THRESHOLD = 0.5
 SAMPLE_ROWS = 4000
 SAMPLE_BYTES = 2_000_000
+SPARE_SAMPLES = 3
 
 
 def fit_toxicity(
@@ -21,14 +22,16 @@ def fit_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
     training: Training = Training(),
+    spare_samples: int = SPARE_SAMPLES,
 ) -> ToxicityModel:
     """Learn from sentences or documents (``doc_id``, ``text``) and their ``toxic`` labels, 0 or 1.
 
     The sample is picked by a hash of the id, and holds whole texts: for each label, at most
     ``sample_rows`` of them and ``sample_bytes`` in all. ``training`` bounds what is taken from that
-    sample. Null ids and labels, and labels without a text, are passed over. An id with several
-    labels is toxic if any says so, and repeated texts count once. Unless the sample has words under
-    both labels, the model finds nothing toxic.
+    sample. Further clean texts, within ``spare_samples`` times those bounds, are kept from the SVM
+    and measure its false alarms. Null ids and labels, and labels without a text, are passed over.
+    An id with several labels is toxic if any says so, and repeated texts count once. Unless the
+    sample has words under both labels, the model finds nothing toxic.
     """
     known = materialize(
         labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
@@ -37,8 +40,8 @@ def fit_toxicity(
         .join(texts.select("doc_id").distinct(), "doc_id")
     )
     toxic, clean = (
-        known.where(known.toxic == label).orderBy(F.xxhash64("doc_id")).limit(sample_rows)
-        for label in (True, False)
+        known.where(known.toxic == label).orderBy(F.xxhash64("doc_id")).limit(count * sample_rows)
+        for label, count in ((True, 1), (False, 1 + spare_samples))
     )
     candidates = materialize(
         texts.select("doc_id", "text")
@@ -48,25 +51,31 @@ def fit_toxicity(
         .agg(F.min(F.xxhash64("doc_id", "text")).alias("pick"))
     )
     sizes = candidates.select("pick", "toxic", F.octet_length("text")).orderBy("pick")
-    picks = _within_budget(sizes.take(2 * sample_rows), sample_rows, sample_bytes)
-    sample = candidates.where(F.expr(f"pick IN ({', '.join(['NULL', *map(str, picks)])})"))
+    sizes = sizes.take((2 + spare_samples) * sample_rows)
+    picks = _within_budget(sizes, sample_rows, sample_bytes)
+    others = [row for row in sizes if not row.toxic and row.pick not in picks]
+    spare = _within_budget(others, spare_samples * sample_rows, spare_samples * sample_bytes)
+    sample = candidates.where(F.expr(f"pick IN ({', '.join(['NULL', *map(str, picks | spare)])})"))
     sample = sample.toArrow().sort_by("pick")
+    texts = sample["text"].combine_chunks().cast(pa.string())
+    is_spare = np.isin(sample["pick"].to_numpy(), list(spare))
     return fit_model(
-        sample["text"].combine_chunks().cast(pa.string()),
-        np.asarray(sample["toxic"], bool),
+        texts.filter(~is_spare),
+        np.asarray(sample["toxic"], bool)[~is_spare],
         training,
         toxic_share=known.selectExpr("avg(int(toxic))").first()[0],
+        spare=texts.filter(is_spare),
     )
 
 
-def _within_budget(candidates: list, most_rows: int, most_bytes: int) -> list[int]:
+def _within_budget(candidates: list, most_rows: int, most_bytes: int) -> set[int]:
     """Each candidate in turn, if its label still has room for it."""
-    rows, used, picks = [0, 0], [0, 0], []
+    rows, used, picks = [0, 0], [0, 0], set()
     for pick, toxic, size in candidates:
         if rows[toxic] < most_rows and used[toxic] + size <= most_bytes:
             rows[toxic] += 1
             used[toxic] += size
-            picks.append(pick)
+            picks.add(pick)
     return picks
 
 

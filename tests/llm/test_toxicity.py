@@ -119,6 +119,19 @@ def test_scores_equal_those_of_a_plain_implementation(model):
         assert model(pa.array([text]))[0].as_py() == pytest.approx(1 / (1 + math.exp(-logit)), 0.01)
 
 
+def test_spare_texts_teach_the_svm_nothing_but_quiet_its_false_alarms(model):
+    random = Random(4)
+    clean = [f"{prose(random, 200)} the dunces" for _ in range(120)]
+    texts, labels = labelled_sentences()
+    warned = fit_model(
+        pa.array(texts), np.array(labels), Training(landmarks=64), spare=pa.array(clean[:100])
+    )
+    assert np.array_equal(warned.svm.coefficients, model.svm.coefficients)
+    unseen = pa.array(clean[100:])
+    assert warned(unseen).to_numpy().max() < 0.5 <= np.median(model(unseen))
+    assert warned(pa.array(["you blockhead"]))[0].as_py() >= 0.5
+
+
 def test_the_end_of_a_very_long_text_counts(spark, model):
     long = prose(Random(3), 60_000)
     texts = [long, f"{long} you dunce", None, "", "x" * 200_000, "you blockhead"]
