@@ -146,11 +146,15 @@ def untouched_results(results: DataFrame) -> DataFrame:
     return results.selectExpr("*", "recovery_count AS old_recovery_count", "'keep' AS action")
 
 
-def purge_uncounted(ledger: DataFrame, totals: DataFrame) -> DataFrame:
-    """Extend a result ledger: unpooled strata whose counted types sum to 0 lose all their rows."""
+def purge_uncounted(ledger: DataFrame, totals: DataFrame, aligned: bool = False) -> DataFrame:
+    """Extend a result ledger: unpooled strata whose counted types sum to 0 lose all their rows.
+
+    Totals that are ``aligned`` with the buckets of the ledger meet it there. Of others, the strata
+    to purge are stored first, so that Spark can broadcast them if they are few.
+    """
     purged = totals.where(IS_PURGED).selectExpr("expansion_id", "true AS purged")
     return (
-        join_parent(ledger, measured(purged), "expansion_id", "left")
+        join_parent(ledger, purged if aligned else measured(purged), "expansion_id", "left")
         .where("purged IS NULL OR action <> 'insert'")
         .withColumn("action", F.expr("if(purged, 'delete', action)"))
         .drop("purged")

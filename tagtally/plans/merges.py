@@ -71,7 +71,8 @@ def checked_mark_history(
     """
     tables, stamp = Tables(spark, data_dir), stamp_for(stamp, output_dir, history_dir)
     output, tags = _merge_tags(tables, output_dir, stamp)
-    ledger = marks.merge_marks(tables["checked_mark"], tags, stamp)
+    work = partial(marks.merge_marks, stamp=stamp)
+    ledger = tables.layout.each_part(work, tables.as_laid_out("checked_mark"), tags)
     return output.append_history(history_dir, stamp, marks.mark_history(ledger, stamp))
 
 
@@ -117,13 +118,14 @@ def result_purge_zero(
     tables = Tables(spark, data_dir)
     reads = ["expansion", "expansion_result"]
     output = JobOutput(tables, output_dir, reads, "result_purge_zero")
-    stored = tables["expansion_result"]
-    totals = results.stratum_totals(tables.strata, stored)
-    ledger = output.step(
-        "ledger", lambda: results.purge_uncounted(results.untouched_results(stored), totals)
-    )
+
+    def purge(stored: DataFrame, totals: DataFrame) -> DataFrame:
+        untouched = results.untouched_results(stored)
+        return results.purge_uncounted(untouched, totals, aligned=tables.layout is not FLAT)
+
+    ledger = _merge(output, "expansion_result", purge, _stratum_totals(tables, tables.strata))
     _publish(output, {"expansion_result": ledger}, checks={})
-    return ledger.where("action = 'delete'").select(*stored.columns)
+    return ledger.where("action = 'delete'").select(*SCHEMAS["expansion_result"].names)
 
 
 def factor_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -155,7 +157,7 @@ def snout_count_update(
     reads = ["expansion", "expansion_result"]
     output = JobOutput(tables, output_dir, reads, "snout_count_update")
     untouched = factors.untouched_strata(tables["expansion"])
-    totals = results.result_totals(tables["expansion_result"])
+    totals = tables.layout.reduced(results.result_totals, tables.as_laid_out("expansion_result"))
     merged = factors.merge_snout_counts(untouched, totals)
     ledger = output.stratum_ledger("ledger", lambda: factors.narrowed(merged), tables.layout)
     _publish(output, {"expansion": ledger}, checks={})
@@ -174,6 +176,11 @@ def _counted_once(output: JobOutput, per_stratum: DataFrame) -> DataFrame:
     return per_stratum if layout is FLAT else output.step("counts", lambda: per_stratum, layout)
 
 
+def _stratum_totals(tables: Tables, strata: DataFrame) -> DataFrame:
+    stored = tables.as_laid_out("expansion_result")
+    return tables.layout.each_part(results.stratum_totals, strata, stored)
+
+
 def _merge(output: JobOutput, table: str, work: Work, targets: DataFrame) -> DataFrame:
     layout = output.tables.layout if table in BUCKETED_TABLES else FLAT
     return output.merge(f"{table}_ledger", layout, work, output.tables.as_laid_out(table), targets)
@@ -195,8 +202,7 @@ def _sync_adjustments(
     stamp = stamp_for(stamp, output_dir)
     reads = ["expansion", "expansion_result", level.table]
     output = JobOutput(tables, output_dir, reads, f"{level.table}_sync", stamp=stamp)
-    strata, stored_results = tables.strata.where(level.strata), tables["expansion_result"]
-    totals = _counted_once(output, results.stratum_totals(strata, stored_results))
+    totals = _stratum_totals(tables, tables.strata.where(level.strata))
     ledger = _merge(output, level.table, partial(merge_adjustments, level, stamp=stamp), totals)
     found = partial(findings.of_adjustments, level, ledger)
     _publish(output, {level.table: ledger}, {f"{level.name}_adjustments": found})

@@ -48,6 +48,10 @@ class Layout:
         """The rows, each in the task that reads the stored rows of its stratum."""
         return rows
 
+    def reduced(self, summarize: Work, stored: DataFrame) -> DataFrame:
+        """The one row per stratum that ``summarize`` makes of stored rows, ``aligned``."""
+        return self.each_part(lambda part: self.aligned(summarize(part)), stored)
+
     def write(self, rows: DataFrame, target: Location) -> DataFrame:
         """Write a new table, whole or not at all, and return it as read back."""
         return write_parquet(rows, target)
