@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tagtally.llm.columns import let, record
 from tagtally.operators.joins import join_parent, prefilter
-from tagtally.sources.files import Location, write_parquet
+from tagtally.sources.files import Location, materialize, write_parquet
 
 # Per level from the leaf up: the node's place in its run of children, and the others in that run.
 PROOF_TYPE = "array<struct<place: int, siblings: array<string>>>"
@@ -89,6 +89,14 @@ class Log:
         segments = reduce(DataFrame.union, self.tiers)
         return segments.where("size = total").selectExpr("tree", "root AS digest")
 
+    def unshared(self, leaves: DataFrame, other: "Log") -> DataFrame:
+        """Those of this log's leaves whose block is not in another log, at the same place."""
+        keys = ["tree", "block", "size", "root"]
+        own, theirs = (log.tiers[0].select(*keys) for log in (self, other))
+        blocks = materialize(own.join(theirs, keys, "left_anti").select("tree", "block"))
+        placed = leaves.withColumn("block", _div(F.col("index"), self.shape.block_size))
+        return placed.join(blocks, ["tree", "block"], "left_semi").select(*leaves.columns)
+
     def nodes(self) -> DataFrame:
         """Every node's ``tree``, ``position``, ``level`` and ``digest``."""
         shape, parts = self.shape, []

@@ -76,11 +76,17 @@ def write_manifest(
 
 
 class Manifest:
-    """A stored manifest. ``root`` is the digest to publish; all digests are hexadecimal."""
+    """A stored manifest. ``root`` is the digest to publish; all digests are hexadecimal.
 
-    def __init__(self, spark: SparkSession, manifest_dir: str):
+    Whoever can change a copy of the data can also write a manifest that fits it. So open one that
+    came with the data under its ``published_root``; it is refused if it claims another.
+    """
+
+    def __init__(self, spark: SparkSession, manifest_dir: str, published_root: str | None = None):
         folder = Location(spark, manifest_dir)
         summary = (folder / _SUMMARY_FILE).read_json()
+        if published_root not in (None, summary["root"]):
+            raise ValueError(f"{folder.path} has the root {summary['root']}, not {published_root}")
         self.root: str | None = summary["root"]
         self.fields: list[str] = summary["fields"]
         self._leaves = spark.read.parquet((folder / "leaves").path)
@@ -147,6 +153,31 @@ class Manifest:
         lost = join_parent(self._leaves.select("doc_id", "digest"), found, "digest", "left_anti")
         return lost.select("doc_id", F.col("digest").alias("leaf"))
 
+    def changes_since(self, earlier: "Manifest") -> DataFrame:
+        """Each ``doc_id`` whose rows differ from an earlier release's, from the manifests alone.
+
+        So many of its rows were ``added`` and ``removed``; an edited row is one of each, and copies
+        count singly. Null is an id. Blocks whose root has stayed are passed over, so edits and
+        appended rows shuffle only their own blocks. An insertion shifts the rest of its group.
+        """
+        if self.fields != earlier.fields:
+            raise ValueError("the leaves of the two manifests cover different fields")
+        now, before = (
+            one._groups.unshared(one._leaves, other._groups).withColumn("sign", F.lit(sign))
+            for one, other, sign in ((self, earlier, 1), (earlier, self, -1))
+        )
+        return (
+            now.unionByName(before)
+            .groupBy("doc_id", "digest")
+            .agg(F.expr("sum(sign) AS surplus"))
+            .where("surplus <> 0")
+            .groupBy("doc_id")
+            .agg(
+                F.expr("sum(greatest(surplus, 0)) AS added"),
+                F.expr("sum(greatest(-surplus, 0)) AS removed"),
+            )
+        )
+
     def _with_proofs(self, leaves: DataFrame) -> DataFrame:
         at_root = self._top.roots().select("tree", F.array().cast(PROOF_TYPE).alias("proof"))
         ends = self._top.with_proofs(self._subroots, at_root).select(

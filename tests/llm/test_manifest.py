@@ -129,6 +129,34 @@ def test_an_audit_tells_changed_added_and_deleted_rows_from_intact_ones(spark, m
     assert bag(manifest.missing(copy)) == rows(*((row[0], leaf(row)) for row in ROWS[:3]))
 
 
+def test_two_manifests_tell_which_ids_were_edited_added_and_removed(spark, manifest):
+    edited, moved = (*ROWS[40][:4], "edited"), (*ROWS[1][:2], "new", *ROWS[1][3:])
+    gone = (ROWS[40], ROWS[1], ROWS[10], (None, None, "odd", None, None))
+    kept = [row for row in ROWS[:-2] if row not in gone]
+    later = table(spark, SCHEMA, [*kept, edited, moved, *[(777, "web", "a", 1, "new")] * 2])
+    later = write_manifest(later, shape=SHAPE)
+    assert bag(later.changes_since(manifest)) == rows(
+        (edited[0], 1, 1),
+        (moved[0], 1, 1),
+        (ROWS[10][0], 0, 1),
+        (None, 0, 1),
+        (901, 0, 2),
+        (777, 2, 0),
+    )
+    compared = later._groups.unshared(later._leaves, manifest._groups).where("tree.group = 'a'")
+    assert compared.count() <= 2 * SHAPE.block_size
+    assert manifest.changes_since(manifest).isEmpty()
+
+
+def test_a_manifest_is_refused_under_another_root_or_beside_other_fields(spark, manifest, tmp_path):
+    folder = str(tmp_path / "manifest")
+    root = write_manifest(table(spark, SCHEMA, ROWS[:1]), folder, ["doc_id", "lang"]).root
+    with pytest.raises(ValueError, match="has the root"):
+        Manifest(spark, folder, published_root=manifest.root)
+    with pytest.raises(ValueError, match="different fields"):
+        Manifest(spark, folder, published_root=root).changes_since(manifest)
+
+
 def test_proofs_can_be_had_for_a_few_ids(spark, manifest):
     proofs = manifest.proofs(table(spark, "doc_id long", [(900,), (900,), (None,), (12345,)]))
     folded = proofs.select("doc_id", fold("leaf", "proof").alias("root"))
