@@ -11,6 +11,7 @@ segment is a line, or a *seam*: the words on both sides of a line break, which g
 n-grams that cross that break. The distinct segments are the only text that is shuffled.
 """
 
+import math
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -76,6 +77,22 @@ def resample(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> DataFra
     return keyed.join(keys, "key", "left_semi").select("document.*")
 
 
+def divergence(docs: DataFrame, target: DataFrame, draw: Draw = Draw()) -> float:
+    """How unlike the target a corpus is: the Kullback-Leibler divergence of their models, in nats.
+
+    Take it before and after ``resample``. Xie et al. found that a draw which lowers it more trains
+    a better model, so settings can be compared without training one. Only ``text`` is read, and it
+    counts as in ``importance_scores``. An empty corpus or target is uniform over the buckets.
+    """
+    counts = _bucket_counts(distinct_segments(docs, draw), distinct_segments(target, draw))
+    # A bucket that neither side uses has the log ratio 0, so it needs no row.
+    log_ratios = "(target + 1) * ln((target + 1) / (corpus + 1))"
+    sums = (f"coalesce(sum({term}), 0)" for term in (log_ratios, "corpus", "target"))
+    weighted, in_corpus, in_target = counts.selectExpr(*sums).first()
+    in_corpus, in_target = in_corpus + draw.buckets, in_target + draw.buckets
+    return weighted / in_target + math.log(in_corpus / in_target)
+
+
 def segments(text: Column | str, longest_ngram: int) -> Column:
     """The lines of a text that have words, and then its seams. Only seams hold a line break."""
     lines = F.filter(F.split(text_or_empty(text), "\n"), lambda line: line.rlike(TERM_CHARACTER))
@@ -131,20 +148,24 @@ def bucket_gains(corpus: DataFrame, target: DataFrame, buckets: int) -> DataFram
     to every count.
     """
 
-    def uses(distinct: DataFrame, name: str) -> DataFrame:
-        return distinct.selectExpr("explode(buckets) AS bucket", f"occurrences AS {name}")
-
     def total(name: str) -> Column:
         return (F.sum(name).over(Window.partitionBy(F.lit(0))) + buckets).cast("double")
 
-    counts = (
+    counts = _bucket_counts(corpus, target)
+    ratio = (counts.target + 1) * total("corpus") / ((counts.corpus + 1) * total("target"))
+    return counts.select("bucket", F.floor(SCALE * F.ln(ratio)).alias("gain"))
+
+
+def _bucket_counts(corpus: DataFrame, target: DataFrame) -> DataFrame:
+    def uses(distinct: DataFrame, name: str) -> DataFrame:
+        return distinct.selectExpr("explode(buckets) AS bucket", f"occurrences AS {name}")
+
+    return (
         uses(corpus, "corpus")
         .unionByName(uses(target, "target"), allowMissingColumns=True)
         .groupBy("bucket")
         .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("corpus", "target")))
     )
-    ratio = (counts.target + 1) * total("corpus") / ((counts.corpus + 1) * total("target"))
-    return counts.select("bucket", F.floor(SCALE * F.ln(ratio)).alias("gain"))
 
 
 def _ranked(docs: DataFrame, target: DataFrame, draw: Draw) -> DataFrame:

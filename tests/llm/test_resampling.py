@@ -11,7 +11,7 @@ from zlib import crc32
 import pytest
 from pyspark.sql import functions as F
 
-from tagtally.llm.resampling import Draw, distinct_segments, importance_scores, resample
+from tagtally.llm.resampling import Draw, distinct_segments, divergence, importance_scores, resample
 from tests.llm.support import documents, prose, table, with_clashing_columns
 from tests.support import bag, rows
 
@@ -92,6 +92,22 @@ def test_the_draw_takes_whole_rows_that_resemble_the_target(spark):
     assert drawn.dtypes == docs.dtypes
     ids = [row.doc_id for row in drawn.collect()]
     assert len(ids) == 20 and sum(doc_id < 20 for doc_id in ids) >= 15
+    target = documents(spark, [topical] * 500)
+    assert divergence(drawn, target) < divergence(docs, target)
+
+
+def test_the_divergence_equals_its_definition_over_all_buckets(spark):
+    texts, draw = [text for _, text in corpus()], Draw(longest_ngram=3, buckets=509)
+
+    def shares(some: list) -> list[float]:
+        counts = Counter(bucket for text in some for bucket in features(text, draw))
+        return [(counts[bucket] + 1) / (counts.total() + 509) for bucket in range(509)]
+
+    own, wanted = [*texts[:60], None, ""], texts[60:63]
+    expected = sum(p * math.log(p / q) for p, q in zip(shares(wanted), shares(own)))
+    docs, target = with_clashing_columns(documents(spark, own)), documents(spark, wanted)
+    assert divergence(docs, target, draw) == pytest.approx(expected)
+    assert divergence(docs.limit(0), target.limit(0), draw) == 0
 
 
 def test_an_empty_target_is_uniform_and_an_empty_corpus_gives_no_rows(spark):
