@@ -63,6 +63,33 @@ def drop_restricted(
     return docs.where(~F.exists(_standing(_scan("text", signatures).matches), is_barred))
 
 
+def license_inventory(
+    docs: DataFrame,
+    by: str = "source",
+    least_confidence: float = 0.5,
+    signatures: Sequence[Signature] = SIGNATURES,
+) -> DataFrame:
+    """Per ``group`` of the column ``by``, how many documents and words state each license.
+
+    Returns ``license``, its ``terms``, ``n_documents`` and ``n_words``. A document counts once for
+    each license that it states that confidently, or else under null, as null and empty texts do.
+    Null is a group, repeated rows all count, and an empty table gives no rows. Only each task's
+    sums are shuffled, so a group may have any share of the rows.
+    """
+
+    def stated(matches: Column) -> Column:
+        sure = F.filter(_standing(matches), lambda match: match.confidence >= least_confidence)
+        named = F.transform(sure, lambda match: record(license=match.label, terms=match.terms))
+        return F.array_distinct(named)
+
+    return (
+        docs.select(F.col(by).alias("group"), F.inline(F.array(_scan("text", signatures))))
+        .select("group", "n_words", F.inline_outer(stated(F.col("matches"))))
+        .groupBy("group", "license", "terms")
+        .agg(F.expr("count(*) AS n_documents"), F.expr("sum(n_words) AS n_words"))
+    )
+
+
 def _standing(matches: Column) -> Column:
     return F.filter(matches, lambda match: ~match.suppressed & match.label.isNotNull())
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from tagtally.llm.licenses.scanning import drop_restricted, scan_licenses
+from tagtally.llm.licenses.scanning import drop_restricted, license_inventory, scan_licenses
 from tagtally.llm.licenses.signatures import SIGNATURES, Signature
 from tests.llm.support import by_id, documents, prose, table, with_clashing_columns
 from tests.support import bag, plan_of, rows
@@ -133,6 +133,20 @@ def test_odd_rows_are_scanned_and_filtered(spark, size):
     assert bag(kept, "doc_id", "text") == rows(*(row for row in odd[:size] if row[0]))
 
 
+def test_an_inventory_counts_a_document_once_for_each_license_that_it_states(spark):
+    stated = [*[("web", "MIT License, MIT License")] * 2, ("web", "MIT License or CC BY-NC")]
+    silent = [("web", None), ("web", "SSPL"), (None, ""), (None, "not licensed under the GPL")]
+    docs = with_clashing_columns(table(spark, "source string, text string", stated + silent))
+    docs = docs.selectExpr("*", "1 AS group", "2 AS license", "3 AS matches")
+    assert bag(license_inventory(docs)) == rows(
+        ("web", "mit", "permissive", 3, 14),
+        ("web", "cc-by-nc", "noncommercial", 1, 6),
+        ("web", None, None, 2, 1),
+        (None, None, None, 2, 5),
+    )
+    assert license_inventory(docs.limit(0)).isEmpty()
+
+
 def test_the_scan_needs_no_shuffle_and_no_python(spark, sample_dir):
     plan = plan_of(scan_licenses(spark.read.parquet(f"{sample_dir}/documents.parquet")))
     assert not re.search("Exchange|EvalPython|from_json", plan)
