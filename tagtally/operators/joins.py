@@ -72,8 +72,29 @@ def join_parent(
     limit = broadcast_limit(rows)
     if input_bytes(rows) <= limit or estimated_bytes(parents) <= limit:
         return rows.join(parents, keys, how)
+    return _salted_join(rows, parents, keys, how, rows if scan is None else scan)
 
-    sampled = rows if scan is None else scan
+
+def join_ids(rows: DataFrame, ids: DataFrame, key: str, how: str) -> DataFrame:
+    """``join_parent`` for parents that are ids cut from a wider table; see ``shuffled_if_many``."""
+    if min(input_bytes(rows), input_bytes(ids)) <= broadcast_limit(rows):
+        return join_parent(rows, shuffled_if_many(ids), key, how)
+    return _salted_join(rows, shuffled_if_many(ids), [key], how, rows)
+
+
+def shuffled_if_many(ids: DataFrame) -> DataFrame:
+    """Ids cut from a wider table, which a join broadcasts only if it could broadcast that table.
+
+    Spark shares the size of a table's files among its columns by their types. Ids hardly compress
+    and most other columns do, so it takes millions of ids for a few megabytes, and gathers hundreds
+    on the driver.
+    """
+    return ids if input_bytes(ids) <= broadcast_limit(ids) else ids.hint("merge")
+
+
+def _salted_join(
+    rows: DataFrame, parents: DataFrame, keys: list[str], how: str, sampled: DataFrame
+) -> DataFrame:
     shares = frequent_values(sampled, F.xxhash64(*keys), least_share=0.5 / shuffle_tasks(rows))
     if not shares:
         return rows.join(parents, keys, how)

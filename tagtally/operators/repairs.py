@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tagtally.operators.adjustments import STORED_FAULT
-from tagtally.operators.joins import join_parent
+from tagtally.operators.joins import join_ids, join_parent
 from tagtally.sources.schemas import MERGE_KEYS, SCHEMAS, UPDATED_COLUMNS
 
 
@@ -27,7 +27,7 @@ def screen(table: str, rows: DataFrame, parents: DataFrame) -> DataFrame:
     elif "adjustment_qty" in rows.columns:
         fault = f"WHEN ({STORED_FAULT}) IS NOT NULL THEN 'unusable'"
     screened = (
-        join_parent(rows, parents.selectExpr(*known), link, "left")
+        join_ids(rows, parents.selectExpr(*known), link, "left")
         .withColumn("reason", F.expr(f"CASE WHEN has_parent IS NULL THEN 'orphan' {fault} END"))
         .drop("has_parent", "tag_action")
     )

@@ -2,11 +2,14 @@
 
 from collections import Counter
 
+import pytest
+
+from tagtally.operators import joins, repairs
 from tagtally.plans import checks
 from tagtally.plans.repairs import stored_table_repair
 from tagtally.sources.schemas import MERGE_KEYS
 from tagtally.sources.tables import Tables
-from tests.support import bag, files_under, rows, stratum, write_tables
+from tests.support import bag, files_under, plan_of, rows, stratum, write_tables
 
 LEAST = -(2**63)
 
@@ -60,3 +63,35 @@ def test_a_repair_loses_nothing_and_leaves_nothing_to_repair(spark, unruly_dir,
         assert bag(kept) + bag(removed) == bag(given)
     for job in (checks.repeated_key_errors, checks.adjustment_errors, stored_table_repair):
         assert bag(job(spark, output)) == Counter()
+
+
+@pytest.fixture
+def many_strata(spark, tmp_path) -> Tables:
+    """Strata too large to broadcast, although Spark's estimate of their ids alone is not."""
+    data = write_tables(
+        tmp_path,
+        expansion=[stratum(f"s{number}") for number in range(2000)],
+        expansion_result=[*(("s0", code, code) for code in range(5000)), ("gone", 1, 2)],
+        checked_tag=[("t1", "s1", 1), ("t2", "gone", 1)],
+        expansion_adjustment=[("e1", "s2", 3, "1.500"), ("e2", None, 3, "1.500")],
+    )
+    tables = Tables(spark.newSession(), data)
+    limit = joins.input_bytes(tables["expansion"]) // 2
+    tables.spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert joins.estimated_bytes(tables["expansion"].select("id")) < limit
+    return tables
+
+
+def test_the_ids_of_a_large_table_are_not_broadcast(many_strata, written_plans):
+    assert bag(stored_table_repair(many_strata.spark, many_strata.root.path)) == rows(
+        ("expansion_result", None, "gone", 1, "2.000", "orphan"),
+        ("checked_tag", "t2", "gone", 1, None, "orphan"),
+        ("expansion_adjustment", "e2", None, 3, "1.500", "orphan"),
+    )
+    with_strata = [plan for plan in written_plans if "/expansion.parquet" in plan]
+    assert ["Broadcast" in plan for plan in with_strata] == [False] * 3
+
+
+def test_rows_that_crowd_under_one_stratum_are_spread_to_meet_it(many_strata):
+    table = "expansion_result"
+    assert "_salt" in plan_of(repairs.screen(table, many_strata[table], many_strata["expansion"]))
