@@ -1,6 +1,7 @@
 """What must hold for a whole run, beyond the rows it returns."""
 
 from collections import Counter
+from dataclasses import replace
 from inspect import signature
 from pathlib import Path
 
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 from tagtally.codes import Scope
 from tagtally.operators import snapshots
 from tagtally.plans import merges, run
+from tagtally.plans.layouts import bucket_by_stratum
 from tagtally.plans.phases import PHASES, ExpansionRun
 from tagtally.plans.run_sql import CHANGE_REPORT
+from tagtally.plans.selection import STALE_SCOPES
 from tagtally.plans.stages_sql import SNOUT_COUNT_DIFF
 from tagtally.sources.files import UnfinishedOutputError
 from tagtally.sources.outputs import OutputInUseError, read_mark_history
@@ -176,3 +179,55 @@ def test_unknown_codes_change_nothing(spark, three_years, tmp_path):
 def test_a_run_of_stale_scopes_takes_linked_scopes_along(spark, three_years):
     outcome = run.expansion_run_stale(spark, three_years)
     assert set(bag(outcome, "expansion_id", "pooled_catch_count")) == {("a", 200), ("partner", 200)}
+
+
+@pytest.fixture(scope="module")
+def mostly_stale(tmp_path_factory) -> str:
+    """Two of three strata are stale. The third has faulty rows, as has one that is gone."""
+    names = ("a", "b", "settled", "gone")
+    return write_tables(
+        tmp_path_factory.mktemp("stale"),
+        expansion=[
+            stratum("a", "winter"),
+            stratum("b"),
+            stratum("settled", run_year=2020, snout_count=9),
+        ],
+        recovery_fish=fish("a", 1, 4) + fish("b") + fish("b", 8) + fish("settled") + fish("gone"),
+        expansion_result=[("b", 1, 5), ("settled", 1, 1), ("gone", 1, 7)],
+        checked_tag=[(f"tag-{name}", name, 1) for name in names],
+        checked_mark=[(f"mark-{name}", f"tag-{name}", 1, 9) for name in (*names, "untagged")],
+        expansion_adjustment=[(f"{name}{n}", name, 3, "0.500") for name in names for n in (1, 2)],
+        pooled_expansion=[("winter", 1, 1, 7, None, 7)],
+    )
+
+
+@pytest.fixture(scope="module")
+def run_on_copies(spark, mostly_stale) -> ExpansionRun:
+    selection = replace(STALE_SCOPES, may_be_broad=False)
+    return ExpansionRun(spark, mostly_stale, None, STAMP, selection).execute()
+
+
+def test_a_run_of_most_scopes_scans_stored_rows_only_to_merge_them(
+    shuffling_spark, mostly_stale, written_plans
+):
+    outcome = run.expansion_run_stale(shuffling_spark, mostly_stale)
+    plans = "".join(written_plans)
+    # Results are also read to find stale scopes, and to total the selected and the other strata.
+    scans = {"checked_tag": 1, "checked_mark": 1, "expansion_adjustment": 1, "expansion_result": 4}
+    assert {table: plans.count(f"{mostly_stale}/{table}.parquet") for table in scans} == scans
+    assert not [table for table in scans if f"selected_{table}" in plans]
+    assert bag(outcome, "expansion_id", "marked_fish") == {("a", 4): 1, ("b", 2): 1}
+
+
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_merging_whole_tables_neither_changes_nor_reports_other_rows(
+    spark, mostly_stale, run_on_copies, tmp_path, bucketed
+):
+    data, output, expected = mostly_stale, f"{tmp_path}/run", run_on_copies.output.root.path
+    if bucketed:
+        bucket_by_stratum(spark, mostly_stale, data := f"{tmp_path}/buckets", 2)
+    outcome = run.expansion_run_stale(spark, data, output, STAMP)
+    assert bag(outcome) == bag(run_on_copies.outcomes())
+    assert state(spark, output) == state(spark, expected)
+    assert side_outputs(spark, output) == side_outputs(spark, expected)
+    assert Tables(spark, output).layout == Tables(spark, data).layout
