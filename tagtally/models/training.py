@@ -83,5 +83,7 @@ def _fit(
         .sortWithinPartitions(*traits, "label")
     )
     model = estimator.fit(hasher.transform(rows))
+    # The training summary holds the session, which can't go to tasks once it has observed metrics.
+    model._java_obj.setSummary(getattr(merged.sparkSession._jvm, "scala.Option").empty())
     mean = f"coalesce(sum(label * weight) / sum(weight), {fmean(prior_labels)}D)"
     return Fit(PipelineModel([_deriver(traits), hasher, model]), merged.selectExpr(mean).first()[0])

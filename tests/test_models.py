@@ -5,8 +5,11 @@ from statistics import fmean
 
 import pytest
 from pyspark.ml import PipelineModel
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 
 from tagtally.models import jobs
+from tagtally.models.training import fit_classifier
 from tagtally.sources.tables import Tables
 from tests.support import bag, fish, rows, run_sql, stratum, write_tables
 from tests.unruly import unruly_tables
@@ -106,3 +109,10 @@ def test_a_stratum_without_a_catch_gets_the_usual_ratio_as_its_factor(spark, tmp
 @pytest.mark.parametrize("job", [jobs.no_tag_model, jobs.missing_catch_model])
 def test_empty_tables_give_no_scores(spark, empty_dir, job):
     assert job(spark, empty_dir).isEmpty()
+
+
+def test_a_classifier_scores_in_a_session_that_has_observed_metrics(spark):
+    examples = spark.newSession().range(8).selectExpr("id", "double(id % 2) AS label")
+    examples.observe(Observation(), F.count("*")).collect()
+    scored = fit_classifier(examples, {"parity": "id % 2"}).model.transform(examples)
+    assert bag(scored, "label", "prediction") == {(0, 0): 4, (1, 1): 4}
