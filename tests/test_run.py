@@ -26,6 +26,8 @@ from tests.support import (
     bag,
     files_under,
     fish,
+    plan_of,
+    rows,
     run_sql,
     stratum,
     write_tables,
@@ -79,6 +81,54 @@ def test_a_run_writes_its_reports(spark, unruly_dir, finished):
     assert {stage for (stage,) in stages} == expected
 
 
+def test_work_on_pools_and_the_outcome_do_not_scan_the_stored_strata(
+    shuffling_spark, unruly_dir, tmp_path, written_plans
+):
+    outcome = run.expansion_run(shuffling_spark, unruly_dir, str(tmp_path), STAMP)
+    stored = f"{unruly_dir}/expansion.parquet"
+    # For the counts, pool status, links, change report and next state, and twice for the ledger.
+    assert "".join(written_plans).count(stored) == 7
+    assert stored not in plan_of(outcome) and "work/expansion_ledger" not in plan_of(outcome)
+
+
+def test_odd_pool_links_and_repeated_strata_reach_the_findings_and_the_outcome(spark, tmp_path):
+    data = write_tables(
+        tmp_path / "in",
+        expansion=[
+            *[stratum("twice", "winter")] * 2,
+            stratum("aware", "winter", awareness_qty="0.500"),
+            stratum("unflagged", "winter", pooled_data_indicator=None),
+            stratum("unknown", pooled_data_indicator=None),
+            stratum("flag-only", pooled_data_indicator=True, run_year=2019),
+            stratum("id-only", "winter", pooled_data_indicator=False, run_year=2019),
+            stratum("adrift", "gone", run_year=2020),
+        ],
+        pooled_expansion=[("winter", 1, 1, 7, None, 7)],
+    )
+    started = ExpansionRun(spark, data, f"{tmp_path}/out", STAMP)
+    from_ledgers = bag(started.execute(stop_after="expand").outcomes())
+    outcome = started.execute().outcomes()
+    assert bag(outcome) == from_ledgers
+    assert set(bag(outcome, "expansion_id", "expansion_factor_qty", "pooled_catch_count")) == {
+        ("twice", "5.00", 300),
+        ("aware", "1.67", 300),
+        ("unflagged", None, 300),
+        ("unknown", None, None),
+        ("flag-only", None, None),
+        ("id-only", "5.00", 300),
+        ("adrift", None, None),
+    }
+    findings = spark.read.parquet(f"{tmp_path}/out/reports/findings")
+    of_links = findings.where("stage IN ('pools', 'factors')")
+    assert bag(of_links, "stage", "reason", "subject_id") == rows(
+        ("pools", "flag_without_pool", "flag-only"),
+        ("pools", "pool_without_flag", "id-only"),
+        ("pools", "missing_pool", "gone"),
+        ("factors", "awareness_with_pool", "aware"),
+        ("factors", "pool_without_flag", "id-only"),
+    )
+
+
 def test_ids_stay_unique(spark, finished):
     tables = Tables(spark, finished)
     for table in UPDATED_COLUMNS.keys() - {"expansion_result"}:
