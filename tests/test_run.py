@@ -170,6 +170,32 @@ def test_starting_a_finished_run_again_writes_nothing(spark, unruly_dir, finishe
     assert files_under(finished) == before
 
 
+def test_a_restart_scans_the_fish_and_each_published_table_once(
+    shuffling_spark, unruly_dir, tmp_path, written_plans
+):
+    counts = run.expansion_run_restart(shuffling_spark, unruly_dir, str(tmp_path), stamp=STAMP)
+    assert "".join(written_plans).count(f"{unruly_dir}/recovery_fish.parquet") == 1
+    published = ("expansion", "expansion_result", "checked_tag", "checked_mark")
+    assert [plan_of(counts).count(f"{tmp_path}/{x}.parquet") for x in published] == [1, 1, 1, 1]
+
+
+def test_row_counts_take_in_bare_and_repeated_tags_but_no_orphans(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        expansion=[stratum(name) for name in ("bare", "twice", "empty")],
+        expansion_result=[("twice", 1, None), ("twice", 1, None), (None, 1, 1)],
+        checked_tag=[("b", "bare", 1), (None, "bare", 1), *[("t", "twice", 1)] * 2, ("x", None, 1)],
+        checked_mark=[("m", "t"), ("n", "t"), ("o", "x"), ("p", "gone"), ("q", None)],
+        checked_mark_history=[("m", "t"), ("p", "gone"), ("q", None)],
+    )
+    tables = Tables(spark, data)
+    history, tags = tables["checked_mark_history"], tables["checked_tag"]
+    counts = snapshots.stratum_row_counts(tables, history, tags)
+    assert bag(counts.drop("snout_count", "expansion_factor_qty")) == rows(
+        ("bare", 0, 2, 0, 0), ("twice", 2, 2, 4, 2), ("empty", 0, 0, 0, 0)
+    )
+
+
 def test_an_output_folder_belongs_to_one_run(spark, unruly_dir, sample_dir, finished):
     for data, output in ((sample_dir, finished), (unruly_dir, unruly_dir)):
         with pytest.raises(OutputInUseError):
