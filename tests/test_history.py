@@ -1,17 +1,31 @@
 """What identifies a run, and the marks as they stood at earlier times."""
 
 import os
+import random
 import re
 from shutil import copytree
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagtally.catalog import JOBS
 from tagtally.functions.stamps import RunStamp, StampReusedError
 from tagtally.plans import merges
 from tagtally.plans.history import checked_mark_as_of
+from tagtally.plans.history_sql import CHECKED_MARK_AS_OF
 from tagtally.sources.outputs import OutputInUseError, read_mark_history
-from tests.support import STAMP, bag, fish, plan_of, rows, stratum, utc, write_tables
+from tests.support import (
+    STAMP,
+    assert_same_table,
+    bag,
+    fish,
+    plan_of,
+    rows,
+    run_sql,
+    stratum,
+    utc,
+    write_tables,
+)
 
 
 def with_stored_count(folder, count: int) -> str:
@@ -95,6 +109,48 @@ def test_the_first_change_after_an_instant_holds_the_mark_as_it_was(spark, tmp_p
     )
 
 
+def test_images_are_reduced_before_the_shuffles_and_repeated_per_instant_after_them(
+    shuffling_spark, tmp_path
+):
+    plan = plan_of(checked_mark_as_of(shuffling_spark, with_stored_count(tmp_path, 7)))
+    assert "as_of#" not in plan[plan.index("Exchange") :]
+    assert re.search(r"hashpartitioning\(checked_mark_id#\d+, \d+\).*\n.*partial_max", plan)
+
+
+def test_looking_back_copes_with_nulls_ties_and_repeated_ids(shuffling_spark, tmp_path):
+    pick = random.Random(0).choice
+    times = [utc(year, 1, 1) for year in (2014, 2015, 2017, 2019, 2020, 2022, 2023)]
+
+    def image() -> dict:
+        return {
+            "checked_tag_id": pick([None, "t", "twice", "gone"]),
+            "adipose_clip_status_code": pick([None, 1, 2]),
+            "fish_count": pick([None, 0, 5]),
+            "create_datetime": pick([None, *times]),
+            "create_history_datetime": pick([None, *times]),
+        }
+
+    ids = [None, *map(str, range(150))]
+    history = [image() | {"checked_mark_id": pick(ids)} for _ in range(600)]
+    stored = {
+        "checked_tag": [("t", "a", 1), ("twice", "b", 1), ("twice", None, 1), (None, "c", 1)],
+        "checked_mark": [image() | {"id": pick(ids)} for _ in range(200)],
+    }
+    data = write_tables(tmp_path / "all", **stored, checked_mark_history=history * 2)
+    # A change without a time comes after no instant.
+    timed = [row for row in history if row["create_history_datetime"]]
+    expected = write_tables(tmp_path / "timed", **stored, checked_mark_history=timed)
+    found = checked_mark_as_of(shuffling_spark, data)
+    assert_same_table(found.toArrow(), run_sql(expected, CHECKED_MARK_AS_OF))
+
+    in_2019 = F.col("as_of") == utc(2019, 1, 1)
+    monthly = [utc(year, month, 1) for year in range(2014, 2024) for month in range(1, 13)]
+    for instants in ([utc(2019, 1, 1)] * 2, monthly):
+        others = checked_mark_as_of(shuffling_spark, data, instants)
+        assert bag(others.where(in_2019)) == bag(found.where(in_2019))
+    assert checked_mark_as_of(shuffling_spark, data, []).isEmpty()
+
+
 def test_a_recount_can_be_looked_back_on(spark, tmp_path):
     output, history = f"{tmp_path}/out", f"{tmp_path}/history"
     merges.checked_mark_sync(spark, with_stored_count(tmp_path / "in", 7), output, STAMP, history)
