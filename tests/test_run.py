@@ -1,5 +1,6 @@
 """What must hold for a whole run, beyond the rows it returns."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from inspect import signature
@@ -9,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tagtally.codes import Scope
-from tagtally.operators import snapshots
+from tagtally.operators import joins, snapshots
 from tagtally.plans import merges, run
 from tagtally.plans.layouts import bucket_by_stratum
 from tagtally.plans.phases import PHASES, ExpansionRun
@@ -91,6 +92,46 @@ def test_work_on_pools_and_the_outcome_do_not_scan_the_stored_strata(
     assert stored not in plan_of(outcome) and "work/expansion_ledger" not in plan_of(outcome)
 
 
+@pytest.fixture
+def sampled_plans(monkeypatch) -> list[str]:
+    """The plan of every key that is sampled for hot values during a test."""
+    plans, sample = [], joins.frequent_values
+
+    def record(frame, value, least_share):
+        plans.append(plan_of(frame.select(value)))
+        return sample(frame, value, least_share)
+
+    monkeypatch.setattr(joins, "frequent_values", record)
+    return plans
+
+
+def test_one_sample_spreads_a_hot_pool_in_every_join_to_the_pools(
+    shuffling_spark, tmp_path, sampled_plans, written_plans
+):
+    data = write_tables(
+        tmp_path / "in",
+        expansion=[
+            *(stratum(f"week-{n}", "winter") for n in range(40)),
+            *[stratum("twice", "gone", run_year=2019)] * 2,
+            stratum(None, "winter", pooled_data_indicator=None),
+            stratum("flag-only", pooled_data_indicator=True, run_year=2019),
+        ],
+        pooled_expansion=[("winter", 1, 1, 7, None, 7)],
+    )
+    outcome = run.expansion_run(shuffling_spark, data, f"{tmp_path}/out", STAMP)
+    of_pools = [plan for plan in sampled_plans if "xxhash64(pooled_expansion_id" in plan]
+    assert len(of_pools) == 1 and "work/linked_strata" in of_pools[0]
+    # The factors, their findings and the outcome.
+    plans = "".join([*written_plans, plan_of(outcome)])
+    assert len(re.findall(r"Join \[pooled_expansion_id#\d+, _salt", plans)) == 3
+    assert bag(outcome, "expansion_id", "expansion_factor_qty", "pooled_catch_count") == rows(
+        *((f"week-{n}", "5.00", 4000) for n in range(40)),
+        *[("twice", None, None)] * 2,
+        (None, None, 4000),
+        ("flag-only", None, None),
+    )
+
+
 def test_odd_pool_links_and_repeated_strata_reach_the_findings_and_the_outcome(spark, tmp_path):
     data = write_tables(
         tmp_path / "in",
