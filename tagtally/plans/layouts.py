@@ -6,7 +6,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tagtally.operators.joins import input_bytes, join_parent, shuffle_tasks
+from tagtally.operators.joins import LEAST_HOT_ROWS, input_bytes, join_parent, shuffle_tasks
 from tagtally.operators.scopes import filed_by_year
 from tagtally.session import concurrently
 from tagtally.sources.buckets import BUCKETED_TABLES, Bucketing, bucketed_columns
@@ -18,8 +18,6 @@ from tagtally.sources.tables import Tables
 from tagtally.sources.year_tables import YearTable
 
 BUCKET_BYTES = 128 << 20
-# No task is slowed by a stratum with fewer stored rows than this, whatever their share.
-LEAST_HOT_ROWS = 10_000
 
 
 def split_by_year(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:

@@ -13,8 +13,8 @@ from tagtally.codes import Scope
 from tagtally.operators import joins, snapshots
 from tagtally.plans import merges, run
 from tagtally.plans.layouts import bucket_by_stratum
-from tagtally.plans.phases import PHASES, ExpansionRun
-from tagtally.plans.run_sql import CHANGE_REPORT
+from tagtally.plans.phases import PHASES, ExpansionRun, Forecast
+from tagtally.plans.run_sql import CHANGE_REPORT, EXPANSION_RUN_RESTART
 from tagtally.plans.selection import STALE_SCOPES
 from tagtally.plans.stages_sql import SNOUT_COUNT_DIFF
 from tagtally.sources.files import UnfinishedOutputError
@@ -220,6 +220,37 @@ def test_a_restart_scans_the_fish_and_each_published_table_once(
     assert [plan_of(counts).count(f"{tmp_path}/{x}.parquet") for x in published] == [1, 1, 1, 1]
 
 
+@pytest.mark.parametrize("crowd", [None, ("a", 5, 1), ("gone", 1, 1)])
+def test_a_restart_samples_the_results_only_if_an_id_has_very_many(
+    shuffling_spark, tmp_path, sampled_plans, crowd
+):
+    odd = [("a", 1, None), ("a", 1, None), ("a", None, 2), (None, 1, 3), ("gone", 2, 4)]
+    data = write_tables(
+        tmp_path / "in",
+        expansion=[stratum("a"), stratum("empty")],
+        recovery_fish=fish("a", 1, 4) + fish("a", 8) + fish("gone") + fish(None),
+        expansion_result=odd + ([crowd] * (joins.LEAST_HOT_ROWS + 1) if crowd else []),
+    )
+    counts = run.expansion_run_restart(shuffling_spark, data, f"{tmp_path}/out", stamp=STAMP)
+    assert "".join(sampled_plans).count("expansion_result.parquet") == bool(crowd)
+    assert_same_table(counts.toArrow(), run_sql(data, EXPANSION_RUN_RESTART))
+    stored, published = (
+        Tables(shuffling_spark, folder)["expansion_result"].where("NOT expansion_id <=> 'a'")
+        for folder in (data, f"{tmp_path}/out")
+    )
+    assert bag(published) == bag(stored)
+
+
+def test_listing_crowded_orphans_leaves_null_and_repeated_strata_as_they_are(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        expansion=[stratum(name) for name in ("twice", "twice", None, None)],
+        expansion_result=[("twice", 5, 2), *[(None, 5, 1)] * (joins.LEAST_HOT_ROWS + 1)],
+    )
+    counts = Forecast(spark, data).counts
+    assert bag(counts, "expansion_id", "result_total") == {("twice", 2): 2, (None, None): 2}
+
+
 def test_row_counts_take_in_bare_and_repeated_tags_but_no_orphans(spark, tmp_path):
     data = write_tables(
         tmp_path,
